@@ -1,0 +1,28 @@
+"""Loading dumps of raw records into a keyed table, past the topic."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from rosterflow.functions.ids import stable_uuid
+from rosterflow.functions.versions import arrival_version
+from rosterflow.operators.publishing import RecordTally, RunStats
+from rosterflow.operators.records import flatten_records, parse_dump_lines
+from rosterflow.schemas import LONG, USER_SCHEMA
+from rosterflow.sources.keyed_table import KeyedTable
+
+# The user table with the record that each row came from.
+BACKFILL_SCHEMA = StructType([StructField("record_id", LONG), *USER_SCHEMA])
+
+
+def backfill(lines: DataFrame, table: KeyedTable) -> RunStats:
+    """Upsert the valid records. Ids follow from dump and record, so a rerun replaces its rows."""
+    tally = RecordTally(parse_dump_lines(lines))
+    users = flatten_records(tally.records).withColumns(
+        {
+            "id": stable_uuid(F.lit("dump"), "source_file", "record_id"),
+            "ingested_at": F.current_timestamp(),
+        }
+    )
+    table.upsert(users, arrival_version())
+    return tally.stats()

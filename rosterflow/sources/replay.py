@@ -1,0 +1,58 @@
+"""Replaying captured messages as a stream with a limit on the offsets in each micro-batch."""
+
+import math
+import time
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rosterflow.functions.times import floor_div
+from rosterflow.operators.ordered import offset_slice, scan_in_order, sum_before
+from rosterflow.schemas import MESSAGE_SCHEMA, POSITION, USER_TOPIC
+from rosterflow.sources.files import SharedFiles
+from rosterflow.sources.topics import OFFSETS_PER_TRIGGER, FolderTopic
+from rosterflow.workspace import new_folder
+
+SEGMENT_MESSAGES = 100_000
+
+
+def paced_topic(
+    messages: DataFrame,
+    offsets_per_trigger: int = OFFSETS_PER_TRIGGER,
+    name: str = USER_TOPIC,
+    segment_messages: int = SEGMENT_MESSAGES,
+) -> FolderTopic:
+    """Lay one topic's distinct messages out so that its stream keeps to ``offsets_per_trigger``.
+
+    A file stream can only be limited to a number of whole files, oldest first. The messages are
+    therefore numbered in offset order, cut into equal segments of one file each, and the files
+    are dated in that order.
+    """
+    if offsets_per_trigger < 1:
+        raise ValueError("offsets_per_trigger must be at least 1")
+    spark = messages.sparkSession
+    files_per_trigger = math.ceil(offsets_per_trigger / segment_messages)
+    positions = scan_in_order(
+        messages.select("topic", *POSITION).distinct().withColumn("one", F.lit(1)),
+        keys=["topic"],
+        order=["msg_offset"],
+        slice_by=F.struct("partition_id", offset_slice()),
+        number=sum_before("one"),
+    )
+    segment = floor_div(F.col("number"), offsets_per_trigger // files_per_trigger)
+    segments = positions.select(*POSITION, F.format_string("%012d", segment).alias("segment"))
+
+    path = new_folder(spark, "paced-topic")
+    (
+        messages.select(*MESSAGE_SCHEMA.names)
+        .dropDuplicates(list(POSITION))
+        .join(segments, list(POSITION))
+        .repartition("segment")
+        .write.partitionBy("segment")
+        .parquet(path)
+    )
+    files = SharedFiles(spark, path)
+    ordered = files.matching(f"{path}/segment=*/*.parquet")
+    for second, segment_file in enumerate(ordered, start=int(time.time()) - len(ordered)):
+        files.set_modified(segment_file, second * 1000)
+    return FolderTopic(spark, path, name, files_per_trigger)
