@@ -40,9 +40,9 @@ class BatchFolder:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
-        self.path = path.rstrip("/")
         self.schema = schema
-        self._files = SharedFiles(spark, self.path)
+        self._files = SharedFiles(spark, path)
+        self.path = self._files.absolute(path)
         self._files.make_folder(self.path)
 
     def holds(self, batch: str) -> bool:

@@ -9,6 +9,7 @@ from rosterflow.schemas import USER_NAMESPACE, USER_SCHEMA, USER_TABLE
 from rosterflow.sources.keyed_table import DELETED, VERSION, KeyedTable
 from rosterflow.workspace import new_folder
 
+PREVIEW_COLUMNS = ("id", "first_name", "last_name", "email")
 PREVIEW_ROWS = 10
 
 _SCRATCH_COMMENT = "rosterflow scratch namespace"
@@ -61,6 +62,11 @@ def provision(spark: SparkSession, location: str, name: TableName = TableName())
     return table
 
 
+def relocate(spark: SparkSession, table: KeyedTable, name: TableName = TableName()) -> None:
+    """Point a provisioned name at another copy of the table; the former files stay."""
+    spark.sql(f"ALTER TABLE {name}_log SET LOCATION {_sql_text(table.log.path)}")
+
+
 def attach_snapshot(spark: SparkSession, path: str, name: TableName = TableName()) -> None:
     """Name existing Parquet files with one row per user as the user table, without a copy."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.namespace}")
@@ -73,19 +79,25 @@ def read_user_table(spark: SparkSession, name: TableName = TableName()) -> DataF
     return spark.table(str(name))
 
 
-def preview(
-    spark: SparkSession, name: TableName = TableName(), rows: int = PREVIEW_ROWS
-) -> DataFrame:
-    """Id, name and email of any few users, read by the table's short name in its namespace."""
+def query_in_namespace(spark: SparkSession, name: TableName, query: str) -> DataFrame:
+    """Run SQL that calls the table by its short name; the session's namespace is put back."""
     namespace_before = spark.catalog.currentDatabase()
     spark.sql(f"USE {name.namespace}")
     try:
         spark.catalog.refreshTable(name.table)
-        return spark.sql(f"SELECT id, first_name, last_name, email FROM {name.table}").limit(rows)
+        return spark.sql(query)
     finally:
         spark.catalog.setCurrentDatabase(namespace_before)
 
 
+def preview(
+    spark: SparkSession, name: TableName = TableName(), rows: int = PREVIEW_ROWS
+) -> DataFrame:
+    """Id, name and email of any few users."""
+    query = f"SELECT {', '.join(PREVIEW_COLUMNS)} FROM {name.table}"
+    return query_in_namespace(spark, name, query).limit(rows)
+
+
 def scratch_table_name(spark: SparkSession) -> TableName:
     """A free name for a user table that lives in the workspace and serves one job.
 
@@ -94,10 +106,9 @@ def scratch_table_name(spark: SparkSession) -> TableName:
     name over removes catalog entries only; the files stay.
     """
     for namespace in (USER_NAMESPACE, f"{USER_NAMESPACE}_scratch"):
-        location = new_folder(spark, "namespace").replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {namespace} "
-            f"COMMENT '{_SCRATCH_COMMENT}' LOCATION '{location}'"
+            f"COMMENT '{_SCRATCH_COMMENT}' LOCATION {_sql_text(new_folder(spark, 'namespace'))}"
         )
         if spark.catalog.getDatabase(namespace).description == _SCRATCH_COMMENT:
             name = TableName(namespace)
@@ -107,6 +118,10 @@ def scratch_table_name(spark: SparkSession) -> TableName:
     raise RuntimeError(f"namespaces {USER_NAMESPACE} and {USER_NAMESPACE}_scratch are both in use")
 
 
+def _sql_text(text: str) -> str:
+    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"
+
+
 def _unregister(spark: SparkSession, name: str) -> None:
     if not spark.catalog.tableExists(name):
         return

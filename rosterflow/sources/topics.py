@@ -52,12 +52,17 @@ def trigger_bytes(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """The messages of topic ``name`` among the Parquet files under ``path``."""
+    """The messages of topic ``name`` among the Parquet files under ``path``.
+
+    Unless ``fail_on_data_loss`` is set, a stream passes over files that expire before it has read
+    them, as it would over offsets that a broker no longer has.
+    """
 
     spark: SparkSession
     path: str
     name: str = USER_TOPIC
     files_per_trigger: int | None = None
+    fail_on_data_loss: bool = False
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
@@ -67,7 +72,8 @@ class FolderTopic:
             limit = {"maxFilesPerTrigger": self.files_per_trigger}
         else:
             limit = {"maxBytesPerTrigger": trigger_bytes(self.spark)}
-        return self._load(self.spark.readStream.options(**limit))
+        reader = self.spark.readStream.option("ignoreMissingFiles", not self.fail_on_data_loss)
+        return self._load(reader.options(**limit))
 
     def send(self, messages: DataFrame, batch: str) -> int | None:
         """Each task acts as one partition. Offsets rise from batch to batch but are not dense."""
@@ -109,8 +115,7 @@ class KafkaTopic:
         return self._load(self.spark.read)
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.option("maxOffsetsPerTrigger", self.offsets_per_trigger)
-        return self._load(reader)
+        return self._load(self.spark.readStream, maxOffsetsPerTrigger=self.offsets_per_trigger)
 
     def send(self, messages: DataFrame, batch: str) -> int | None:
         """Delivery is at least once: the broker does not recognise a repeated ``batch``."""
@@ -120,8 +125,8 @@ class KafkaTopic:
             outgoing, lambda writer: writer.save(None, "kafka", "append", **options | self.options)
         )
 
-    def _load(self, reader) -> DataFrame:
-        options = {
+    def _load(self, reader, **limits: int) -> DataFrame:
+        options = limits | {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": "earliest",

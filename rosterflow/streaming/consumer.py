@@ -3,9 +3,10 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,25 +57,26 @@ class Consumer:
                 "msg_value": F.when(F.col("reason").isNotNull(), F.col("msg_value")),
             }
         )
-        return start_stream(judged, self._write_batch, schedule)
+        return start_stream(judged, partial(self._write_batch, messages.sparkSession), schedule)
 
-    def _write_batch(self, judged: DataFrame, batch: MicroBatch) -> None:
+    def _write_batch(self, spark: SparkSession, judged: DataFrame, batch: MicroBatch) -> None:
         refused = F.col("reason").isNotNull()
         try:
             if self.dead_letters:
                 self.dead_letters.append(judged.persist().where(refused), batch.name)
-            result = self._upsert(judged.where(~refused), batch)
+            result = self._upsert(spark, judged.where(~refused), batch)
         finally:
             judged.unpersist()
         log.info("batch %d: %s, %d rows", batch.number, result.status, result.rows)
         if self.on_batch:
             self.on_batch(batch, result)
 
-    def _upsert(self, users: DataFrame, batch: MicroBatch) -> WriteResult:
+    def _upsert(self, spark: SparkSession, users: DataFrame, batch: MicroBatch) -> WriteResult:
         try:
             rows = self.table.upsert(users, message_version(), batch.name)
         except Exception:
-            if not self.skip_failed_batches:
+            # A write that is cancelled because the stream is stopping has not failed.
+            if not (self.skip_failed_batches and spark.streams.get(batch.query_id).isActive):
                 raise
             log.exception("batch %d could not be written and is skipped", batch.number)
             return WriteResult("failed")

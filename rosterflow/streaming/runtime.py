@@ -1,10 +1,11 @@
 """Starting, awaiting and restarting checkpointed streams."""
 
 import logging
-import time
+import signal
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from rosterflow.workspace import new_folder
 log = logging.getLogger(__name__)
 
 RETRY_SECONDS = 30
+_POLL_SECONDS = 1
 
 # State lives on the executors' disks rather than in their heaps, and only its changes are uploaded.
 STATE_DEFAULTS = {
@@ -93,10 +95,16 @@ def start_stateful_stream(
         return start_stream(rows, write_and_advance, schedule, output_mode)
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for a stream and raise its error, if any. An interrupt stops it and is passed on."""
+def run_to_end(query: StreamingQuery, stop: Event | None = None) -> None:
+    """Wait until a stream ends or ``stop`` is set, and raise the stream's error, if any.
+
+    A batch that a stop cuts short stays uncommitted and is replayed by the next start.
+    """
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_POLL_SECONDS):
+            if stop and stop.is_set():
+                log.info("stopping stream %s", query.id)
+                break
     finally:
         query.stop()
 
@@ -105,20 +113,38 @@ def run_with_retries(
     start: Callable[[], StreamingQuery],
     retries: int = RUN_RETRIES,
     pause_seconds: float = RETRY_SECONDS,
+    stop: Event | None = None,
 ) -> None:
     """Run a stream, restarting it from its checkpoint up to ``retries`` times per failing batch."""
+    stop = stop or Event()
     failures = 0
-    while True:
+    while not stop.is_set():
         query = start()
         try:
-            return run_to_end(query)
+            run_to_end(query, stop)
+            return
         except StreamingQueryException:
             moved_on = any(progress.numInputRows for progress in query.recentProgress)
             failures = 1 if moved_on else failures + 1
             if failures > retries:
                 raise
-            log.exception("stream failed; retry %d of %d in %s s", failures, retries, pause_seconds)
-            time.sleep(pause_seconds)
+            log.warning("stream failed; retry %d of %d in %s s", failures, retries, pause_seconds)
+            stop.wait(pause_seconds)
+
+
+@contextmanager
+def stop_on_signals() -> Iterator[Event]:
+    """An event that SIGINT and SIGTERM set, instead of breaking into a call to Spark."""
+    stop = Event()
+    former = {
+        number: signal.signal(number, lambda *_: stop.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        yield stop
+    finally:
+        for number, handler in former.items():
+            signal.signal(number, handler)
 
 
 @contextmanager

@@ -57,6 +57,12 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+@cache
+def job_rows(job, spark: SparkSession, data: DataSet) -> list[dict]:
+    """A job's result, computed once for all the tests that look at it."""
+    return rows_of(job(spark, data.path))
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict], unchecked: tuple[str, ...] = ()):
     """Equal as bags of rows, apart from the ``unchecked`` columns, which must not be null."""
 

@@ -14,7 +14,7 @@ from rosterflow.plans import api, batches, broker, dumps, journal, merges, messa
 from rosterflow.schemas import POSITION
 from tests.expected import api as expected_api
 from tests.expected import rules
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, job_rows, rows_of
 
 # Each job with the columns whose values are up to the run.
 EXACT_JOBS = {
@@ -82,7 +82,7 @@ def assert_distinct_uuids(rows, version=None):
 
 @pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
 def test_job_equals_brute_force(spark, data, job):
-    assert_same_rows(rows_of(job(spark, data.path)), brute_force(job, data), EXACT_JOBS[job])
+    assert_same_rows(job_rows(job, spark, data), brute_force(job, data), EXACT_JOBS[job])
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
