@@ -6,8 +6,14 @@ Paths are dotted member names such as ``location.city``; the empty path is the v
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rosterflow.functions.numbers import float_text
+
 _JSON_TYPES = "map('VOID', 'null', 'STRING', 'string', 'BOOLEAN', 'boolean', 'ARRAY', 'array')"
 
+# The types of numbers written with a fraction or an exponent. 100.0 is a short decimal of scale 0,
+# whereas an integer only becomes a decimal from 19 digits on.
+_FLOAT_TYPES = r"\A(DOUBLE|DECIMAL\(((\d|1[0-8]),|\d+,[1-9]))"
+
 
 def member(value: Column, path: str = "", as_type: str = "variant") -> Column:
     """The member at ``path``; SQL null if it is missing or cannot be read as ``as_type``."""
@@ -30,3 +36,14 @@ def string_member(value: Column, path: str = "") -> Column:
     """The member at ``path`` if it is a JSON string, else null."""
     is_string = F.schema_of_variant(member(value, path)) == "STRING"
     return F.when(is_string, member(value, path, "string"))
+
+
+def value_text(value: Column, capital_booleans: bool = False) -> Column:
+    """A string as it is and any other value as JSON text; null if it is missing or null."""
+    text, spark_type = member(value, as_type="string"), F.schema_of_variant(value)
+    shown = F.when(spark_type.isin("STRING", "BIGINT"), text).when(
+        spark_type.rlike(_FLOAT_TYPES), float_text(text.try_cast("double"))
+    )
+    if capital_booleans:
+        shown = shown.when(spark_type == "BOOLEAN", F.initcap(text))
+    return shown.otherwise(text)

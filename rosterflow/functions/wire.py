@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rosterflow.schemas import MESSAGE_FIELDS
 
-_JSON_OPTIONS = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
+# Printable ASCII without the double quote and the backslash.
+_PLAIN_TEXT = r"\A[ !#-\[\]-~]*+\z"
 
 # JSON text never holds a raw control character, so one can stand in for an escaped backslash.
 _BACKSLASH_MARK = "\x01"
@@ -15,11 +16,23 @@ _BACKSLASH_MARK = "\x01"
 
 def wire_json(fields: Sequence[str] = MESSAGE_FIELDS) -> Column:
     """The text columns ``fields`` as one JSON object, byte for byte what ``json.dumps`` writes."""
-    compact = F.to_json(F.struct(*fields), _JSON_OPTIONS)
-    # Quotes inside values are escaped, so these patterns can only match member names.
-    spaced = F.regexp_replace(compact, r',("\w+":)', ", $1 ")
-    spaced = _replace(spaced, f'{{"{fields[0]}":', f'{{"{fields[0]}": ')
-    return _lower_case_escapes(_replace(spaced, "\x7f", r"\u007f"))
+    members = F.zip_with(
+        F.lit([f'"{name}": ' for name in fields]),
+        F.array(*fields),
+        lambda label, text: F.concat(label, _json_value(text)),
+    )
+    return F.concat(F.lit("{"), F.concat_ws(", ", members), F.lit("}"))
+
+
+def _json_value(text: Column) -> Column:
+    """Most values only need their quotes, so only the others go through the JSON writer."""
+    listed = F.to_json(F.array(text), {"writeNonAsciiCharacterAsCodePoint": "true"})
+    escaped = _replace(F.btrim(listed, F.lit("[]")), "\x7f", r"\u007f")
+    return (
+        F.when(text.isNull(), "null")
+        .when(text.rlike(_PLAIN_TEXT), F.concat(F.lit('"'), text, F.lit('"')))
+        .otherwise(_lower_case_escapes(escaped))
+    )
 
 
 def _lower_case_escapes(text: Column) -> Column:

@@ -14,7 +14,7 @@ from rosterflow.operators.messages import accepted_users, decode_messages
 from rosterflow.operators.ordered import SLICE_ROWS, offset_slice, scan_in_order, sum_before
 from rosterflow.operators.ranges import with_least_covering
 from rosterflow.schemas import POSITION, PROFILE_FIELDS
-from rosterflow.workspace import broadcast_if_small
+from rosterflow.workspace import broadcast_if_small, materialize
 
 
 def consumer_offsets(batches: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def consumer_offsets(batches: DataFrame, ranges: DataFrame) -> DataFrame:
         .groupBy("partition_id")
         .agg(F.max("end_offset").alias("consumer_offset"))
     )
-    return broadcast_if_small(offsets, "consumer-offsets")
+    return broadcast_if_small(materialize(offsets, "consumer-offsets"))
 
 
 def unread_messages(messages: DataFrame, offsets: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def path_inventory(lines: DataFrame) -> DataFrame:
     """
     record, shape = F.col("record"), F.col("shape")
     # A printed schema leaves out the lengths of lists, so records with lists stand for themselves.
-    exact_shape = F.when(shape.contains("ARRAY<"), F.to_json(record)).otherwise(shape)
+    exact_shape = F.when(shape.contains("ARRAY<"), F.col("body")).otherwise(shape)
     pending = (
         with_computed(_object_lines(lines), "shape", F.schema_of_variant(record))
         .groupBy(digest_of_bytes(exact_shape).alias("shape"))

@@ -72,11 +72,13 @@ def scan_in_order(
     slice_key = [*keys, _SLICE]
     within = Window.partitionBy(*slice_key).orderBy(*order)
     across = Window.partitionBy(*keys).orderBy(_SLICE)
+    # Ranking by a struct would force a sort where a hash aggregation will do.
+    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
 
     summaries = (
         sliced.where(F.col(_SLICE).isNotNull())
         .groupBy(*slice_key)
-        .agg(*[f.summarise(f.column, F.struct(*order)).alias(name) for name, f in folds.items()])
+        .agg(*[f.summarise(f.column, rank).alias(name) for name, f in folds.items()])
     )
     carried = summaries.select(
         *slice_key,
@@ -106,10 +108,11 @@ def with_heavy_key_slices(
     than recomputed.
     """
     sizes = rows.groupBy(key).count()
-    heavy = broadcast_if_small(sizes.where(F.col("count") > slice_rows).select(key), "heavy-keys")
+    heavy = materialize(sizes.where(F.col("count") > slice_rows).select(key), "heavy-keys")
     whole = rows.withColumn("slice", F.lit(None).cast("long"))
     if heavy.isEmpty():
         return whole
+    heavy = broadcast_if_small(heavy)
     cut = (
         rows.join(heavy, key, "left_semi")
         .distinct()

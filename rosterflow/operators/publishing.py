@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.ids import stable_uuid
 from rosterflow.functions.wire import wire_json
-from rosterflow.operators.records import RECORD_FAULTS, flatten_records, with_fault
-from rosterflow.operators.responses import open_responses, response_records
+from rosterflow.operators.records import RECORD_FAULTS, flatten_records
 from rosterflow.schemas import HEADERS
 
 ORIGIN_HEADERS = ("response_id", "record_no")
@@ -51,11 +50,6 @@ class RecordTally:
         return RunStats(counts["success"], {n: counts[n] for n in RECORD_FAULTS if counts[n]})
 
 
-def fetched_records(responses: DataFrame) -> DataFrame:
-    """The records of the usable responses, each with its ``fault``."""
-    return with_fault(response_records(open_responses(responses)))
-
-
 def record_messages(records: DataFrame, stable_ids: bool = False) -> DataFrame:
     """One message per valid fetched record, with headers that say where it came from.
 

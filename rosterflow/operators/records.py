@@ -3,10 +3,12 @@
 The operators here work on a VARIANT column named ``record``.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.variants import is_object, member
+from rosterflow.functions.variants import is_object, member, value_text
 from rosterflow.operators.documents import with_computed, with_document
 
 # Paths that can make a record invalid, in the order in which faults are reported. The optional
@@ -82,37 +84,28 @@ def flatten_records(records: DataFrame, null_text: str = "None") -> DataFrame:
     A null member stays null in a copied field. Address and post code are always text: there a
     missing part is empty and a null part reads ``null_text``.
     """
-    record = F.col("record")
-    fields = {
-        name: _copied(record, path, MISSING_TEXT.get(name)) for name, path in COPIED_PATHS.items()
-    }
-    parts = [
-        F.concat(_displayed(record, path, null_text), F.lit(separator))
-        for path, separator in ADDRESS_PARTS.items()
-    ]
-    fields["address"] = F.btrim(F.concat(*parts), F.lit(", "))
-    fields["post_code"] = _displayed(record, POST_CODE_PATH, null_text)
-    return valid_records(records).withColumns(fields)
 
+    def displayed(value: Column) -> Column:
+        stand_in = F.when(value.isNull(), "").otherwise(null_text)
+        return F.coalesce(value_text(value, capital_booleans=True), stand_in)
 
-def _text(record: Column, path: str, capital_booleans: bool = False) -> Column:
-    """The value at ``path`` as text; null if it is missing or null."""
-    text = member(record, path, "string")
-    spark_type = F.schema_of_variant(member(record, path))
-    # VARIANT prints 100.0 as 100, but unlike the integer it is typed as a short decimal.
-    lost_fraction = spark_type.rlike(r"^DECIMAL\((\d|1[0-8]),0\)")
-    shown = F.when(lost_fraction, F.concat(text, F.lit(".0")))
-    if capital_booleans:
-        shown = shown.when(spark_type == "BOOLEAN", F.initcap(text))
-    return shown.otherwise(text)
+    copies = F.zip_with(
+        _members(COPIED_PATHS.values()),
+        F.lit([MISSING_TEXT.get(name) for name in COPIED_PATHS]),
+        lambda value, stand_in: F.when(value.isNull(), stand_in).otherwise(value_text(value)),
+    )
+    place = F.transform(_members([POST_CODE_PATH, *ADDRESS_PARTS]), displayed)
 
-
-def _copied(record: Column, path: str, missing_text: str | None) -> Column:
-    if missing_text is None:
-        return _text(record, path)
-    return F.coalesce(_text(record, path), F.when(member(record, path).isNull(), missing_text))
+    texts = F.col("_texts")
+    fields = {name: texts[index] for index, name in enumerate([*COPIED_PATHS, "post_code"])}
+    parts = [
+        F.concat(texts[index], F.lit(separator))
+        for index, separator in enumerate(ADDRESS_PARTS.values(), start=len(fields))
+    ]
+    fields["address"] = F.btrim(F.concat(*parts), F.lit(", "))
+    read = with_computed(valid_records(records), "_texts", F.concat(copies, place))
+    return read.withColumns(fields).drop("_texts")
 
 
-def _displayed(record: Column, path: str, null_text: str) -> Column:
-    stand_in = F.when(member(record, path).isNull(), "").otherwise(null_text)
-    return F.coalesce(_text(record, path, capital_booleans=True), stand_in)
+def _members(paths: Iterable[str]) -> Column:
+    return F.array(*[member(F.col("record"), path) for path in paths])

@@ -55,13 +55,24 @@ def response_records(opened: DataFrame, keep_empty: bool = False) -> DataFrame:
     )
 
 
+def records_with_text(opened: DataFrame) -> DataFrame:
+    """Like ``response_records``, with each element's JSON text in ``record_json``.
+
+    Printing a VARIANT object takes some thirty times as long as parsing it, so objects are cut
+    from the body instead.
+    """
+    record = F.col("record.records")
+    cuts = F.from_json("body", "results array<string>")["results"]
+    paired = F.arrays_zip("records", F.coalesce(cuts, F.array()).alias("cut"))
+    text = F.coalesce(F.when(is_object(record), F.col("record.cut")), F.to_json(record))
+    return response_records(opened.withColumn("records", paired)).withColumns(
+        {"record": record, "record_json": text}
+    )
+
+
 def describe_records(records: DataFrame) -> DataFrame:
-    """Add each element's ``json_type``, its ``username`` and its text, ``record_json``."""
+    """Add each element's ``json_type`` and its ``username``."""
     record = F.col("record")
     return records.withColumns(
-        {
-            "json_type": json_type(record),
-            "username": string_member(record, "login.username"),
-            "record_json": F.to_json(record),
-        }
+        {"json_type": json_type(record), "username": string_member(record, "login.username")}
     )

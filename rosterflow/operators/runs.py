@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.times import DAY, MINUTE, millis_between, period_number, period_start
-from rosterflow.functions.variants import string_member
 from rosterflow.operators.ordered import max_before, scan_in_order
 from rosterflow.operators.records import with_fault
-from rosterflow.operators.responses import open_responses, response_records
+from rosterflow.operators.responses import describe_records, open_responses, response_records
 from rosterflow.workspace import materialize
 
 # A run asks for 50 records and is retried up to three times.
@@ -15,9 +14,9 @@ RECORDS_PER_RUN = 50
 RUN_RETRIES = 3
 
 
-def response_stats(responses: DataFrame) -> DataFrame:
+def response_stats(opened: DataFrame) -> DataFrame:
     """Per usable response, how many records it held and how many of them can be published."""
-    records = with_fault(response_records(open_responses(responses), keep_empty=True))
+    records = with_fault(response_records(opened, keep_empty=True))
     success, total = F.count_if(F.col("fault").isNull()), F.count("record_no")
     return records.groupBy("response_id", "run_id").agg(
         success.alias("success"), (total - success).alias("failed"), total.alias("total")
@@ -30,13 +29,7 @@ def first_records_of_runs(responses: DataFrame, limit: int = RECORDS_PER_RUN) ->
     Spark applies the rank limit before the shuffle too, so a run with very many responses sends
     at most ``limit`` rows from each task.
     """
-    records = response_records(open_responses(responses)).select(
-        "run_id",
-        "try_number",
-        "response_id",
-        "record_no",
-        string_member(F.col("record"), "login.username").alias("username"),
-    )
+    records = describe_records(response_records(open_responses(responses)))
     run = Window.partitionBy("run_id").orderBy("try_number", "response_id", "record_no")
     return (
         records.withColumn("place", F.row_number().over(run))

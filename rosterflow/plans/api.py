@@ -8,8 +8,8 @@ from rosterflow.operators.messages import decode_messages, message_text
 from rosterflow.operators.responses import (
     describe_records,
     open_responses,
+    records_with_text,
     rejected_responses,
-    response_records,
 )
 from rosterflow.plans.streams import consume_into_user_table
 from rosterflow.schemas import MESSAGE_FIELDS
@@ -21,7 +21,7 @@ from rosterflow.workspace import materialize, new_folder
 
 def explode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every element of the usable responses' results, valid record or not."""
-    records = response_records(open_responses(read_input(spark, data_dir, "api_responses")))
+    records = records_with_text(open_responses(read_input(spark, data_dir, "api_responses")))
     return describe_records(records).select(
         "response_id", "record_no", "run_id", "json_type", "username", "record_json"
     )
@@ -50,7 +50,7 @@ def missed_schedule_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, for each completed try, its published, failed and total records."""
-    stats = runs.response_stats(read_input(spark, data_dir, "api_responses"))
+    stats = runs.response_stats(open_responses(read_input(spark, data_dir, "api_responses")))
     return materialize(stats, "run-stats")
 
 

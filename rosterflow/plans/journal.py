@@ -35,7 +35,7 @@ def merge_writes_if_newer(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_skipping_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the journal into a new table, recording and leaving out each batch with a bad id."""
     writes = _writes(spark, data_dir)
-    failed = broadcast_if_small(journal.failed_batches(writes), "failed-batches")
+    failed = broadcast_if_small(materialize(journal.failed_batches(writes), "failed-batches"))
     table = KeyedTable(spark, new_folder(spark, "users"))
     table.upsert(journal.keyed_writes(writes.join(failed, "batch_no", "left_anti")), write_version())
     return table.read()

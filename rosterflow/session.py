@@ -12,6 +12,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every executor would spend seconds loading ICU's tables just to lower-case hex digits.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

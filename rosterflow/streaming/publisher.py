@@ -4,16 +4,21 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterflow.operators.publishing import RecordTally, RunStats, fetched_records, record_messages
-from rosterflow.operators.records import rejected_records
-from rosterflow.operators.responses import open_responses, rejected_responses
+from rosterflow.operators.publishing import RecordTally, RunStats, record_messages
+from rosterflow.operators.records import rejected_records, with_fault
+from rosterflow.operators.responses import (
+    open_responses,
+    records_with_text,
+    rejected_responses,
+    response_records,
+)
 from rosterflow.operators.runs import response_stats
 from rosterflow.sources.batch_folder import BatchFolder
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.runtime import Schedule, start_stream
+from rosterflow.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +39,19 @@ class Publisher:
 
     def publish(self, responses: DataFrame, run: str) -> RunStats | None:
         """One run. Returns its counts, or ``None`` if the topic already has this ``run``."""
-        if self.reports:
-            self._report(responses, run)
-        tally = RecordTally(fetched_records(responses))
+        opened = open_responses(responses)
+        if not self.reports:
+            return self._send(opened, run)
+        with cached(opened):
+            self._report(opened, run)
+            return self._send(opened, run)
+
+    def start(self, responses: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Publish a stream of responses, one run per micro-batch."""
+        return start_stream(responses, lambda rows, batch: self.publish(rows, batch.name), schedule)
+
+    def _send(self, opened: DataFrame, run: str) -> RunStats | None:
+        tally = RecordTally(with_fault(response_records(opened)))
         if self.topic.send(record_messages(tally.records, self.stable_ids), run) is None:
             log.info("run %s was published before", run)
             return None
@@ -44,16 +59,12 @@ class Publisher:
         log.log(logging.WARNING if stats.failed else logging.INFO, "run %s: %s", run, stats)
         return stats
 
-    def start(self, responses: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Publish a stream of responses, one run per micro-batch."""
-        return start_stream(responses, lambda rows, batch: self.publish(rows, batch.name), schedule)
-
-    def _report(self, responses: DataFrame, run: str) -> None:
+    def _report(self, opened: DataFrame, run: str) -> None:
         reports = {
-            "run_stats": response_stats(responses),
-            "rejected_responses": rejected_responses(open_responses(responses)),
-            "rejected_records": rejected_records(fetched_records(responses)).select(
-                "response_id", "record_no", "reason", F.to_json("record").alias("record_json")
+            "run_stats": response_stats(opened),
+            "rejected_responses": rejected_responses(opened),
+            "rejected_records": rejected_records(with_fault(records_with_text(opened))).select(
+                "response_id", "record_no", "reason", "record_json"
             ),
         }
         for name, rows in reports.items():

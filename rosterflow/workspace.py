@@ -1,39 +1,65 @@
 """Scratch space on storage that every executor can reach and that outlives any of them."""
 
+import logging
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 200_000
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the folder that the session names in ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark).rstrip('/')}/rosterflow/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the folder that the session names in ``spark.checkpoint.dir``.
+
+    All paths of one application lie under its id, so they can be expired together once it ends.
+    """
+    workspace = f"{_shared_root(spark).rstrip('/')}/rosterflow/{spark.sparkContext.applicationId}"
+    path = f"{workspace}/{purpose}-{uuid.uuid4().hex}"
+    log.info("%s: %s", purpose, path)
+    return path
+
 
+def materialize(rows: DataFrame, purpose: str, location: str | None = None) -> DataFrame:
+    """Write ``rows`` and read them back, which also cuts their lineage.
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to a new shared folder and read them back, which also cuts their lineage."""
-    path = new_folder(rows.sparkSession, purpose)
+    They go to ``location``, which must not exist yet, or else to a new folder in the workspace.
+    """
+    path = location or new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(rows: DataFrame, purpose: str, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Prepare narrow lookup rows for a join: broadcast up to ``max_rows``, shuffled beyond."""
-    stored = materialize(rows, purpose)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a few actions; what is lost there is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Prepare narrow lookup rows for a join: broadcast up to ``max_rows``, shuffled beyond.
+
+    The rows are counted, so they should be materialized or cached.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.startswith("local"):
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         return _single_machine_root()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 

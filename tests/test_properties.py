@@ -3,9 +3,11 @@
 import json
 import tempfile
 
-from hypothesis import given, settings
+from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from rosterflow.functions.numbers import float_text
 from rosterflow.functions.versions import message_version
 from rosterflow.operators.messages import accepted_users, decode_messages, message_text
 from rosterflow.operators.publishing import user_messages
@@ -22,7 +24,14 @@ from tests.expected.rules import MISSING, message_order
 from tests.odd_data import PLACE
 from tests.support import assert_same_rows, frame, message, record, rows_of, user_id
 
-few_large_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
+# Every attempt at shrinking is a Spark job, so a failing example is reported as it was found.
+few_large_examples = settings(
+    max_examples=8,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
+)
 
 texts = st.text() | st.text(alphabet='\\u0aAF",: {}\x01\x7f\xe9')
 scalars = st.none() | st.booleans() | texts | st.integers(-(10**30), 10**30)
@@ -53,6 +62,15 @@ def test_wire_format_is_that_of_json_dumps_and_parses_back(spark, values):
     assert_same_rows(rows, [user | {"text": json.dumps(user)} for user in users])
 
 
+@few_large_examples
+@given(st.lists(numbers, min_size=200))
+@example([0.0, 100.0, -12.5, 1e-4, 9.9e-5, 1e7, 1e16 - 2, 1e16, 2e23, 5e-324, 0.1 + 0.2])
+def test_floats_are_written_in_their_shortest_form(spark, values):
+    rows = spark.createDataFrame([(value,) for value in values], "number double")
+    written = rows.select(float_text(F.col("number"))).collect()
+    assert [text for (text,) in written] == list(map(repr, values))
+
+
 @few_large_examples
 @given(st.lists(damaged_records(), min_size=40))
 def test_every_record_is_either_flattened_or_rejected(spark, raws):
