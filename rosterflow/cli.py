@@ -80,7 +80,7 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move the user table to a compacted copy; stop the consumer first."""
     table = catalog.provision(spark, args.location, _table_name(args))
-    catalog.relocate(spark, table.compact_into(args.into), _table_name(args))
+    catalog.register(spark, table.compact_into(args.into), _table_name(args))
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:

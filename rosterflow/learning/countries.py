@@ -1,39 +1,55 @@
 """Suggesting a record's country from its names, phone and post code, by naive Bayes."""
 
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.variants import string_member
 from rosterflow.learning.holdout import data_split, train_rows
 from rosterflow.operators.records import flatten_records
+from rosterflow.workspace import materialize
 
 CLUE_FIELDS = ("first_name", "last_name", "phone", "post_code")
 
-# The model is a dense matrix of countries by token buckets. The world has about 250 countries,
-# so this leaves as much room again for other spellings of them.
-MAX_COUNTRIES = 512
+# A model is a dense matrix of countries by token buckets, 64 MB at most. The world has about 250
+# countries, so one model leaves as much room again for other spellings of them.
+COUNTRIES_PER_MODEL = 512
 TOKEN_BUCKETS = 2**14
 SMOOTHING = 0.05
 
 
 @dataclass(frozen=True)
 class CountryModel:
-    """A classifier and the countries that its classes stand for; empty without train rows."""
-
-    countries: tuple[str, ...] = ()
-    classifier: NaiveBayesModel | None = None
-
-    def predict(self, examples: DataFrame) -> DataFrame:
-        """Add ``predicted_country`` to every row."""
-        if self.classifier is None:
-            return examples.withColumn("predicted_country", F.lit(None).cast("string"))
-        country = F.get(F.lit(list(self.countries)), F.col("prediction").cast("int"))
-        classified = self.classifier.transform(_with_features(examples))
-        return classified.select(*examples.columns, country.alias("predicted_country"))
+    """A classifier over some ``countries``, fitted on their ``rows`` train rows.
+
+    Naive Bayes scores a country from that country's rows alone. The best guess among several such
+    models is therefore the one that a single model over all their countries would make.
+    """
+
+    countries: tuple[str, ...]
+    rows: int
+    classifier: NaiveBayesModel
+
+    def improve(self, examples: DataFrame) -> DataFrame:
+        """Replace each row's ``guess`` where one of this model's countries is likelier."""
+        scores = F.col("scores")
+        best = F.array_max(scores)
+        # The classifier's priors are shares of its own rows; counts compare across models.
+        total = math.log(self.rows + SMOOTHING * len(self.countries))
+        country = F.element_at(F.lit(list(self.countries)), F.array_position(scores, best).cast("int"))
+        guess = F.struct((-best - total).alias("cost"), country.alias("country"))
+        return (
+            self.classifier.transform(_with_features(examples))
+            .withColumn("scores", vector_to_array(F.col("rawPrediction")))
+            .withColumn("guess", F.least("guess", guess))
+            .select(*examples.columns)
+        )
 
 
 def country_examples(records: DataFrame) -> DataFrame:
@@ -46,16 +62,27 @@ def country_examples(records: DataFrame) -> DataFrame:
     )
 
 
-def fit_country_model(examples: DataFrame) -> CountryModel:
-    """Fit on the train rows, in one pass to find the countries and one to count their tokens."""
-    train = train_rows(examples)
-    commonest = train.groupBy("country").count().orderBy(F.desc("count"), "country")
-    countries = [row.country for row in commonest.take(MAX_COUNTRIES)]
-    if not countries:
-        return CountryModel()
-    labelled = train.withColumn("label", F.array_position(F.lit(countries), F.col("country")) - 1)
-    learner = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="")
-    return CountryModel(tuple(countries), learner.fit(_with_features(labelled.where("label >= 0"))))
+def fit_country_models(
+    examples: DataFrame, countries_per_model: int = COUNTRIES_PER_MODEL
+) -> Iterator[CountryModel]:
+    """Fit on all train rows: one model, or one after another if they name too many countries."""
+    train = pending = train_rows(examples)
+    learner = NaiveBayes(smoothing=SMOOTHING, predictionCol="", probabilityCol="")
+    while sizes := dict(pending.groupBy("country").count().sort("country").take(countries_per_model)):
+        countries = list(sizes)
+        label = F.array_position(F.lit(countries), F.col("country")) - 1
+        labelled = pending.where(F.col("country") <= countries[-1]).withColumn("label", label)
+        classifier = learner.fit(_with_features(labelled))
+        yield CountryModel(tuple(countries), sum(sizes.values()), classifier)
+        pending = train.where(F.col("country") > countries[-1])
+
+
+def suggest_countries(examples: DataFrame, models: Iterable[CountryModel]) -> DataFrame:
+    """Add ``predicted_country`` to every row; it is null only if there is no model."""
+    guessed = examples.withColumn("guess", F.lit(None).cast("struct<cost: double, country: string>"))
+    for model in models:
+        guessed = materialize(model.improve(guessed), "country-guesses")
+    return guessed.withColumn("predicted_country", F.col("guess.country")).drop("guess")
 
 
 def _with_features(examples: DataFrame) -> DataFrame:

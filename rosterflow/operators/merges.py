@@ -1,6 +1,6 @@
 """Setting the topic's messages against a user table that already holds rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.ids import is_uuid
@@ -30,20 +30,31 @@ def merge_cells(stored: DataFrame, messages: DataFrame) -> DataFrame:
     """
     # Only a message with a null field needs a second look to tell missing members from null ones.
     has_nulls = F.array_size(F.array_compact(F.array(*PROFILE_FIELDS))) < len(PROFILE_FIELDS)
-    mentioned = F.map_keys(F.from_json(message_text(), "map<string,string>"))
-    patches = with_computed(accepted_users(messages), "mentioned", F.when(has_nulls, mentioned))
+    members = F.map_keys(F.from_json(message_text(), "map<string,string>"))
+    patches = with_computed(accepted_users(messages), "mentioned", F.when(has_nulls, members))
     cells = patches.select(
         "id", *PROFILE_FIELDS, "mentioned", message_version().alias("version")
     ).unionByName(
         stored.select("id", *PROFILE_FIELDS, base_version().alias("version")),
         allowMissingColumns=True,
     )
+    mentioned = F.col("mentioned")
 
-    def newest(name: str):
-        holds_field = F.col("mentioned").isNull() | F.array_contains("mentioned", name)
-        return F.max_by(name, F.when(holds_field, F.col("version"))).alias(name)
+    def newest_patch(name: str) -> Column:
+        patch = F.when(F.array_contains(mentioned, name), F.struct("version", name))
+        return F.max(patch).alias(name)
 
-    return cells.groupBy("id").agg(*map(newest, PROFILE_FIELDS))
+    def settled(name: str) -> Column:
+        whole = F.when(F.col("whole").isNotNull(), F.struct("whole.version", f"whole.{name}"))
+        return F.greatest(whole, name)[name].alias(name)
+
+    # Most rows give all fields. They are ranked as a whole, so one version travels, not eleven.
+    newest_whole = F.max(F.when(mentioned.isNull(), F.struct("version", *PROFILE_FIELDS)))
+    return (
+        cells.groupBy("id")
+        .agg(newest_whole.alias("whole"), *map(newest_patch, PROFILE_FIELDS))
+        .select("id", *map(settled, PROFILE_FIELDS))
+    )
 
 
 def reconcile(stored: DataFrame, messages: DataFrame) -> DataFrame:

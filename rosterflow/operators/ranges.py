@@ -1,14 +1,21 @@
-"""Matching messages to the offset ranges that hold them, without pairing each with each."""
+"""Matching messages to the offset ranges that hold them, without pairing each with each.
+
+Offsets are grouped into blocks of 64, those into blocks of 64 blocks, and so on. On each of these
+levels a range leaves a piece in just the two blocks where it starts and ends; the blocks in between
+are left to the level above. A message then looks into one block per level.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.times import floor_div
 from rosterflow.workspace import materialize
 
-BLOCK = 64
+BLOCK_BITS = 6
+BLOCK = 2**BLOCK_BITS
 
-_BLOCK_KEY = ["partition_id", "_block"]
+_BLOCK_KEY = ["partition_id", "_level", "_block"]
 
 
 def with_least_covering(
@@ -22,39 +29,61 @@ def with_least_covering(
     (at least) the positions of ``rows``.
     """
     start, end = F.col("start_offset"), F.col("end_offset")
-    ranges = ranges.where(start < end).select("partition_id", start, end, F.col(value).alias("value"))
-    widest = ranges.agg(F.max(end - start)).first()[0] or 0
-    pieces = _block_pieces(rows if positions is None else positions, ranges, widest)
-    return _look_up(rows, materialize(pieces, "range-pieces"), value)
+    spans = ranges.where(start < end).select(
+        "partition_id", start.alias("low"), (end - 1).alias("high"), F.col(value).alias("value")
+    )
+    pieces = _pieces(spans, levels=[0])
+    widest = spans.agg(F.max(_above("high") - _above("low"))).first()[0] or 0
+    if widest > 1:
+        levels = range(1, widest.bit_length() // BLOCK_BITS + 2)
+        occupied = rows if positions is None else positions
+        pieces = pieces.unionByName(_covered_blocks(occupied, spans, levels))
 
+    # Read back from files, both sides of the join are plain shuffles, so adaptive execution can
+    # split a block that holds very many copies of a message.
+    blocks = materialize(_per_block(pieces), "range-pieces").drop("_level")
+    return (
+        rows.withColumn("_block", _above("msg_offset"))
+        .join(blocks, ["partition_id", "_block"], "left")
+        .withColumn(value, _least_holding(F.col("msg_offset")))
+        .drop("_block", "_pieces")
+    )
 
-def _block_pieces(positions: DataFrame, ranges: DataFrame, widest: int) -> DataFrame:
-    """Per block of offsets, the parts of ranges that lie in it; at most ``BLOCK``^2 of them.
 
-    A range is cut to the blocks in which it starts and ends. The blocks in between pose the same
-    problem one scale up, with block numbers for offsets, and only occupied blocks are looked at.
-    """
-    start, end, block = F.col("start_offset"), F.col("end_offset"), F.col("_block")
-    pieces = ranges.withColumn("_block", F.explode(F.array(_block_of(start), _block_of(end - 1))))
-    pieces = pieces.select(
-        *_BLOCK_KEY,
-        F.greatest(start - block * BLOCK, F.lit(0)).alias("low"),
-        F.least(end - block * BLOCK, F.lit(BLOCK)).alias("high"),
-        "value",
+def _pieces(spans: DataFrame, levels: Sequence[int]) -> DataFrame:
+    """What the spans leave on ``levels``, from ``low`` to ``high`` in the level's own units."""
+    level, low, high = F.col("_level"), F.col("low"), F.col("high")
+    # The units that hold a span's two ends are only partly covered and belong to lower levels.
+    margin = F.least(level, F.lit(1))
+    first = F.col("_block") * BLOCK
+    return (
+        spans.withColumn("_level", F.explode(F.lit(list(levels))))
+        .withColumns({"low": _above(low, level) + margin, "high": _above(high, level) - margin})
+        .where(low <= high)
+        .withColumn("_block", F.explode(F.array(_above(low), _above(high))))
+        .withColumns({"low": F.greatest(low, first), "high": F.least(high, first + (BLOCK - 1))})
     )
-    if widest > BLOCK:
-        occupied = positions.select(
-            "partition_id", _block_of(F.col("msg_offset")).alias("msg_offset")
-        ).distinct()
-        spanned = ranges.withColumns(
-            {"start_offset": _block_of(start) + 1, "end_offset": _block_of(end - 1)}
-        ).where(start < end)
-        covered = _look_up(occupied, _block_pieces(occupied, spanned, widest // BLOCK), "value")
-        pieces = pieces.union(
-            covered.where(F.col("value").isNotNull()).select(
-                "partition_id", "msg_offset", F.lit(0), F.lit(BLOCK), "value"
-            )
-        )
+
+
+def _covered_blocks(positions: DataFrame, spans: DataFrame, levels: Sequence[int]) -> DataFrame:
+    """One lowest-level piece for each block of messages that lies wholly within some span."""
+    block = F.col("block")
+    unit = _above(block, F.col("_level") - 1)
+    return (
+        positions.select("partition_id", _above("msg_offset").alias("block"))
+        .distinct()
+        .withColumn("_level", F.explode(F.lit(list(levels))))
+        .withColumn("_block", _above(unit))
+        .join(_per_block(_pieces(spans, levels)), _BLOCK_KEY)
+        .groupBy("partition_id", block)
+        .agg(F.min(_least_holding(unit)).alias("value"))
+        .withColumns({"_level": F.lit(0), "low": block * BLOCK, "high": block * BLOCK + (BLOCK - 1)})
+        .withColumnRenamed("block", "_block")
+    )
+
+
+def _per_block(pieces: DataFrame) -> DataFrame:
+    """Pieces of equal extent are merged first, so a block lists fewer than ``BLOCK``^2."""
     return (
         pieces.groupBy(*_BLOCK_KEY, "low", "high")
         .agg(F.min("value").alias("value"))
@@ -63,18 +92,13 @@ def _block_pieces(positions: DataFrame, ranges: DataFrame, widest: int) -> DataF
     )
 
 
-def _look_up(rows: DataFrame, pieces: DataFrame, name: str) -> DataFrame:
-    place = F.pmod("msg_offset", F.lit(BLOCK))
-    holding = F.transform(
-        "_pieces", lambda piece: F.when((piece.low <= place) & (place < piece.high), piece.value)
-    )
-    return (
-        rows.withColumn("_block", _block_of(F.col("msg_offset")))
-        .join(pieces, _BLOCK_KEY, "left")
-        .withColumn(name, F.array_min(holding))
-        .drop("_block", "_pieces")
-    )
+def _least_holding(unit: Column) -> Column:
+    def value_if_held(piece: Column) -> Column:
+        return F.when(unit.between(piece.low, piece.high), piece.value)
+
+    return F.array_min(F.transform("_pieces", value_if_held))
 
 
-def _block_of(offset: Column) -> Column:
-    return floor_div(offset, BLOCK)
+def _above(number: Column | str, levels: Column | int = 1) -> Column:
+    """The number of the block that holds ``number``, that many ``levels`` further up."""
+    return F.call_function("shiftright", number, F.lit(levels) * BLOCK_BITS)

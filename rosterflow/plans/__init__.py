@@ -1,5 +1,6 @@
 """Ready-made jobs. Each takes a session and a data set's folder and returns a DataFrame.
 
-A job never changes its data set; whatever it writes goes to new folders in the workspace. The
-``*_sql`` modules state the same results in DuckDB's SQL, as a second opinion for the tests.
+A job never changes its data set. What it writes goes to its ``location``, if it takes one and is
+given one, and otherwise to a new folder in the workspace. The ``*_sql`` modules state the same
+results in DuckDB's SQL, as a second opinion for the tests.
 """

@@ -13,61 +13,99 @@ from rosterflow.operators.responses import (
 )
 from rosterflow.plans.streams import consume_into_user_table
 from rosterflow.schemas import MESSAGE_FIELDS
+from rosterflow.sources.batch_folder import new_batch
 from rosterflow.sources.datasets import read_input
+from rosterflow.sources.splits import spread
 from rosterflow.sources.topics import FolderTopic
 from rosterflow.streaming.publisher import Publisher
 from rosterflow.workspace import materialize, new_folder
 
 
 def explode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every element of the usable responses' results, valid record or not."""
-    records = records_with_text(open_responses(read_input(spark, data_dir, "api_responses")))
+    """List every element of the usable responses' results, valid record or not.
+
+    A response is usable if its status is below 400 and its body is a JSON object whose ``results``
+    is a list or is missing. Each row has the element's index, JSON type, user name and JSON text.
+    """
+    records = records_with_text(open_responses(_responses(spark, data_dir)))
     return describe_records(records).select(
         "response_id", "record_no", "run_id", "json_type", "username", "record_json"
     )
 
 
-def quarantine_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the unusable responses to a quarantine, with the reason and the body as it came."""
-    opened = open_responses(read_input(spark, data_dir, "api_responses"))
-    return materialize(rejected_responses(opened), "response-quarantine")
+def quarantine_responses(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Write the unusable responses to a quarantine, with the reason and the body as it came.
+
+    The reason is the first of ``no_answer``, ``http_error``, ``bad_json``, ``not_object``,
+    ``results_null`` and ``results_not_list`` that applies. Bad records inside a list are no reason.
+    """
+    opened = open_responses(_responses(spark, data_dir))
+    return materialize(rejected_responses(opened), "response-quarantine", location)
 
 
 def cap_run_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold each run to the 50 records that it asked for, over all of its tries."""
-    return runs.first_records_of_runs(read_input(spark, data_dir, "api_responses"))
+    """Hold each run to the 50 records that it asked for, over all of its tries.
+
+    Places are given out by try, response and index, before any record is validated.
+    """
+    return runs.first_records_of_runs(_responses(spark, data_dir))
 
 
 def run_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each run whether it succeeded, ran out of retries or may still be retried."""
-    return runs.retry_outcomes(read_input(spark, data_dir, "api_responses"))
+    """Tell for each run whether it succeeded, ran out of retries or may still be retried.
+
+    A row also has the first good try, the wait for it, and the records that later tries fetched,
+    which end up as duplicate users.
+    """
+    return runs.retry_outcomes(_responses(spark, data_dir))
 
 
 def missed_schedule_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the holes in the once-a-minute ingest; nothing ever makes up for a missed run."""
-    return runs.schedule_gaps(read_input(spark, data_dir, "api_responses"))
+    """Find the holes in the once-a-minute ingest; nothing ever makes up for a missed run.
+
+    One row per stretch between two minutes with a usable response. Its failed runs tell an API
+    outage from a stopped scheduler, which leaves none.
+    """
+    return runs.schedule_gaps(_responses(spark, data_dir))
 
 
-def publish_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store, for each completed try, its published, failed and total records."""
-    stats = runs.response_stats(open_responses(read_input(spark, data_dir, "api_responses")))
-    return materialize(stats, "run-stats")
+def publish_run_stats(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Store, for each completed try, its published, failed and total records.
 
+    A try whose list is empty has three zeros; an unusable response has no row.
+    """
+    stats = runs.response_stats(open_responses(_responses(spark, data_dir)))
+    return materialize(stats, "run-stats", location)
 
-def publish_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every valid record under a new id and show the messages that the topic then holds."""
+
+def publish_users(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Publish every valid record under a new id and show the messages that the topic then holds.
+
+    Messages have no key and always 12 members, nulls included. Skipped records are logged by fault.
+    """
     member_count = F.array_size(F.json_object_keys(message_text()))
-    return decode_messages(_published_topic(spark, data_dir).read()).select(
+    return decode_messages(_published_topic(spark, data_dir, location).read()).select(
         "topic", "msg_key", member_count.alias("member_count"), *MESSAGE_FIELDS
     )
 
 
-def ingest_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the publisher, then the consumer on what it sent, and read the user table."""
-    return consume_into_user_table(spark, _published_topic(spark, data_dir))
+def ingest_end_to_end(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Run the publisher, then the consumer on what it sent, and read the user table.
+
+    The table gains one row per valid record, since each is published under an id of its own.
+    """
+    return consume_into_user_table(spark, _published_topic(spark, data_dir), location)
+
+
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_input(spark, data_dir, "api_responses"), "response_id")
 
 
-def _published_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    topic = FolderTopic(spark, new_folder(spark, "topic"))
-    Publisher(topic).publish(read_input(spark, data_dir, "api_responses"), run="landed")
+def _published_topic(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> FolderTopic:
+    topic = FolderTopic(spark, location or new_folder(spark, "topic"))
+    Publisher(topic).publish(_responses(spark, data_dir), run=new_batch())
     return topic

@@ -15,37 +15,55 @@ from rosterflow.workspace import materialize, new_folder
 
 
 def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the messages that each batch read, kept and dropped, and mark the empty batches."""
+    """Count the messages that each batch read, kept and dropped, and mark the empty batches.
+
+    A message is kept if it has an id of any form. One that several batches read counts in each.
+    """
     messages = captured_topic(spark, data_dir).read()
     return consumer_audit.rows_per_batch(messages, *_batches_and_ranges(spark, data_dir))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far the consumer is behind in each partition, and since when."""
+    """Show how far the consumer is behind in each partition, and since when.
+
+    The lag is given in offsets and in messages, which differ where offsets are missing.
+    """
     offsets = consumer_audit.consumer_offsets(*_batches_and_ranges(spark, data_dir))
-    return consumer_audit.partition_lag(captured_topic(spark, data_dir).read(), offsets)
+    messages = captured_topic(spark, data_dir, for_parsing=False).read()
+    return consumer_audit.partition_lag(messages, offsets)
 
 
 def backlog_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the messages waiting when each batch started, to size the trigger and rate limit."""
-    messages = captured_topic(spark, data_dir).read()
+    """Count the messages waiting when each batch started, to size the trigger and rate limit.
+
+    A message waits from its sender's time until the start of the first finished batch that held it.
+    """
+    messages = captured_topic(spark, data_dir, for_parsing=False).read()
     return consumer_audit.backlog_per_batch(messages, *_batches_and_ranges(spark, data_dir))
 
 
-def recover_lost_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the users that skipped batches lost, and upsert those that nothing newer replaced."""
+def recover_lost_rows(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Find the users that skipped batches lost, and upsert those that nothing newer replaced.
+
+    One row per id with its newest lost message. The upsert goes to the keyed table at ``location``.
+    """
     messages = captured_topic(spark, data_dir).read()
     lost = consumer_audit.lost_users(messages, *_batches_and_ranges(spark, data_dir))
     lost = materialize(lost, "lost-users")
     recovered = lost.where(~F.col("superseded")).withColumn("ingested_at", F.current_timestamp())
-    KeyedTable(spark, new_folder(spark, "recovered-users")).upsert(recovered, message_version())
+    table = KeyedTable(spark, location or new_folder(spark, "recovered-users"))
+    table.upsert(recovered, message_version())
     return lost.drop("msg_ts")
 
 
 def resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream into a new table, under a new checkpoint, just what the consumer left unread."""
+    """Stream into a new table, under a new checkpoint, just what the consumer left unread.
+
+    Partitions that it never read are taken whole. Each row names the message that it came from.
+    """
     offsets = consumer_audit.consumer_offsets(*_batches_and_ranges(spark, data_dir))
-    unread = consumer_audit.unread_messages(captured_topic(spark, data_dir).stream(), offsets)
+    messages = captured_topic(spark, data_dir, for_parsing=False).stream()
+    unread = consumer_audit.unread_messages(messages, offsets)
     table = KeyedTable(spark, new_folder(spark, "users"), TRACED_USER_SCHEMA)
     run_to_end(Consumer(table).start(unread, single_run(spark)))
     return table.read(columns=[*MESSAGE_FIELDS, *POSITION])

@@ -11,18 +11,27 @@ from rosterflow.workspace import new_folder
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the lost offsets that a consumer passes over in silence."""
+    """List the lost offsets that a consumer passes over in silence.
+
+    One row per run of absent offsets in a partition, with the times of the messages around it.
+    """
     return topic_audit.missing_offsets(read_input(spark, data_dir, "user_messages"))
 
 
 def out_of_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the messages that came in behind newer ones, and how far behind."""
+    """List the messages that came in behind newer ones, and how far behind.
+
+    A table that simply took writes in arrival order would let these overwrite newer data.
+    """
     return topic_audit.late_messages(read_input(spark, data_dir, "user_messages"))
 
 
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values that were sent to the user topic more than once, and the bytes wasted."""
-    return topic_audit.repeated_payloads(captured_topic(spark, data_dir).read())
+    """List the values that were sent to the user topic more than once, and the bytes wasted.
+
+    Values are compared byte for byte; a row repeated at the same position is not a redelivery.
+    """
+    return topic_audit.repeated_payloads(captured_topic(spark, data_dir, for_parsing=False).read())
 
 
 def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +39,14 @@ def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audit.hourly_load(read_input(spark, data_dir, "user_messages"))
 
 
-def archive_expiring_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive what is older than the broker's retention and list the archive's content."""
-    archive = MessageArchive(spark, new_folder(spark, "archive"))
+def archive_expiring_messages(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Archive what is older than the broker's retention and list the archive's content.
+
+    The list has one row per topic, day and partition. A rerun on one ``location`` adds no copies.
+    """
+    archive = MessageArchive(spark, location or new_folder(spark, "archive"))
     archive.add(expiring_messages(read_input(spark, data_dir, "user_messages")))
     return archive.manifest()
 
@@ -48,7 +62,10 @@ def approx_hot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every hour of the user topic against its learned daily rhythm and flag incidents."""
+    """Score every hour of the user topic against its learned daily rhythm and flag incidents.
+
+    An incident is an ``outage``, a ``surge``, a ``reject_spike`` or a ``size_shift``.
+    """
     return flag_anomalies(hourly_traffic(captured_topic(spark, data_dir).read()))
 
 

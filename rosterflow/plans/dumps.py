@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterflow.learning.countries import country_examples, fit_country_model
+from rosterflow.learning.countries import country_examples, fit_country_models, suggest_countries
 from rosterflow.learning.holdout import evaluate
 from rosterflow.operators import json_census
 from rosterflow.operators.backfill import BACKFILL_SCHEMA, backfill
@@ -12,41 +12,59 @@ from rosterflow.operators.records import flatten_records, parse_dump_lines, reje
 from rosterflow.schemas import PROFILE_FIELDS
 from rosterflow.sources.datasets import read_input
 from rosterflow.sources.keyed_table import KeyedTable
+from rosterflow.sources.splits import spread
 from rosterflow.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
 
 def flatten_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each valid nested record into the 11 flat profile fields."""
+    """Turn each valid nested record into the 11 flat profile fields.
+
+    A missing member gets a default where a null one stays null; see ``operators.records``.
+    """
     return flatten_records(_records(spark, data_dir)).select("record_id", *PROFILE_FIELDS)
 
 
-def quarantine_raw_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the records that cannot be flattened to a quarantine, each with its first fault."""
+def quarantine_raw_users(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Write the records that cannot be flattened to a quarantine, each with its first fault.
+
+    The fault is ``bad_json``, ``not_object`` or the path that is missing or of the wrong kind.
+    """
     rejected = rejected_records(_records(spark, data_dir))
-    return materialize(
-        rejected.select("record_id", "source_file", "reason", "body"), "record-quarantine"
-    )
+    quarantined = rejected.select("record_id", "source_file", "reason", "body")
+    return materialize(quarantined, "record-quarantine", location)
 
 
 def backfill_raw_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the dumps into a new keyed table and rerun the load, which must add no rows."""
+    """Load the dumps into a new keyed table and rerun the load, which must add no rows.
+
+    This rehearses a backfill; the ``backfill`` command loads dumps once, into a real table.
+    """
     table = KeyedTable(spark, new_folder(spark, "backfill"), BACKFILL_SCHEMA)
+    lines = _lines(spark, data_dir)
     for attempt in ("load", "rerun"):
-        stats = backfill(read_input(spark, data_dir, "raw_users"), table)
+        stats = backfill(lines, table)
         log.info("backfill %s: %s", attempt, stats)
     return table.read().select(*BACKFILL_SCHEMA.names)
 
 
 def raw_path_presence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per dump file how well each path that flattening reads is filled."""
-    return json_census.path_presence(read_input(spark, data_dir, "raw_users"))
+    """Count per dump file how well each path that flattening reads is filled.
+
+    Every record that is an object counts once per path: as missing, null, empty or filled.
+    """
+    return json_census.path_presence(_lines(spark, data_dir))
 
 
 def discover_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all paths and types in the records, to see what flattening ignores or misreads."""
-    return json_census.path_inventory(read_input(spark, data_dir, "raw_users"))
+    """List all paths and types in the records, to see what flattening ignores or misreads.
+
+    Paths look like ``$.name.first`` and ``$.tags[]``; each comes with a record that shows it.
+    """
+    return json_census.path_inventory(_lines(spark, data_dir))
 
 
 def user_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,15 +73,19 @@ def user_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a country for every valid record, learned from the records that have one."""
+    """Suggest a country for every valid record, learned from the records that have one.
+
+    Every fifth record is held out of the training, and the errors on those are logged.
+    """
     examples = materialize(country_examples(_records(spark, data_dir)), "country-examples")
-    predicted = fit_country_model(examples).predict(examples)
-    suggestions = materialize(
-        predicted.select("record_id", "country", "data_split", "predicted_country"), "countries"
-    )
+    suggestions = suggest_countries(examples, fit_country_models(examples))
     log.info("country model: %s", evaluate(suggestions, "country", "predicted_country"))
-    return suggestions
+    return suggestions.select("record_id", "country", "data_split", "predicted_country")
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_input(spark, data_dir, "raw_users"), "record_id")
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_dump_lines(read_input(spark, data_dir, "raw_users"))
+    return parse_dump_lines(_lines(spark, data_dir))

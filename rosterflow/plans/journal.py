@@ -1,4 +1,8 @@
-"""Jobs on the journal of writes: loading it into tables and reading history out of it."""
+"""Jobs on the journal of writes: loading it into tables and reading history out of it.
+
+Only writes whose id is a UUID count, and a write that a replay repeated counts once. An id's writes
+are ordered by arrival time, then sender's time, then place in the journal.
+"""
 
 from datetime import UTC, datetime
 
@@ -8,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from rosterflow.functions.versions import arrival_version, write_version
 from rosterflow.operators import journal, sketches
 from rosterflow.schemas import LONG, USER_SCHEMA
-from rosterflow.sources.batch_folder import conform
+from rosterflow.sources.batch_folder import conform, new_batch
 from rosterflow.sources.datasets import read_input
 from rosterflow.sources.keyed_table import KeyedTable, merge_action
 from rosterflow.workspace import broadcast_if_small, materialize, new_folder
@@ -16,53 +20,80 @@ from rosterflow.workspace import broadcast_if_small, materialize, new_folder
 AUDIT_MOMENT = datetime(2025, 2, 20, tzinfo=UTC)
 
 
-def conform_rows_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each write to the table's 13 columns, and quarantine those whose id is no UUID."""
+def conform_rows_to_table(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Fit each write to the table's 13 columns, and quarantine those whose id is no UUID.
+
+    Ids are lower-cased but never trimmed. ``write_id`` stays, to trace a row back.
+    """
     writes = _writes(spark, data_dir)
-    materialize(journal.unkeyed_writes(writes), "write-quarantine")
+    materialize(journal.unkeyed_writes(writes), "write-quarantine", location)
     traced = StructType([StructField("write_id", LONG), *USER_SCHEMA])
     return conform(journal.keyed_writes(writes), traced).distinct()
 
 
-def merge_writes_if_newer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the journal to the stored rows without letting an older write replace a newer row."""
-    table = KeyedTable(spark, new_folder(spark, "users"))
+def merge_writes_if_newer(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Apply the journal to the stored rows without letting an older write replace a newer row.
+
+    ``merge_action`` is ``inserted``, ``replaced``, ``stale`` (the write came too late) or ``kept``.
+    """
+    table, batch = KeyedTable(spark, location or new_folder(spark, "users")), new_batch()
     table.upsert(read_input(spark, data_dir, "stored_users"), arrival_version())
-    table.upsert(journal.keyed_writes(_writes(spark, data_dir)), write_version(), batch="journal")
-    return table.read(merge_action(batch="journal"))
+    table.upsert(journal.keyed_writes(_writes(spark, data_dir)), write_version(), batch)
+    return table.read(merge_action(batch))
+
 
+def load_skipping_failed_batches(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Load the journal into a keyed table, recording and leaving out each batch with a bad id.
 
-def load_skipping_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the journal into a new table, recording and leaving out each batch with a bad id."""
+    A batch succeeds or fails as a whole, so its good rows are left out with the bad one.
+    """
     writes = _writes(spark, data_dir)
-    failed = broadcast_if_small(materialize(journal.failed_batches(writes), "failed-batches"))
-    table = KeyedTable(spark, new_folder(spark, "users"))
-    table.upsert(journal.keyed_writes(writes.join(failed, "batch_no", "left_anti")), write_version())
+    failed = materialize(journal.failed_batches(writes), "failed-batches")
+    sound = writes.join(broadcast_if_small(failed), "batch_no", "left_anti")
+    table = KeyedTable(spark, location or new_folder(spark, "users"))
+    table.upsert(journal.keyed_writes(sound), write_version())
     return table.read()
 
 
-def compact_write_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the journal into a snapshot with one row per user."""
-    return materialize(journal.snapshot(_writes(spark, data_dir)), "snapshot")
+def compact_write_log(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Fold the journal into a snapshot with one row per user.
+
+    The row is the user's last write, with the number of writes and the arrival of the first.
+    """
+    return materialize(journal.snapshot(_writes(spark, data_dir)), "snapshot", location)
 
 
 def table_as_of(spark: SparkSession, data_dir: str, moment: datetime = AUDIT_MOMENT) -> DataFrame:
-    """Rebuild the table as it stood at a past moment, for an audit or to undo a bad load."""
+    """Rebuild the table as it stood at a past moment, for an audit or to undo a bad load.
+
+    What counts is when a write arrived, not when it was sent.
+    """
     return journal.snapshot_as_of(_writes(spark, data_dir), moment)
 
 
 def user_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List field by field what each write overwrote."""
+    """List field by field what each write overwrote, which the table itself forgets."""
     return journal.field_changes(_writes(spark, data_dir))
 
 
-def user_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a history table with each version of each user and when it held."""
-    return materialize(journal.version_history(_writes(spark, data_dir)), "user-history")
+def user_version_history(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Write a history table with each version of each user and when it held.
+
+    A write that changes nothing opens no version. A user's periods have no overlaps and no holes.
+    """
+    return materialize(journal.version_history(_writes(spark, data_dir)), "user-history", location)
 
 
 def approx_ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per day how long messages took to reach the table."""
+    """Estimate per day how long messages took to reach the table, whatever their ids."""
     return sketches.latency_per_day(_writes(spark, data_dir))
 
 

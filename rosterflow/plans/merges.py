@@ -1,47 +1,86 @@
-"""Jobs that bring the stored user table together with the topic."""
+"""Jobs that bring the stored user table together with the topic.
+
+A message is accepted if it parses and its id is a UUID. Of an id's messages, the newest is the one
+with the greatest sender's time, then partition, then offset.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.functions.versions import message_version
+from rosterflow.functions.versions import arrival_version, message_version, write_version
+from rosterflow.operators.journal import keyed_writes
 from rosterflow.operators.merges import merge_cells, reconcile, upserts_and_deletions
 from rosterflow.operators.messages import accepted_users
+from rosterflow.plans.streams import consume_into_user_table
 from rosterflow.schemas import MESSAGE_FIELDS
+from rosterflow.sources.batch_folder import new_batch
 from rosterflow.sources.datasets import captured_topic, read_input
 from rosterflow.sources.keyed_table import KeyedTable, merge_action
 from rosterflow.workspace import materialize, new_folder
 
 
-def merge_messages_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each user's newest message over the stored rows and tell what happened to each."""
-    table = _stored_table(spark, data_dir)
+def merge_messages_into_table(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Upsert each user's newest message over the stored rows and tell what happened to each.
+
+    A message replaces the whole row. ``merge_action`` is ``inserted``, ``replaced`` or ``kept``.
+    """
+    table, batch = _stored_table(spark, data_dir, location), new_batch()
     users = _arriving_now(accepted_users(captured_topic(spark, data_dir).read()))
-    table.upsert(users, message_version(), batch="topic")
-    return table.read(merge_action(batch="topic"))
+    table.upsert(users, message_version(), batch)
+    return table.read(merge_action(batch))
 
 
-def merge_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the topic to the stored rows, letting a keyed null value delete its user."""
-    table = _stored_table(spark, data_dir)
+def merge_with_deletes(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Apply the topic to the stored rows, letting a keyed null value delete its user.
+
+    Deletions take their place in the order of messages, so a newer message brings the user back.
+    """
+    table = _stored_table(spark, data_dir, location)
     changes = _arriving_now(upserts_and_deletions(captured_topic(spark, data_dir).read()))
     table.upsert(changes, message_version(), deleted=F.col("deleted"))
     return table.read(columns=MESSAGE_FIELDS)
 
 
-def merge_partial_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_partial_updates(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Apply the topic cell by cell, so that a message changes only the fields that it mentions."""
     stored = read_input(spark, data_dir, "stored_users")
-    return materialize(merge_cells(stored, captured_topic(spark, data_dir).read()), "merged-users")
+    merged = merge_cells(stored, captured_topic(spark, data_dir).read())
+    return materialize(merged, "merged-users", location)
 
 
 def reconcile_topic_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each user whether table and topic agree, differ, or only one of them has it."""
+    """Tell for each user whether table and topic agree, differ, or only one of them has it.
+
+    For a user that differs, the row names the fields.
+    """
     stored = read_input(spark, data_dir, "stored_users")
     return reconcile(stored, captured_topic(spark, data_dir).read())
 
 
-def _stored_table(spark: SparkSession, data_dir: str) -> KeyedTable:
-    table = KeyedTable(spark, new_folder(spark, "users"))
+def rebuild_user_table(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Rebuild a lost user table from its backup, the journal and what the topic still holds.
+
+    Backup and journal are compacted into a snapshot bucketed by id, and the consumer catches up on
+    top of it. The latest write to an id stands: backup and journal rows are dated by their arrival,
+    messages by their sender's time.
+    """
+    history = KeyedTable(spark, new_folder(spark, "user-writes"))
+    history.upsert(read_input(spark, data_dir, "stored_users"), arrival_version())
+    history.upsert(keyed_writes(read_input(spark, data_dir, "user_writes")), write_version())
+    table = history.compact_into(location or new_folder(spark, "users"))
+    return consume_into_user_table(spark, captured_topic(spark, data_dir), table.location)
+
+
+def _stored_table(spark: SparkSession, data_dir: str, location: str | None) -> KeyedTable:
+    table = KeyedTable(spark, location or new_folder(spark, "users"))
     table.restore(read_input(spark, data_dir, "stored_users"))
     return table
 

@@ -7,34 +7,57 @@ from rosterflow.operators.messages import dead_letters, identified_users, users_
 from rosterflow.operators.publishing import user_messages
 from rosterflow.operators.repair import unwrap_users
 from rosterflow.schemas import POSITION
+from rosterflow.sources.batch_folder import new_batch
 from rosterflow.sources.datasets import captured_topic
 from rosterflow.sources.topics import FolderTopic
 from rosterflow.workspace import materialize, new_folder
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the messages into user rows, stamp their arrival and drop those without an id."""
+    """Parse the messages into user rows, stamp their arrival and drop those without an id.
+
+    Nothing else is checked here: ids of any form stay, and so do repeated rows.
+    """
     return identified_users(captured_topic(spark, data_dir).read())
 
 
-def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the messages that would never reach the table to a quarantine, bytes intact."""
-    return materialize(dead_letters(captured_topic(spark, data_dir).read()), "message-quarantine")
+def quarantine_messages(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Write the messages that would never reach the table to a quarantine, bytes intact.
+
+    The reason is ``null_value``, ``blank``, ``malformed``, ``missing_id`` or ``bad_id``.
+    """
+    refused = dead_letters(captured_topic(spark, data_dir).read())
+    return materialize(refused, "message-quarantine", location)
+
 
+def repair_dead_letters(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Unwrap the users in badly wrapped messages and send them on as well-formed ones.
 
-def repair_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unwrap the users in badly wrapped messages and send them on as well-formed ones."""
-    users = materialize(unwrap_users(captured_topic(spark, data_dir).read()), "repaired-users")
-    outbox = FolderTopic(spark, new_folder(spark, "repaired-topic"))
-    outbox.send(user_messages(users, header_columns=(*POSITION, "item_no")), "repaired")
+    The wrappings are a byte-order mark, a second JSON encoding and a list. The new messages go to
+    the topic folder at ``location``, with their origin in the headers.
+    """
+    messages = captured_topic(spark, data_dir, for_parsing=False).read()
+    users = materialize(unwrap_users(messages), "repaired-users")
+    outbox = FolderTopic(spark, location or new_folder(spark, "repaired-topic"))
+    outbox.send(user_messages(users, header_columns=(*POSITION, "item_no")), new_batch())
     return users
 
 
 def assign_stable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each user who came without an id one that is the same on every replay."""
+    """Give each user who came without an id one that is the same on every replay.
+
+    The id is the MD5 of ``topic|partition|offset``, written like a UUID.
+    """
     return users_given_stable_ids(captured_topic(spark, data_dir).read())
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per day the members that the message schema ignores or turns into text."""
+    """Show per day the members that the message schema ignores or turns into text.
+
+    One row per day, top-level member and JSON type, marked ``ok``, ``coerced`` or ``undeclared``.
+    """
     return member_drift(captured_topic(spark, data_dir).read())

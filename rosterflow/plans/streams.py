@@ -1,19 +1,22 @@
-"""Jobs that run a stream over the captured user topic until it is drained."""
+"""Jobs that run a stream over the captured user topic until it is drained.
 
-import math
+Unless a job reports on the batches themselves, its result does not depend on how the messages fall
+into micro-batches, or on how late they come.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterflow.schemas import DEAD_LETTER_SCHEMA
+from rosterflow.schemas import DEAD_LETTER_SCHEMA, MESSAGE_FIELDS
 from rosterflow.sources import catalog
 from rosterflow.sources.batch_folder import BatchFolder
 from rosterflow.sources.datasets import captured_topic, read_input
-from rosterflow.sources.keyed_table import KeyedTable
-from rosterflow.sources.replay import paced_topic
+from rosterflow.sources.keyed_table import KeyedTable, write_count
+from rosterflow.sources.replay import batched_topic, paced_topic
 from rosterflow.sources.topics import OFFSETS_PER_TRIGGER, Topic
 from rosterflow.streaming import events
 from rosterflow.streaming.consumer import Consumer
 from rosterflow.streaming.deliveries import TRACED_USER_SCHEMA, verdict_tally
+from rosterflow.streaming.drills import rehearse_replay
 from rosterflow.streaming.email_index import EmailIndex
 from rosterflow.streaming.monitors import BurstMonitor, Monitor, RejectRateMonitor, SignUpMonitor
 from rosterflow.streaming.progress import ProgressLog
@@ -21,42 +24,65 @@ from rosterflow.streaming.runtime import run_to_end, single_run
 from rosterflow.workspace import new_folder
 
 
-def consume_into_user_table(spark: SparkSession, topic: Topic) -> DataFrame:
-    """Provision an empty user table, run the consumer over ``topic`` and read the table by name."""
+def consume_into_user_table(
+    spark: SparkSession, topic: Topic, location: str | None = None
+) -> DataFrame:
+    """Provision the user table, run the consumer over ``topic`` and read the table by name."""
     name = catalog.scratch_table_name(spark)
-    table = catalog.provision(spark, new_folder(spark, "users"), name)
+    table = catalog.provision(spark, location or new_folder(spark, "users"), name)
     run_to_end(Consumer(table).start(topic.stream(), single_run(spark)))
     return catalog.read_user_table(spark, name)
 
 
-def stream_users_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the user topic into the keyed user table, where each id's newest message stands."""
-    return consume_into_user_table(spark, captured_topic(spark, data_dir))
+def stream_users_to_table(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Consume the user topic into the keyed user table, where each id's newest message stands.
+
+    Messages that do not parse or whose id is no UUID are dropped; null values delete nothing.
+    """
+    return consume_into_user_table(spark, captured_topic(spark, data_dir), location)
+
+
+def stream_replay_failed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a crash between a write and its commit, and show that the replay doubles nothing.
+
+    Each user's row comes with the number of writes that reached it.
+    """
+    table = KeyedTable(spark, new_folder(spark, "users"))
+    rehearse_replay(Consumer(table), captured_topic(spark, data_dir), single_run(spark))
+    return table.read(write_count(), columns=MESSAGE_FIELDS)
 
 
 def stream_dead_letter_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route every message to the user table or to the dead letters, and tally both."""
+    """Route every message to the user table or to the dead letters, and tally both.
+
+    The tally has one row per day and verdict, and adds up to the rows of the topic.
+    """
     table = KeyedTable(spark, new_folder(spark, "users"), TRACED_USER_SCHEMA)
     dead_letters = BatchFolder(spark, new_folder(spark, "dead-letters"), DEAD_LETTER_SCHEMA)
     messages = captured_topic(spark, data_dir).stream()
     run_to_end(Consumer(table, dead_letters).start(messages, single_run(spark)))
-    return verdict_tally(table.log.read(), dead_letters.read())
+    return verdict_tally(table.history(), dead_letters.read())
 
 
 def stream_rate_limited(
     spark: SparkSession, data_dir: str, offsets_per_trigger: int = OFFSETS_PER_TRIGGER
 ) -> DataFrame:
-    """Work off the topic in batches of limited size and show which batch read each message."""
-    topic = paced_topic(captured_topic(spark, data_dir).read(), offsets_per_trigger)
+    """Work off the topic in batches of limited size and show which batch read each message.
+
+    Each partition is read in offset order, and the messages of a batch share one arrival time.
+    """
+    captured = captured_topic(spark, data_dir, for_parsing=False).read()
+    topic = paced_topic(captured, offsets_per_trigger)
     receipts = BatchFolder(spark, new_folder(spark, "receipts"), events.RECEIPT_SCHEMA)
     run_to_end(events.start_receipts(topic.stream(), receipts, single_run(spark)))
     return receipts.read()
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Consume the topic in a few equal batches and report each one's rows, rates and result."""
-    captured = captured_topic(spark, data_dir).read()
-    topic = paced_topic(captured, max(1, math.ceil(captured.count() / batches)))
+    """Consume the topic in a few batches and report each one's rows, rates, times and result."""
+    topic = batched_topic(captured_topic(spark, data_dir, for_parsing=False), batches)
     table = KeyedTable(spark, new_folder(spark, "users"))
     with ProgressLog(spark, new_folder(spark, "progress")) as progress:
         consumer = Consumer(table, on_batch=progress.note_write)
@@ -65,7 +91,10 @@ def stream_progress_report(spark: SparkSession, data_dir: str, batches: int = 4)
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each user event on once, however often its producer retried."""
+    """Pass each user event on once, however often its producer retried.
+
+    Two messages are the same event if id, sender's time and all profile fields are equal.
+    """
     sink = BatchFolder(spark, new_folder(spark, "events"), events.EVENT_SCHEMA)
     messages = captured_topic(spark, data_dir).stream()
     run_to_end(events.start_unique_events(messages, sink, single_run(spark)))
@@ -73,7 +102,10 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_email_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain a lookup table by email, which the table keyed by id cannot answer."""
+    """Maintain a lookup table by email, which the table keyed by id cannot answer.
+
+    One row per email in use, trimmed and lower-cased; a former email leaves no trace.
+    """
     index = EmailIndex(spark, new_folder(spark, "email-index"))
     run_to_end(index.start(captured_topic(spark, data_dir).stream(), single_run(spark)))
     return index.read()
@@ -85,7 +117,10 @@ def stream_reject_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_update_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect rapid runs of writes to one user, the sign of a retry storm or a looping producer."""
+    """Detect rapid runs of writes to one user, the sign of a retry storm or a looping producer.
+
+    A burst has two or more messages with at most ten minutes between neighbours.
+    """
     return _watch(spark, data_dir, BurstMonitor(spark, new_folder(spark, "bursts")))
 
 

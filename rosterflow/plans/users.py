@@ -11,15 +11,18 @@ from rosterflow.operators.messages import decode_messages, message_text
 from rosterflow.operators.publishing import user_messages
 from rosterflow.sources import catalog
 from rosterflow.sources.datasets import input_path, read_input
+from rosterflow.sources.splits import spread
 from rosterflow.sources.topics import FolderTopic
 from rosterflow.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
 
-def provision_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the user table, restore the snapshot into it, and provision again as any start does."""
-    name, location = catalog.scratch_table_name(spark), new_folder(spark, "users")
+def provision_user_table(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Create the user table, restore a backup into it, and provision again as any start does."""
+    name, location = catalog.scratch_table_name(spark), location or new_folder(spark, "users")
     catalog.provision(spark, location, name).restore(_users(spark, data_dir))
     catalog.provision(spark, location, name)
     return catalog.read_user_table(spark, name)
@@ -28,39 +31,61 @@ def provision_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look at ten users through SQL, as a quick check of a load."""
     name = catalog.scratch_table_name(spark)
-    catalog.attach_snapshot(spark, input_path(data_dir, "stored_users"), name)
+    catalog.attach_files(spark, input_path(data_dir, "stored_users"), name)
     return catalog.preview(spark, name)
 
 
-def serialize_user_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refill a topic with the stored users and show each message's text."""
-    topic = FolderTopic(spark, new_folder(spark, "topic"))
-    topic.send(user_messages(_users(spark, data_dir)), "refill")
+def serialize_user_messages(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Refill a topic with the stored users and show each message's text.
+
+    The text is in the publisher's wire format, and each user keeps the stored id.
+    """
+    topic = FolderTopic(spark, location or new_folder(spark, "topic"))
+    topic.send(user_messages(spread(_users(spark, data_dir), "id")), new_batch())
     return decode_messages(topic.read(), fields=()).select("id", message_text().alias("json_text"))
 
 
 def profile_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every profile field, as a check of a load that is too large to look at."""
+    """Summarise every profile field, as a check of a load that is too large to look at.
+
+    Per field: its nulls, blanks and exact distinct values, and its longest and commonest value.
+    """
     return accounts.field_profiles(_users(spark, data_dir))
 
 
-def export_typed_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write an export for analysts in which the text dates are timestamps."""
-    return materialize(accounts.typed_dates(_users(spark, data_dir)), "typed-users")
+def export_typed_users(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Write an export for analysts in which the text dates are timestamps.
+
+    ``date_status`` is ``missing``, ``unreadable``, ``reversed`` (registered before born) or ``ok``.
+    """
+    return materialize(accounts.typed_dates(_users(spark, data_dir)), "typed-users", location)
 
 
 def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the users that republishing stored under several ids, and pick the id to keep."""
+    """Find the users that republishing stored under several ids, and pick the id to keep.
+
+    Accounts are duplicates if all 11 profile fields are equal; the oldest of them is kept.
+    """
     return accounts.identical_accounts(_users(spark, data_dir))
 
 
 def link_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the accounts that chains of shared emails and phones connect."""
+    """Cluster the accounts that chains of shared emails and phones connect.
+
+    Every account gets its cluster's least id and size; an unlinked one is a cluster of its own.
+    """
     return accounts.contact_clusters(_users(spark, data_dir))
 
 
 def learn_account_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score suspected duplicates with a model learned from the pairs that have a verdict."""
+    """Score suspected duplicates with a model learned from the pairs that have a verdict.
+
+    Every fifth pair is held out of the training, and the errors on those are logged.
+    """
     pairs = read_input(spark, data_dir, "account_pairs")
     compared = materialize(compare_pairs(pairs, _users(spark, data_dir)), "compared-pairs")
     scored = fit_match_model(compared).score(compared)

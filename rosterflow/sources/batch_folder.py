@@ -30,6 +30,11 @@ def write_counted(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> i
     return written.get["rows"]
 
 
+def new_batch() -> str:
+    """A batch name that has never been used."""
+    return uuid.uuid4().hex
+
+
 class BatchFolder:
     """An append-only folder with one sub-folder per named batch.
 
@@ -56,7 +61,7 @@ class BatchFolder:
         """
         if self.holds(batch):
             return None
-        staged = f"{self.path}/_staged/{uuid.uuid4().hex}"
+        staged = f"{self.path}/_staged/{new_batch()}"
         written = write_counted(conform(rows, self.schema), lambda writer: writer.parquet(staged))
         if written:
             self._files.rename(staged, f"{self.path}/{batch}")

@@ -1,8 +1,12 @@
 """The user table on Apache Cassandra. Needs the Spark Cassandra connector on the class path."""
 
+import logging
+import time
+from contextlib import closing
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators.groups import latest_per_key
@@ -10,18 +14,41 @@ from rosterflow.schemas import PROFILE_FIELDS
 from rosterflow.sources.batch_folder import write_counted
 from rosterflow.sources.catalog import TableName
 
+log = logging.getLogger(__name__)
+
 CONNECTOR = "org.apache.spark.sql.cassandra"
 
+# A cluster that is still starting gets five tries, five seconds apart.
+CONNECT_TRIES = 5
+CONNECT_PAUSE_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class CassandraTable:
-    """An existing table with the 13 user columns and ``id`` as its primary key.
+    """A table with the 13 user columns and ``id`` as its primary key.
 
-    Hosts and credentials come from the session's ``spark.cassandra.*`` settings.
+    Hosts and credentials come from the application's ``spark.cassandra.*`` settings.
     """
 
     name: TableName = TableName()
 
+    def provision(
+        self, spark: SparkSession, replicas: int = 1, pause_seconds: float = CONNECT_PAUSE_SECONDS
+    ) -> "CassandraTable":
+        """Create the keyspace and the table where absent, in CQL as Spark has no UUID type."""
+        texts = ", ".join(f"{field} text" for field in PROFILE_FIELDS)
+        replication = {"class": "SimpleStrategy", "replication_factor": replicas}
+        with closing(_await_session(spark, pause_seconds)) as session:
+            session.execute(
+                f"CREATE KEYSPACE IF NOT EXISTS {self.name.namespace}"
+                f" WITH replication = {replication}"
+            )
+            session.execute(
+                f"CREATE TABLE IF NOT EXISTS {self.name}"
+                f" (id uuid PRIMARY KEY, {texts}, ingested_at timestamp)"
+            )
+        return self
+
     def upsert(self, rows: DataFrame, version: Column, batch: str | None = None) -> int:
         """Send each id's newest row, dated by the time in microseconds that leads its version.
 
@@ -35,3 +62,19 @@ class CassandraTable:
             latest_per_key(dated, ["id"], columns, version),
             lambda writer: writer.save(None, CONNECTOR, "append", writetime="write_time", **target),
         )
+
+
+def open_session(spark: SparkSession):
+    """A CQL session of the connector, with the settings that the executors write with."""
+    connector = getattr(spark._jvm, "com.datastax.spark.connector.cql.CassandraConnector")
+    return connector.apply(spark._jsc.getConf()).openSession()
+
+
+def _await_session(spark: SparkSession, pause_seconds: float):
+    for tries_left in reversed(range(1, CONNECT_TRIES)):
+        try:
+            return open_session(spark)
+        except Py4JJavaError:
+            log.warning("no answer from Cassandra; %d tries left", tries_left)
+            time.sleep(pause_seconds)
+    return open_session(spark)

@@ -12,6 +12,7 @@ from rosterflow.workspace import new_folder
 PREVIEW_COLUMNS = ("id", "first_name", "last_name", "email")
 PREVIEW_ROWS = 10
 
+_LOCATION_PROPERTY = "rosterflow.location"
 _SCRATCH_COMMENT = "rosterflow scratch namespace"
 
 
@@ -34,40 +35,60 @@ class TableName:
 def provision(spark: SparkSession, location: str, name: TableName = TableName()) -> KeyedTable:
     """Create the namespace and the keyed user table where absent, and return the table.
 
-    SQL sees the 13 user columns under ``name``, as a view over the log table ``<name>_log``.
-    A table that exists keeps its rows and its location, so every start of a job may call this.
+    SQL sees the 13 user columns under ``name``, as a view over the tables ``<name>_log`` and, after
+    a compaction, ``<name>_snapshot``. A table that exists keeps its rows and its location, so every
+    start of a job may call this.
     """
-    log_name = f"{name}_log"
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.namespace}")
-    if spark.catalog.tableExists(log_name):
-        table = KeyedTable(spark, _location_of(spark, log_name))
-    else:
-        table = KeyedTable(spark, location)
-        spark.catalog.createTable(
-            log_name, table.log.path, "parquet", table.log.schema, recursiveFileLookup="true"
-        )
+    if spark.catalog.tableExists(str(name)):
+        return KeyedTable(spark, _location_of(spark, name))
+    table = KeyedTable(spark, location)
+    register(spark, table, name)
+    return table
+
+
+def register(spark: SparkSession, table: KeyedTable, name: TableName = TableName()) -> None:
+    """Point ``name`` at ``table``, such as a compacted copy; files that it stood for stay."""
+    _unregister(spark, f"{name}_log", f"{name}_snapshot")
+    columns = table.log.schema.toDDL()
+    spark.sql(
+        f"CREATE TABLE {name}_log ({columns}) USING parquet"
+        f" OPTIONS (recursiveFileLookup true) LOCATION {_sql_text(table.log.path)}"
+    )
     # A rank limit of one is applied before the shuffle, so a hot id does not pile up in one task.
     # Unlike max_by over a struct, it also lets a query read only the columns that it names.
-    spark.sql(
-        f"""
-        CREATE VIEW IF NOT EXISTS {name} AS
-        SELECT {", ".join(USER_SCHEMA.names)}
+    current = f"""
+        SELECT * EXCEPT (recency)
         FROM (
             SELECT *, row_number() OVER (PARTITION BY id ORDER BY {VERSION} DESC) AS recency
-            FROM {log_name}
+            FROM {name}_log
         )
-        WHERE recency = 1 AND NOT {DELETED}
+        WHERE recency = 1
+    """
+    if snapshot := table.snapshot():
+        spark.sql(
+            f"CREATE TABLE {name}_snapshot ({columns}) USING parquet"
+            f" CLUSTERED BY (id) SORTED BY (id) INTO {snapshot.buckets} BUCKETS"
+            f" LOCATION {_sql_text(snapshot.path)}"
+        )
+        # Only the log is shuffled: its rows go to the snapshot's buckets.
+        current = f"""
+            WITH logged AS ({current})
+            SELECT * FROM {name}_snapshot AS kept
+            ANTI JOIN logged ON logged.id = kept.id AND logged.{VERSION} >= kept.{VERSION}
+            UNION ALL
+            SELECT * FROM logged
+            ANTI JOIN {name}_snapshot AS kept
+                ON logged.id = kept.id AND logged.{VERSION} < kept.{VERSION}
         """
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name}"
+        f" TBLPROPERTIES ('{_LOCATION_PROPERTY}' = {_sql_text(table.location)})"
+        f" AS SELECT {', '.join(USER_SCHEMA.names)} FROM ({current}) WHERE NOT {DELETED}"
     )
-    return table
-
-
-def relocate(spark: SparkSession, table: KeyedTable, name: TableName = TableName()) -> None:
-    """Point a provisioned name at another copy of the table; the former files stay."""
-    spark.sql(f"ALTER TABLE {name}_log SET LOCATION {_sql_text(table.log.path)}")
 
 
-def attach_snapshot(spark: SparkSession, path: str, name: TableName = TableName()) -> None:
+def attach_files(spark: SparkSession, path: str, name: TableName = TableName()) -> None:
     """Name existing Parquet files with one row per user as the user table, without a copy."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.namespace}")
     spark.catalog.createTable(str(name), path, "parquet", USER_SCHEMA)
@@ -113,7 +134,6 @@ def scratch_table_name(spark: SparkSession) -> TableName:
         if spark.catalog.getDatabase(namespace).description == _SCRATCH_COMMENT:
             name = TableName(namespace)
             _unregister(spark, str(name))
-            _unregister(spark, f"{name}_log")
             return name
     raise RuntimeError(f"namespaces {USER_NAMESPACE} and {USER_NAMESPACE}_scratch are both in use")
 
@@ -122,15 +142,16 @@ def _sql_text(text: str) -> str:
     return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"
 
 
-def _unregister(spark: SparkSession, name: str) -> None:
-    if not spark.catalog.tableExists(name):
-        return
-    kind = spark.catalog.getTable(name).tableType
-    if kind not in ("VIEW", "EXTERNAL"):
-        raise RuntimeError(f"{name} is a managed table; dropping it would delete its files")
-    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+def _unregister(spark: SparkSession, *names: str) -> None:
+    for name in filter(spark.catalog.tableExists, names):
+        kind = spark.catalog.getTable(name).tableType
+        if kind not in ("VIEW", "EXTERNAL"):
+            raise RuntimeError(f"{name} is a managed table; dropping it would delete its files")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
-def _location_of(spark: SparkSession, name: str) -> str:
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
-    return details.where("col_name = 'Location'").first().data_type
+def _location_of(spark: SparkSession, name: TableName) -> str:
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    if _LOCATION_PROPERTY not in properties:
+        raise RuntimeError(f"{name} exists, but is not a keyed user table")
+    return properties[_LOCATION_PROPERTY]

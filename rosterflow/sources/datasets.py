@@ -1,5 +1,7 @@
 """A data set: one folder that holds each input as ``NAME.parquet``, a file or a directory."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.schemas import (
@@ -13,6 +15,7 @@ from rosterflow.schemas import (
     USER_SCHEMA,
     schema_of,
 )
+from rosterflow.sources.splits import parsing_tasks
 from rosterflow.sources.topics import FolderTopic
 
 SCHEMAS = {
@@ -41,6 +44,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def captured_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    """The user topic within the data set's capture of the broker."""
-    return FolderTopic(spark, input_path(data_dir, "user_messages"))
+def captured_topic(spark: SparkSession, data_dir: str, for_parsing: bool = True) -> FolderTopic:
+    """The user topic within the data set's capture of the broker.
+
+    A small capture is spread over the cores if it is read ``for_parsing`` all of its values.
+    """
+    topic = FolderTopic(spark, input_path(data_dir, "user_messages"))
+    return replace(topic, tasks=parsing_tasks(topic.read())) if for_parsing else topic

@@ -26,6 +26,10 @@ class SharedFiles:
         found = self._system.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def children(self, path: str) -> list[str]:
+        """The names in a folder."""
+        return [status.getPath().getName() for status in self._system.listStatus(self._path(path))]
+
     def count_children(self, path: str) -> int:
         return len(self._system.listStatus(self._path(path)))
 

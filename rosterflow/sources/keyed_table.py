@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,25 @@ from pyspark.sql.types import ArrayType, StructType
 from rosterflow.functions.versions import base_version
 from rosterflow.operators.groups import latest_per_key
 from rosterflow.schemas import FLAG, LONG, TEXT, USER_SCHEMA, schema_of
-from rosterflow.sources.batch_folder import BatchFolder
+from rosterflow.sources.batch_folder import BatchFolder, new_batch
+from rosterflow.sources.files import SharedFiles
 
 VERSION = "_version"
 DELETED = "_deleted"
 BATCH = "_batch"
 _BOOKKEEPING = schema_of(**{VERSION: ArrayType(LONG), DELETED: FLAG, BATCH: TEXT})
 
+# The folder's name goes on with the number of buckets, which Parquet files do not record.
+_SNAPSHOT_FOLDER = "snapshot-"
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """Parquet files with one row per key, bucketed and sorted by the key."""
+
+    path: str
+    buckets: int
+
 
 class KeyedTable:
     """Writes append versioned rows to a log; reading picks the greatest version of each key.
@@ -33,9 +46,12 @@ class KeyedTable:
         schema: StructType = USER_SCHEMA,
         keys: Sequence[str] = ("id",),
     ):
+        self.spark = spark
         self.schema = schema
         self.keys = list(keys)
-        self.log = BatchFolder(spark, location, StructType([*schema, *_BOOKKEEPING]))
+        self._files = SharedFiles(spark, location)
+        self.location = self._files.absolute(location)
+        self.log = BatchFolder(spark, f"{location}/log", StructType([*schema, *_BOOKKEEPING]))
 
     def upsert(
         self,
@@ -49,35 +65,58 @@ class KeyedTable:
         Columns that the table lacks are dropped. Returns the number of rows written, or ``None``
         for a named ``batch`` that was written before, which changes nothing.
         """
-        batch = batch or uuid.uuid4().hex
+        batch = batch or new_batch()
         stamped = rows.withColumns({VERSION: version, DELETED: F.lit(deleted), BATCH: F.lit(batch)})
         return self.log.append(stamped, batch)
 
-    def restore(self, snapshot: DataFrame) -> None:
-        """Load a snapshot whose rows give way to any other write."""
-        self.upsert(snapshot, base_version())
+    def restore(self, rows: DataFrame) -> None:
+        """Load rows that give way to any other write."""
+        self.upsert(rows, base_version())
 
     def read(self, *totals: Column, columns: Sequence[str] | None = None) -> DataFrame:
         """The current rows: the keys, then all other columns or just those among ``columns``.
 
-        ``totals`` are further aggregates over each key's rows in the log.
+        ``totals`` are further aggregates over each key's ``history``.
         """
         latest = self._latest([*(columns or self.schema.names), DELETED], totals)
         return latest.where(~F.col(DELETED)).drop(DELETED)
 
+    def history(self) -> DataFrame:
+        """Every stored version of every key, from the snapshot and from the log."""
+        reader = self.spark.read.schema(self.log.schema)
+        return reader.parquet(self.location, recursiveFileLookup=True)
+
+    def snapshot(self) -> Snapshot | None:
+        """The rows that the table started with, if it was made by ``compact_into``."""
+        for name in self._files.children(self.location):
+            if name.startswith(_SNAPSHOT_FOLDER):
+                return Snapshot(f"{self.location}/{name}", int(name.removeprefix(_SNAPSHOT_FOLDER)))
+        return None
+
     def compact_into(self, location: str) -> "KeyedTable":
-        """Copy the table to a new location, with one log row per key; this one is left alone.
+        """Copy the table to a new location as a snapshot with an empty log; this one is left alone.
 
         Versions and deletions are kept, so a late write is settled as it would have been here.
+        There is one bucket per shuffle partition, so the shuffle that finds the latest rows also
+        buckets them.
         """
-        compacted = KeyedTable(self.log.spark, location, self.schema, self.keys)
-        latest = self._latest([*self.schema.names, DELETED, VERSION])
-        compacted.upsert(latest, F.col(VERSION), deleted=F.col(DELETED))
+        files = SharedFiles(self.spark, location)
+        if files.exists(location):
+            raise FileExistsError(f"{location} exists already")
+        compacted = KeyedTable(self.spark, location, self.schema, self.keys)
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        staged, name = f"{compacted.location}/_staged", f"rosterflow_{uuid.uuid4().hex}"
+
+        # Spark buckets only what it saves as a table. Dropping an external one keeps its files.
+        writer = self._latest(self.log.schema.names).write.bucketBy(buckets, self.keys)
+        writer.sortBy(self.keys).saveAsTable(name, "parquet", path=staged)
+        self.spark.sql(f"DROP TABLE {name}")
+        files.rename(staged, f"{compacted.location}/{_SNAPSHOT_FOLDER}{buckets}")
         return compacted
 
     def _latest(self, columns: Sequence[str], totals: Sequence[Column] = ()) -> DataFrame:
         values = [name for name in columns if name not in self.keys]
-        return latest_per_key(self.log.read(), self.keys, values, F.col(VERSION), *totals)
+        return latest_per_key(self.history(), self.keys, values, F.col(VERSION), *totals)
 
 
 def merge_action(batch: str) -> Column:
@@ -97,5 +136,5 @@ def merge_action(batch: str) -> Column:
 
 
 def write_count() -> Column:
-    """An aggregate for ``KeyedTable.read``: the writes to the row since the last compaction."""
+    """An aggregate for ``KeyedTable.read``: the writes to the row; compacted ones count as one."""
     return F.count("*").alias("writes")

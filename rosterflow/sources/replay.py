@@ -1,7 +1,8 @@
-"""Replaying captured messages as a stream with a limit on the offsets in each micro-batch."""
+"""Replaying captured messages as a stream whose micro-batches are smaller than their files."""
 
 import math
 import time
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,3 +57,18 @@ def paced_topic(
     for second, segment_file in enumerate(ordered, start=int(time.time()) - len(ordered)):
         files.set_modified(segment_file, second * 1000)
     return FolderTopic(spark, path, name, files_per_trigger)
+
+
+def batched_topic(topic: FolderTopic, batches: int) -> FolderTopic:
+    """The same rows as a topic whose stream takes about ``batches`` micro-batches, in no set order.
+
+    A file cannot be divided between micro-batches, so a topic of fewer files than that is first
+    copied into smaller ones. Any other is read where it lies.
+    """
+    messages = topic.read()
+    if len(messages.inputFiles()) < batches:
+        topic = FolderTopic(topic.spark, new_folder(topic.spark, "batched-topic"), topic.name)
+        rows_per_file = math.ceil(messages.count() / batches**2)
+        messages.write.option("maxRecordsPerFile", rows_per_file).parquet(topic.path)
+    files = len(topic.read().inputFiles())
+    return replace(topic, files_per_trigger=math.ceil(files / batches))

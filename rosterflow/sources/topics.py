@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from rosterflow.schemas import HEADERS, MESSAGE_SCHEMA, USER_TOPIC
+from rosterflow.schemas import HEADERS, MESSAGE_SCHEMA, POSITION, USER_TOPIC
 from rosterflow.sources.batch_folder import BatchFolder, write_counted
 from rosterflow.sources.files import SharedFiles
 
@@ -55,7 +55,8 @@ class FolderTopic:
     """The messages of topic ``name`` among the Parquet files under ``path``.
 
     Unless ``fail_on_data_loss`` is set, a stream passes over files that expire before it has read
-    them, as it would over offsets that a broker no longer has.
+    them, as it would over offsets that a broker no longer has. ``tasks`` spreads what is read
+    over that many tasks, for files that are too few to keep the cores busy.
     """
 
     spark: SparkSession
@@ -63,6 +64,7 @@ class FolderTopic:
     name: str = USER_TOPIC
     files_per_trigger: int | None = None
     fail_on_data_loss: bool = False
+    tasks: int | None = None
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
@@ -94,7 +96,8 @@ class FolderTopic:
 
     def _load(self, reader) -> DataFrame:
         files = reader.schema(TOPIC_SCHEMA).parquet(self.path, recursiveFileLookup=True)
-        return files.where(F.col("topic") == self.name)
+        messages = files.where(F.col("topic") == self.name)
+        return messages.repartition(self.tasks, *POSITION) if self.tasks else messages
 
 
 @dataclass(frozen=True)

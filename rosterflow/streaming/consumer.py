@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -14,6 +15,7 @@ from rosterflow.functions.versions import message_version
 from rosterflow.operators.messages import judge_messages, message_bytes
 from rosterflow.sources.batch_folder import BatchFolder
 from rosterflow.streaming.runtime import MicroBatch, Schedule, start_stream
+from rosterflow.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -61,12 +63,10 @@ class Consumer:
 
     def _write_batch(self, spark: SparkSession, judged: DataFrame, batch: MicroBatch) -> None:
         refused = F.col("reason").isNotNull()
-        try:
+        with cached(judged) if self.dead_letters else nullcontext():
             if self.dead_letters:
-                self.dead_letters.append(judged.persist().where(refused), batch.name)
+                self.dead_letters.append(judged.where(refused), batch.name)
             result = self._upsert(spark, judged.where(~refused), batch)
-        finally:
-            judged.unpersist()
         log.info("batch %d: %s, %d rows", batch.number, result.status, result.rows)
         if self.on_batch:
             self.on_batch(batch, result)

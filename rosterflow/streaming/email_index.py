@@ -5,65 +5,72 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.functions.text import contact_key
-from rosterflow.functions.versions import counter_version, message_version
+from rosterflow.functions.versions import message_version
 from rosterflow.operators.groups import latest_per_key
 from rosterflow.operators.messages import accepted_users
-from rosterflow.schemas import LONG, TEXT, schema_of
-from rosterflow.sources.keyed_table import BATCH, VERSION, KeyedTable
+from rosterflow.schemas import schema_of
+from rosterflow.sources.keyed_table import DELETED, VERSION, KeyedTable
 from rosterflow.streaming.runtime import MicroBatch, Schedule, start_stream
+from rosterflow.workspace import broadcast_if_small, cached
 
-_OWNER_SCHEMA = schema_of("id", "email_key")
-_ENTRY_SCHEMA = schema_of("email_key", accounts=LONG, least_id=TEXT)
+_ENTRY_KEYS = ("email_key", "id")
+
+# An id without an email is filed under this key, so that an older message cannot give it one.
+_NO_EMAIL = ""
 
 
 class EmailIndex:
-    """Two keyed tables under ``location``: each id's email, and each email's accounts.
+    """A keyed table with one entry per email and account that has it.
 
-    A micro-batch recounts only the emails that its ids have or had, and shuffles only the rows of
-    their holders. An email that loses its last holder is deleted. An index belongs to one
-    checkpoint.
+    An email that very many accounts share is therefore no larger a row than any other. Each
+    micro-batch adds its entries and withdraws those they replace in one atomic write.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.owners = KeyedTable(spark, f"{location}/owners", _OWNER_SCHEMA)
-        self.entries = KeyedTable(spark, f"{location}/entries", _ENTRY_SCHEMA, keys=["email_key"])
+        self.entries = KeyedTable(spark, location, schema_of(*_ENTRY_KEYS), _ENTRY_KEYS)
 
     def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start following a stream of messages."""
         claims = accepted_users(messages, fields=["email"]).select(
-            "id", contact_key("email").alias("email_key"), message_version().alias(VERSION)
+            "id",
+            F.coalesce(contact_key("email"), F.lit(_NO_EMAIL)).alias("email_key"),
+            message_version().alias(VERSION),
         )
         return start_stream(claims, self._update, schedule)
 
+    def accounts_of(self, email: str) -> DataFrame:
+        """The ``id`` of every account that has ``email`` now."""
+        wanted = F.col("email_key") == contact_key(F.lit(email))
+        return self.entries.read().where(wanted).select("id")
+
     def read(self) -> DataFrame:
         """Per email in use: how many accounts have it, and the least of their ids."""
-        return self.entries.read()
+        return (
+            self.entries.read()
+            .where(F.col("email_key") != _NO_EMAIL)
+            .groupBy("email_key")
+            .agg(F.count("*").alias("accounts"), F.min("id").alias("least_id"))
+        )
 
     def _update(self, claims: DataFrame, batch: MicroBatch) -> None:
-        self.owners.upsert(_current_emails(claims), F.col(VERSION), batch.name)
-        history = self.owners.log.read()
-        incoming = history.where(F.col(BATCH) == batch.name)
-        earlier = history.where(F.col(BATCH) != batch.name)
-
-        former = _current_emails(earlier.join(incoming, "id", "left_semi"))
-        touched = former.select("email_key").union(incoming.select("email_key")).dropna()
-        holders = earlier.join(touched, "email_key", "left_semi").unionByName(incoming)
-        current = _current_emails(earlier.join(holders, "id", "left_semi").unionByName(incoming))
-        recounted = (
-            current.select("email_key", "id", F.lit(False).alias("touched"))
-            .union(touched.select("email_key", F.lit(None), F.lit(True)))
-            .groupBy("email_key")
-            .agg(
-                F.count("id").alias("accounts"),
-                F.min("id").alias("least_id"),
-                F.max("touched").alias("touched"),
+        version, former_version = F.col(VERSION), F.col("former_version")
+        withdrawn_key = F.nullif("former_key", "email_key")
+        both = F.stack(F.lit(2), "email_key", F.lit(False), withdrawn_key, F.lit(True))
+        with cached(_newest_claims(claims)) as incoming:
+            changes = (
+                incoming.join(self._former_claims(incoming.select("id")), "id", "left")
+                .where(former_version.isNull() | (version > former_version))
+                .select("id", version, both.alias("email_key", "withdrawn"))
+                .where(F.col("email_key").isNotNull())
             )
-            .where("touched")
-        )
-        self.entries.upsert(
-            recounted, counter_version(batch.number), batch.name, deleted=F.col("accounts") == 0
-        )
+            self.entries.upsert(changes, version, batch.name, deleted=F.col("withdrawn"))
+
+    def _former_claims(self, ids: DataFrame) -> DataFrame:
+        """For a batch of the usual size, this scans the entries but shuffles only those of ``ids``."""
+        claims = self.entries.history().where(~F.col(DELETED))
+        held = claims.join(broadcast_if_small(ids), "id", "left_semi")
+        return _newest_claims(held).toDF("id", "former_key", "former_version")
 
 
-def _current_emails(claims: DataFrame) -> DataFrame:
+def _newest_claims(claims: DataFrame) -> DataFrame:
     return latest_per_key(claims, ["id"], ["email_key", VERSION], F.col(VERSION))

@@ -31,9 +31,7 @@ def start_unique_events(
         .dropDuplicates(["content", "msg_ts"])
         .withColumnRenamed("msg_ts", "kafka_ts")
     )
-    return start_stateful_stream(
-        events, lambda rows, batch: sink.append(rows, batch.name), schedule
-    )
+    return start_stateful_stream(events, sink, schedule)
 
 
 def start_receipts(messages: DataFrame, sink: BatchFolder, schedule: Schedule) -> StreamingQuery:

@@ -1,26 +1,25 @@
 """Stateful views of the user topic.
 
 Each monitor aggregates the stream, which collapses hot ids and repeated rows before the shuffle,
-and upserts the groups that a micro-batch changed into a keyed table. ``report`` reads that table
-and may be called at any time.
+and appends the groups that a micro-batch changed to a folder. Every group's state has a fixed size.
+``report`` reads that folder and may be called at any time, also from another process.
 
-By default no message is ever too late, so state is kept for good. Where a monitor takes
-``lateness``, an interval such as ``"7 days"``, older messages are ignored and their state is freed.
+By default no message is ever too late, so state is kept for good. With ``lateness``, an interval
+such as ``"7 days"``, older messages are ignored and their state is freed.
 """
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import StructType
 
-from rosterflow.functions.times import HOUR, MINUTE, floor_div, period_start
-from rosterflow.functions.versions import counter_version
+from rosterflow.functions.times import MINUTE, floor_div
 from rosterflow.operators.messages import accepted_users, decode_messages
-from rosterflow.schemas import FLAG, INSTANT, LONG, schema_of
-from rosterflow.sources.keyed_table import KeyedTable
-from rosterflow.streaming.runtime import MicroBatch, Schedule, start_stateful_stream
+from rosterflow.schemas import INSTANT, LONG, schema_of
+from rosterflow.sources.batch_folder import BatchFolder
+from rosterflow.streaming.runtime import Schedule, start_stateful_stream
 
 # A one-hour window, moved every ten minutes, raises an alert if it has at least 20 rows and more
 # than a fifth of them are dropped.
@@ -35,13 +34,21 @@ _BITS = 64
 
 
 class Monitor(ABC):
-    """A streaming aggregation that is mirrored into ``table``."""
+    """A streaming aggregation whose updates are kept under ``location``, for one checkpoint.
 
-    table: KeyedTable
+    A group's counts only ever grow, so the greatest among its updates is the current one.
+    """
+
+    schema: StructType
+
+    def __init__(self, spark: SparkSession, location: str, lateness: str | None = None):
+        self.updates = BatchFolder(spark, location, self.schema)
+        self.lateness = lateness
 
     def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Start following a stream of messages. A table belongs to one checkpoint."""
-        return start_stateful_stream(self._aggregate(messages), self._store, schedule, "update")
+        """Start following a stream of messages."""
+        groups = self._aggregate(with_lateness(messages, self.lateness))
+        return start_stateful_stream(groups, self.updates, schedule, "update")
 
     @abstractmethod
     def report(self) -> DataFrame:
@@ -49,28 +56,27 @@ class Monitor(ABC):
 
     @abstractmethod
     def _aggregate(self, messages: DataFrame) -> DataFrame:
-        """The streaming aggregation, with one group per key of the table."""
-
-    def _store(self, changed: DataFrame, batch: MicroBatch) -> int | None:
-        return self.table.upsert(changed, counter_version(batch.number), batch.name)
+        """The streaming aggregation, with the columns of ``schema``."""
 
 
 class RejectRateMonitor(Monitor):
     """Throughput and the share of messages without a readable id, in sliding windows."""
 
-    def __init__(self, spark: SparkSession, location: str, lateness: str | None = None):
-        schema = schema_of(window_start=INSTANT, window_end=INSTANT, row_count=LONG, dropped=LONG)
-        self.table = KeyedTable(spark, location, schema, keys=["window_start"])
-        self.lateness = lateness
+    schema = schema_of(window_start=INSTANT, window_end=INSTANT, row_count=LONG, dropped=LONG)
 
     def report(self) -> DataFrame:
         rate = F.col("dropped") / F.col("row_count")
         alert = (F.col("row_count") >= ALERT_MIN_ROWS) & (rate > ALERT_DROP_RATE)
-        return self.table.read().withColumns({"drop_rate": rate, "alert": alert})
+        return (
+            self.updates.read()
+            .groupBy("window_start", "window_end")
+            .agg(F.max("row_count").alias("row_count"), F.max("dropped").alias("dropped"))
+            .withColumns({"drop_rate": rate, "alert": alert})
+        )
 
     def _aggregate(self, messages: DataFrame) -> DataFrame:
         return (
-            decode_messages(with_lateness(messages, self.lateness), fields=())
+            decode_messages(messages, fields=())
             .groupBy(F.window("msg_ts", ALERT_WINDOW, ALERT_SLIDE))
             .agg(F.count("*").alias("row_count"), F.count_if(F.col("id").isNull()).alias("dropped"))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
@@ -82,32 +88,34 @@ class BurstMonitor(Monitor):
 
     Time is cut into slots as long as the gap, so a user's messages in one slot always belong to
     one burst. The stream keeps each slot's first and last time, and one bit per offset so that a
-    repeated row counts once. A late message only touches its own slot; the report chains the
-    slots, of which even the busiest user has 144 a day.
+    repeated row counts once. Unlike a session window, this needs no watermark and does not send
+    all messages of a hot user to one task. A late message only touches its own slot; the report
+    chains the slots, of which even the busiest user has 144 a day.
     """
 
-    def __init__(self, spark: SparkSession, location: str, lateness: str | None = None):
-        keys = {"slot": INSTANT, "partition_id": LONG, "block": LONG}
-        schema = schema_of("id", **keys, first_ts=INSTANT, last_ts=INSTANT, messages=LONG)
-        self.table = KeyedTable(spark, location, schema, keys=["id", *keys])
-        self.lateness = lateness
+    schema = schema_of(
+        "id",
+        slot=INSTANT,
+        partition_id=LONG,
+        block=LONG,
+        first_ts=INSTANT,
+        last_ts=INSTANT,
+        messages=LONG,
+    )
 
     def report(self) -> DataFrame:
-        span = (
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("messages").alias("messages"),
-        )
         slots = Window.partitionBy("id").orderBy("slot")
         pause = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(slots))
         return (
-            self.table.read()
+            self.updates.read()
+            .groupBy("id", "slot", "partition_id", "block")
+            .agg(*_span(F.max("messages")))
             .groupBy("id", "slot")
-            .agg(*span)
+            .agg(*_span(F.sum("messages")))
             .withColumn("after_pause", pause > BURST_GAP)
             .withColumn("burst", F.count_if("after_pause").over(slots))
             .groupBy("id", "burst")
-            .agg(*span)
+            .agg(*_span(F.sum("messages")))
             .where(F.col("messages") > 1)
             .drop("burst")
         )
@@ -115,7 +123,7 @@ class BurstMonitor(Monitor):
     def _aggregate(self, messages: DataFrame) -> DataFrame:
         offset_bit = F.expr(f"shiftleft(1L, int(pmod(msg_offset, {_BITS})))")
         return (
-            accepted_users(with_lateness(messages, self.lateness), fields=())
+            accepted_users(messages, fields=())
             .groupBy(
                 "id",
                 F.window("msg_ts", f"{BURST_GAP} microseconds"),
@@ -134,40 +142,48 @@ class BurstMonitor(Monitor):
 class SignUpMonitor(Monitor):
     """Per hour, the users seen for the first time, seen again, or already in ``stored_users``.
 
-    The stream keeps the hours in which each id was seen, so a late message can move its first.
+    The stream notes each hour in which an id is seen. Which of them is the first is settled by the
+    report, because a late message can still move it.
     """
 
-    def __init__(self, stored_users: DataFrame, location: str):
-        schema = schema_of("id", first_hour=INSTANT, hours=ArrayType(INSTANT), stored=FLAG)
-        self.table = KeyedTable(stored_users.sparkSession, location, schema)
+    schema = schema_of("id", hour_start=INSTANT)
+
+    def __init__(self, stored_users: DataFrame, location: str, lateness: str | None = None):
+        super().__init__(stored_users.sparkSession, location, lateness)
         self._stored_ids = stored_users.select("id", F.lit(True).alias("stored"))
 
     def report(self) -> DataFrame:
-        stored, is_first = F.col("stored"), F.col("hour_start") == F.col("first_hour")
+        unknown, is_first = F.col("stored").isNull(), F.col("hour_start") == F.col("first_hour")
         return (
-            self.table.read()
-            .withColumn("hour_start", F.explode("hours"))
+            self.updates.read()
+            .distinct()
+            .withColumn("first_hour", F.min("hour_start").over(Window.partitionBy("id")))
+            .join(self._stored_ids, "id", "left")
             .groupBy("hour_start")
             .agg(
-                F.count_if(~stored & is_first).alias("new_ids"),
-                F.count_if(~stored & ~is_first).alias("returning_ids"),
-                F.count_if(stored).alias("stored_ids"),
+                F.count_if(unknown & is_first).alias("new_ids"),
+                F.count_if(unknown & ~is_first).alias("returning_ids"),
+                F.count_if(~unknown).alias("stored_ids"),
             )
         )
 
     def _aggregate(self, messages: DataFrame) -> DataFrame:
-        hour = period_start("msg_ts", HOUR)
         return (
             accepted_users(messages, fields=())
-            .groupBy("id")
-            .agg(F.min(hour).alias("first_hour"), F.collect_set(hour).alias("hours"))
+            .groupBy("id", F.window("msg_ts", "1 hour"))
+            .count()
+            .withColumn("hour_start", F.col("window.start"))
         )
 
-    def _store(self, changed: DataFrame, batch: MicroBatch) -> int | None:
-        looked_up = changed.join(self._stored_ids, "id", "left").fillna({"stored": False})
-        return super()._store(looked_up, batch)
-
 
 def with_lateness(messages: DataFrame, lateness: str | None) -> DataFrame:
     """Put a watermark on the sender's time, unless ``lateness`` is unlimited."""
     return messages.withWatermark("msg_ts", lateness) if lateness else messages
+
+
+def _span(messages: Column) -> tuple[Column, ...]:
+    return (
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        messages.alias("messages"),
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.operators.runs import RUN_RETRIES
+from rosterflow.sources.batch_folder import BatchFolder
 from rosterflow.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -19,13 +20,16 @@ log = logging.getLogger(__name__)
 RETRY_SECONDS = 30
 _POLL_SECONDS = 1
 
-# State lives on the executors' disks rather than in their heaps, and only its changes are uploaded.
-STATE_DEFAULTS = {
+# Settings that a stream runs with unless the session has its own.
+STREAM_DEFAULTS = {
+    # State lives on the executors' disks rather than in their heaps; only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A cached micro-batch is gone again before compressing it would pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -73,26 +77,23 @@ def start_stream(
 
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(write_batch)
-    query = writer.start(checkpointLocation=schedule.checkpoint)
+    with _defaults(rows.sparkSession, STREAM_DEFAULTS):
+        query = writer.start(checkpointLocation=schedule.checkpoint)
     log.info("stream %s started with checkpoint %s", query.id, schedule.checkpoint)
     return query
 
 
 def start_stateful_stream(
-    rows: DataFrame,
-    write: Callable[[DataFrame, MicroBatch], int | None],
-    schedule: Schedule,
-    output_mode: str = "append",
+    rows: DataFrame, sink: BatchFolder, schedule: Schedule, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Like ``start_stream``; ``write`` returns ``None`` if it skips a batch that it already has."""
+    """Append the output of a stream with state to ``sink``, each micro-batch once."""
 
-    def write_and_advance(batch_rows: DataFrame, batch: MicroBatch) -> None:
-        if write(batch_rows, batch) is None:
-            # The state only takes in the rows that are computed.
+    def write(batch_rows: DataFrame, batch: MicroBatch) -> None:
+        if sink.append(batch_rows, batch.name) is None:
+            # The sink has this batch already, but the state only takes in rows that are computed.
             batch_rows.write.save(format="noop", mode="append")
 
-    with _defaults(rows.sparkSession, STATE_DEFAULTS):
-        return start_stream(rows, write_and_advance, schedule, output_mode)
+    return start_stream(rows, write, schedule, output_mode)
 
 
 def run_to_end(query: StreamingQuery, stop: Event | None = None) -> None:

@@ -1,5 +1,13 @@
 from rosterflow.schemas import MESSAGE_FIELDS, PROFILE_FIELDS
-from tests.expected.rules import accepted, message_order, newest, pick, topic_rows, with_table_ids
+from tests.expected.rules import (
+    accepted,
+    message_order,
+    newest,
+    pick,
+    topic_rows,
+    with_table_ids,
+    write_order,
+)
 
 
 def _stored(data):
@@ -43,3 +51,15 @@ def reconcile_topic_with_table(data):
         else:
             fields, status = "", "only_stored" if key in stored else "only_topic"
         yield {"id": key, "status": status, "differing_fields": fields or None}
+
+
+def rebuild_user_table(data):
+    def moment(row):
+        if "msg_ts" in row:
+            return message_order(row)
+        if "write_id" in row:
+            return write_order(row)
+        return (row["ingested_at"],) if row["ingested_at"] else ()
+
+    writes = data["stored_users"] + with_table_ids(data["user_writes"]) + accepted(data)
+    return [pick(row, *MESSAGE_FIELDS) for row in newest(writes, moment).values()]

@@ -22,6 +22,11 @@ def stream_users_to_table(data):
     return [pick(row, *MESSAGE_FIELDS) for row in newest(accepted(data)).values()]
 
 
+def stream_replay_failed_batch(data):
+    writes = Counter(row["id"] for row in accepted(data))
+    return [row | {"writes": writes[row["id"]]} for row in stream_users_to_table(data)]
+
+
 def stream_dead_letter_split(data):
     groups = grouped(topic_rows(data), lambda row: (row["msg_ts"].date(), refusal(row)))
     for (day, reason), rows in groups.items():

@@ -60,6 +60,7 @@ EXACT_JOBS = {
     users.duplicate_accounts: (),
     users.link_identities: (),
     streams.stream_users_to_table: ("ingested_at",),
+    streams.stream_replay_failed_batch: (),
     streams.stream_dead_letter_split: (),
     streams.stream_drop_redeliveries: (),
     streams.stream_email_index: (),
@@ -126,6 +127,11 @@ def test_merge_stamps_written_rows_and_leaves_kept_ones(spark, data):
     assert_same_rows(rows, brute_force(merges.merge_messages_into_table, data))
 
 
+def test_rebuilt_table_holds_the_latest_write_from_any_source(spark, data):
+    rows = rows_of(merges.rebuild_user_table(spark, data.path).drop("ingested_at"))
+    assert_same_rows(rows, brute_force(merges.rebuild_user_table, data))
+
+
 def test_preview_shows_ten_stored_users(spark, data):
     rows = rows_of(users.preview_users(spark, data.path))
     stored = [rules.pick(r, "id", "first_name", "last_name", "email") for r in data["stored_users"]]
@@ -180,13 +186,14 @@ def test_rate_limit_bounds_batches_and_keeps_partition_order(spark, data):
         assert numbers == sorted(numbers)
 
 
-def test_progress_report_accounts_for_every_message_once(spark, data):
+def test_progress_report_accounts_for_every_row_once(spark, data):
     rows = rows_of(streams.stream_progress_report(spark, data.path))
-    read = rules.distinct(rules.topic_rows(data))
-    assert sorted(row["batch_id"] for row in rows) == ([0, 1, 2, 3] if read else [])
-    assert len({row["query_id"] for row in rows}) <= 1
+    read = rules.topic_rows(data)
+    assert sorted(row["batch_id"] for row in rows) == ([0, 1, 2, 3] if read else [0])
+    assert len({row["query_id"] for row in rows}) == 1
     assert sum(row["input_rows"] for row in rows) == len(read)
     assert sum(row["written_rows"] for row in rows) == len(rules.with_table_ids(read))
     for row in rows:
-        assert row["write_result"] == "written" and row["started_at"] is not None
-        assert row["duration_ms"] >= row["write_ms"] > 0 and row["processed_rows_per_second"] > 0
+        assert row["write_result"] == ("written" if read else "empty")
+        assert row["started_at"] is not None and row["duration_ms"] >= row["write_ms"] > 0
+        assert (row["processed_rows_per_second"] > 0) == bool(read)
