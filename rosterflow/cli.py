@@ -1,35 +1,26 @@
-"""Run the publisher, the consumer, table upkeep or a ready-made job.
+"""Run the publisher, the consumer, a view of the topic, table upkeep or a ready-made job.
 
 Set-up errors and failed streams end the process with a traceback and a non-zero status. SIGINT and
 SIGTERM stop a running stream cleanly; its next start goes on from the checkpoint.
 """
 
-import argparse
 import logging
-from collections.abc import Sequence
-from contextlib import ExitStack
-
-from pyspark.sql import SparkSession
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
+from collections.abc import Callable, Sequence
 
+from rosterflow import commands
 from rosterflow.operators.runs import RUN_RETRIES
-from rosterflow.plans.registry import all_jobs
-from rosterflow.schemas import DEAD_LETTER_SCHEMA, USER_NAMESPACE, USER_TABLE, USER_TOPIC
+from rosterflow.plans.registry import all_jobs, summary
+from rosterflow.schemas import USER_NAMESPACE, USER_TABLE, USER_TOPIC
 from rosterflow.session import KAFKA_PACKAGE, build_session
-from rosterflow.sources import catalog
-from rosterflow.sources.batch_folder import BatchFolder
-from rosterflow.sources.cassandra import CassandraTable
-from rosterflow.sources.landing import LANDING_FORMATS, stream_responses
-from rosterflow.sources.topics import OFFSETS_PER_TRIGGER, FolderTopic, KafkaTopic, Topic
-from rosterflow.streaming.consumer import CONSUMER_INTERVAL, Consumer
-from rosterflow.streaming.progress import ProgressLog
-from rosterflow.streaming.publisher import PUBLISHER_INTERVAL, Publisher
-from rosterflow.streaming.runtime import (
-    RETRY_SECONDS,
-    Schedule,
-    run_to_end,
-    run_with_retries,
-    stop_on_signals,
-)
+from rosterflow.sources.catalog import PREVIEW_ROWS
+from rosterflow.sources.landing import LANDING_FORMATS
+from rosterflow.sources.topics import OFFSETS_PER_TRIGGER
+from rosterflow.streaming.consumer import CONSUMER_INTERVAL
+from rosterflow.streaming.publisher import PUBLISHER_INTERVAL
+from rosterflow.streaming.runtime import RETRY_SECONDS
+
+CELL_WIDTH = 40
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -42,67 +33,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(spark, args)
 
 
-def publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the user records of landed API responses to the topic."""
-    publisher = Publisher(_topic(spark, args), not args.random_ids, args.reports)
-
-    def start():
-        return publisher.start(stream_responses(spark, args.landing, args.format), _schedule(args))
-
-    with stop_on_signals() as stop:
-        run_with_retries(start, args.retries, args.retry_seconds, stop)
-
-
-def consume(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Upsert the topic's messages into the user table."""
-    name = _table_name(args)
-    table = CassandraTable(name) if args.cassandra else catalog.provision(spark, args.location, name)
-    dead_letters = args.dead_letters and BatchFolder(spark, args.dead_letters, DEAD_LETTER_SCHEMA)
-    with stop_on_signals() as stop, ExitStack() as listeners:
-        progress = args.progress and listeners.enter_context(ProgressLog(spark, args.progress))
-        on_batch = progress.note_write if progress else None
-        consumer = Consumer(table, dead_letters, args.skip_failed_batches, on_batch)
-        run_to_end(consumer.start(_topic(spark, args).stream(), _schedule(args)), stop)
-
-
-def preview(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show id, name and email of a few users."""
-    catalog.provision(spark, args.location, _table_name(args))
-    catalog.preview(spark, _table_name(args), args.rows).show(args.rows, truncate=False)
-
-
-def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a Spark SQL query in the user table's namespace."""
-    catalog.provision(spark, args.location, _table_name(args))
-    catalog.query_in_namespace(spark, _table_name(args), args.query).show(args.rows, truncate=False)
-
-
-def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Move the user table to a compacted copy; stop the consumer first."""
-    table = catalog.provision(spark, args.location, _table_name(args))
-    catalog.register(spark, table.compact_into(args.into), _table_name(args))
-
-
-def run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made job on a data set."""
-    result = all_jobs()[args.job](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows)
-
-
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """The command line; each command's function is left in ``command``."""
-    parser = argparse.ArgumentParser(prog="rosterflow", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    parser = ArgumentParser(prog="rosterflow", description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command, *option_groups) -> argparse.ArgumentParser:
-        sub = commands.add_parser(
+    def add(command: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        sub = subparsers.add_parser(
             command.__name__,
             help=command.__doc__,
             description=command.__doc__,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
+            formatter_class=RawDescriptionHelpFormatter,
         )
         sub.set_defaults(command=command)
         _pairs_option(sub, "--conf", "a Spark setting")
@@ -110,38 +51,21 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(sub)
         return sub
 
-    sub = add(publish, _topic_options, _stream_options)
-    sub.set_defaults(every=PUBLISHER_INTERVAL)
-    sub.add_argument("--landing", required=True, help="folder in which responses arrive")
-    sub.add_argument("--format", choices=LANDING_FORMATS, default="parquet")
-    sub.add_argument("--reports", help="folder for run statistics and rejected input")
-    sub.add_argument("--random-ids", action="store_true", help="instead of ids that survive retries")
-    sub.add_argument("--retries", type=int, default=RUN_RETRIES)
-    sub.add_argument("--retry-seconds", type=float, default=RETRY_SECONDS)
-
-    sub = add(consume, _topic_options, _stream_options, _name_options)
-    sub.set_defaults(every=CONSUMER_INTERVAL)
-    store = sub.add_mutually_exclusive_group(required=True)
-    store.add_argument("--location", help="folder of the Parquet user table")
-    store.add_argument("--cassandra", action="store_true", help="write to Cassandra instead")
-    sub.add_argument("--dead-letters", help="folder for refused messages")
-    sub.add_argument("--progress", help="folder for one JSON file per micro-batch")
-    sub.add_argument("--skip-failed-batches", action="store_true", help="go on, losing their rows")
-
-    add(preview, _table_options, _rows_option)
-    add(sql, _table_options, _rows_option).add_argument("query")
-    add(compact, _table_options).add_argument("--into", required=True, help="the new folder")
-
-    jobs = all_jobs()
-    sub = add(run, _rows_option)
-    sub.epilog = "jobs:\n" + "\n".join(f"  {name}\n      {job.__doc__}" for name, job in jobs.items())
-    sub.add_argument("job", choices=jobs, metavar="JOB")
-    sub.add_argument("--data", required=True, help="folder of the data set")
-    sub.add_argument("--output", help="new Parquet folder for the whole result")
+    add(commands.publish, _topic_options, _stream_options, _publisher_options)
+    add(commands.consume, _topic_options, _stream_options, _name_options, _consumer_options)
+    backfill = add(commands.backfill, _table_options)
+    backfill.add_argument("--dumps", required=True, help="Parquet files of dump lines")
+    add(commands.follow, _view_options, _topic_options, _stream_options)
+    add(commands.report, _view_options, _result_options)
+    add(commands.preview, _table_options, _result_options)
+    add(commands.sql, _table_options, _result_options).add_argument("query")
+    compact = add(commands.compact, _table_options)
+    compact.add_argument("--into", required=True, help="the table's new location")
+    add(commands.run, _job_options, _result_options)
     return parser
 
 
-def _pairs_option(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+def _pairs_option(parser: ArgumentParser, flag: str, meaning: str) -> None:
     def key_value(text: str) -> tuple[str, str]:
         key, value = text.split("=", 1)
         return key, value
@@ -151,57 +75,75 @@ def _pairs_option(parser: argparse.ArgumentParser, flag: str, meaning: str) -> N
     )
 
 
-def _topic_options(parser: argparse.ArgumentParser) -> None:
+def _topic_options(parser: ArgumentParser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--brokers", help="Kafka bootstrap servers")
     place.add_argument("--topic-folder", help="folder that stands in for the broker")
-    parser.add_argument("--topic", default=USER_TOPIC)
+    parser.add_argument("--topic", default=USER_TOPIC, help="default: %(default)s")
     _pairs_option(parser, "--kafka-option", "an option of Spark's Kafka connector")
     reading = parser.add_argument_group("reading the topic")
-    reading.add_argument("--offsets-per-trigger", type=int, default=OFFSETS_PER_TRIGGER, help="Kafka")
-    reading.add_argument("--files-per-trigger", type=int, help="folder")
-    reading.add_argument("--fail-on-data-loss", action="store_true")
+    reading.add_argument(
+        "--offsets-per-trigger",
+        type=int,
+        default=OFFSETS_PER_TRIGGER,
+        help="batch size on Kafka; default: %(default)s",
+    )
+    reading.add_argument("--files-per-trigger", type=int, help="batch size on a folder")
+    reading.add_argument("--fail-on-data-loss", action="store_true", help="stop at lost offsets")
 
 
-def _stream_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
+def _stream_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="shared folder for the stream's state")
     pace = parser.add_mutually_exclusive_group()
-    pace.add_argument("--every", metavar="INTERVAL", help="default: %(default)s")
+    pace.add_argument("--every", default=CONSUMER_INTERVAL, help="interval; default: %(default)s")
     pace.add_argument("--once", action="store_true", help="work off what is there, then stop")
 
 
-def _name_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--namespace", default=USER_NAMESPACE)
-    parser.add_argument("--table", default=USER_TABLE)
+def _publisher_options(parser: ArgumentParser) -> None:
+    parser.set_defaults(every=PUBLISHER_INTERVAL)
+    parser.add_argument("--landing", required=True, help="folder in which responses arrive")
+    parser.add_argument("--format", choices=LANDING_FORMATS, default="parquet")
+    parser.add_argument("--reports", help="folder for run statistics and rejected input")
+    parser.add_argument("--random-ids", action="store_true", help="not ids that survive retries")
+    parser.add_argument("--retries", type=int, default=RUN_RETRIES)
+    parser.add_argument("--retry-seconds", type=float, default=RETRY_SECONDS)
 
 
-def _table_options(parser: argparse.ArgumentParser) -> None:
-    _name_options(parser)
-    parser.add_argument("--location", required=True, help="folder of the Parquet user table")
+def _consumer_options(parser: ArgumentParser) -> None:
+    store = parser.add_mutually_exclusive_group(required=True)
+    store.add_argument("--location", help="folder of the Parquet user table")
+    store.add_argument("--cassandra", action="store_true", help="write to Cassandra instead")
+    parser.add_argument("--replicas", type=int, default=1, help="for a new Cassandra keyspace")
+    parser.add_argument("--dead-letters", help="folder for refused messages")
+    parser.add_argument("--progress", help="folder for one JSON file per micro-batch")
+    parser.add_argument("--skip-failed-batches", action="store_true", help="go on and lose them")
 
 
-def _rows_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--rows", type=int, default=catalog.PREVIEW_ROWS, help="rows to show")
+def _view_options(parser: ArgumentParser) -> None:
+    parser.add_argument("view", choices=commands.VIEWS)
+    parser.add_argument("--location", required=True, help="folder in which the view is kept")
 
 
-def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
-    if args.topic_folder:
-        return FolderTopic(
-            spark, args.topic_folder, args.topic, args.files_per_trigger, args.fail_on_data_loss
-        )
-    return KafkaTopic(
-        spark,
-        args.brokers,
-        args.topic,
-        args.offsets_per_trigger,
-        args.fail_on_data_loss,
-        dict(args.kafka_option),
-    )
+def _name_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--namespace", default=USER_NAMESPACE, help="default: %(default)s")
+    parser.add_argument("--table", default=USER_TABLE, help="default: %(default)s")
+
 
+def _table_options(parser: ArgumentParser) -> None:
+    _name_options(parser)
+    parser.add_argument("--location", required=True, help="folder of the Parquet user table")
 
-def _schedule(args: argparse.Namespace) -> Schedule:
-    return Schedule(args.checkpoint, None if args.once else args.every)
+
+def _job_options(parser: ArgumentParser) -> None:
+    jobs = all_jobs()
+    listing = (f"  {name}\n      {summary(job)}" for name, job in jobs.items())
+    parser.epilog = "\n".join(["jobs:", *listing])
+    parser.add_argument("job", choices=jobs, metavar="JOB")
+    parser.add_argument("--data", required=True, help="folder of the data set")
+    parser.add_argument("--location", help="for a job that writes a table, topic or archive: where")
 
 
-def _table_name(args: argparse.Namespace) -> catalog.TableName:
-    return catalog.TableName(args.namespace, args.table)
+def _result_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="rows to show")
+    parser.add_argument("--width", type=int, default=CELL_WIDTH, help="per cell; 0 for no limit")
+    parser.add_argument("--output", help="write the whole result to this new Parquet folder")

@@ -51,7 +51,7 @@ def hourly_traffic(messages: DataFrame) -> DataFrame:
 
 
 def flag_anomalies(traffic: DataFrame) -> DataFrame:
-    """Each hour with what was expected of it, its scores in standard deviations and its ``anomaly``.
+    """Each hour with what was expected, its scores in standard deviations and its ``anomaly``.
 
     That is ``outage``, ``reject_spike``, ``surge`` or ``size_shift``, the first that applies, and
     null for a usual hour.

@@ -42,7 +42,8 @@ class CountryModel:
         best = F.array_max(scores)
         # The classifier's priors are shares of its own rows; counts compare across models.
         total = math.log(self.rows + SMOOTHING * len(self.countries))
-        country = F.element_at(F.lit(list(self.countries)), F.array_position(scores, best).cast("int"))
+        place = F.array_position(scores, best).cast("int")
+        country = F.element_at(F.lit(list(self.countries)), place)
         guess = F.struct((-best - total).alias("cost"), country.alias("country"))
         return (
             self.classifier.transform(_with_features(examples))
@@ -68,32 +69,29 @@ def fit_country_models(
     """Fit on all train rows: one model, or one after another if they name too many countries."""
     train = pending = train_rows(examples)
     learner = NaiveBayes(smoothing=SMOOTHING, predictionCol="", probabilityCol="")
-    while sizes := dict(pending.groupBy("country").count().sort("country").take(countries_per_model)):
-        countries = list(sizes)
+    while sizes := pending.groupBy("country").count().sort("country").take(countries_per_model):
+        countries, rows = map(list, zip(*sizes, strict=True))
         label = F.array_position(F.lit(countries), F.col("country")) - 1
         labelled = pending.where(F.col("country") <= countries[-1]).withColumn("label", label)
-        classifier = learner.fit(_with_features(labelled))
-        yield CountryModel(tuple(countries), sum(sizes.values()), classifier)
+        yield CountryModel(tuple(countries), sum(rows), learner.fit(_with_features(labelled)))
         pending = train.where(F.col("country") > countries[-1])
 
 
 def suggest_countries(examples: DataFrame, models: Iterable[CountryModel]) -> DataFrame:
     """Add ``predicted_country`` to every row; it is null only if there is no model."""
-    guessed = examples.withColumn("guess", F.lit(None).cast("struct<cost: double, country: string>"))
+    guessed = examples.withColumn("guess", F.lit(None).cast("struct<cost:double,country:string>"))
     for model in models:
         guessed = materialize(model.improve(guessed), "country-guesses")
     return guessed.withColumn("predicted_country", F.col("guess.country")).drop("guess")
 
 
 def _with_features(examples: DataFrame) -> DataFrame:
-    """Letter pairs and triples of the names, and the layout and region of phone and post code."""
+    """The names' letter triples and non-ASCII letters, and the layouts of phone and post code."""
     names = F.lower(F.concat_ws(" ", F.lit(""), "first_name", "last_name", F.lit("")))
     phone, post_code = (F.coalesce(name, F.lit("")) for name in ("phone", "post_code"))
     # A post code narrows down its region from left to right: 52-056 gives 5, 52, 52-0.
-    regions = [
-        F.concat_ws(" ", _layout(post_code), F.regexp_extract(post_code, rf"^(\W*\w){{{depth}}}", 0))
-        for depth in range(4)
-    ]
+    areas = [F.regexp_extract(post_code, rf"^(\W*\w){{{depth}}}", 0) for depth in range(4)]
+    regions = [F.concat_ws(" ", _layout(post_code), area) for area in areas]
     tokens = F.concat(
         F.regexp_extract_all(names, F.lit(r"([^ -~])")),
         F.regexp_extract_all(names, F.lit("(?=(...))")),

@@ -101,7 +101,8 @@ def rows_per_batch(
 def backlog_per_batch(messages: DataFrame, batches: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per batch, how many messages had been sent but not yet read when it started."""
     reads = ranges.join(batches.where(F.col("outcome").isNotNull()), "batch_id")
-    timed = with_least_covering(messages.select(*POSITION, "msg_ts").distinct(), reads, "started_at")
+    sendings = messages.select(*POSITION, "msg_ts").distinct()
+    timed = with_least_covering(sendings, reads, "started_at", positions=messages)
     sent, read = F.unix_micros("msg_ts"), F.unix_micros("started_at")
 
     # A message joins the backlog when it is sent and leaves it right after it is read.

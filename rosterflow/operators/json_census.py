@@ -19,7 +19,7 @@ LEVELS_PER_PASS = 5
 
 
 def path_presence(lines: DataFrame) -> DataFrame:
-    """Per dump file and path that flattening reads: how often it is missing, null, empty, filled."""
+    """Per dump file and path that flattening reads: its missing, null, empty and filled values."""
     record, value = F.col("record"), F.col("value")
     values = F.array(
         *[F.struct(F.lit(p).alias("path"), member(record, p).alias("value")) for p in READ_PATHS]
@@ -65,9 +65,10 @@ def path_inventory(lines: DataFrame) -> DataFrame:
         passes.append(materialize(pending, "json-values"))
         pending = passes[-1].where(F.col("value").isNotNull())
 
-    visited = reduce(DataFrame.union, passes).where(F.col("value").isNull() & (F.col("path") != "$"))
     return (
-        visited.groupBy("path", "json_type", "shape", "records", "first_record_id")
+        reduce(DataFrame.union, passes)
+        .where(F.col("value").isNull() & (F.col("path") != "$"))
+        .groupBy("path", "json_type", "shape", "records", "first_record_id")
         .count()
         .groupBy("path", "json_type")
         .agg(

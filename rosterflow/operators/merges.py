@@ -16,9 +16,10 @@ def upserts_and_deletions(messages: DataFrame) -> DataFrame:
     """Accepted users, and as ``deleted`` rows the null values whose key is a user id."""
     key = decode_utf8(F.col("msg_key"))
     deleted = F.col("msg_value").isNull() & key.isNotNull() & is_uuid(key)
+    user_id = F.when(deleted, F.lower(key)).otherwise(F.col("id"))
     return (
         judge_messages(messages)
-        .withColumns({"deleted": deleted, "id": F.when(deleted, F.lower(key)).otherwise(F.col("id"))})
+        .withColumns({"deleted": deleted, "id": user_id})
         .where(F.col("reason").isNull() | F.col("deleted"))
     )
 
@@ -58,7 +59,7 @@ def merge_cells(stored: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def reconcile(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per id, whether the stored row agrees with its newest message, and if not, in which fields."""
+    """Per id, whether the stored row agrees with its newest message, and which fields differ."""
     profile = F.struct(*PROFILE_FIELDS)
     sent = accepted_users(messages).withColumn("sent", profile)
     both = latest_per_key(sent, ["id"], ["sent"], message_version()).join(
@@ -74,8 +75,7 @@ def reconcile(stored: DataFrame, messages: DataFrame) -> DataFrame:
         .when(F.col("sent") == F.col("stored"), "same")
         .otherwise("different")
     )
+    differing = F.when(F.col("status") == "different", F.concat_ws(",", *unequal))
     return both.withColumn("status", status).select(
-        "id",
-        "status",
-        F.when(F.col("status") == "different", F.concat_ws(",", *unequal)).alias("differing_fields"),
+        "id", "status", differing.alias("differing_fields")
     )

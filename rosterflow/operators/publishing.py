@@ -29,7 +29,8 @@ class RunStats:
         return self.success + self.failed
 
     def __str__(self) -> str:
-        return f"success={self.success} failed={self.failed} total={self.total} faults={self.faults}"
+        counts = f"success={self.success} failed={self.failed} total={self.total}"
+        return f"{counts} faults={self.faults}"
 
 
 class RecordTally:

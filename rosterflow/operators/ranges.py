@@ -68,7 +68,7 @@ def _pieces(spans: DataFrame, levels: Sequence[int]) -> DataFrame:
 def _covered_blocks(positions: DataFrame, spans: DataFrame, levels: Sequence[int]) -> DataFrame:
     """One lowest-level piece for each block of messages that lies wholly within some span."""
     block = F.col("block")
-    unit = _above(block, F.col("_level") - 1)
+    unit, first = _above(block, F.col("_level") - 1), block * BLOCK
     return (
         positions.select("partition_id", _above("msg_offset").alias("block"))
         .distinct()
@@ -77,7 +77,7 @@ def _covered_blocks(positions: DataFrame, spans: DataFrame, levels: Sequence[int
         .join(_per_block(_pieces(spans, levels)), _BLOCK_KEY)
         .groupBy("partition_id", block)
         .agg(F.min(_least_holding(unit)).alias("value"))
-        .withColumns({"_level": F.lit(0), "low": block * BLOCK, "high": block * BLOCK + (BLOCK - 1)})
+        .withColumns({"_level": F.lit(0), "low": first, "high": first + (BLOCK - 1)})
         .withColumnRenamed("block", "_block")
     )
 

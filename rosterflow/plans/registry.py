@@ -20,3 +20,8 @@ def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def summary(job: Callable) -> str:
+    """What a job does, in one line."""
+    return inspect.getdoc(job).splitlines()[0]

@@ -108,7 +108,7 @@ def stream_email_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     index = EmailIndex(spark, new_folder(spark, "email-index"))
     run_to_end(index.start(captured_topic(spark, data_dir).stream(), single_run(spark)))
-    return index.read()
+    return index.report()
 
 
 def stream_reject_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

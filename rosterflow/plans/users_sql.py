@@ -13,7 +13,8 @@ _ISO_INSTANT = (
 
 def _instant(text: str) -> str:
     zoned = f"TRY_CAST(if(length({text}) = 10, {text} || 'T00:00:00Z', {text}) AS TIMESTAMPTZ)"
-    return f"if(regexp_full_match({text}, '{_ISO_INSTANT}'), make_timestamp(epoch_us({zoned})), NULL)"
+    well_formed = f"regexp_full_match({text}, '{_ISO_INSTANT}')"
+    return f"if({well_formed}, make_timestamp(epoch_us({zoned})), NULL)"
 
 
 RESTORED_USERS = USERS

@@ -69,6 +69,8 @@ DEAD_LETTER_SCHEMA = schema_of(
     partition_id=LONG, msg_offset=LONG, msg_ts=INSTANT, reason=TEXT, msg_value=BYTES
 )
 
+DUMP_LINE_SCHEMA = schema_of(record_id=LONG, source_file=TEXT, landed_at=INSTANT, body=TEXT)
+
 RESPONSE_SCHEMA = schema_of(
     response_id=LONG,
     run_id=LONG,

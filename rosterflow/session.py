@@ -26,6 +26,9 @@ def build_session(
     settings: Mapping[str, str] | None = None,
     packages: Sequence[str] = (),
 ) -> SparkSession:
-    """Start or reuse a session; ``settings`` override the usual ones, ``packages`` add connectors."""
-    chosen = SESSION_SETTINGS | ({"spark.jars.packages": ",".join(packages)} if packages else {})
-    return SparkSession.builder.appName(name).config(map=chosen | dict(settings or {})).getOrCreate()
+    """Start or reuse a session. ``settings`` override the usual ones; ``packages`` are added."""
+    chosen = SESSION_SETTINGS | dict(settings or {})
+    if packages:
+        asked_for = filter(None, [chosen.get("spark.jars.packages"), *packages])
+        chosen["spark.jars.packages"] = ",".join(asked_for)
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.schemas import (
+    DUMP_LINE_SCHEMA,
     FLAG,
     INSTANT,
     LONG,
@@ -20,7 +21,7 @@ from rosterflow.sources.topics import FolderTopic
 
 SCHEMAS = {
     "api_responses": RESPONSE_SCHEMA,
-    "raw_users": schema_of(record_id=LONG, source_file=TEXT, landed_at=INSTANT, body=TEXT),
+    "raw_users": DUMP_LINE_SCHEMA,
     "user_messages": MESSAGE_SCHEMA,
     "stored_users": USER_SCHEMA,
     "user_writes": schema_of(

@@ -42,7 +42,7 @@ class Topic(Protocol):
         """The topic as a rate-limited stream, from its earliest message."""
 
     def send(self, messages: DataFrame, batch: str) -> int | None:
-        """Deliver all ``messages`` and return their number; ``None`` if ``batch`` was sent before."""
+        """Deliver ``messages`` and return their number; ``None`` if ``batch`` was sent before."""
 
 
 def trigger_bytes(spark: SparkSession) -> int:

@@ -29,7 +29,7 @@ def verdict_tally(accepted: DataFrame, dead_letters: DataFrame) -> DataFrame:
 
 
 def deliveries_per_message(accepted: DataFrame, start: str = "ingested_at") -> DataFrame:
-    """How often the sink received each message, and the least value of ``start`` that it came with."""
+    """How often the sink received each message, and the least ``start`` that it came with."""
     return accepted.groupBy(*POSITION, "id", "email").agg(
         F.count("*").alias("deliveries"), F.min(start).alias("first_start")
     )

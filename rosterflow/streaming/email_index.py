@@ -43,7 +43,7 @@ class EmailIndex:
         wanted = F.col("email_key") == contact_key(F.lit(email))
         return self.entries.read().where(wanted).select("id")
 
-    def read(self) -> DataFrame:
+    def report(self) -> DataFrame:
         """Per email in use: how many accounts have it, and the least of their ids."""
         return (
             self.entries.read()
@@ -66,7 +66,7 @@ class EmailIndex:
             self.entries.upsert(changes, version, batch.name, deleted=F.col("withdrawn"))
 
     def _former_claims(self, ids: DataFrame) -> DataFrame:
-        """For a batch of the usual size, this scans the entries but shuffles only those of ``ids``."""
+        """This scans all entries, but for a batch of usual size shuffles only those of ``ids``."""
         claims = self.entries.history().where(~F.col(DELETED))
         held = claims.join(broadcast_if_small(ids), "id", "left_semi")
         return _newest_claims(held).toDF("id", "former_key", "former_version")

@@ -101,7 +101,8 @@ def profile(raw: dict) -> dict:
         found = dig(raw, f"location.{path}")
         return "" if found is MISSING else str(found)
 
-    lines = [" ".join(map(shown, ["street.number", "street.name"])), shown("city"), shown("country")]
+    street = " ".join(map(shown, ["street.number", "street.name"]))
+    lines = [street, shown("city"), shown("country")]
     values = [
         copied("name.first"),
         copied("name.last"),

@@ -73,7 +73,8 @@ def stream_update_bursts(data):
             bursts[-1].append(sent)
         for times in bursts:
             if len(times) > 1:
-                yield {"id": key, "first_ts": times[0], "last_ts": times[-1], "messages": len(times)}
+                span = {"first_ts": times[0], "last_ts": times[-1]}
+                yield {"id": key, **span, "messages": len(times)}
 
 
 def stream_new_and_known_users(data):

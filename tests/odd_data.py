@@ -94,7 +94,12 @@ def record_texts() -> list[str]:
         [],
         *({**PLACE, "street": street} for street in (None, "5 Main", [], {}, {"name": "Main"})),
         *({k: v for k, v in PLACE.items() if k != gone} for gone in PLACE),
-        {"street": {"number": None, "name": "Main"}, "city": None, "country": "F", "postcode": None},
+        {
+            "street": {"number": None, "name": "Main"},
+            "city": None,
+            "country": "F",
+            "postcode": None,
+        },
         {"street": {"number": ", ", "name": " a, "}, "city": "\t", "country": "b ,"},
         {"street": {"number": False}, "country": 7},
         {"country": ""},
@@ -199,7 +204,8 @@ def message_values() -> list:
 
 
 def _profile(chance: random.Random) -> dict:
-    varied = {name: chance.choice(TEXTS) for name in chance.sample(PROFILE_FIELDS, chance.randrange(3))}
+    names = chance.sample(PROFILE_FIELDS, chance.randrange(3))
+    varied = {name: chance.choice(TEXTS) for name in names}
     return dict.fromkeys(PROFILE_FIELDS, chance.choice([None, "same"])) | varied
 
 
@@ -255,7 +261,8 @@ def _messages(chance: random.Random) -> list[dict]:
         key = chance.choice([None, b"\xff", user_id(chance.randrange(90)).upper().encode()])
         rows.append(message(next_offset[partition], value, seconds, partition, msg_key=key))
     retried = [row | {"partition_id": 4, "msg_offset": n} for n, row in enumerate(rows[:40])]
-    strays = [row | {"topic": chance.choice(["Users_Created", "007", "a/b", ""])} for row in rows[:60]]
+    other_topics = ["Users_Created", "007", "a/b", ""]
+    strays = [row | {"topic": chance.choice(other_topics)} for row in rows[:60]]
     rows += retried + strays
     rows += chance.choices(rows, k=80)
     chance.shuffle(rows)
@@ -268,9 +275,11 @@ def _stored_users(chance: random.Random) -> list[dict]:
     for n in range(60):
         profile = _profile(chance)
         if n < 2 * len(DATES):
-            profile |= {"dob": DATES[n // 2], "registered_date": chance.choice(["1990-01-01", *DATES])}
+            profile["dob"] = DATES[n // 2]
+            profile["registered_date"] = chance.choice(["1990-01-01", *DATES])
         if 10 < n < 30:
-            profile |= {"email": f"E{n // 2}" if n % 2 else f" e{n // 2}", "phone": f"e{(n + 1) // 2}"}
+            profile["email"] = f"E{n // 2}" if n % 2 else f" e{n // 2}"
+            profile["phone"] = f"e{(n + 1) // 2}"
         rows.append({"id": user_id(n), **profile, "ingested_at": chance.choice(moments)})
     copies = [
         row | {"id": user_id(0xA0 + n).upper(), "ingested_at": chance.choice(moments)}
@@ -319,7 +328,6 @@ def _ranges(chance: random.Random, messages: list[dict]) -> list[dict]:
             offsets = [row["msg_offset"] for row in messages if row["partition_id"] == partition]
             start = chance.choice(offsets or [0])
             end = start + chance.choice([-5, 0, 1, 2, 64, 65, 200, 5_000, 20_000])
-            rows.append(
-                {"batch_id": batch, "partition_id": partition, "start_offset": start, "end_offset": end}
-            )
+            offsets = {"start_offset": start, "end_offset": end}
+            rows.append({"batch_id": batch, "partition_id": partition} | offsets)
     return rows

@@ -1,5 +1,6 @@
 """The command line, in this session and as a process of its own."""
 
+import json
 import signal
 import subprocess
 import sys
@@ -10,6 +11,7 @@ import pytest
 
 import rosterflow
 from rosterflow.cli import build_parser
+from tests.expected import broker as expected_broker
 from tests.support import land, message, record, response, user_id
 
 PROCESS_SECONDS = 120
@@ -25,9 +27,13 @@ def command(spark, capsys):
     return run
 
 
-def start_process(line: str, folder: Path) -> subprocess.Popen:
+def start_consumer(folder: Path) -> subprocess.Popen:
+    line = (
+        f"consume --topic-folder {folder}/topic --location {folder}/u --checkpoint {folder}/c"
+        f" --conf spark.sql.warehouse.dir={folder}"
+    )
     return subprocess.Popen(
-        [sys.executable, "-m", "rosterflow", *line.split(), f"--conf=spark.sql.warehouse.dir={folder}"],
+        [sys.executable, "-m", "rosterflow", *line.split()],
         cwd=Path(rosterflow.__file__).parent.parent,
         stderr=subprocess.PIPE,
         text=True,
@@ -35,7 +41,8 @@ def start_process(line: str, folder: Path) -> subprocess.Popen:
 
 
 def test_from_landing_folder_to_sql(command, tmp_path):
-    land(tmp_path / "landing", "api_responses", [response(1, [record(email="ada@mail.example"), 5])])
+    records = [record(email="ada@mail.example"), 5]
+    land(tmp_path / "landing", "api_responses", [response(1, records)])
     land(tmp_path / "topic", "user_messages", [message(0, "{")])
     topic = f"--topic-folder {tmp_path}/topic --once"
     table = f"--location {tmp_path}/users --namespace from_cli"
@@ -44,10 +51,11 @@ def test_from_landing_folder_to_sql(command, tmp_path):
         f"consume {topic} {table} --checkpoint {tmp_path}/consumed"
         f" --dead-letters {tmp_path}/dead --progress {tmp_path}/progress"
     )
-    assert list((tmp_path / "dead").rglob("*.parquet")) and list((tmp_path / "progress").glob("*.json"))
+    assert list((tmp_path / "dead").rglob("*.parquet"))
+    assert list((tmp_path / "progress").glob("*.json"))
     assert "ada@mail.example" in command(f"preview {table}")
     command(f"compact {table} --into {tmp_path}/compacted")
-    assert "|ada1" in command(f"sql {table}", "SELECT username FROM created_users")
+    assert "|ada1" in command(f"sql {table} --width 0", "SELECT username FROM created_users")
 
 
 def test_a_job_writes_its_result_and_never_over_an_earlier_one(command, spark, tmp_path, odd_data):
@@ -58,6 +66,32 @@ def test_a_job_writes_its_result_and_never_over_an_earlier_one(command, spark, t
         command(line)
 
 
+def test_a_job_keeps_what_it_writes_at_the_given_location(command, spark, tmp_path, odd_data):
+    line = f"run archive_expiring_messages --data {odd_data.path} --location {tmp_path}/archive"
+    for _ in range(2):
+        command(line)
+    archived = sum(row["messages"] for row in expected_broker.archive_expiring_messages(odd_data))
+    assert spark.read.parquet(f"{tmp_path}/archive").count() == archived
+
+
+def test_a_repeated_backfill_adds_no_users(command, tmp_path):
+    bodies = [json.dumps(record()), json.dumps(record()), "{"]
+    lines = [{"record_id": n, "source_file": "a", "body": body} for n, body in enumerate(bodies)]
+    land(tmp_path / "dumps", "raw_users", lines)
+    table = f"--location {tmp_path}/users --namespace backfilled"
+    for _ in range(2):
+        assert "success=2 failed=1 total=3" in command(f"backfill --dumps {tmp_path}/dumps {table}")
+    assert "|  2|" in command(f"sql {table}", "SELECT count(*) AS n FROM created_users")
+
+
+def test_a_followed_view_can_be_reported_on(command, tmp_path):
+    user = {"id": user_id(1), "email": " Ada@Mail.Example"}
+    land(tmp_path / "topic", "user_messages", [message(0, user)])
+    view = f"emails --location {tmp_path}/view"
+    command(f"follow {view} --topic-folder {tmp_path}/topic --checkpoint {tmp_path}/c --once")
+    assert "|ada@mail.example|" in command(f"report {view}")
+
+
 def test_default_pace():
     common = "--brokers broker.example:9092 --checkpoint c"
     publish = build_parser().parse_args(f"publish --landing l {common}".split())
@@ -68,8 +102,7 @@ def test_default_pace():
 
 def test_an_interrupt_stops_the_consumer_cleanly(tmp_path):
     land(tmp_path / "topic", "user_messages", [message(0, {"id": user_id(1)})])
-    line = f"consume --topic-folder {tmp_path}/topic --location {tmp_path}/u --checkpoint {tmp_path}/c"
-    with start_process(line, tmp_path) as process:
+    with start_consumer(tmp_path) as process:
         deadline = time.time() + PROCESS_SECONDS
         while not (tmp_path / "c/commits/0").exists() and time.time() < deadline:
             time.sleep(0.2)
@@ -80,7 +113,6 @@ def test_an_interrupt_stops_the_consumer_cleanly(tmp_path):
 
 
 def test_a_set_up_error_ends_the_process_with_a_failure(tmp_path):
-    line = f"consume --topic-folder {tmp_path}/none --location {tmp_path}/u --checkpoint {tmp_path}/c"
-    with start_process(line, tmp_path) as process:
+    with start_consumer(tmp_path) as process:
         _, log = process.communicate(timeout=PROCESS_SECONDS)
     assert process.returncode == 1 and "PATH_NOT_FOUND" in log

@@ -1,6 +1,9 @@
 """What is handed to the Kafka and Cassandra connectors, caught just before it would reach them."""
 
+from unittest.mock import Mock
+
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -9,6 +12,7 @@ from rosterflow.functions.versions import message_version
 from rosterflow.operators.messages import accepted_users
 from rosterflow.operators.publishing import user_messages
 from rosterflow.schemas import USER_SCHEMA
+from rosterflow.sources import cassandra
 from rosterflow.sources.cassandra import CassandraTable
 from rosterflow.sources.topics import TOPIC_SCHEMA, KafkaTopic
 from tests.support import at, frame, message, rows_of, user_id
@@ -38,7 +42,8 @@ def loaded(spark, monkeypatch):
 
     def load(reader, **options):
         call.update(options)
-        return spark.createDataFrame([(None, b"{}", "users_created", 3, 7, at(5), 0, None)], KAFKA_ROW)
+        row = (None, b"{}", "users_created", 3, 7, at(5), 0, None)
+        return spark.createDataFrame([row], KAFKA_ROW)
 
     monkeypatch.setattr(DataFrameReader, "load", load)
     monkeypatch.setattr(DataStreamReader, "load", load)
@@ -80,7 +85,8 @@ def test_kafka_messages_are_sent_without_key_and_with_the_delivery_settings(spar
 
 
 def test_cassandra_gets_each_ids_newest_row_dated_by_its_message(spark, saved):
-    sent = [message(n, {"id": user_id(1), "email": str(when)}, when) for n, when in enumerate([9, 4])]
+    user = {"id": user_id(1)}
+    sent = [message(n, user | {"email": str(when)}, when) for n, when in enumerate([9, 4])]
     users = accepted_users(frame(spark, "user_messages", sent))
     CassandraTable().upsert(users.withColumn("ingested_at", F.now()), message_version())
     (row,) = saved["rows"]
@@ -91,3 +97,23 @@ def test_cassandra_gets_each_ids_newest_row_dated_by_its_message(spark, saved):
         "table": "created_users",
         "writetime": "write_time",
     }
+
+
+def test_cassandra_is_awaited_and_then_given_its_keyspace_and_table(monkeypatch):
+    session, refusal = Mock(), Py4JJavaError("no node answers", Mock())
+    monkeypatch.setattr(cassandra, "open_session", Mock(side_effect=[refusal] * 4 + [session]))
+    CassandraTable().provision(None, replicas=3, pause_seconds=0)
+    keyspace, table = (call.args[0] for call in session.execute.call_args_list)
+    assert keyspace.startswith("CREATE KEYSPACE IF NOT EXISTS spark_streams ")
+    assert "'replication_factor': 3" in keyspace
+    assert table.startswith("CREATE TABLE IF NOT EXISTS spark_streams.created_users (id uuid PRIM")
+    assert [column.split()[0] for column in table.split("(")[1].split(",")] == USER_SCHEMA.names
+    session.close.assert_called_once()
+
+
+def test_cassandra_is_given_up_after_five_tries(monkeypatch):
+    connect = Mock(side_effect=Py4JJavaError("no node answers", Mock()))
+    monkeypatch.setattr(cassandra, "open_session", connect)
+    with pytest.raises(Py4JJavaError):
+        CassandraTable().provision(None, pause_seconds=0)
+    assert connect.call_count == 5

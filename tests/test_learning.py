@@ -8,6 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.learning.account_matching import compare_pairs, fit_match_model
+from rosterflow.learning.countries import (
+    CLUE_FIELDS,
+    country_examples,
+    fit_country_models,
+    suggest_countries,
+)
+from rosterflow.learning.holdout import train_rows
+from rosterflow.operators.records import parse_dump_lines
 from rosterflow.plans.broker import detect_feed_anomalies
 from rosterflow.plans.dumps import learn_missing_country
 from rosterflow.plans.users import learn_account_matching
@@ -93,6 +101,15 @@ def test_country_suggestions_on_held_out_records(spark, sample_data):
     assert_halves_the_errors_of_guessing(rows, labels, predictions)
 
 
+def test_countries_spread_over_several_models_are_guessed_as_by_one(spark, sample_data):
+    examples = country_examples(parse_dump_lines(read_input(spark, sample_data.path, "raw_users")))
+    countries = train_rows(examples).select("country").distinct().count()
+    models = list(fit_country_models(examples, countries_per_model=countries // 2 + 1))
+    assert len(models) == 2
+    rows = rows_of(suggest_countries(examples, models).drop(*CLUE_FIELDS))
+    assert_same_rows(rows, job_rows(learn_missing_country, spark, sample_data))
+
+
 def test_no_country_is_suggested_without_train_rows(spark, sample_data, tmp_path):
     held_out = [line | {"record_id": 5 * line["record_id"]} for line in sample_data["raw_users"]]
     rows = rows_of(learn_missing_country(spark, DataSet.write(tmp_path, raw_users=held_out).path))

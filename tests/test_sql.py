@@ -62,7 +62,8 @@ def duckdb_rows(statement: str, data_dir: str) -> list[dict]:
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(name)
         result = connection.sql(statement)
-        return [dict(zip(result.columns, map(_zoned, row), strict=True)) for row in result.fetchall()]
+        names, rows = result.columns, result.fetchall()
+    return [dict(zip(names, map(_zoned, row), strict=True)) for row in rows]
 
 
 def _zoned(value):
