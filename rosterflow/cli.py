@@ -1,4 +1,4 @@
-"""Run the publisher, the consumer, a view of the topic, table upkeep or a ready-made job.
+"""Fetch, publish or consume users, follow the topic, look after the table, or run a job.
 
 Set-up errors and failed streams end the process with a traceback and a non-zero status. SIGINT and
 SIGTERM stop a running stream cleanly; its next start goes on from the checkpoint.
@@ -9,7 +9,7 @@ from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from rosterflow import commands
-from rosterflow.operators.runs import RUN_RETRIES
+from rosterflow.operators.runs import RECORDS_PER_RUN, RUN_RETRIES
 from rosterflow.plans.registry import all_jobs, summary
 from rosterflow.schemas import USER_NAMESPACE, USER_TABLE, USER_TOPIC
 from rosterflow.session import KAFKA_PACKAGE, build_session
@@ -51,7 +51,8 @@ def build_parser() -> ArgumentParser:
             add_options(sub)
         return sub
 
-    add(commands.publish, _topic_options, _stream_options, _publisher_options)
+    add(commands.fetch, _stream_options, _landing_options, _fetcher_options)
+    add(commands.publish, _topic_options, _stream_options, _landing_options, _publisher_options)
     add(commands.consume, _topic_options, _stream_options, _name_options, _consumer_options)
     backfill = add(commands.backfill, _table_options)
     backfill.add_argument("--dumps", required=True, help="Parquet files of dump lines")
@@ -99,14 +100,23 @@ def _stream_options(parser: ArgumentParser) -> None:
     pace.add_argument("--once", action="store_true", help="work off what is there, then stop")
 
 
-def _publisher_options(parser: ArgumentParser) -> None:
+def _landing_options(parser: ArgumentParser) -> None:
     parser.set_defaults(every=PUBLISHER_INTERVAL)
     parser.add_argument("--landing", required=True, help="folder in which responses arrive")
+    parser.add_argument("--retries", type=int, default=RUN_RETRIES, help="of a failed run")
+    parser.add_argument("--retry-seconds", type=float, default=RETRY_SECONDS)
+
+
+def _fetcher_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--url", required=True, help="address of the user API")
+    parser.add_argument("--records", type=int, default=RECORDS_PER_RUN, help="to ask for per run")
+    parser.add_argument("--runs", type=int, default=1, help="to make side by side per trigger")
+
+
+def _publisher_options(parser: ArgumentParser) -> None:
     parser.add_argument("--format", choices=LANDING_FORMATS, default="parquet")
     parser.add_argument("--reports", help="folder for run statistics and rejected input")
     parser.add_argument("--random-ids", action="store_true", help="not ids that survive retries")
-    parser.add_argument("--retries", type=int, default=RUN_RETRIES)
-    parser.add_argument("--retry-seconds", type=float, default=RETRY_SECONDS)
 
 
 def _consumer_options(parser: ArgumentParser) -> None:

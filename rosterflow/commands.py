@@ -17,6 +17,7 @@ from rosterflow.sources.landing import stream_responses
 from rosterflow.sources.topics import FolderTopic, KafkaTopic, Topic
 from rosterflow.streaming.consumer import Consumer
 from rosterflow.streaming.email_index import EmailIndex
+from rosterflow.streaming.fetcher import Fetcher
 from rosterflow.streaming.monitors import BurstMonitor, RejectRateMonitor
 from rosterflow.streaming.progress import ProgressLog
 from rosterflow.streaming.publisher import Publisher
@@ -25,6 +26,13 @@ from rosterflow.streaming.runtime import Schedule, run_to_end, run_with_retries,
 VIEWS = {"reject-rates": RejectRateMonitor, "bursts": BurstMonitor, "emails": EmailIndex}
 
 
+def fetch(spark: SparkSession, args: Namespace) -> None:
+    """Call the user API at every trigger and land its responses."""
+    fetcher = Fetcher(args.url, args.records, args.retries, args.retry_seconds)
+    with stop_on_signals() as stop:
+        run_to_end(fetcher.start(spark, args.landing, _schedule(args), args.runs), stop)
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the user records of landed API responses to the topic."""
     publisher = Publisher(_topic(spark, args), not args.random_ids, args.reports)

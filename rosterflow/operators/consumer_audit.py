@@ -8,8 +8,8 @@ each batch was given, per partition. ``messages`` are those of the one topic tha
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.functions.offsets import block_of, count_below, offset_bit
 from rosterflow.functions.times import MINUTE, floor_div
-from rosterflow.functions.versions import message_version
 from rosterflow.operators.messages import accepted_users, decode_messages
 from rosterflow.operators.ordered import SLICE_ROWS, offset_slice, scan_in_order, sum_before
 from rosterflow.operators.ranges import with_least_covering
@@ -35,16 +35,22 @@ def unread_messages(messages: DataFrame, offsets: DataFrame) -> DataFrame:
 
 def partition_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """Per partition, how many offsets and messages lie beyond ``consumer_offsets``."""
-    partitions = (
+    blocks = (
         messages.join(offsets, "partition_id", "left")
-        .groupBy("partition_id", "consumer_offset")
+        .groupBy("partition_id", "consumer_offset", block_of())
         .agg(
             F.min("msg_offset").alias("least_offset"),
-            (F.max("msg_offset") + 1).alias("head_offset"),
-            F.count_distinct(F.when(_unread(), F.col("msg_offset"))).alias("unread_messages"),
+            F.max("msg_offset").alias("last_offset"),
+            F.bit_or(F.when(_unread(), offset_bit()).otherwise(0)).alias("unread"),
             F.min(F.when(_unread(), F.col("msg_ts"))).alias("oldest_unread_ts"),
         )
     )
+    partitions = blocks.groupBy("partition_id", "consumer_offset").agg(
+        F.min("least_offset").alias("least_offset"),
+        (F.max("last_offset") + 1).alias("head_offset"),
+        F.sum(F.bit_count("unread")).alias("unread_messages"),
+        F.min("oldest_unread_ts").alias("oldest_unread_ts"),
+    )
     behind = F.col("head_offset") - F.coalesce("consumer_offset", "least_offset")
     return partitions.select(
         "partition_id",
@@ -71,23 +77,36 @@ def rows_per_batch(
         F.stack(F.lit(2), start, F.lit(-1), end, F.lit(1)).alias("msg_offset", "sign"),
     )
     marks = decode_messages(messages, fields=()).select(
-        *POSITION, F.lit(1).alias("read"), F.col("id").isNotNull().cast("int").alias("kept")
+        *POSITION,
+        offset_bit().alias("read"),
+        F.when(F.col("id").isNotNull(), offset_bit()).otherwise(0).alias("kept"),
+    )
+    block_key = ["partition_id", "block"]
+    blocks = (
+        marks.union(bounds.select(*POSITION, F.lit(0), F.lit(0)))
+        .withColumn("block", block_of())
+        .groupBy(block_key)
+        .agg(F.bit_or("read").alias("read"), F.bit_or("kept").alias("kept"))
+        .withColumns({"read_count": F.bit_count("read"), "kept_count": F.bit_count("kept")})
     )
     running = scan_in_order(
-        marks.union(bounds.select(*POSITION, F.lit(0), F.lit(0))).distinct(),
+        materialize(blocks, "offset-blocks"),
         keys=["partition_id"],
-        order=["msg_offset", "read"],
-        slice_by=offset_slice(slice_rows=slice_rows),
-        read_below=sum_before("read"),
-        kept_below=sum_before("kept"),
+        order=["block"],
+        slice_by=offset_slice("block", slice_rows),
+        read_before=sum_before("read_count"),
+        kept_before=sum_before("kept_count"),
     )
+
+    def within_ranges(mask: str) -> Column:
+        below = F.col(f"{mask}_before") + count_below(mask, "msg_offset")
+        return F.sum(F.col("sign") * below).alias(f"{mask}_rows")
+
     counts = (
-        bounds.join(running.where(F.col("read") == 0), list(POSITION))
+        bounds.withColumn("block", block_of())
+        .join(running, block_key)
         .groupBy("batch_id")
-        .agg(
-            F.sum(F.col("sign") * F.col("read_below")).alias("read_rows"),
-            F.sum(F.col("sign") * F.col("kept_below")).alias("kept_rows"),
-        )
+        .agg(within_ranges("read"), within_ranges("kept"))
     )
     return (
         batches.select("batch_id", "outcome")
@@ -130,25 +149,36 @@ def backlog_per_batch(messages: DataFrame, batches: DataFrame, ranges: DataFrame
 def lost_users(messages: DataFrame, batches: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per id, the newest accepted message that only failed batches held.
 
-    It is ``superseded`` if a committed batch wrote a newer message of the same id.
+    It is ``superseded`` if a committed batch wrote a newer message of the same id. Ids and
+    positions are enough to settle that, so only the lost messages are read in full.
     """
     outcome = F.col("outcome")
     settled = ranges.join(batches.where(outcome.isin("committed", "failed")), "batch_id")
+    writes = accepted_users(messages, fields=()).select("id", *POSITION, "msg_ts").distinct()
     # False sorts below true, so one committed batch is enough for a message not to be lost.
     fates = with_least_covering(
-        accepted_users(messages), settled.withColumn("lost", outcome == "failed"), "lost", messages
+        writes, settled.withColumn("lost", outcome == "failed"), "lost", positions=messages
     )
-    lost = F.col("lost")
-    users = fates.groupBy("id").agg(
-        F.count_distinct(F.when(lost, F.struct(*POSITION))).alias("lost_messages"),
-        F.max(F.when(lost, F.struct("msg_ts", *POSITION, *PROFILE_FIELDS))).alias("newest"),
-        F.max(F.when(~lost, message_version())).alias("newest_written"),
+    lost, order = F.col("lost"), F.struct("msg_ts", *POSITION)
+    losses = (
+        fates.where(lost.isNotNull())
+        .groupBy("id")
+        .agg(
+            F.count_if(lost).alias("lost_messages"),
+            F.max(F.when(lost, order)).alias("newest"),
+            F.max_by(~lost, order).alias("superseded"),
+        )
+        .where(F.col("lost_messages") > 0)
+        .select("id", "lost_messages", "newest.*", "superseded")
     )
-    return (
-        users.where(F.col("lost_messages") > 0)
-        .select("id", "lost_messages", "newest.*", "newest_written")
-        .withColumn("superseded", (F.col("newest_written") > message_version()).eqNullSafe(True))
-        .drop("newest_written")
+    losses = materialize(losses, "losses")
+
+    position = list(POSITION)
+    wanted = broadcast_if_small(losses.select(position))
+    newest = messages.dropDuplicates(position).join(wanted, position, "left_semi")
+    profiles = decode_messages(newest).select(*position, *PROFILE_FIELDS)
+    return losses.join(profiles, position).select(
+        "id", "lost_messages", "msg_ts", *position, *PROFILE_FIELDS, "superseded"
     )
 
 

@@ -95,6 +95,7 @@ def version_history(writes: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFram
         keys=["id"],
         order=WRITE_ORDER,
         slice_by=F.col("slice"),
+        some_keys_whole=True,
         earlier_versions=sum_before("one"),
         valid_to=following("ingested_at"),
     )
@@ -121,6 +122,7 @@ def _effective_writes(writes: DataFrame, slice_rows: int) -> DataFrame:
         keys=["id"],
         order=WRITE_ORDER,
         slice_by=F.col("slice"),
+        some_keys_whole=True,
         before=previous("profile"),
     )
     return compared.where(_differ("before", "profile"))

@@ -61,24 +61,31 @@ def sum_before(column: str) -> Fold:
 
 
 def scan_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, **folds: Fold
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_by: Column,
+    some_keys_whole: bool = False,
+    **folds: Fold,
 ) -> DataFrame:
     """Add one column per fold, as a window over the non-null ``keys`` sorted by ``order`` would.
 
-    ``slice_by`` must never fall along a key's order. It may be null for all rows of a key that is
-    small enough to stay whole; such keys skip the second window.
+    ``slice_by`` must never fall along a key's order. With ``some_keys_whole`` it may be null for
+    all rows of a key that is small enough to stay whole; such keys skip the second window.
     """
     sliced = rows.withColumn(_SLICE, slice_by)
+    # The join below implies these filters for one side. With them on both, the sides share a scan.
+    for key in keys:
+        sliced = sliced.where(F.col(key).isNotNull())
     slice_key = [*keys, _SLICE]
     within = Window.partitionBy(*slice_key).orderBy(*order)
     across = Window.partitionBy(*keys).orderBy(_SLICE)
     # Ranking by a struct would force a sort where a hash aggregation will do.
     rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
 
-    summaries = (
-        sliced.where(F.col(_SLICE).isNotNull())
-        .groupBy(*slice_key)
-        .agg(*[f.summarise(f.column, rank).alias(name) for name, f in folds.items()])
+    cut = sliced.where(F.col(_SLICE).isNotNull()) if some_keys_whole else sliced
+    summaries = cut.groupBy(*slice_key).agg(
+        *[f.summarise(f.column, rank).alias(name) for name, f in folds.items()]
     )
     carried = summaries.select(
         *slice_key,

@@ -1,5 +1,6 @@
 """Turning API responses and users into messages, and counting what was left out."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.ids import stable_uuid
 from rosterflow.functions.wire import wire_json
+from rosterflow.operators.messages import decode_messages
 from rosterflow.operators.records import RECORD_FAULTS, flatten_records
-from rosterflow.schemas import HEADERS
+from rosterflow.schemas import HEADERS, PROFILE_FIELDS
 
 ORIGIN_HEADERS = ("response_id", "record_no")
 
@@ -70,6 +72,16 @@ def user_messages(users: DataFrame, header_columns: tuple[str, ...] = ()) -> Dat
     )
 
 
+def published_records(messages: DataFrame, fields: Sequence[str] = PROFILE_FIELDS) -> DataFrame:
+    """Trace the publisher's messages back: the record behind each, its id and its ``fields``."""
+    return decode_messages(messages, fields).select(
+        header("response_id").cast("long").alias("response_id"),
+        header("record_no").cast("int").alias("record_no"),
+        "id",
+        *fields,
+    )
+
+
 def header(name: str) -> Column:
     """The text of a message's first header of that name, or null."""
     return F.get(F.filter("headers", lambda entry: entry.key == name), 0).value.cast("string")

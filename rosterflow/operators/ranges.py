@@ -10,10 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.workspace import materialize
-
-BLOCK_BITS = 6
-BLOCK = 2**BLOCK_BITS
+from rosterflow.functions.offsets import BLOCK, BLOCK_BITS, block_of
 
 _BLOCK_KEY = ["partition_id", "_level", "_block"]
 
@@ -25,26 +22,22 @@ def with_least_covering(
 
     A range holds the offsets from ``start_offset`` up to but not including ``end_offset`` in its
     ``partition_id``. Ranges may overlap and be of any width: the work grows with the number of
-    rows and of ranges, never with their product. ``positions`` may name a cheaper source for
-    (at least) the positions of ``rows``.
+    rows and of ranges, never with their product. ``rows`` should hold each position once, so that
+    no block is large. ``positions`` may name a cheaper source for (at least) their positions.
     """
     start, end = F.col("start_offset"), F.col("end_offset")
     spans = ranges.where(start < end).select(
         "partition_id", start.alias("low"), (end - 1).alias("high"), F.col(value).alias("value")
     )
     pieces = _pieces(spans, levels=[0])
-    widest = spans.agg(F.max(_above("high") - _above("low"))).first()[0] or 0
+    widest = spans.agg(F.max(block_of("high") - block_of("low"))).first()[0] or 0
     if widest > 1:
         levels = range(1, widest.bit_length() // BLOCK_BITS + 2)
         occupied = rows if positions is None else positions
         pieces = pieces.unionByName(_covered_blocks(occupied, spans, levels))
-
-    # Read back from files, both sides of the join are plain shuffles, so adaptive execution can
-    # split a block that holds very many copies of a message.
-    blocks = materialize(_per_block(pieces), "range-pieces").drop("_level")
     return (
-        rows.withColumn("_block", _above("msg_offset"))
-        .join(blocks, ["partition_id", "_block"], "left")
+        rows.withColumn("_block", block_of())
+        .join(_per_block(pieces).drop("_level"), ["partition_id", "_block"], "left")
         .withColumn(value, _least_holding(F.col("msg_offset")))
         .drop("_block", "_pieces")
     )
@@ -58,9 +51,9 @@ def _pieces(spans: DataFrame, levels: Sequence[int]) -> DataFrame:
     first = F.col("_block") * BLOCK
     return (
         spans.withColumn("_level", F.explode(F.lit(list(levels))))
-        .withColumns({"low": _above(low, level) + margin, "high": _above(high, level) - margin})
+        .withColumns({"low": block_of(low, level) + margin, "high": block_of(high, level) - margin})
         .where(low <= high)
-        .withColumn("_block", F.explode(F.array(_above(low), _above(high))))
+        .withColumn("_block", F.explode(F.array(block_of(low), block_of(high))))
         .withColumns({"low": F.greatest(low, first), "high": F.least(high, first + (BLOCK - 1))})
     )
 
@@ -68,12 +61,12 @@ def _pieces(spans: DataFrame, levels: Sequence[int]) -> DataFrame:
 def _covered_blocks(positions: DataFrame, spans: DataFrame, levels: Sequence[int]) -> DataFrame:
     """One lowest-level piece for each block of messages that lies wholly within some span."""
     block = F.col("block")
-    unit, first = _above(block, F.col("_level") - 1), block * BLOCK
+    unit, first = block_of(block, F.col("_level") - 1), block * BLOCK
     return (
-        positions.select("partition_id", _above("msg_offset").alias("block"))
+        positions.select("partition_id", block_of().alias("block"))
         .distinct()
         .withColumn("_level", F.explode(F.lit(list(levels))))
-        .withColumn("_block", _above(unit))
+        .withColumn("_block", block_of(unit))
         .join(_per_block(_pieces(spans, levels)), _BLOCK_KEY)
         .groupBy("partition_id", block)
         .agg(F.min(_least_holding(unit)).alias("value"))
@@ -97,8 +90,3 @@ def _least_holding(unit: Column) -> Column:
         return F.when(unit.between(piece.low, piece.high), piece.value)
 
     return F.array_min(F.transform("_pieces", value_if_held))
-
-
-def _above(number: Column | str, levels: Column | int = 1) -> Column:
-    """The number of the block that holds ``number``, that many ``levels`` further up."""
-    return F.call_function("shiftright", number, F.lit(levels) * BLOCK_BITS)

@@ -15,8 +15,13 @@ from rosterflow.sources.replay import batched_topic, paced_topic
 from rosterflow.sources.topics import OFFSETS_PER_TRIGGER, Topic
 from rosterflow.streaming import events
 from rosterflow.streaming.consumer import Consumer
-from rosterflow.streaming.deliveries import TRACED_USER_SCHEMA, verdict_tally
-from rosterflow.streaming.drills import rehearse_replay
+from rosterflow.streaming.deliveries import (
+    DELIVERY_SCHEMA,
+    TRACED_USER_SCHEMA,
+    deliveries_per_message,
+    verdict_tally,
+)
+from rosterflow.streaming.drills import rehearse_replay, rehearse_restart
 from rosterflow.streaming.email_index import EmailIndex
 from rosterflow.streaming.monitors import BurstMonitor, Monitor, RejectRateMonitor, SignUpMonitor
 from rosterflow.streaming.progress import ProgressLog
@@ -44,13 +49,24 @@ def stream_users_to_table(
     return consume_into_user_table(spark, captured_topic(spark, data_dir), location)
 
 
+def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a clean stop with input left, and show that restarts lose and repeat nothing.
+
+    One row per accepted message: how often the table received it, and at which start it first did.
+    """
+    topic = batched_topic(captured_topic(spark, data_dir), batches=2)
+    table = KeyedTable(spark, new_folder(spark, "deliveries"), DELIVERY_SCHEMA)
+    rehearse_restart(Consumer(table), topic, new_folder(spark, "checkpoint"))
+    return deliveries_per_message(table.history())
+
+
 def stream_replay_failed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a crash between a write and its commit, and show that the replay doubles nothing.
 
     Each user's row comes with the number of writes that reached it.
     """
-    table = KeyedTable(spark, new_folder(spark, "users"))
-    rehearse_replay(Consumer(table), captured_topic(spark, data_dir), single_run(spark))
+    topic, table = captured_topic(spark, data_dir), KeyedTable(spark, new_folder(spark, "users"))
+    rehearse_replay(Consumer(table), topic, new_folder(spark, "checkpoint"))
     return table.read(write_count(), columns=MESSAGE_FIELDS)
 
 

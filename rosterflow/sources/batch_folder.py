@@ -57,15 +57,16 @@ class BatchFolder:
     def append(self, rows: DataFrame, batch: str) -> int | None:
         """Write ``rows`` as ``batch`` and return their number, or ``None`` if it is there already.
 
-        An empty batch leaves nothing behind.
+        An empty or failed batch leaves nothing behind.
         """
         if self.holds(batch):
             return None
         staged = f"{self.path}/_staged/{new_batch()}"
-        written = write_counted(conform(rows, self.schema), lambda writer: writer.parquet(staged))
-        if written:
-            self._files.rename(staged, f"{self.path}/{batch}")
-        else:
+        rows = conform(rows, self.schema)
+        try:
+            if written := write_counted(rows, lambda writer: writer.parquet(staged)):
+                self._files.rename(staged, f"{self.path}/{batch}")
+        finally:
             self._files.remove(staged)
         return written
 

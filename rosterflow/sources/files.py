@@ -10,6 +10,10 @@ class SharedFiles:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_mounted(self) -> bool:
+        """Whether the files are reached through the operating system, as on NFS."""
+        return self._system.getUri().getScheme() == "file"
+
     def absolute(self, path: str) -> str:
         """``path`` with its scheme, so that a catalog does not resolve it against its warehouse."""
         return self._system.makeQualified(self._path(path)).toString()

@@ -1,10 +1,10 @@
-"""The landing folder, where whatever calls the user API leaves its responses."""
+"""The landing folder, where the fetcher or any other caller of the user API leaves responses."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.schemas import RESPONSE_SCHEMA
-from rosterflow.sources.topics import trigger_bytes
+from rosterflow.sources.topics import ANY_FILE_AGE, trigger_bytes
 
 LANDING_FORMATS = ("parquet", "json")
 
@@ -16,7 +16,7 @@ def stream_responses(spark: SparkSession, path: str, file_format: str = "parquet
     its path identifies the response and its modification time dates it.
     """
     reader = spark.readStream.options(
-        recursiveFileLookup=True, maxBytesPerTrigger=trigger_bytes(spark)
+        recursiveFileLookup=True, maxBytesPerTrigger=trigger_bytes(spark), **ANY_FILE_AGE
     )
     if file_format == "parquet":
         return reader.schema(RESPONSE_SCHEMA).parquet(path)

@@ -16,8 +16,12 @@ from rosterflow.sources.batch_folder import BatchFolder, write_counted
 from rosterflow.sources.files import SharedFiles
 
 OFFSETS_PER_TRIGGER = 10_000
+OFFSETS_PER_TASK = 100_000
 BYTES_PER_CORE_AND_TRIGGER = 256 * 2**20
 
+# Without this, a file stream silently passes over a new file that is dated over a week back.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 # Delivery: wait for all replicas, retry five times, batch for 10 ms or up to 32 KiB.
 PRODUCER_OPTIONS = {
     "kafka.acks": "all",
@@ -75,7 +79,7 @@ class FolderTopic:
         else:
             limit = {"maxBytesPerTrigger": trigger_bytes(self.spark)}
         reader = self.spark.readStream.option("ignoreMissingFiles", not self.fail_on_data_loss)
-        return self._load(reader.options(**limit))
+        return self._load(reader.options(**limit, **ANY_FILE_AGE))
 
     def send(self, messages: DataFrame, batch: str) -> int | None:
         """Each task acts as one partition. Offsets rise from batch to batch but are not dense."""
@@ -136,7 +140,7 @@ class KafkaTopic:
             "failOnDataLoss": self.fail_on_data_loss,
             "includeHeaders": True,
             # Splits the offsets of a busy partition over several tasks.
-            "minPartitions": self.spark.sparkContext.defaultParallelism,
+            "maxRecordsPerPartition": OFFSETS_PER_TASK,
         }
         return reader.load(format="kafka", **options | self.options).select(
             F.col("key").alias("msg_key"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.times import utc_date
 from rosterflow.operators.messages import message_bytes
-from rosterflow.schemas import INSTANT, LONG, MESSAGE_FIELDS, POSITION, schema_of
+from rosterflow.schemas import INSTANT, INT, LONG, MESSAGE_FIELDS, POSITION, schema_of
 
 # The user table with the origin of each row, for consumers whose work is to be audited.
 TRACED_USER_SCHEMA = schema_of(
@@ -17,6 +17,9 @@ TRACED_USER_SCHEMA = schema_of(
     value_bytes=LONG,
 )
 
+# Just enough of a message to tell which start of a consumer delivered it.
+DELIVERY_SCHEMA = schema_of("id", "email", partition_id=LONG, msg_offset=LONG, start=INT)
+
 
 def verdict_tally(accepted: DataFrame, dead_letters: DataFrame) -> DataFrame:
     """Rows and bytes per day and verdict over both sinks; together they make up the topic."""
@@ -28,8 +31,8 @@ def verdict_tally(accepted: DataFrame, dead_letters: DataFrame) -> DataFrame:
     )
 
 
-def deliveries_per_message(accepted: DataFrame, start: str = "ingested_at") -> DataFrame:
+def deliveries_per_message(accepted: DataFrame) -> DataFrame:
     """How often the sink received each message, and the least ``start`` that it came with."""
     return accepted.groupBy(*POSITION, "id", "email").agg(
-        F.count("*").alias("deliveries"), F.min(start).alias("first_start")
+        F.count("*").alias("deliveries"), F.min("start").alias("first_start")
     )

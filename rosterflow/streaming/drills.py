@@ -1,13 +1,32 @@
-"""Rehearsing a failure, to see that a sink and a checkpoint really recover from it."""
+"""Rehearsing a stop or a crash, to see that a sink and a checkpoint really recover from it."""
 
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.consumer import Consumer, WriteResult
-from rosterflow.streaming.runtime import MicroBatch, Schedule, run_with_retries
+from rosterflow.streaming.runtime import (
+    MicroBatch,
+    Schedule,
+    run_one_batch,
+    run_to_end,
+    run_with_retries,
+)
+
+
+def rehearse_restart(consumer: Consumer, topic: Topic, checkpoint: str) -> None:
+    """Start ``consumer`` three times: for one micro-batch, for the rest, and for nothing new.
+
+    Each message is given a column ``start`` with the number of the start that read it.
+    """
+    first, *later = (topic.stream().withColumn("start", F.lit(start)) for start in (1, 2, 3))
+    run_one_batch(lambda schedule: consumer.start(first, schedule), checkpoint)
+    for messages in later:
+        run_to_end(consumer.start(messages, Schedule(checkpoint)))
 
 
-def rehearse_replay(consumer: Consumer, topic: Topic, schedule: Schedule) -> list[WriteResult]:
+def rehearse_replay(consumer: Consumer, topic: Topic, checkpoint: str) -> list[WriteResult]:
     """Run ``consumer``, crashing it once after its first write and before that is committed.
 
     This is the worst moment to fail, because the restart hands the sink rows that it already has.
@@ -20,6 +39,6 @@ def rehearse_replay(consumer: Consumer, topic: Topic, schedule: Schedule) -> lis
         if len(results) == 1:
             raise OSError(f"rehearsed failure before batch {batch.number} is committed")
 
-    crashing = replace(consumer, on_batch=crash_once)
+    crashing, schedule = replace(consumer, on_batch=crash_once), Schedule(checkpoint)
     run_with_retries(lambda: crashing.start(topic.stream(), schedule), retries=1, pause_seconds=0)
     return results

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.functions.ids import digest_of_texts
+from rosterflow.operators.groups import thin_out_copies
 from rosterflow.operators.messages import accepted_users, decode_messages
 from rosterflow.schemas import INSTANT, LONG, MESSAGE_FIELDS, TEXT, schema_of
 from rosterflow.sources.batch_folder import BatchFolder
@@ -25,10 +26,13 @@ def start_unique_events(
     An event is an id, a sender's time and 11 profile values. The state holds a digest of each, for
     good or, if ``lateness`` is given, for that long; messages older than that are then ignored.
     """
+    identity = ["content", "msg_ts"]
+    sent = accepted_users(messages).select(
+        *MESSAGE_FIELDS, "msg_ts", digest_of_texts(*MESSAGE_FIELDS).alias("content")
+    )
     events = (
-        accepted_users(with_lateness(messages, lateness))
-        .select(*MESSAGE_FIELDS, "msg_ts", digest_of_texts(*MESSAGE_FIELDS).alias("content"))
-        .dropDuplicates(["content", "msg_ts"])
+        with_lateness(thin_out_copies(sent, identity), lateness)
+        .dropDuplicates(identity)
         .withColumnRenamed("msg_ts", "kafka_ts")
     )
     return start_stateful_stream(events, sink, schedule)

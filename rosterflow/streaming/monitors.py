@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rosterflow.functions.times import MINUTE, floor_div
+from rosterflow.functions.offsets import block_of, offset_bit
+from rosterflow.functions.times import MINUTE
 from rosterflow.operators.messages import accepted_users, decode_messages
 from rosterflow.schemas import INSTANT, LONG, schema_of
 from rosterflow.sources.batch_folder import BatchFolder
@@ -30,8 +31,6 @@ ALERT_DROP_RATE = 0.2
 
 BURST_GAP = 10 * MINUTE
 
-_BITS = 64
-
 
 class Monitor(ABC):
     """A streaming aggregation whose updates are kept under ``location``, for one checkpoint.
@@ -121,19 +120,18 @@ class BurstMonitor(Monitor):
         )
 
     def _aggregate(self, messages: DataFrame) -> DataFrame:
-        offset_bit = F.expr(f"shiftleft(1L, int(pmod(msg_offset, {_BITS})))")
         return (
             accepted_users(messages, fields=())
             .groupBy(
                 "id",
                 F.window("msg_ts", f"{BURST_GAP} microseconds"),
                 "partition_id",
-                floor_div(F.col("msg_offset"), _BITS).alias("block"),
+                block_of().alias("block"),
             )
             .agg(
                 F.min("msg_ts").alias("first_ts"),
                 F.max("msg_ts").alias("last_ts"),
-                F.bit_count(F.bit_or(offset_bit)).cast("long").alias("messages"),
+                F.bit_count(F.bit_or(offset_bit())).cast("long").alias("messages"),
             )
             .withColumn("slot", F.col("window.start"))
         )

@@ -13,12 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.operators.runs import RUN_RETRIES
 from rosterflow.sources.batch_folder import BatchFolder
+from rosterflow.sources.files import SharedFiles
 from rosterflow.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
 RETRY_SECONDS = 30
-_POLL_SECONDS = 1
+_POLL_SECONDS = 0.1
 
 # Settings that a stream runs with unless the session has its own.
 STREAM_DEFAULTS = {
@@ -32,6 +33,14 @@ STREAM_DEFAULTS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
+# On a mounted folder, Spark's usual way to commit a checkpoint file starts several processes.
+MOUNTED_CHECKPOINT_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -75,9 +84,11 @@ def start_stream(
         context = batch_rows.sparkSession.sparkContext
         write(batch_rows, MicroBatch(context.getLocalProperty("sql.streaming.queryId"), number))
 
+    spark = rows.sparkSession
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(write_batch)
-    with _defaults(rows.sparkSession, STREAM_DEFAULTS):
+    mounted = SharedFiles(spark, schedule.checkpoint).is_mounted()
+    with _defaults(spark, STREAM_DEFAULTS | (MOUNTED_CHECKPOINT_DEFAULTS if mounted else {})):
         query = writer.start(checkpointLocation=schedule.checkpoint)
     log.info("stream %s started with checkpoint %s", query.id, schedule.checkpoint)
     return query
@@ -110,6 +121,20 @@ def run_to_end(query: StreamingQuery, stop: Event | None = None) -> None:
         query.stop()
 
 
+def run_one_batch(start: Callable[[Schedule], StreamingQuery], checkpoint: str) -> None:
+    """Run a stream for at most one micro-batch, and stop it cleanly once that is committed.
+
+    A stream's first trigger fires at once. With an interval this long, no second one comes.
+    """
+    query = start(Schedule(checkpoint, every="36500 days"))
+    try:
+        while not query.awaitTermination(_POLL_SECONDS):
+            if query.status["message"] == "Waiting for next trigger":
+                break
+    finally:
+        query.stop()
+
+
 def run_with_retries(
     start: Callable[[], StreamingQuery],
     retries: int = RUN_RETRIES,

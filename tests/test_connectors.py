@@ -21,6 +21,7 @@ KAFKA_ROW = """
     key binary, value binary, topic string, partition int, offset long, timestamp timestamp,
     timestampType int, headers array<struct<key: string, value: binary>>
 """
+NO_ANSWER = Py4JJavaError("no node answers", Mock(_target_id="o1"))
 
 
 @pytest.fixture
@@ -100,8 +101,8 @@ def test_cassandra_gets_each_ids_newest_row_dated_by_its_message(spark, saved):
 
 
 def test_cassandra_is_awaited_and_then_given_its_keyspace_and_table(monkeypatch):
-    session, refusal = Mock(), Py4JJavaError("no node answers", Mock())
-    monkeypatch.setattr(cassandra, "open_session", Mock(side_effect=[refusal] * 4 + [session]))
+    session = Mock()
+    monkeypatch.setattr(cassandra, "open_session", Mock(side_effect=[NO_ANSWER] * 4 + [session]))
     CassandraTable().provision(None, replicas=3, pause_seconds=0)
     keyspace, table = (call.args[0] for call in session.execute.call_args_list)
     assert keyspace.startswith("CREATE KEYSPACE IF NOT EXISTS spark_streams ")
@@ -112,7 +113,7 @@ def test_cassandra_is_awaited_and_then_given_its_keyspace_and_table(monkeypatch)
 
 
 def test_cassandra_is_given_up_after_five_tries(monkeypatch):
-    connect = Mock(side_effect=Py4JJavaError("no node answers", Mock()))
+    connect = Mock(side_effect=NO_ANSWER)
     monkeypatch.setattr(cassandra, "open_session", connect)
     with pytest.raises(Py4JJavaError):
         CassandraTable().provision(None, pause_seconds=0)

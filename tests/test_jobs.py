@@ -197,3 +197,13 @@ def test_progress_report_accounts_for_every_row_once(spark, data):
         assert row["write_result"] == ("written" if read else "empty")
         assert row["started_at"] is not None and row["duration_ms"] >= row["write_ms"] > 0
         assert (row["processed_rows_per_second"] > 0) == bool(read)
+
+
+def test_restarts_neither_lose_nor_repeat_a_message(spark, data):
+    rows = rows_of(streams.stream_restart_resume(spark, data.path))
+    copies = rules.grouped(rules.accepted(data), rules.message_order).values()
+    expected = [
+        rules.pick(same[0], *POSITION, "id", "email") | {"deliveries": len(same)} for same in copies
+    ]
+    assert_same_rows(rows, expected, ("first_start",))
+    assert {row["first_start"] for row in rows} == ({1, 2} if rows else set())
