@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.learning.holdout import data_split, train_rows
+from rosterflow.operators.documents import with_computed
 from rosterflow.schemas import PROFILE_FIELDS
+from rosterflow.workspace import materialize
 
 # Clues that also count as agreeing, in a comparison of their own, when they differ by a typo.
 TYPO_CLUES = ("first_name", "last_name", "email")
@@ -43,10 +45,11 @@ def compare_pairs(pairs: DataFrame, users: DataFrame) -> DataFrame:
     Both sides of the joins are plain shuffles, so adaptive execution splits a much-paired account.
     """
     clues = _clues()
+    read = {name: F.col("clues")[index] for index, name in enumerate(clues)}
     # Values that are only tested for equality travel as hashes; a picture can be 70 KB long.
-    hashes = F.array(*[F.when(clue.isNotNull(), F.xxhash64(clue)) for clue in clues.values()])
-    texts = F.array(*[clues[name] for name in TYPO_CLUES])
-    accounts = users.select("id", hashes, texts)
+    hashes = F.array(*[F.when(clue != "", F.xxhash64(clue)) for clue in read.values()])
+    texts = F.array(*[F.nullif(read[name], F.lit("")) for name in TYPO_CLUES])
+    accounts = with_computed(users, "clues", F.array(*clues.values())).select("id", hashes, texts)
     joined = pairs.join(accounts.toDF("id_a", "hashes_a", "texts_a"), "id_a").join(
         accounts.toDF("id_b", "hashes_b", "texts_b"), "id_b"
     )
@@ -64,19 +67,12 @@ def compare_pairs(pairs: DataFrame, users: DataFrame) -> DataFrame:
 
 def fit_match_model(compared: DataFrame) -> MatchModel:
     """Fit on the train pairs. Equal vectors are counted first, so few rows reach the optimiser."""
-    patterns = (
-        train_rows(compared)
-        .groupBy("agreement", F.col("same_person").cast("double").alias("label"))
-        .count()
-        .withColumn("features", array_to_vector(F.col("agreement")))
-        .persist()
-    )
-    try:
-        if patterns.isEmpty():
-            return MatchModel()
-        fitted = LogisticRegression(weightCol="count", regParam=0.001, maxIter=25).fit(patterns)
-    finally:
-        patterns.unpersist()
+    label = F.col("same_person").cast("double").alias("label")
+    patterns = materialize(train_rows(compared).groupBy("agreement", label).count(), "patterns")
+    if patterns.isEmpty():
+        return MatchModel()
+    learner = LogisticRegression(weightCol="count", regParam=0.001, maxIter=25)
+    fitted = learner.fit(patterns.withColumn("features", array_to_vector(F.col("agreement"))))
     return MatchModel(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
 
@@ -87,8 +83,7 @@ def _clues() -> dict[str, Column]:
         F.regexp_replace(F.substring_index(clues["email"], "@", 1), r"\d", ""),
         F.regexp_replace("phone", r"\D", ""),
     )
-    clues |= dict(zip(DERIVED_CLUES, derived, strict=True))
-    return {name: F.nullif(clue, F.lit("")) for name, clue in clues.items()}
+    return clues | dict(zip(DERIVED_CLUES, derived, strict=True))
 
 
 def _vote(agrees: Column) -> Column:

@@ -19,7 +19,9 @@ def connected_components(edges: DataFrame, one_task_edges: int = ONE_TASK_EDGES)
     edges = materialize(edges.where(F.col("a") != F.col("b")), "edges")
     merges = []
     while edges.count() > one_task_edges:
-        merges.append(materialize(_merge_targets(edges, seed=len(merges)), "merges"))
+        # Each seed serves twice: a hub first takes on the lowest hash around it, then absorbs the
+        # neighbours whose hashes were lower than its own.
+        merges.append(materialize(_merge_targets(edges, seed=len(merges) // 2), "merges"))
         edges = materialize(_contract(edges, merges[-1]), "edges")
 
     labels = materialize(_finish(edges), "components")

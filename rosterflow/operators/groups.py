@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 4_096
+from rosterflow.workspace import broadcast_if_small, materialize
+
+ROWS_PER_SALT = 65_536
 
 
 def latest_per_key(
@@ -20,21 +22,28 @@ def latest_per_key(
     return grouped.select(*keys, "_latest.*", *grouped.columns[len(keys) + 1 :])
 
 
-def with_group_leader(rows: DataFrame, keys: Sequence[str], rank: str) -> DataFrame:
+def with_group_leader(
+    rows: DataFrame, keys: Sequence[str], rank: str, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
     """Keep the rows in groups of two or more; add ``leader``, the least ``rank``, and ``members``.
 
-    Rows are spread by a hash of ``rank``, which should be unique. Only the at most ``SALTS``
-    partial results of a group ever meet in one task, and they are joined back salt by salt.
+    For the join back, a group gets one salt per ``rows_per_salt`` members, and its rows are dealt
+    out among them by a hash of ``rank``, which should be unique. Only groups larger than that need
+    to be looked up beforehand, and there can be only few of them.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(rank), F.lit(SALTS)))
-    parts = salted.groupBy(*keys, "_salt").agg(
-        F.min(rank).alias("leader"), F.count("*").alias("members")
-    )
-    group = Window.partitionBy(*keys)
-    totals = parts.withColumns(
-        {"leader": F.min("leader").over(group), "members": F.sum("members").over(group)}
+    keys = list(keys)
+    groups = rows.groupBy(keys).agg(F.min(rank).alias("leader"), F.count("*").alias("members"))
+    groups = materialize(groups.where(F.col("members") > 1), "groups")
+
+    salts = F.ceil(F.col("members") / rows_per_salt)
+    large = broadcast_if_small(groups.where(salts > 1).select(*keys, salts.alias("_salts")))
+    per_salt = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return (
+        rows.join(large, keys, "left")
+        .withColumn("_salt", F.zeroifnull(F.pmod(F.xxhash64(rank), "_salts")))
+        .join(per_salt, [*keys, "_salt"])
+        .drop("_salt", "_salts")
     )
-    return salted.join(totals.where(F.col("members") > 1), [*keys, "_salt"]).drop("_salt")
 
 
 def thin_out_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -63,7 +63,8 @@ def repeated_payloads(messages: DataFrame) -> DataFrame:
             F.min(F.struct("msg_ts", *POSITION)).alias("first"),
             F.max("msg_ts").alias("last_ts"),
             F.count("*").alias("copies"),
-            F.count_distinct("partition_id").alias("partition_count"),
+            # Never larger than the topic has partitions, and spares a distinct count's shuffle.
+            F.array_size(F.collect_set("partition_id")).cast("long").alias("partition_count"),
         )
     )
     return payloads.where(F.col("copies") > 1).select(
