@@ -24,7 +24,7 @@ def arrival_version() -> Column:
 
 
 def counter_version(number: int) -> Column:
-    """A plain counter, such as the number of a micro-batch."""
+    """A plain counter, for writers that number their own changes."""
     return F.array(F.lit(number).cast("long"))
 
 

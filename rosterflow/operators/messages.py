@@ -48,7 +48,8 @@ def with_user_fields(
 
 def decode_messages(messages: DataFrame, fields: Sequence[str] = PROFILE_FIELDS) -> DataFrame:
     """Every message, with what ``with_user_fields`` reads from its value."""
-    return with_user_fields(messages, message_text(), fields)
+    # The JSON reader puts U+FFFD for invalid UTF-8 itself, so the bytes need no pass before it.
+    return with_user_fields(messages, F.col("msg_value").cast("string"), fields)
 
 
 def identified_users(messages: DataFrame) -> DataFrame:

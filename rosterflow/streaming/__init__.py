@@ -1 +1 @@
-"""Long-running jobs on Structured Streaming: the publisher, the consumer and their monitors."""
+"""Long-running jobs on Structured Streaming: fetcher, publisher, consumer and monitors."""
