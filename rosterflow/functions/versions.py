@@ -23,11 +23,6 @@ def arrival_version() -> Column:
     return F.array(F.unix_micros("ingested_at"))
 
 
-def counter_version(number: int) -> Column:
-    """A plain counter, for writers that number their own changes."""
-    return F.array(F.lit(number).cast("long"))
-
-
 def base_version() -> Column:
     """Below every other version, for rows that any write may replace."""
     return F.array().cast("array<long>")

@@ -46,22 +46,18 @@ def with_group_leader(
     )
 
 
-def thin_out_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Within each run of a few thousand rows, keep one row per ``keys``; this needs no shuffle.
+def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Within each run of a few thousand rows, keep one row per ``key``; this needs no shuffle.
 
     On a stream, ``dropDuplicates`` sends every copy of a row to the same task. Placed in front of
     it, this leaves that task a small fraction of them.
     """
-    keys = list(keys)
 
     # Defined here so that it is shipped by value and executors need not have this package.
     def first_of_each(batches):
-        import numpy as np
-        import pyarrow as pa
+        import pyarrow.compute as pc
 
         for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
 
     return rows.mapInArrow(first_of_each, rows.schema)

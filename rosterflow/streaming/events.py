@@ -26,13 +26,12 @@ def start_unique_events(
     An event is an id, a sender's time and 11 profile values. The state holds a digest of each, for
     good or, if ``lateness`` is given, for that long; messages older than that are then ignored.
     """
-    identity = ["content", "msg_ts"]
-    sent = accepted_users(messages).select(
-        *MESSAGE_FIELDS, "msg_ts", digest_of_texts(*MESSAGE_FIELDS).alias("content")
-    )
+    digest = digest_of_texts(*MESSAGE_FIELDS, F.unix_micros("msg_ts").cast("string"))
+    sent = accepted_users(messages).select(*MESSAGE_FIELDS, "msg_ts", digest.alias("event"))
     events = (
-        with_lateness(thin_out_copies(sent, identity), lateness)
-        .dropDuplicates(identity)
+        with_lateness(thin_out_copies(sent, "event"), lateness)
+        # The time is named again because state can only be freed by a column of its key.
+        .dropDuplicates(["event", "msg_ts"])
         .withColumnRenamed("msg_ts", "kafka_ts")
     )
     return start_stateful_stream(events, sink, schedule)

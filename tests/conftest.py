@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "rosterflow-tests",
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that tests can lose one.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),

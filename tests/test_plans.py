@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from rosterflow.functions.versions import counter_version
 from rosterflow.operators.messages import accepted_users
 from rosterflow.operators.publishing import record_messages
 from rosterflow.operators.records import with_fault
@@ -14,6 +13,7 @@ from rosterflow.sources import catalog
 from rosterflow.sources.datasets import captured_topic, read_input
 from rosterflow.sources.splits import parsing_tasks
 from rosterflow.workspace import broadcast_if_small
+from tests.support import counter_version
 
 SHUFFLE = re.compile(r"- Exchange ")
 
