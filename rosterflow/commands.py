@@ -1,15 +1,16 @@
 """What each command does, given a session and its parsed arguments."""
 
+import inspect
 from argparse import Namespace
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterflow.operators.backfill import backfill as load_dumps
 from rosterflow.plans.registry import all_jobs
 from rosterflow.schemas import DEAD_LETTER_SCHEMA, DUMP_LINE_SCHEMA
 from rosterflow.sources import catalog
+from rosterflow.sources.backfill import backfill as load_dumps
 from rosterflow.sources.batch_folder import BatchFolder
 from rosterflow.sources.cassandra import CassandraTable
 from rosterflow.sources.keyed_table import KeyedTable
@@ -95,8 +96,11 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job on a data set."""
+    job = all_jobs()[args.job]
+    if args.location and "location" not in inspect.signature(job).parameters:
+        raise ValueError(f"{args.job} takes no --location; save its result with --output")
     options = {"location": args.location} if args.location else {}
-    _deliver(all_jobs()[args.job](spark, args.data, **options), args)
+    _deliver(job(spark, args.data, **options), args)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

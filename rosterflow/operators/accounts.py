@@ -9,7 +9,7 @@ from rosterflow.functions.times import parse_iso_instant
 from rosterflow.operators.components import ONE_TASK_EDGES, connected_components
 from rosterflow.operators.groups import with_group_leader
 from rosterflow.schemas import PROFILE_FIELDS
-from rosterflow.workspace import materialize
+from rosterflow.workspace import broadcast_if_small, materialize
 
 
 def field_profiles(users: DataFrame) -> DataFrame:
@@ -74,15 +74,22 @@ def identical_accounts(users: DataFrame) -> DataFrame:
 def contact_clusters(users: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
     """Every account with the cluster that shared emails and phones tie it into.
 
-    The holders of a value are each linked to the least of them, not to one another, so a value
-    held by n accounts makes n - 1 links.
+    All holders of a shared value are represented by the least of them. Only an account whose email
+    and phone have different representatives makes an edge, so a value that a third of all accounts
+    hold is one node of a small graph.
     """
     keys = F.array(contact_key("email"), contact_key("phone"))
     contacts = users.select("id", F.posexplode(keys).alias("kind", "contact")).dropna()
-    links = with_group_leader(contacts, ["kind", "contact"], "id").select(
-        F.col("id").alias("a"), F.col("leader").alias("b")
+    ties = (
+        with_group_leader(contacts, ["kind", "contact"], "id")
+        .groupBy("id")
+        .agg(F.min("leader").alias("a"), F.max("leader").alias("b"))
+    )
+    ties = materialize(ties, "ties")
+    components = connected_components(ties.select("a", "b").distinct(), one_task_edges)
+    linked = ties.join(broadcast_if_small(components), F.col("a") == F.col("node"), "left").select(
+        "id", F.coalesce("component", "a").alias("component")
     )
-    linked = connected_components(links, one_task_edges).withColumnRenamed("node", "id")
     return users.join(with_group_leader(linked, ["component"], "id"), "id", "left").select(
         "id",
         F.coalesce("leader", "id").alias("cluster_id"),

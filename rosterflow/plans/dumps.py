@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterflow.learning.countries import country_examples, fit_country_models, suggest_countries
 from rosterflow.learning.holdout import evaluate
 from rosterflow.operators import json_census
-from rosterflow.operators.backfill import BACKFILL_SCHEMA, backfill
 from rosterflow.operators.records import flatten_records, parse_dump_lines, rejected_records
 from rosterflow.schemas import PROFILE_FIELDS
+from rosterflow.sources.backfill import BACKFILL_SCHEMA, backfill
 from rosterflow.sources.datasets import read_input
 from rosterflow.sources.keyed_table import KeyedTable
 from rosterflow.sources.splits import spread

@@ -108,8 +108,10 @@ class KeyedTable:
         staged, name = f"{compacted.location}/_staged", f"rosterflow_{uuid.uuid4().hex}"
 
         # Spark buckets only what it saves as a table. Dropping an external one keeps its files.
-        writer = self._latest(self.log.schema.names).write.bucketBy(buckets, self.keys)
-        writer.sortBy(self.keys).saveAsTable(name, "parquet", path=staged)
+        writer = self._latest(self.log.schema.names).repartition(buckets, *self.keys).write
+        writer.bucketBy(buckets, self.keys).sortBy(self.keys).saveAsTable(
+            name, "parquet", path=staged
+        )
         self.spark.sql(f"DROP TABLE {name}")
         files.rename(staged, f"{compacted.location}/{_SNAPSHOT_FOLDER}{buckets}")
         return compacted

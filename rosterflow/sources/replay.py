@@ -16,6 +16,9 @@ from rosterflow.workspace import new_folder
 
 SEGMENT_MESSAGES = 100_000
 
+# Small row groups let a micro-batch of few files be split over many tasks.
+ROW_GROUP_BYTES = 4 * 2**20
+
 
 def paced_topic(
     messages: DataFrame,
@@ -68,7 +71,7 @@ def batched_topic(topic: FolderTopic, batches: int) -> FolderTopic:
     messages = topic.read()
     if len(messages.inputFiles()) < batches:
         topic = FolderTopic(topic.spark, new_folder(topic.spark, "batched-topic"), topic.name)
-        rows_per_file = math.ceil(messages.count() / batches**2)
-        messages.write.option("maxRecordsPerFile", rows_per_file).parquet(topic.path)
+        writer = messages.write.options(maxRecordsPerFile=math.ceil(messages.count() / batches**2))
+        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(topic.path)
     files = len(topic.read().inputFiles())
     return replace(topic, files_per_trigger=math.ceil(files / batches))

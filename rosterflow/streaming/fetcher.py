@@ -48,7 +48,7 @@ class Fetcher:
         ticks = spark.readStream.load(
             format="rate-micro-batch", rowsPerBatch=runs_per_trigger, numPartitions=tasks
         )
-        run = F.udf(self.run_function(), _TRIES).asNondeterministic()
+        run = F.udf(self.run_function(), _TRIES, useArrow=True).asNondeterministic()
         tries = (
             ticks.select("value", F.current_timestamp().alias("scheduled_at"), run().alias("tries"))
             .select("*", F.xxhash64("scheduled_at", "value").alias("run_id"), F.inline("tries"))

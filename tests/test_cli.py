@@ -1,4 +1,7 @@
-"""The command line, in this session and as a process of its own."""
+"""The command line, in this session and as a process of its own.
+
+The people and broken messages here are made up for the tests.
+"""
 
 import json
 import signal

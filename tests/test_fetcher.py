@@ -1,4 +1,7 @@
-"""The fetcher, with files and canned answers in place of the API."""
+"""The fetcher, with files and canned answers in place of the API.
+
+The people, addresses and broken answers here are made up for the tests.
+"""
 
 import io
 import json

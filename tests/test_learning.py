@@ -1,4 +1,7 @@
-"""The learned jobs, judged on rows that they did not learn from."""
+"""The learned jobs, judged on rows that they did not learn from.
+
+The planted messages here are made up for the tests.
+"""
 
 import math
 from collections import Counter

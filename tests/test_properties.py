@@ -1,4 +1,7 @@
-"""Properties that must hold for arbitrary input."""
+"""Properties that must hold for arbitrary input.
+
+The people and damaged records here are made up for the tests.
+"""
 
 import json
 import tempfile
