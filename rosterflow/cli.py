@@ -56,7 +56,8 @@ def build_parser() -> ArgumentParser:
     add(commands.consume, _topic_options, _stream_options, _name_options, _consumer_options)
     backfill = add(commands.backfill, _table_options)
     backfill.add_argument("--dumps", required=True, help="Parquet files of dump lines")
-    add(commands.follow, _view_options, _topic_options, _stream_options)
+    follow = add(commands.follow, _view_options, _topic_options, _stream_options)
+    follow.add_argument("--lateness", help="ignore messages later than this, such as '7 days'")
     add(commands.report, _view_options, _result_options)
     add(commands.preview, _table_options, _result_options)
     add(commands.sql, _table_options, _result_options).add_argument("query")

@@ -19,7 +19,7 @@ from rosterflow.sources.topics import FolderTopic, KafkaTopic, Topic
 from rosterflow.streaming.consumer import Consumer
 from rosterflow.streaming.email_index import EmailIndex
 from rosterflow.streaming.fetcher import Fetcher
-from rosterflow.streaming.monitors import BurstMonitor, RejectRateMonitor
+from rosterflow.streaming.monitors import BurstMonitor, Monitor, RejectRateMonitor
 from rosterflow.streaming.progress import ProgressLog
 from rosterflow.streaming.publisher import Publisher
 from rosterflow.streaming.runtime import Schedule, run_to_end, run_with_retries, stop_on_signals
@@ -67,7 +67,10 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a view of the topic up to date: its reject rates, its bursts or its emails."""
-    view = VIEWS[args.view](spark, args.location)
+    if args.lateness and not issubclass(VIEWS[args.view], Monitor):
+        raise ValueError(f"{args.view} keeps no stream state for --lateness to bound")
+    options = {"lateness": args.lateness} if args.lateness else {}
+    view = VIEWS[args.view](spark, args.location, **options)
     with stop_on_signals() as stop:
         run_to_end(view.start(_topic(spark, args).stream(), _schedule(args)), stop)
 

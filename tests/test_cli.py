@@ -14,6 +14,7 @@ import pytest
 
 import rosterflow
 from rosterflow.cli import build_parser
+from rosterflow.plans.registry import all_jobs, summary
 from tests.expected import broker as expected_broker
 from tests.support import land, message, record, response, user_id
 
@@ -95,6 +96,20 @@ def test_a_followed_view_can_be_reported_on(command, tmp_path):
     assert "|ada@mail.example|" in command(f"report {view}")
 
 
+def test_a_view_with_a_lateness_limit_ignores_what_comes_later(command, tmp_path):
+    view, user = f"bursts --location {tmp_path}/view", {"id": user_id(1)}
+    follow = f"follow {view} --topic-folder {tmp_path}/topic --checkpoint {tmp_path}/c --once"
+    for sent in (86_400, 0):
+        land(tmp_path / "topic", "user_messages", [message(sent + n, user, sent) for n in (0, 1)])
+        command(follow, "--lateness", "1 hour")
+    assert command(f"report {view}").count(user_id(1)) == 1
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert all(f"| `{name}` | {summary(job)} |" in readme for name, job in all_jobs().items())
+
+
 def test_default_pace():
     common = "--brokers broker.example:9092 --checkpoint c"
     publish = build_parser().parse_args(f"publish --landing l {common}".split())
