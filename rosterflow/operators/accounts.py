@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.ids import digest_of_texts
 from rosterflow.functions.text import contact_key
 from rosterflow.functions.times import parse_iso_instant
-from rosterflow.operators.components import ONE_TASK_EDGES, connected_components
+from rosterflow.operators.components import connected_components
 from rosterflow.operators.groups import with_group_leader
 from rosterflow.schemas import PROFILE_FIELDS
 from rosterflow.workspace import broadcast_if_small, materialize
@@ -71,7 +71,7 @@ def identical_accounts(users: DataFrame) -> DataFrame:
     )
 
 
-def contact_clusters(users: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
+def contact_clusters(users: DataFrame) -> DataFrame:
     """Every account with the cluster that shared emails and phones tie it into.
 
     All holders of a shared value are represented by the least of them. Only an account whose email
@@ -86,7 +86,7 @@ def contact_clusters(users: DataFrame, one_task_edges: int = ONE_TASK_EDGES) ->
         .agg(F.min("leader").alias("a"), F.max("leader").alias("b"))
     )
     ties = materialize(ties, "ties")
-    components = connected_components(ties.select("a", "b").distinct(), one_task_edges)
+    components = connected_components(ties.select("a", "b").distinct())
     linked = ties.join(broadcast_if_small(components), F.col("a") == F.col("node"), "left").select(
         "id", F.coalesce("component", "a").alias("component")
     )

@@ -5,33 +5,27 @@ from pyspark.sql import functions as F
 
 from rosterflow.workspace import materialize
 
-ONE_TASK_EDGES = 200_000
 
-
-def connected_components(edges: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges (``a``, ``b``) with a ``component``, one of its nodes.
 
     In every pass each node merges into its neighbour of lowest hash. That removes a constant share
     of the nodes whatever the shape of the graph, so long chains take few passes, and finished
-    components leave at once. When no more than ``one_task_edges`` edges remain, one task finishes
-    them, which spares the many nearly empty passes at the end.
+    components leave at once. The passes go on until no edge is left.
     """
     edges = materialize(edges.where(F.col("a") != F.col("b")), "edges")
     merges = []
-    while edges.count() > one_task_edges:
+    while not (merges and edges.isEmpty()):
         # Each seed serves twice: a hub first takes on the lowest hash around it, then absorbs the
         # neighbours whose hashes were lower than its own.
         merges.append(materialize(_merge_targets(edges, seed=len(merges) // 2), "merges"))
         edges = materialize(_contract(edges, merges[-1]), "edges")
 
-    labels = materialize(_finish(edges), "components")
+    labels = merges.pop().withColumnRenamed("target", "component")
     for merged in reversed(merges):
         inherited = merged.join(labels.withColumnRenamed("node", "target"), "target", "left")
-        labels = materialize(
-            inherited.select("node", F.coalesce("component", "target").alias("component")),
-            "components",
-        )
-    return labels
+        labels = inherited.select("node", F.coalesce("component", "target").alias("component"))
+    return materialize(labels, "components")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -53,24 +47,3 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    # Defined here so that it is shipped by value and executors need not have this package.
-    def label(frames):
-        import numpy as np
-        import pandas as pd
-
-        pairs = [frame.to_numpy().ravel() for frame in frames]
-        if not pairs:
-            return
-        ends, nodes = pd.factorize(np.concatenate(pairs))
-        root = np.arange(len(nodes))
-        while ((left := root[ends[0::2]]) != (right := root[ends[1::2]])).any():
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInPandas(label, f"node {node_type}, component {node_type}")
