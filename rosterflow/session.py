@@ -1,6 +1,7 @@
 """A Spark session for the jobs. Cluster, memory and shared folders come from ``spark-submit``."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyspark
 from pyspark.sql import SparkSession
@@ -32,3 +33,19 @@ def build_session(
         asked_for = filter(None, [chosen.get("spark.jars.packages"), *packages])
         chosen["spark.jars.packages"] = ",".join(asked_for)
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Put ``settings`` in force for a block, then leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

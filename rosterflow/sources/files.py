@@ -21,6 +21,10 @@ class SharedFiles:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all the files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         if not self.exists(path):
             self._system.mkdirs(self._path(path))

@@ -11,11 +11,15 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.session import temporary_settings
+
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 200_000
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the folder that the session names in ``spark.checkpoint.dir``.
@@ -32,9 +36,11 @@ def materialize(rows: DataFrame, purpose: str, location: str | None = None) -> D
     """Write ``rows`` and read them back, which also cuts their lineage.
 
     They go to ``location``, which must not exist yet, or else to a new folder in the workspace.
+    The shuffles behind them are freed at once, so a loop needs the disk of one pass, not of all.
     """
     path = location or new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    with temporary_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
