@@ -3,6 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.session import REPEATED_MEMBERS
+
+# By default the parser rejects valid JSON from 1,000 levels, 1,000 digits or 20 MB of string on.
+# Numbers keep a limit because reading one takes time in the square of its length.
+JSON_LIMITS = {
+    "maxNestingDepth": str(2**31 - 1),
+    "maxNumLen": str(1_000_000),
+    "maxStringLen": str(2**31 - 1),
+}
+
+# Spark builds a VARIANT recursively; at twice this depth it overflows the stack and ends the JVM.
+VARIANT_DEPTH = 1_500
+
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated exactly once per row.
@@ -13,9 +26,17 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def allow_repeated_members(rows: DataFrame) -> None:
-    """Let the last of two equal member names win; Spark offers this only as a session setting."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def parse_variant(rows: DataFrame, text: Column, standard: bool = True) -> Column:
+    """The first JSON value of ``text`` in ``rows``; unless ``standard``, with single quotes and NaN.
+
+    The last of two equal member names wins. Spark offers that only as a session setting, which it
+    reads while the rows are computed, so the session must have it.
+    """
+    if rows.sparkSession.conf.get(REPEATED_MEMBERS) != "true":
+        raise RuntimeError(f"set {REPEATED_MEMBERS} to true, as build_session does")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} if standard else {}
+    options = JSON_LIMITS | strict | {"maxNestingDepth": str(VARIANT_DEPTH)}
+    return F.from_json(text, "variant", options)
 
 
 def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
@@ -24,9 +45,8 @@ def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as ``[text, seal]``: its own hash comes out second only if nothing lay in between.
     """
-    allow_repeated_members(rows)
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = with_computed(rows, name, F.try_parse_json(sealed))
+    parsed = with_computed(rows, name, parse_variant(rows, sealed))
     intact = F.try_variant_get(name, "$[1]", "long") == seal
     return with_computed(parsed, name, F.when(intact, F.try_variant_get(name, "$[0]", "variant")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.ids import digest_of_bytes
 from rosterflow.functions.times import utc_date
 from rosterflow.functions.variants import is_object, json_type, member, string_member
-from rosterflow.operators.documents import allow_repeated_members, with_computed, with_document
+from rosterflow.operators.documents import parse_variant, with_computed, with_document
 from rosterflow.operators.messages import message_text
 from rosterflow.operators.records import READ_PATHS, valid_records
 from rosterflow.schemas import MESSAGE_FIELDS, POSITION
@@ -81,8 +81,8 @@ def path_inventory(lines: DataFrame) -> DataFrame:
 
 def member_drift(messages: DataFrame) -> DataFrame:
     """Per day, the top-level members and types of the messages, set against the declared fields."""
-    allow_repeated_members(messages)
-    members = member(F.from_json(message_text(), "variant"), as_type="map<string,variant>")
+    content = parse_variant(messages, message_text(), standard=False)
+    members = member(content, as_type="map<string,variant>")
     layout = F.to_json(F.transform_values(members, lambda _, value: json_type(value)))
     layouts = (
         messages.select(*POSITION, utc_date("msg_ts").alias("msg_date"), layout.alias("layout"))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.ids import is_uuid
 from rosterflow.functions.text import decode_utf8
+from rosterflow.functions.variants import member
 from rosterflow.functions.versions import base_version, message_version
-from rosterflow.operators.documents import with_computed
+from rosterflow.operators.documents import parse_variant, with_computed
 from rosterflow.operators.groups import latest_per_key
 from rosterflow.operators.messages import accepted_users, judge_messages, message_text
 from rosterflow.schemas import PROFILE_FIELDS
@@ -31,7 +32,8 @@ def merge_cells(stored: DataFrame, messages: DataFrame) -> DataFrame:
     """
     # Only a message with a null field needs a second look to tell missing members from null ones.
     has_nulls = F.array_size(F.array_compact(F.array(*PROFILE_FIELDS))) < len(PROFILE_FIELDS)
-    members = F.map_keys(F.from_json(message_text(), "map<string,string>"))
+    content = parse_variant(messages, message_text(), standard=False)
+    members = F.map_keys(member(content, as_type="map<string,variant>"))
     patches = with_computed(accepted_users(messages), "mentioned", F.when(has_nulls, members))
     cells = patches.select(
         "id", *PROFILE_FIELDS, "mentioned", message_version().alias("version")

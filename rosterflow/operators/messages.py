@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.ids import is_uuid, stable_uuid
 from rosterflow.functions.text import decode_utf8
-from rosterflow.operators.documents import with_computed
+from rosterflow.operators.documents import JSON_LIMITS, with_computed
 from rosterflow.schemas import POSITION, PROFILE_FIELDS, schema_of
 
 _UNREADABLE = "_unreadable"
@@ -32,7 +32,7 @@ def with_user_fields(
     through. Members that are not strings become JSON text. Unparsable text has a null id.
     """
     schema = schema_of("id", *fields, _UNREADABLE)
-    user = F.from_json(text, schema, {"columnNameOfCorruptRecord": _UNREADABLE})
+    user = F.from_json(text, schema, JSON_LIMITS | {"columnNameOfCorruptRecord": _UNREADABLE})
     parses = F.col("_user").isNotNull() & F.col(f"_user.{_UNREADABLE}").isNull()
     return (
         with_computed(rows, "_user", user)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.ids import is_uuid
 from rosterflow.functions.variants import is_object, member, string_member
-from rosterflow.operators.documents import with_computed, with_document
+from rosterflow.operators.documents import JSON_LIMITS, with_computed, with_document
 from rosterflow.operators.messages import message_text, with_user_fields
 from rosterflow.schemas import POSITION, PROFILE_FIELDS
 
@@ -28,10 +28,11 @@ def unwrap_users(messages: DataFrame) -> DataFrame:
     unquoted = with_computed(outer, "text", F.coalesce(string_member(content), text))
 
     # Elements are cut from the text, not printed from the VARIANT, which would reorder members.
+    # Only those that are nested too deeply for Spark to cut are printed.
     listed_objects = F.zip_with(
         member(content, as_type="array<variant>"),
-        F.from_json(text, "array<string>"),
-        lambda element, element_text: F.when(is_object(element), element_text),
+        F.coalesce(F.from_json(text, "array<string>", JSON_LIMITS), F.array()),
+        lambda element, cut: F.when(is_object(element), F.coalesce(cut, F.to_json(element))),
     )
     items = F.when(is_object(content), F.array(text)).otherwise(listed_objects)
     candidates = with_document(unquoted, "content", text).select(

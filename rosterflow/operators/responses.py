@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.variants import is_object, json_type, member, string_member
-from rosterflow.operators.documents import with_computed, with_document
+from rosterflow.operators.documents import JSON_LIMITS, with_computed, with_document
 
 FIRST_ERROR_STATUS = 400
 
@@ -62,7 +62,7 @@ def records_with_text(opened: DataFrame) -> DataFrame:
     from the body instead.
     """
     record = F.col("record.records")
-    cuts = F.from_json("body", "results array<string>")["results"]
+    cuts = F.from_json("body", "results array<string>", JSON_LIMITS)["results"]
     paired = F.arrays_zip("records", F.coalesce(cuts, F.array()).alias("cut"))
     text = F.coalesce(F.when(is_object(record), F.col("record.cut")), F.to_json(record))
     return response_records(opened.withColumn("records", paired)).withColumns(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators import runs
+from rosterflow.operators.documents import JSON_LIMITS
 from rosterflow.operators.messages import decode_messages, message_text
 from rosterflow.operators.responses import (
     describe_records,
@@ -85,7 +86,7 @@ def publish_users(spark: SparkSession, data_dir: str, location: str | None = Non
 
     Messages have no key and always 12 members, nulls included. Skipped records are logged by fault.
     """
-    member_count = F.array_size(F.json_object_keys(message_text()))
+    member_count = F.size(F.from_json(message_text(), "map<string,string>", JSON_LIMITS))
     return decode_messages(_published_topic(spark, data_dir, location).read()).select(
         "topic", "msg_key", member_count.alias("member_count"), *MESSAGE_FIELDS
     )

@@ -8,7 +8,10 @@ from pyspark.sql import SparkSession
 
 KAFKA_PACKAGE = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
 
+REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+
 SESSION_SETTINGS = {
+    REPEATED_MEMBERS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -35,6 +38,11 @@ def build_session(
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def adopt_session(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere the one setting that the jobs cannot do without."""
+    spark.conf.set(REPEATED_MEMBERS, "true")
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Put ``settings`` in force for a block, then leave the session as it was."""

@@ -1,4 +1,7 @@
-"""A data set: one folder that holds each input as ``NAME.parquet``, a file or a directory."""
+"""A data set: one folder that holds each input as ``NAME.parquet``, a file or a directory.
+
+Every ready-made job begins by opening an input, so this is where its session is adopted.
+"""
 
 from dataclasses import replace
 
@@ -16,6 +19,7 @@ from rosterflow.schemas import (
     USER_SCHEMA,
     schema_of,
 )
+from rosterflow.session import adopt_session
 from rosterflow.sources.splits import parsing_tasks
 from rosterflow.sources.topics import FolderTopic
 
@@ -42,6 +46,7 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input with its declared schema."""
+    adopt_session(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
@@ -50,5 +55,6 @@ def captured_topic(spark: SparkSession, data_dir: str, for_parsing: bool = True)
 
     A small capture is spread over the cores if it is read ``for_parsing`` all of its values.
     """
+    adopt_session(spark)
     topic = FolderTopic(spark, input_path(data_dir, "user_messages"))
     return replace(topic, tasks=parsing_tasks(topic.read())) if for_parsing else topic
