@@ -1,9 +1,12 @@
-"""Sets of offsets as bit masks.
+"""Sets of offsets as ranges and as bit masks.
 
 Grouping messages into blocks of 64 offsets and combining their bits counts a repeated row once,
 while shuffling one row per block where a ``distinct`` would shuffle one per message.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +14,25 @@ BLOCK_BITS = 6
 BLOCK = 2**BLOCK_BITS
 
 
+class OffsetRange(NamedTuple):
+    """The offsets of a partition from ``first`` to ``last``, both included."""
+
+    partition: int
+    first: int
+    last: int = 2**63 - 1
+
+
+def in_ranges(ranges: Sequence[OffsetRange]) -> Column:
+    """Whether a message lies in one of the ranges, in a form that a file scan can skip data by."""
+
+    def either(some: Sequence[OffsetRange]) -> str:
+        if len(some) == 1:
+            return "partition_id = {:d}L AND msg_offset BETWEEN {:d}L AND {:d}L".format(*some[0])
+        return f"({either(some[::2])}) OR ({either(some[1::2])})"
+
+    return F.expr(either(ranges)) if ranges else F.lit(False)
+
+
 def block_of(offset: Column | str = "msg_offset", levels: Column | int = 1) -> Column:
     """The number of the block that holds ``offset``; with more ``levels``, of a block of blocks."""
     return F.call_function("shiftright", offset, F.lit(levels) * BLOCK_BITS)

@@ -11,9 +11,9 @@ from rosterflow.sources import catalog
 from rosterflow.sources.batch_folder import BatchFolder
 from rosterflow.sources.datasets import captured_topic, read_input
 from rosterflow.sources.keyed_table import KeyedTable, write_count
-from rosterflow.sources.replay import batched_topic, paced_topic
 from rosterflow.sources.topics import OFFSETS_PER_TRIGGER, Topic
 from rosterflow.streaming import events
+from rosterflow.streaming.backlog import Backlog
 from rosterflow.streaming.consumer import Consumer
 from rosterflow.streaming.deliveries import (
     DELIVERY_SCHEMA,
@@ -28,6 +28,9 @@ from rosterflow.streaming.progress import ProgressLog
 from rosterflow.streaming.runtime import run_to_end, single_run
 from rosterflow.workspace import new_folder
 
+# The batch size of the jobs that catch up with a capture as fast as they can.
+CATCH_UP_OFFSETS = 10_000_000
+
 
 def consume_into_user_table(
     spark: SparkSession, topic: Topic, location: str | None = None
@@ -54,9 +57,9 @@ def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per accepted message: how often the table received it, and at which start it first did.
     """
-    topic = batched_topic(captured_topic(spark, data_dir), batches=2)
+    backlog = _backlog(spark, data_dir, CATCH_UP_OFFSETS, least_batches=2)
     table = KeyedTable(spark, new_folder(spark, "deliveries"), DELIVERY_SCHEMA)
-    rehearse_restart(Consumer(table), topic, new_folder(spark, "checkpoint"))
+    rehearse_restart(Consumer(table), backlog, new_folder(spark, "checkpoint"))
     return deliveries_per_message(table.history())
 
 
@@ -89,20 +92,19 @@ def stream_rate_limited(
 
     Each partition is read in offset order, and the messages of a batch share one arrival time.
     """
-    captured = captured_topic(spark, data_dir, for_parsing=False).read()
-    topic = paced_topic(captured, offsets_per_trigger)
+    backlog = _backlog(spark, data_dir, offsets_per_trigger)
     receipts = BatchFolder(spark, new_folder(spark, "receipts"), events.RECEIPT_SCHEMA)
-    run_to_end(events.start_receipts(topic.stream(), receipts, single_run(spark)))
+    run_to_end(events.start_receipts(backlog, receipts, single_run(spark)), backlog.drained)
     return receipts.read()
 
 
-def stream_progress_report(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Consume the topic in a few batches and report each one's rows, rates, times and result."""
-    topic = batched_topic(captured_topic(spark, data_dir, for_parsing=False), batches)
+def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the topic in four batches or more and report the rows, rates and result of each."""
+    backlog = _backlog(spark, data_dir, CATCH_UP_OFFSETS, least_batches=4)
     table = KeyedTable(spark, new_folder(spark, "users"))
     with ProgressLog(spark, new_folder(spark, "progress")) as progress:
         consumer = Consumer(table, on_batch=progress.note_write)
-        run_to_end(consumer.start(topic.stream(), single_run(spark)))
+        run_to_end(consumer.start(backlog, single_run(spark)), backlog.drained)
     return progress.read()
 
 
@@ -146,6 +148,10 @@ def stream_new_and_known_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _watch(spark, data_dir, SignUpMonitor(stored, new_folder(spark, "sign-ups")))
 
 
+def _backlog(spark: SparkSession, data_dir: str, limit: int, least_batches: int = 1) -> Backlog:
+    return Backlog(captured_topic(spark, data_dir, for_parsing=False).read(), limit, least_batches)
+
+
 def _watch(spark: SparkSession, data_dir: str, monitor: Monitor) -> DataFrame:
     run_to_end(monitor.start(captured_topic(spark, data_dir).stream(), single_run(spark)))
     return monitor.report()

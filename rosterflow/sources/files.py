@@ -29,11 +29,6 @@ class SharedFiles:
         if not self.exists(path):
             self._system.mkdirs(self._path(path))
 
-    def matching(self, pattern: str) -> list[str]:
-        """The paths that match a glob, in name order."""
-        found = self._system.globStatus(self._path(pattern)) or []
-        return sorted(status.getPath().toString() for status in found)
-
     def children(self, path: str) -> list[str]:
         """The names in a folder."""
         return [status.getPath().getName() for status in self._system.listStatus(self._path(path))]
@@ -56,8 +51,10 @@ class SharedFiles:
         finally:
             stream.close()
 
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        """Set a file's modification time; fails on stores that ignore the request."""
-        self._system.setTimes(self._path(path), epoch_millis, -1)
-        if self._system.getFileStatus(self._path(path)).getModificationTime() != epoch_millis:
-            raise OSError(f"the file system of {path} does not keep modification times")
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        stream = self._system.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()

@@ -7,14 +7,15 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.functions.versions import message_version
 from rosterflow.operators.messages import judge_messages, message_bytes
 from rosterflow.sources.batch_folder import BatchFolder
-from rosterflow.streaming.runtime import MicroBatch, Schedule, start_stream
+from rosterflow.streaming.backlog import Backlog, start_reading
+from rosterflow.streaming.runtime import MicroBatch, Schedule
 from rosterflow.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -30,10 +31,14 @@ class UserSink(Protocol):
 
 @dataclass(frozen=True)
 class WriteResult:
-    """What became of a micro-batch: ``written``, ``empty``, ``already_written`` or ``failed``."""
+    """What became of a micro-batch: ``written``, ``empty``, ``already_written`` or ``failed``.
+
+    Its ``input_rows`` are counted as they pass, so they are known only in the first two cases.
+    """
 
     status: str
     rows: int = 0
+    input_rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -50,36 +55,37 @@ class Consumer:
     skip_failed_batches: bool = False
     on_batch: Callable[[MicroBatch, WriteResult], None] | None = None
 
-    def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
+    def start(self, messages: DataFrame | Backlog, schedule: Schedule) -> StreamingQuery:
         """Start consuming. ``ingested_at`` is one time per batch and survives a replay."""
-        judged = judge_messages(messages).withColumns(
-            {
-                "ingested_at": F.current_timestamp(),
-                "value_bytes": message_bytes(),
-                "msg_value": F.when(F.col("reason").isNotNull(), F.col("msg_value")),
-            }
-        )
-        return start_stream(judged, partial(self._write_batch, messages.sparkSession), schedule)
+        return start_reading(messages, partial(self._write_batch, messages.sparkSession), schedule)
 
-    def _write_batch(self, spark: SparkSession, judged: DataFrame, batch: MicroBatch) -> None:
-        refused = F.col("reason").isNotNull()
+    def _write_batch(self, spark: SparkSession, messages: DataFrame, batch: MicroBatch) -> None:
+        read, refused = Observation(), F.col("reason").isNotNull()
+        judged = judge_messages(messages.observe(read, F.count("*").alias("rows"))).withColumns(
+            {"value_bytes": message_bytes(), "msg_value": F.when(refused, F.col("msg_value"))}
+        )
         with cached(judged) if self.dead_letters else nullcontext():
-            if self.dead_letters:
-                self.dead_letters.append(judged.where(refused), batch.name)
-            result = self._upsert(spark, judged.where(~refused), batch)
+            may_skip = False
+            try:
+                if self.dead_letters:
+                    self.dead_letters.append(judged.where(refused), batch.name)
+                may_skip = self.skip_failed_batches
+                rows = self.table.upsert(judged.where(~refused), message_version(), batch.name)
+            except Exception:
+                # A write that is cancelled because the stream is stopping has not failed.
+                if not spark.streams.get(batch.query_id).isActive:
+                    raise
+                self._report(batch, WriteResult("failed"))
+                if not may_skip:
+                    raise
+                log.exception("batch %d could not be written and is skipped", batch.number)
+                return
+        if rows is None:
+            self._report(batch, WriteResult("already_written"))
+        else:
+            self._report(batch, WriteResult("written" if rows else "empty", rows, read.get["rows"]))
+
+    def _report(self, batch: MicroBatch, result: WriteResult) -> None:
         log.info("batch %d: %s, %d rows", batch.number, result.status, result.rows)
         if self.on_batch:
             self.on_batch(batch, result)
-
-    def _upsert(self, spark: SparkSession, users: DataFrame, batch: MicroBatch) -> WriteResult:
-        try:
-            rows = self.table.upsert(users, message_version(), batch.name)
-        except Exception:
-            # A write that is cancelled because the stream is stopping has not failed.
-            if not (self.skip_failed_batches and spark.streams.get(batch.query_id).isActive):
-                raise
-            log.exception("batch %d could not be written and is skipped", batch.number)
-            return WriteResult("failed")
-        if rows is None:
-            return WriteResult("already_written")
-        return WriteResult("written" if rows else "empty", rows)

@@ -1,11 +1,14 @@
 """Rehearsing a stop or a crash, to see that a sink and a checkpoint really recover from it."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import partial
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.sources.topics import Topic
-from rosterflow.streaming.consumer import Consumer, WriteResult
+from rosterflow.streaming.backlog import Backlog
+from rosterflow.streaming.consumer import Consumer, UserSink, WriteResult
 from rosterflow.streaming.runtime import (
     MicroBatch,
     Schedule,
@@ -15,15 +18,24 @@ from rosterflow.streaming.runtime import (
 )
 
 
-def rehearse_restart(consumer: Consumer, topic: Topic, checkpoint: str) -> None:
+@dataclass(frozen=True)
+class _StampingSink:
+    table: UserSink
+    start: int
+
+    def upsert(self, rows: DataFrame, version: Column, batch: str) -> int | None:
+        return self.table.upsert(rows.withColumn("start", F.lit(self.start)), version, batch)
+
+
+def rehearse_restart(consumer: Consumer, backlog: Backlog, checkpoint: str) -> None:
     """Start ``consumer`` three times: for one micro-batch, for the rest, and for nothing new.
 
     Each message is given a column ``start`` with the number of the start that read it.
     """
-    first, *later = (topic.stream().withColumn("start", F.lit(start)) for start in (1, 2, 3))
-    run_one_batch(lambda schedule: consumer.start(first, schedule), checkpoint)
-    for messages in later:
-        run_to_end(consumer.start(messages, Schedule(checkpoint)))
+    first, *later = (replace(consumer, table=_StampingSink(consumer.table, n)) for n in (1, 2, 3))
+    run_one_batch(partial(first.start, backlog), checkpoint)
+    for restarted in later:
+        run_to_end(restarted.start(backlog, Schedule(checkpoint)), backlog.drained)
 
 
 def rehearse_replay(consumer: Consumer, topic: Topic, checkpoint: str) -> list[WriteResult]:

@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterflow.functions.ids import digest_of_texts
 from rosterflow.operators.groups import thin_out_copies
 from rosterflow.operators.messages import accepted_users, decode_messages
-from rosterflow.schemas import INSTANT, LONG, MESSAGE_FIELDS, TEXT, schema_of
+from rosterflow.schemas import INSTANT, LONG, MESSAGE_FIELDS, POSITION, TEXT, schema_of
 from rosterflow.sources.batch_folder import BatchFolder
+from rosterflow.streaming.backlog import Backlog, start_reading
 from rosterflow.streaming.monitors import with_lateness
-from rosterflow.streaming.runtime import MicroBatch, Schedule, start_stateful_stream, start_stream
+from rosterflow.streaming.runtime import MicroBatch, Schedule, start_stateful_stream
 
 EVENT_SCHEMA = schema_of(*MESSAGE_FIELDS, kafka_ts=INSTANT)
 RECEIPT_SCHEMA = schema_of(
@@ -37,13 +38,13 @@ def start_unique_events(
     return start_stateful_stream(events, sink, schedule)
 
 
-def start_receipts(messages: DataFrame, sink: BatchFolder, schedule: Schedule) -> StreamingQuery:
-    """Append for every message its id, if it has one, and which micro-batch read it when."""
+def start_receipts(
+    messages: DataFrame | Backlog, sink: BatchFolder, schedule: Schedule
+) -> StreamingQuery:
+    """Append for every distinct message of a batch its id, if any, and which batch read it when."""
 
     def write(rows: DataFrame, batch: MicroBatch) -> None:
-        sink.append(rows.withColumn("batch_id", F.lit(batch.number).cast("long")), batch.name)
+        receipts = decode_messages(rows, fields=()).select(*POSITION, "id", "ingested_at").distinct()
+        sink.append(receipts.withColumn("batch_id", F.lit(batch.number).cast("long")), batch.name)
 
-    receipts = decode_messages(messages, fields=()).select(
-        "partition_id", "msg_offset", "id", F.current_timestamp().alias("ingested_at")
-    )
-    return start_stream(receipts, write, schedule)
+    return start_reading(messages, write, schedule)

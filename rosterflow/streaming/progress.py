@@ -2,6 +2,8 @@
 
 import json
 import threading
+import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
@@ -29,10 +31,11 @@ _FLUSH_SECONDS = 60
 
 
 class ProgressLog(StreamingQueryListener):
-    """Writes one JSON file per committed micro-batch under ``path``.
+    """Writes one JSON file per committed or failed micro-batch under ``path``.
 
     Use it as a context manager around the stream, with ``note_write`` as the consumer's
-    ``on_batch``. Spark supplies the rows, rates and durations, the consumer the write's result.
+    ``on_batch``. Spark supplies the times, the consumer the rows and the write's result. A failure
+    is logged at once, dated by when it happened; a later replay gets a record of its own.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -57,6 +60,9 @@ class ProgressLog(StreamingQueryListener):
             self._session.streams.removeListener(self)
 
     def note_write(self, batch: MicroBatch, result: WriteResult) -> None:
+        if result.status == "failed":
+            self._log(batch, result, started_at=datetime.now(UTC).isoformat())
+            return
         with self._changed:
             self._unlogged[batch] = result
 
@@ -71,19 +77,17 @@ class ProgressLog(StreamingQueryListener):
             result = self._unlogged.get(batch)
             if result is None:
                 return
-            entry = {
-                "query_id": batch.query_id,
-                "batch_id": batch.number,
-                "started_at": progress.timestamp,
-                "input_rows": progress.numInputRows,
-                "written_rows": result.rows,
-                "input_rows_per_second": progress.inputRowsPerSecond,
-                "processed_rows_per_second": progress.processedRowsPerSecond,
-                "duration_ms": progress.batchDuration,
-                "write_ms": progress.durationMs.get("addBatch"),
-                "write_result": result.status,
-            }
-            self._files.write_text(f"{self._path}/{batch.name}.json", json.dumps(entry))
+            # Spark's rates are of its source's rows, which may be other topics' too, or mere ticks.
+            per_source_row = (result.input_rows or 0) / max(progress.numInputRows, 1)
+            self._log(
+                batch,
+                result,
+                started_at=progress.timestamp,
+                input_rows_per_second=progress.inputRowsPerSecond * per_source_row,
+                processed_rows_per_second=progress.processedRowsPerSecond * per_source_row,
+                duration_ms=progress.batchDuration,
+                write_ms=progress.durationMs.get("addBatch"),
+            )
             del self._unlogged[batch]
             self._changed.notify_all()
 
@@ -95,3 +99,13 @@ class ProgressLog(StreamingQueryListener):
 
     def _is_complete(self) -> bool:
         return not self._unlogged
+
+    def _log(self, batch: MicroBatch, result: WriteResult, **timing) -> None:
+        entry = timing | {
+            "query_id": batch.query_id,
+            "batch_id": batch.number,
+            "input_rows": result.input_rows,
+            "written_rows": result.rows,
+            "write_result": result.status,
+        }
+        self._files.write_text(f"{self._path}/{batch.name}-{uuid.uuid4().hex}.json", json.dumps(entry))
