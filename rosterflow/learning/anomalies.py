@@ -5,6 +5,9 @@ and the share that is refused. What is usual for each is a median over the same
 so incidents do not teach the model. A deviation is measured against the noise that the topic itself
 shows, and flagged by Chauvenet's criterion: when chance would produce less than half a deviation
 of that size in the whole series.
+
+Senders set the times, and some are far off. So the series spans, and is learned from, only the days
+with regular traffic. Hours before and after those are reported as strays, and teach nothing.
 """
 
 from statistics import NormalDist
@@ -18,12 +21,18 @@ from rosterflow.workspace import materialize
 
 SCORES = ("volume_score", "size_score", "reject_score")
 
+# A regular day has at least this share of the messages of the day that a typical message falls on.
+REGULAR_SHARE = 0.05
+
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 
 
 def hourly_traffic(messages: DataFrame) -> DataFrame:
-    """One row per hour from the first message to the last, silent hours included."""
+    """One row per hour with messages, and per silent hour of the period with regular traffic.
+
+    ``stray`` marks the hours outside that period, and ``regular`` those of its regular days.
+    """
     log_size = F.when(~F.col("refused"), F.log("bytes"))
     judged = judge_messages(messages, fields=()).select(
         "partition_id",
@@ -43,21 +52,32 @@ def hourly_traffic(messages: DataFrame) -> DataFrame:
         )
     )
     busy = materialize(busy, "hourly-traffic")
-    first, last = busy.agg(F.min("hour"), F.max("hour")).first()
-    if first is None:
-        return busy
+    days = busy.groupBy(_day().alias("day")).agg(F.sum("messages").alias("volume"))
+    typical = days.agg(F.percentile("volume", 0.5, F.col("volume"))).first()[0] or 0
+    days = days.where(F.col("volume") >= REGULAR_SHARE * typical)
+    first, last = _period(busy, days)
     hours = messages.sparkSession.range(first, last + 1).toDF("hour")
-    return hours.join(busy, "hour", "left").fillna({"messages": 0, "rejects": 0})
+    return (
+        hours.join(busy, "hour", "full")
+        .fillna({"messages": 0, "rejects": 0})
+        .withColumns({"day": _day(), "stray": ~F.col("hour").between(first, last)})
+        .join(days, "day", "left")
+        .withColumn("regular", F.col("volume").isNotNull())
+        .drop("day", "volume")
+    )
 
 
 def flag_anomalies(traffic: DataFrame) -> DataFrame:
     """Each hour with what was expected, its scores in standard deviations and its ``anomaly``.
 
-    That is ``outage``, ``reject_spike``, ``surge`` or ``size_shift``, the first that applies, and
-    null for a usual hour.
+    That is ``stray_time``, ``outage``, ``reject_spike``, ``surge`` or ``size_shift``, the first that
+    applies, and null for a usual hour.
     """
-    scored = materialize(_with_scores(_with_expectations(traffic)), "scored-hours")
-    hours, *typical = scored.agg(F.count("*"), *[F.median(F.abs(name)) for name in SCORES]).first()
+    scored = _with_scores(_with_expectations(traffic.where("NOT stray")))
+    scored = scored.unionByName(traffic.where("stray"), allowMissingColumns=True)
+    scored = materialize(scored, "scored-hours")
+    noise = [F.median(F.when(F.col("regular"), F.abs(name))) for name in SCORES]
+    hours, *typical = scored.agg(F.count_if(~F.col("stray")), *noise).first()
     limit = -NormalDist().inv_cdf(0.25 / (len(SCORES) * max(hours, 1)))
     # Sampling noise alone gives each score a spread of 1; a livelier topic earns more slack.
     rescaled = {
@@ -65,7 +85,8 @@ def flag_anomalies(traffic: DataFrame) -> DataFrame:
         for name, deviation in zip(SCORES, typical, strict=True)
     }
     anomaly = (
-        F.when(F.col("volume_score") < -limit, "outage")
+        F.when(F.col("stray"), "stray_time")
+        .when(F.col("volume_score") < -limit, "outage")
         .when(F.col("reject_score") > limit, "reject_spike")
         .when(F.col("volume_score") > limit, "surge")
         .when(F.abs("size_score") > limit, "size_shift")
@@ -84,20 +105,43 @@ def flag_anomalies(traffic: DataFrame) -> DataFrame:
     )
 
 
+def _day() -> Column:
+    return floor_div(F.col("hour"), 24)
+
+
+def _period(busy: DataFrame, regular_days: DataFrame) -> tuple[int, int]:
+    """The first and last busy hour of the regular days, and of unbroken traffic next to them.
+
+    That takes in the part of a day with which a capture begins or ends.
+    """
+    first_day, last_day = regular_days.agg(F.min("day"), F.max("day")).first()
+    if first_day is None:
+        return 0, -1
+    at_edges = (F.abs(_day() - first_day) <= 1) | (F.abs(_day() - last_day) <= 1)
+    hours = {row.hour for row in busy.where(at_edges).select("hour").collect()}
+    within = [hour for hour in hours if first_day <= hour // 24 <= last_day]
+    first, last = min(within), max(within)
+    while first - 1 in hours:
+        first -= 1
+    while last + 1 in hours:
+        last += 1
+    return first, last
+
+
 def _with_expectations(traffic: DataFrame) -> DataFrame:
     """Volume is a level for the day times the hour's usual share, so a quiet weekend is normal.
 
     A day that is silent for the most part has no level of its own and is held to the usual one.
     """
-    same_day = Window.partitionBy(floor_div(F.col("hour"), 24))
+    same_day = Window.partitionBy(_day())
     same_time_of_day = Window.partitionBy(F.pmod("hour", F.lit(24)))
     messages, share = F.col("messages"), F.col("share")
 
     def usual(value: Column | str) -> Column:
-        return F.median(value).over(same_time_of_day)
+        return F.median(F.when(F.col("regular"), F.coalesce(value))).over(same_time_of_day)
 
     def positive(name: str) -> Column:
-        return F.when(F.col(name) > 0, F.col(name))
+        return F.when(F.col("regular") & (F.col(name) > 0), F.col(name))
 
     reject_rate = F.greatest(usual(F.try_divide("rejects", messages)), usual("day_reject_rate"))
     return (

@@ -144,3 +144,21 @@ def test_planted_incidents_are_flagged_and_quiet_days_are_not(spark, tmp_path):
     flagged = {row["hour_start"]: row["anomaly"] for row in rows if row["is_anomaly"]}
     assert flagged.items() >= {at(3_600 * hour): kind for hour, kind in planted.items()}.items()
     assert len(flagged) - len(planted) <= 0.01 * len(rows)
+
+
+def test_stray_times_hide_no_outage_and_a_long_outage_is_flagged(spark, tmp_path):
+    chance, silent = np.random.default_rng(2), {30, *range(72, 264)}
+    hours = [h for h in range(-1, 312) if h not in silent for _ in range(chance.poisson(60))]
+    strays = [-30 * 24, -at(0).timestamp() // 3_600, 10**6]
+
+    def flagged(name: str, extra: list[float]) -> dict:
+        sent = [message(n, {"id": user_id(n)}, 3_600 * h) for n, h in enumerate(hours + extra)]
+        folder = DataSet.write(tmp_path / name, user_messages=sent).path
+        rows = rows_of(detect_feed_anomalies(spark, folder))
+        assert len(rows) == 313 + len(extra)
+        return {row["hour_start"]: row["anomaly"] for row in rows if row["is_anomaly"]}
+
+    plain = flagged("plain", [])
+    assert plain.items() >= {at(3_600 * hour): "outage" for hour in silent}.items()
+    assert len(plain) <= len(silent) + 2
+    assert flagged("strays", strays) == plain | {at(3_600 * hour): "stray_time" for hour in strays}
