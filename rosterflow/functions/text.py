@@ -1,5 +1,6 @@
 """Text normalisation."""
 
+import re
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -15,3 +16,8 @@ def contact_key(text: Column | str) -> Column:
 def decode_utf8(value: Column) -> Column:
     """Bytes as text, with U+FFFD in place of invalid sequences."""
     return F.make_valid_utf8(value.cast("string"))
+
+
+def sql_text(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"

@@ -18,6 +18,18 @@ def write_version() -> Column:
     return F.array(F.unix_micros("ingested_at"), F.unix_micros("kafka_ts"), "write_id")
 
 
+def sent_version() -> Column:
+    """For journal rows that compete with messages: the sender's time, as the consumer ranks them.
+
+    Their place in the topic is lost. On equal times they give way to any message, and to each other
+    in the order of their arrival.
+    """
+    before_any_partition = F.lit(-1).cast("long")
+    return F.array(
+        F.unix_micros("kafka_ts"), before_any_partition, F.unix_micros("ingested_at"), "write_id"
+    )
+
+
 def arrival_version() -> Column:
     """The arrival time alone: below a journal write of the same moment, and lowest if null."""
     return F.array(F.unix_micros("ingested_at"))

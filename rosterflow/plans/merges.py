@@ -7,7 +7,7 @@ with the greatest sender's time, then partition, then offset.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.functions.versions import arrival_version, message_version, write_version
+from rosterflow.functions.versions import base_version, message_version, sent_version
 from rosterflow.operators.journal import keyed_writes
 from rosterflow.operators.merges import merge_cells, reconcile, upserts_and_deletions
 from rosterflow.operators.messages import accepted_users
@@ -69,13 +69,14 @@ def rebuild_user_table(
     """Rebuild a lost user table from its backup, the journal and what the topic still holds.
 
     Backup and journal are compacted into a snapshot bucketed by id, and the consumer catches up on
-    top of it. The latest write to an id stands: backup and journal rows are dated by their arrival,
-    messages by their sender's time.
+    top of it. As in the consumer's own table, the write with the greatest sender's time stands,
+    however late it arrived, and the backup gives way to any write.
     """
-    history = KeyedTable(spark, new_folder(spark, "user-writes"))
-    history.upsert(read_input(spark, data_dir, "stored_users"), arrival_version())
-    history.upsert(keyed_writes(read_input(spark, data_dir, "user_writes")), write_version())
-    table = history.compact_into(location or new_folder(spark, "users"))
+    table = KeyedTable(spark, new_folder(spark, "empty-table")).compact_into(
+        location or new_folder(spark, "users"),
+        (read_input(spark, data_dir, "stored_users"), base_version()),
+        (keyed_writes(read_input(spark, data_dir, "user_writes")), sent_version()),
+    )
     return consume_into_user_table(spark, captured_topic(spark, data_dir), table.location)
 
 

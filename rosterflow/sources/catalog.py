@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterflow.functions.text import sql_text
 from rosterflow.schemas import USER_NAMESPACE, USER_SCHEMA, USER_TABLE
 from rosterflow.sources.keyed_table import DELETED, VERSION, KeyedTable
 from rosterflow.workspace import new_folder
@@ -12,6 +13,7 @@ from rosterflow.workspace import new_folder
 PREVIEW_COLUMNS = ("id", "first_name", "last_name", "email")
 PREVIEW_ROWS = 10
 
+_WRITES_PER_PREVIEWED_ROW = 10
 _LOCATION_PROPERTY = "rosterflow.location"
 _SCRATCH_COMMENT = "rosterflow scratch namespace"
 
@@ -53,7 +55,7 @@ def register(spark: SparkSession, table: KeyedTable, name: TableName = TableName
     columns = table.log.schema.toDDL()
     spark.sql(
         f"CREATE TABLE {name}_log ({columns}) USING parquet"
-        f" OPTIONS (recursiveFileLookup true) LOCATION {_sql_text(table.log.path)}"
+        f" OPTIONS (recursiveFileLookup true) LOCATION {sql_text(table.log.path)}"
     )
     # A rank limit of one is applied before the shuffle, so a hot id does not pile up in one task.
     # Unlike max_by over a struct, it also lets a query read only the columns that it names.
@@ -66,11 +68,7 @@ def register(spark: SparkSession, table: KeyedTable, name: TableName = TableName
         WHERE recency = 1
     """
     if snapshot := table.snapshot():
-        spark.sql(
-            f"CREATE TABLE {name}_snapshot ({columns}) USING parquet"
-            f" CLUSTERED BY (id) SORTED BY (id) INTO {snapshot.buckets} BUCKETS"
-            f" LOCATION {_sql_text(snapshot.path)}"
-        )
+        table.name_snapshot(snapshot, f"{name}_snapshot")
         # Only the log is shuffled: its rows go to the snapshot's buckets.
         current = f"""
             WITH logged AS ({current})
@@ -83,7 +81,7 @@ def register(spark: SparkSession, table: KeyedTable, name: TableName = TableName
         """
     spark.sql(
         f"CREATE OR REPLACE VIEW {name}"
-        f" TBLPROPERTIES ('{_LOCATION_PROPERTY}' = {_sql_text(table.location)})"
+        f" TBLPROPERTIES ('{_LOCATION_PROPERTY}' = {sql_text(table.location)})"
         f" AS SELECT {', '.join(USER_SCHEMA.names)} FROM ({current}) WHERE NOT {DELETED}"
     )
 
@@ -114,9 +112,19 @@ def query_in_namespace(spark: SparkSession, name: TableName, query: str) -> Data
 def preview(
     spark: SparkSession, name: TableName = TableName(), rows: int = PREVIEW_ROWS
 ) -> DataFrame:
-    """Id, name and email of any few users."""
-    query = f"SELECT {', '.join(PREVIEW_COLUMNS)} FROM {name.table}"
-    return query_in_namespace(spark, name, query).limit(rows)
+    """Id, name and email of any few users.
+
+    On a keyed table some ids are picked first, so that only their versions are read and settled.
+    Only if nearly all of those have been deleted since is the whole table resolved.
+    """
+    users = query_in_namespace(spark, name, f"SELECT {', '.join(PREVIEW_COLUMNS)} FROM {name.table}")
+    if location := _properties(spark, name).get(_LOCATION_PROPERTY):
+        writes = KeyedTable(spark, location).history().where(f"NOT {DELETED}").select("id")
+        picked = [row.id for row in writes.take(rows * _WRITES_PER_PREVIEWED_ROW)]
+        some = users.where(users.id.isin(set(picked))).limit(rows)
+        if len(picked) < rows * _WRITES_PER_PREVIEWED_ROW or some.count() == rows:
+            return some
+    return users.limit(rows)
 
 
 def scratch_table_name(spark: SparkSession) -> TableName:
@@ -129,7 +137,7 @@ def scratch_table_name(spark: SparkSession) -> TableName:
     for namespace in (USER_NAMESPACE, f"{USER_NAMESPACE}_scratch"):
         spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {namespace} "
-            f"COMMENT '{_SCRATCH_COMMENT}' LOCATION {_sql_text(new_folder(spark, 'namespace'))}"
+            f"COMMENT '{_SCRATCH_COMMENT}' LOCATION {sql_text(new_folder(spark, 'namespace'))}"
         )
         if spark.catalog.getDatabase(namespace).description == _SCRATCH_COMMENT:
             name = TableName(namespace)
@@ -138,10 +146,6 @@ def scratch_table_name(spark: SparkSession) -> TableName:
     raise RuntimeError(f"namespaces {USER_NAMESPACE} and {USER_NAMESPACE}_scratch are both in use")
 
 
-def _sql_text(text: str) -> str:
-    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"
-
-
 def _unregister(spark: SparkSession, *names: str) -> None:
     for name in filter(spark.catalog.tableExists, names):
         kind = spark.catalog.getTable(name).tableType
@@ -150,8 +154,12 @@ def _unregister(spark: SparkSession, *names: str) -> None:
         spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
+def _properties(spark: SparkSession, name: TableName) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+
+
 def _location_of(spark: SparkSession, name: TableName) -> str:
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    properties = _properties(spark, name)
     if _LOCATION_PROPERTY not in properties:
         raise RuntimeError(f"{name} exists, but is not a keyed user table")
     return properties[_LOCATION_PROPERTY]

@@ -3,15 +3,17 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from rosterflow.functions.text import sql_text
 from rosterflow.functions.versions import base_version
 from rosterflow.operators.groups import latest_per_key
 from rosterflow.schemas import FLAG, LONG, TEXT, USER_SCHEMA, schema_of
-from rosterflow.sources.batch_folder import BatchFolder, new_batch
+from rosterflow.sources.batch_folder import BatchFolder, conform, new_batch
 from rosterflow.sources.files import SharedFiles
 
 VERSION = "_version"
@@ -66,8 +68,7 @@ class KeyedTable:
         for a named ``batch`` that was written before, which changes nothing.
         """
         batch = batch or new_batch()
-        stamped = rows.withColumns({VERSION: version, DELETED: F.lit(deleted), BATCH: F.lit(batch)})
-        return self.log.append(stamped, batch)
+        return self.log.append(_stamped(rows, version, batch, deleted), batch)
 
     def restore(self, rows: DataFrame) -> None:
         """Load rows that give way to any other write."""
@@ -78,7 +79,8 @@ class KeyedTable:
 
         ``totals`` are further aggregates over each key's ``history``.
         """
-        latest = self._latest([*(columns or self.schema.names), DELETED], totals)
+        wanted = [*(columns or self.schema.names), DELETED]
+        latest = reduce(DataFrame.union, (self._latest(p, wanted, totals) for p in self._parts()))
         return latest.where(~F.col(DELETED)).drop(DELETED)
 
     def history(self) -> DataFrame:
@@ -93,12 +95,21 @@ class KeyedTable:
                 return Snapshot(f"{self.location}/{name}", int(name.removeprefix(_SNAPSHOT_FOLDER)))
         return None
 
-    def compact_into(self, location: str) -> "KeyedTable":
+    def name_snapshot(self, snapshot: Snapshot, name: str) -> None:
+        """Enter the snapshot in the catalog, which is the only way to tell Spark of its buckets."""
+        keys = ", ".join(self.keys)
+        self.spark.sql(
+            f"CREATE TABLE {name} ({self.log.schema.toDDL()}) USING parquet"
+            f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {snapshot.buckets} BUCKETS"
+            f" LOCATION {sql_text(snapshot.path)}"
+        )
+
+    def compact_into(self, location: str, *upserts: tuple[DataFrame, Column]) -> "KeyedTable":
         """Copy the table to a new location as a snapshot with an empty log; this one is left alone.
 
         Versions and deletions are kept, so a late write is settled as it would have been here.
         There is one bucket per shuffle partition, so the shuffle that finds the latest rows also
-        buckets them.
+        buckets them. ``upserts``, each rows and their version, are merged into the copy on the way.
         """
         files = SharedFiles(self.spark, location)
         if files.exists(location):
@@ -106,9 +117,11 @@ class KeyedTable:
         compacted = KeyedTable(self.spark, location, self.schema, self.keys)
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         staged, name = f"{compacted.location}/_staged", f"rosterflow_{uuid.uuid4().hex}"
+        added = [conform(_stamped(*upsert, new_batch()), self.log.schema) for upsert in upserts]
+        versions = reduce(DataFrame.union, added, self.history())
 
         # Spark buckets only what it saves as a table. Dropping an external one keeps its files.
-        writer = self._latest(self.log.schema.names).repartition(buckets, *self.keys).write
+        writer = self._latest(versions, self.log.schema.names).repartition(buckets, *self.keys).write
         writer.bucketBy(buckets, self.keys).sortBy(self.keys).saveAsTable(
             name, "parquet", path=staged
         )
@@ -116,9 +129,31 @@ class KeyedTable:
         files.rename(staged, f"{compacted.location}/{_SNAPSHOT_FOLDER}{buckets}")
         return compacted
 
-    def _latest(self, columns: Sequence[str], totals: Sequence[Column] = ()) -> DataFrame:
+    def _parts(self) -> list[DataFrame]:
+        """The history, with the keys that only the snapshot has apart: those need no shuffle."""
+        snapshot, name = self.snapshot(), f"rosterflow_{uuid.uuid4().hex}"
+        if not snapshot:
+            return [self.history()]
+        self.name_snapshot(snapshot, name)
+        kept, logged = self.spark.table(name), self.log.read()
+        self.spark.sql(f"DROP TABLE {name}")
+        written = logged.select(self.keys).distinct()
+        return [
+            kept.join(written, self.keys, "left_anti"),
+            kept.join(written, self.keys, "left_semi").unionByName(logged),
+        ]
+
+    def _latest(
+        self, versions: DataFrame, columns: Sequence[str], totals: Sequence[Column] = ()
+    ) -> DataFrame:
         values = [name for name in columns if name not in self.keys]
-        return latest_per_key(self.history(), self.keys, values, F.col(VERSION), *totals)
+        return latest_per_key(versions, self.keys, values, F.col(VERSION), *totals)
+
+
+def _stamped(
+    rows: DataFrame, version: Column, batch: str, deleted: Column | bool = False
+) -> DataFrame:
+    return rows.withColumns({VERSION: version, DELETED: F.lit(deleted), BATCH: F.lit(batch)})
 
 
 def merge_action(batch: str) -> Column:

@@ -54,12 +54,11 @@ def reconcile_topic_with_table(data):
 
 
 def rebuild_user_table(data):
-    def moment(row):
-        if "msg_ts" in row:
-            return message_order(row)
-        if "write_id" in row:
-            return write_order(row)
-        return (row["ingested_at"],) if row["ingested_at"] else ()
-
-    writes = data["stored_users"] + with_table_ids(data["user_writes"]) + accepted(data)
-    return [pick(row, *MESSAGE_FIELDS) for row in newest(writes, moment).values()]
+    """Replay the journal's rows as the messages that they once were, ahead of the topic's."""
+    journal = sorted(with_table_ids(data["user_writes"]), key=write_order)
+    expired = [
+        row | {"msg_ts": row["kafka_ts"], "partition_id": -1, "msg_offset": offset}
+        for offset, row in enumerate(journal)
+    ]
+    table = _stored(data) | newest(expired + accepted(data))
+    return [pick(row, *MESSAGE_FIELDS) for row in table.values()]

@@ -14,7 +14,7 @@ from rosterflow.plans import api, batches, broker, dumps, journal, merges, messa
 from rosterflow.schemas import POSITION
 from tests.expected import api as expected_api
 from tests.expected import rules
-from tests.support import assert_same_rows, job_rows, rows_of
+from tests.support import DataSet, assert_same_rows, at, job_rows, message, rows_of, user_id
 
 # Each job with the columns whose values are up to the run.
 EXACT_JOBS = {
@@ -132,6 +132,24 @@ def test_rebuilt_table_holds_the_latest_write_from_any_source(spark, data):
     assert_same_rows(rows, brute_force(merges.rebuild_user_table, data))
 
 
+def test_a_rebuild_under_lag_equals_the_table_of_an_undisturbed_consumer(spark, tmp_path):
+    # Made-up users. The journal got the first four messages five minutes late; three have expired.
+    sent = [(1, "old", 0), (2, "newest", 100), (2, "overtaken", 50), (3, "both", 60), (1, "new", 180)]
+    topic = [message(n, {"id": user_id(u), "email": e}, t) for n, (u, e, t) in enumerate(sent)]
+    writes = [
+        {"write_id": n, "id": user_id(u), "email": e, "kafka_ts": at(t), "ingested_at": at(300 + n)}
+        for n, (u, e, t) in enumerate(sent[:4])
+    ]
+    backup = [{"id": user_id(3), "email": "stale", "ingested_at": at(200)}]
+    whole = DataSet.write(tmp_path / "whole", user_messages=topic)
+    left = DataSet.write(
+        tmp_path / "left", user_messages=topic[3:], user_writes=writes, stored_users=backup
+    )
+    rebuilt = rows_of(merges.rebuild_user_table(spark, left.path))
+    undisturbed = rows_of(streams.stream_users_to_table(spark, whole.path))
+    assert_same_rows(rebuilt, undisturbed, ("ingested_at",))
+
+
 def test_preview_shows_ten_stored_users(spark, data):
     rows = rows_of(users.preview_users(spark, data.path))
     stored = [rules.pick(r, "id", "first_name", "last_name", "email") for r in data["stored_users"]]
