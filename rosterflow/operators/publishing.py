@@ -1,7 +1,7 @@
 """Turning API responses and users into messages, and counting what was left out."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from rosterflow.functions.ids import stable_uuid
 from rosterflow.functions.wire import wire_json
 from rosterflow.operators.messages import decode_messages
 from rosterflow.operators.records import RECORD_FAULTS, flatten_records
+from rosterflow.operators.responses import RESPONSE_FAULTS
 from rosterflow.schemas import HEADERS, PROFILE_FIELDS
 
 ORIGIN_HEADERS = ("response_id", "record_no")
@@ -17,10 +18,11 @@ ORIGIN_HEADERS = ("response_id", "record_no")
 
 @dataclass(frozen=True)
 class RunStats:
-    """How many records a run took in, and why the others failed."""
+    """How many records a run took in, why the others failed, and why responses were unusable."""
 
     success: int
     faults: dict[str, int]
+    unusable: dict[str, int] = field(default_factory=dict)
 
     @property
     def failed(self) -> int:
@@ -32,7 +34,8 @@ class RunStats:
 
     def __str__(self) -> str:
         counts = f"success={self.success} failed={self.failed} total={self.total}"
-        return f"{counts} faults={self.faults}"
+        unusable = f" unusable_responses={self.unusable}" if self.unusable else ""
+        return f"{counts} faults={self.faults}{unusable}"
 
 
 class RecordTally:
@@ -53,6 +56,19 @@ class RecordTally:
         return RunStats(counts["success"], {n: counts[n] for n in RECORD_FAULTS if counts[n]})
 
 
+class ResponseTally:
+    """Counts the unusable ones among opened responses by reason, likewise as they flow by."""
+
+    def __init__(self, opened: DataFrame):
+        self._counts = Observation()
+        counts = [F.count_if(F.col("reason") == name).alias(name) for name in RESPONSE_FAULTS]
+        self.opened = opened.observe(self._counts, *counts)
+
+    def unusable(self) -> dict[str, int]:
+        """Waits until what comes of ``opened`` has been written."""
+        return {reason: count for reason, count in self._counts.get.items() if count}
+
+
 def record_messages(records: DataFrame, stable_ids: bool = False) -> DataFrame:
     """One message per valid fetched record, with headers that say where it came from.
 

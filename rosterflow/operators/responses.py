@@ -8,6 +8,16 @@ from rosterflow.operators.documents import JSON_LIMITS, with_computed, with_docu
 
 FIRST_ERROR_STATUS = 400
 
+# Why a response can be unusable, in the order in which that is tested.
+RESPONSE_FAULTS = (
+    "no_answer",
+    "http_error",
+    "bad_json",
+    "not_object",
+    "results_null",
+    "results_not_list",
+)
+
 
 def open_responses(responses: DataFrame) -> DataFrame:
     """Add ``records``, the body's results list, and ``reason``, why the response is unusable.

@@ -4,9 +4,11 @@ Only writes whose id is a UUID count, and a write that a replay repeated counts
 are ordered by arrival time, then sender's time, then place in the journal.
 """
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rosterflow.functions.versions import arrival_version, write_version
@@ -17,6 +19,8 @@ from rosterflow.sources.datasets import read_input
 from rosterflow.sources.keyed_table import KeyedTable, merge_action
 from rosterflow.workspace import broadcast_if_small, materialize, new_folder
 
+log = logging.getLogger(__name__)
+
 AUDIT_MOMENT = datetime(2025, 2, 20, tzinfo=UTC)
 
 
@@ -47,17 +51,22 @@ def merge_writes_if_newer(
 
 
 def load_skipping_failed_batches(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession, data_dir: str, location: str | None = None, failures: str | None = None
 ) -> DataFrame:
     """Load the journal into a keyed table, recording and leaving out each batch with a bad id.
 
-    A batch succeeds or fails as a whole, so its good rows are left out with the bad one.
+    A batch succeeds or fails as a whole, so its good rows are left out with the bad one. Every load
+    adds its failed batches to the folder ``failures``, by default ``<location>-failed-batches``.
     """
-    writes = _writes(spark, data_dir)
-    failed = materialize(journal.failed_batches(writes), "failed-batches")
-    sound = writes.join(broadcast_if_small(failed), "batch_no", "left_anti")
+    writes, load = _writes(spark, data_dir), new_batch()
     table = KeyedTable(spark, location or new_folder(spark, "users"))
-    table.upsert(journal.keyed_writes(sound), write_version())
+    record = f"{failures or f'{table.location}-failed-batches'}/load={load}"
+    failed = materialize(journal.failed_batches(writes), "failed-batches", record)
+    batches, rows = failed.agg(F.count("*"), F.sum("row_count")).first()
+    if batches:
+        log.error("skipped %d batches with %d rows, listed in %s", batches, rows, record)
+    sound = writes.join(broadcast_if_small(failed), "batch_no", "left_anti")
+    table.upsert(journal.keyed_writes(sound), write_version(), load)
     return table.read()
 
 

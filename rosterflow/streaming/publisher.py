@@ -1,12 +1,12 @@
 """The publisher: from landed API responses to the topic."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterflow.operators.publishing import RecordTally, RunStats, record_messages
+from rosterflow.operators.publishing import RecordTally, ResponseTally, RunStats, record_messages
 from rosterflow.operators.records import rejected_records, with_fault
 from rosterflow.operators.responses import (
     open_responses,
@@ -29,8 +29,9 @@ PUBLISHER_INTERVAL = "1 minute"
 class Publisher:
     """Flattens the records of API responses and sends the valid ones to ``topic``.
 
-    A bad record or response never holds up the others. If ``reports`` names a folder, each run
-    leaves its ``run_stats``, ``rejected_responses`` and ``rejected_records`` there.
+    A bad record or response never holds up the others. Both are counted by reason, and a run with
+    an unusable response is logged as an error. If ``reports`` names a folder, each run leaves its
+    ``run_stats``, ``rejected_responses`` and ``rejected_records`` there.
     """
 
     topic: Topic
@@ -51,12 +52,14 @@ class Publisher:
         return start_stream(responses, lambda rows, batch: self.publish(rows, batch.name), schedule)
 
     def _send(self, opened: DataFrame, run: str) -> RunStats | None:
-        tally = RecordTally(with_fault(response_records(opened)))
+        responses = ResponseTally(opened)
+        tally = RecordTally(with_fault(response_records(responses.opened)))
         if self.topic.send(record_messages(tally.records, self.stable_ids), run) is None:
             log.info("run %s was published before", run)
             return None
-        stats = tally.stats()
-        log.log(logging.WARNING if stats.failed else logging.INFO, "run %s: %s", run, stats)
+        stats = replace(tally.stats(), unusable=responses.unusable())
+        report = log.error if stats.unusable else log.warning if stats.failed else log.info
+        report("run %s: %s", run, stats)
         return stats
 
     def _report(self, opened: DataFrame, run: str) -> None:
