@@ -8,13 +8,13 @@ each batch was given, per partition. ``messages`` are those of the one topic tha
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.offsets import block_of, count_below, offset_bit
+from rosterflow.functions.offsets import BLOCK_BITS, block_of, count_below, offset_bit
 from rosterflow.functions.times import MINUTE, floor_div
 from rosterflow.operators.messages import accepted_users, decode_messages
 from rosterflow.operators.ordered import SLICE_ROWS, offset_slice, scan_in_order, sum_before
 from rosterflow.operators.ranges import with_least_covering
 from rosterflow.schemas import POSITION, PROFILE_FIELDS
-from rosterflow.workspace import broadcast_if_small, materialize
+from rosterflow.workspace import BROADCAST_ROWS, broadcast_if_small, materialize
 
 
 def consumer_offsets(batches: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -28,11 +28,6 @@ def consumer_offsets(batches: DataFrame, ranges: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(offsets, "consumer-offsets"))
 
 
-def unread_messages(messages: DataFrame, offsets: DataFrame) -> DataFrame:
-    """The messages, static or streaming, at or beyond ``consumer_offsets``."""
-    return messages.join(offsets, "partition_id", "left").where(_unread()).drop("consumer_offset")
-
-
 def partition_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """Per partition, how many offsets and messages lie beyond ``consumer_offsets``."""
     blocks = (
@@ -146,11 +141,13 @@ def backlog_per_batch(messages: DataFrame, batches: DataFrame, ranges: DataFrame
     return starts.join(backlog.where("is_start"), "at").select("batch_id", "started_at", "waiting")
 
 
-def lost_users(messages: DataFrame, batches: DataFrame, ranges: DataFrame) -> DataFrame:
+def lost_users(
+    messages: DataFrame, batches: DataFrame, ranges: DataFrame, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
     """Per id, the newest accepted message that only failed batches held.
 
     It is ``superseded`` if a committed batch wrote a newer message of the same id. Ids and
-    positions are enough to settle that, so only the lost messages are read in full.
+    positions are enough to settle that, so only the lost messages are parsed in full.
     """
     outcome = F.col("outcome")
     settled = ranges.join(batches.where(outcome.isin("committed", "failed")), "batch_id")
@@ -174,14 +171,27 @@ def lost_users(messages: DataFrame, batches: DataFrame, ranges: DataFrame) -> Da
     losses = materialize(losses, "losses")
 
     position = list(POSITION)
-    wanted = broadcast_if_small(losses.select(position))
-    newest = messages.dropDuplicates(position).join(wanted, position, "left_semi")
-    profiles = decode_messages(newest).select(*position, *PROFILE_FIELDS)
-    return losses.join(profiles, position).select(
+    values = _around(messages, losses, broadcast_rows).select(*position, "msg_value")
+    newest = values.join(losses.drop("id"), position).dropDuplicates(position)
+    return accepted_users(newest).select(
         "id", "lost_messages", "msg_ts", *position, *PROFILE_FIELDS, "superseded"
     )
 
 
+def _around(messages: DataFrame, positions: DataFrame, broadcast_rows: int) -> DataFrame:
+    """Without a shuffle, the messages at ``positions``, or in blocks of offsets around them.
+
+    The blocks are the smallest of which few enough are needed to broadcast them. Lost messages come
+    in runs, so even very many of them fill few blocks.
+    """
+    for level in range(64 // BLOCK_BITS):
+        block = block_of(levels=level).alias("block")
+        blocks = positions.select("partition_id", block).distinct()
+        if blocks.count() <= broadcast_rows:
+            return messages.select("*", block).join(F.broadcast(blocks), blocks.columns, "left_semi")
+    return messages
+
+
 def _unread() -> Column:
     resume_at = F.col("consumer_offset")
     return resume_at.isNull() | (F.col("msg_offset") >= resume_at)

@@ -62,8 +62,7 @@ def resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     Partitions that it never read are taken whole. Each row names the message that it came from.
     """
     offsets = consumer_audit.consumer_offsets(*_batches_and_ranges(spark, data_dir))
-    messages = captured_topic(spark, data_dir, for_parsing=False).stream()
-    unread = consumer_audit.unread_messages(messages, offsets)
+    unread = captured_topic(spark, data_dir, for_parsing=False).stream(dict(offsets.collect()))
     table = KeyedTable(spark, new_folder(spark, "users"), TRACED_USER_SCHEMA)
     run_to_end(Consumer(table).start(unread, single_run(spark)))
     return table.read(columns=[*MESSAGE_FIELDS, *POSITION])

@@ -54,10 +54,13 @@ class BatchFolder:
         """Whether ``batch`` has been written."""
         return self._files.exists(f"{self.path}/{batch}")
 
-    def append(self, rows: DataFrame, batch: str) -> int | None:
+    def append(
+        self, rows: DataFrame, batch: str, on_written: Callable[[DataFrame], None] | None = None
+    ) -> int | None:
         """Write ``rows`` as ``batch`` and return their number, or ``None`` if it is there already.
 
-        An empty or failed batch leaves nothing behind.
+        An empty or failed batch leaves nothing behind. ``on_written`` sees the rows of any other
+        just before readers do.
         """
         if self.holds(batch):
             return None
@@ -65,6 +68,8 @@ class BatchFolder:
         rows = conform(rows, self.schema)
         try:
             if written := write_counted(rows, lambda writer: writer.parquet(staged)):
+                if on_written:
+                    on_written(self.spark.read.schema(self.schema).parquet(staged))
                 self._files.rename(staged, f"{self.path}/{batch}")
         finally:
             self._files.remove(staged)

@@ -4,6 +4,8 @@ Both give rows of ``MESSAGE_SCHEMA`` plus ``headers``, and both send rows that h
 and ``headers``. Messages are sent without a key.
 """
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -11,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from rosterflow.functions.offsets import OffsetRange, in_ranges
 from rosterflow.schemas import HEADERS, MESSAGE_SCHEMA, POSITION, USER_TOPIC
-from rosterflow.sources.batch_folder import BatchFolder, write_counted
+from rosterflow.sources.batch_folder import BatchFolder, new_batch, write_counted
 from rosterflow.sources.files import SharedFiles
 
 OFFSETS_PER_TRIGGER = 10_000
@@ -35,6 +38,11 @@ TOPIC_SCHEMA = StructType([*MESSAGE_SCHEMA, StructField("headers", HEADERS)])
 # monotonically_increasing_id() keeps the row's number within its task in the low 33 bits.
 _ROWS_PER_TASK = 2**33
 
+# Per partition, the offset to start from; None for its earliest.
+Positions = Mapping[int, int | None]
+
+_KAFKA_EARLIEST = -2
+
 
 class Topic(Protocol):
     """What the publisher and the consumer need from a topic."""
@@ -42,8 +50,8 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """The messages that the topic holds now."""
 
-    def stream(self) -> DataFrame:
-        """The topic as a rate-limited stream, from its earliest message."""
+    def stream(self, start: Positions | None = None) -> DataFrame:
+        """The topic as a rate-limited stream, from ``start`` or else from its earliest message."""
 
     def send(self, messages: DataFrame, batch: str) -> int | None:
         """Deliver ``messages`` and return their number; ``None`` if ``batch`` was sent before."""
@@ -58,33 +66,51 @@ def trigger_bytes(spark: SparkSession) -> int:
 class FolderTopic:
     """The messages of topic ``name`` among the Parquet files under ``path``.
 
-    Unless ``fail_on_data_loss`` is set, a stream passes over files that expire before it has read
-    them, as it would over offsets that a broker no longer has. ``tasks`` spreads what is read
-    over that many tasks, for files that are too few to keep the cores busy.
+    A stream stops at a file that expires while its batch is read, unless ``fail_on_data_loss`` is
+    turned off. ``tasks`` spreads what is read over that many tasks, for files that are too few to
+    keep the cores busy.
     """
 
     spark: SparkSession
     path: str
     name: str = USER_TOPIC
     files_per_trigger: int | None = None
-    fail_on_data_loss: bool = False
+    fail_on_data_loss: bool = True
     tasks: int | None = None
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
 
-    def stream(self) -> DataFrame:
+    def stream(self, start: Positions | None = None) -> DataFrame:
+        """The scan skips the row groups below ``start``. Partitions not named are read whole."""
         if self.files_per_trigger:
             limit = {"maxFilesPerTrigger": self.files_per_trigger}
         else:
             limit = {"maxBytesPerTrigger": trigger_bytes(self.spark)}
         reader = self.spark.readStream.option("ignoreMissingFiles", not self.fail_on_data_loss)
-        return self._load(reader.options(**limit, **ANY_FILE_AGE))
+        return self._load(reader.options(**limit, **ANY_FILE_AGE), start)
 
     def send(self, messages: DataFrame, batch: str) -> int | None:
-        """Each task acts as one partition. Offsets rise from batch to batch but are not dense."""
-        folder = BatchFolder(self.spark, self.path, TOPIC_SCHEMA)
-        first_offset = SharedFiles(self.spark, self.path).count_children(self.path) * _ROWS_PER_TASK
+        """Each task acts as one partition and goes on from its last offset. One sender at a time.
+
+        The next offsets are recorded apart from the messages, so they outlive expired batches, and
+        before a batch appears, so a crash can leave a gap but never use an offset twice.
+        """
+        folder, files = BatchFolder(self.spark, self.path, TOPIC_SCHEMA), self._files()
+        files.make_folder(marks := f"{self.path}/_next_offsets")
+        sends = files.count_children(marks)
+        if sends:
+            offsets = json.loads(files.read_text(f"{marks}/{sends - 1}"))
+        else:
+            offsets = _advanced([], self.read()) if files.count_children(self.path) > 1 else []
+
+        def record_offsets(written: DataFrame) -> None:
+            draft = f"{self.path}/_staged/{new_batch()}"
+            files.write_text(draft, json.dumps(_advanced(offsets, written)))
+            files.rename(draft, f"{marks}/{sends}")
+
+        next_offsets = F.from_json(F.lit(json.dumps(offsets)), "array<long>")
+        first_offset = F.zeroifnull(F.get(next_offsets, F.spark_partition_id()))
         row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_TASK - 1)
         placed = messages.withColumns(
             {
@@ -96,11 +122,17 @@ class FolderTopic:
                 "ts_type": F.lit(0),
             }
         )
-        return folder.append(placed, batch)
+        return folder.append(placed, batch, record_offsets)
+
+    def _files(self) -> SharedFiles:
+        return SharedFiles(self.spark, self.path)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader, start: Positions | None = None) -> DataFrame:
         files = reader.schema(TOPIC_SCHEMA).parquet(self.path, recursiveFileLookup=True)
         messages = files.where(F.col("topic") == self.name)
+        if begun := [OffsetRange(*at) for at in (start or {}).items() if at[1] is not None]:
+            named = F.col("partition_id").isin([one.partition for one in begun])
+            messages = messages.where(in_ranges(begun) | ~named)
         return messages.repartition(self.tasks, *POSITION) if self.tasks else messages
 
 
@@ -121,8 +153,13 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
 
-    def stream(self) -> DataFrame:
-        return self._load(self.spark.readStream, maxOffsetsPerTrigger=self.offsets_per_trigger)
+    def stream(self, start: Positions | None = None) -> DataFrame:
+        """The connector needs ``start`` to name every partition of the topic."""
+        limits = {"maxOffsetsPerTrigger": self.offsets_per_trigger}
+        if start:
+            offsets = {key: _KAFKA_EARLIEST if at is None else at for key, at in start.items()}
+            limits["startingOffsets"] = json.dumps({self.name: offsets})
+        return self._load(self.spark.readStream, **limits)
 
     def send(self, messages: DataFrame, batch: str) -> int | None:
         """Delivery is at least once: the broker does not recognise a repeated ``batch``."""
@@ -132,8 +169,8 @@ class KafkaTopic:
             outgoing, lambda writer: writer.save(None, "kafka", "append", **options | self.options)
         )
 
-    def _load(self, reader, **limits: int) -> DataFrame:
-        options = limits | {
+    def _load(self, reader, **limits: int | str) -> DataFrame:
+        options = {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
@@ -142,7 +179,7 @@ class KafkaTopic:
             # Splits the offsets of a busy partition over several tasks.
             "maxRecordsPerPartition": OFFSETS_PER_TASK,
         }
-        return reader.load(format="kafka", **options | self.options).select(
+        return reader.load(format="kafka", **options | limits | self.options).select(
             F.col("key").alias("msg_key"),
             F.col("value").alias("msg_value"),
             "topic",
@@ -152,3 +189,10 @@ class KafkaTopic:
             F.col("timestampType").alias("ts_type"),
             "headers",
         )
+
+
+def _advanced(offsets: list[int], messages: DataFrame) -> list[int]:
+    """The next offset of each partition, by its number, once ``messages`` are there too."""
+    ends = messages.groupBy("partition_id").agg(F.max("msg_offset") + 1).collect()
+    known = dict(enumerate(offsets)) | dict(ends)
+    return [known.get(partition, 0) for partition in range(max(known, default=-1) + 1)]

@@ -64,6 +64,11 @@ def test_kafka_stream_starts_early_is_limited_and_tolerates_lost_offsets(spark,
     }.items()
 
 
+def test_kafka_stream_seeks_to_given_positions(spark, loaded):
+    KafkaTopic(spark, "broker.example:9092").stream({0: 70, 1: None})
+    assert loaded["startingOffsets"] == '{"users_created": {"0": 70, "1": -2}}'
+
+
 def test_kafka_rows_look_like_folder_rows(spark, loaded):
     messages = KafkaTopic(spark, "broker.example:9092").read()
     assert messages.schema == TOPIC_SCHEMA

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from rosterflow.operators.consumer_audit import lost_users
 from rosterflow.operators.messages import accepted_users
 from rosterflow.operators.publishing import record_messages
 from rosterflow.operators.records import with_fault
@@ -11,9 +12,11 @@ from rosterflow.operators.responses import open_responses, response_records
 from rosterflow.plans import api, batches, broker
 from rosterflow.sources import catalog
 from rosterflow.sources.datasets import captured_topic, read_input
+from rosterflow.sources.keyed_table import KeyedTable
 from rosterflow.sources.splits import parsing_tasks
 from rosterflow.workspace import broadcast_if_small
-from tests.support import counter_version
+from tests.expected import batches as expected_batches
+from tests.support import assert_same_rows, counter_version, rows_of
 
 SHUFFLE = re.compile(r"- Exchange ")
 
@@ -100,3 +103,46 @@ def test_only_few_rows_are_broadcast(large, plan_of):
 def test_an_input_with_enough_splits_is_not_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert parsing_tasks(spark.range(100, numPartitions=cores)) is None
+
+
+def test_start_positions_are_pushed_into_the_scan(large, sample_data, plan_of, tmp_path):
+    topic = captured_topic(large, sample_data.path, for_parsing=False)
+    writer = topic.stream({0: 70, 1: None, 2: 2**40}).writeStream.format("noop")
+    query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path))
+    query.awaitTermination()
+    pushed = plan_of(query).partition("PushedFilters")[2]
+    assert all(f"GreaterThanOrEqual(msg_offset,{offset})" in pushed for offset in (70, 2**40))
+
+
+def test_only_the_values_around_lost_messages_are_shuffled(large, sample_data, plan_of):
+    messages = captured_topic(large, sample_data.path, for_parsing=False).read()
+    recorded = [read_input(large, sample_data.path, n) for n in ("sink_batches", "batch_offsets")]
+    expected = list(expected_batches.recover_lost_rows(sample_data))
+    lost = lost_users(messages, *recorded, broadcast_rows=len(expected) // 2)
+    assert_same_rows(rows_of(lost.drop("msg_ts")), expected)
+    (before_shuffle,) = [part for part in SHUFFLE.split(plan_of(lost)) if "user_messages" in part]
+    assert re.search("BroadcastHashJoin.*LeftSemi", before_shuffle)
+
+
+def test_a_preview_reads_only_the_versions_of_some_ids(large, sample_data, plan_of, tmp_path):
+    name, users = catalog.TableName("shown"), read_input(large, sample_data.path, "stored_users")
+    table = catalog.provision(large, str(tmp_path), name)
+    table.restore(users)
+    assert "PushedFilters: [In(id" in plan_of(catalog.preview(large, name))
+    assert catalog.preview(large, name).count() == 10
+
+    last = [row.id for row in users.tail(12)]
+    table.upsert(users.where(~users.id.isin(last)), counter_version(1), deleted=True)
+    shown = {row.id for row in catalog.preview(large, name).collect()}
+    assert len(shown) == 10 and shown < set(last)
+
+
+def test_reading_shuffles_only_the_keys_in_the_log(large, sample_data, plan_of, tmp_path):
+    users = read_input(large, sample_data.path, "stored_users")
+    empty = KeyedTable(large, str(tmp_path / "empty"))
+    table = empty.compact_into(str(tmp_path / "compact"), (users, counter_version(0)))
+    table.upsert(users.limit(3), counter_version(1))
+    plan = plan_of(table.read())
+    untouched = plan[: plan.index("LeftAnti")]
+    assert not SHUFFLE.search(untouched) and plan.count("Bucketed: true") == 2
+    assert table.read().count() == users.count()
