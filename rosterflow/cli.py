@@ -5,7 +5,7 @@ SIGTERM stop a running stream cleanly; its next start goes on from the checkpoin
 """
 
 import logging
-from argparse import ArgumentParser, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, BooleanOptionalAction, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from rosterflow import commands
@@ -91,7 +91,12 @@ def _topic_options(parser: ArgumentParser) -> None:
         help="batch size on Kafka; default: %(default)s",
     )
     reading.add_argument("--files-per-trigger", type=int, help="batch size on a folder")
-    reading.add_argument("--fail-on-data-loss", action="store_true", help="stop at lost offsets")
+    reading.add_argument(
+        "--fail-on-data-loss",
+        action=BooleanOptionalAction,
+        help="stop at messages that expired unread, or log them and go on; "
+        "default: stop on a folder, go on with Kafka",
+    )
 
 
 def _stream_options(parser: ArgumentParser) -> None:

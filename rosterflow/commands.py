@@ -3,6 +3,7 @@
 import inspect
 from argparse import Namespace
 from contextlib import ExitStack
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -56,7 +57,7 @@ def consume(spark: SparkSession, args: Namespace) -> None:
         progress = args.progress and listeners.enter_context(ProgressLog(spark, args.progress))
         on_batch = progress.note_write if progress else None
         consumer = Consumer(table, dead_letters, args.skip_failed_batches, on_batch)
-        run_to_end(consumer.start(_topic(spark, args).stream(), _schedule(args)), stop)
+        run_to_end(consumer.start(*_topic_stream(spark, args)), stop)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -72,7 +73,7 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     options = {"lateness": args.lateness} if args.lateness else {}
     view = VIEWS[args.view](spark, args.location, **options)
     with stop_on_signals() as stop:
-        run_to_end(view.start(_topic(spark, args).stream(), _schedule(args)), stop)
+        run_to_end(view.start(*_topic_stream(spark, args)), stop)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -115,15 +116,14 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
     if args.topic_folder:
-        return FolderTopic(
-            spark, args.topic_folder, args.topic, args.files_per_trigger, args.fail_on_data_loss
-        )
+        strict = args.fail_on_data_loss is not False
+        return FolderTopic(spark, args.topic_folder, args.topic, args.files_per_trigger, strict)
     return KafkaTopic(
         spark,
         args.brokers,
         args.topic,
         args.offsets_per_trigger,
-        args.fail_on_data_loss,
+        bool(args.fail_on_data_loss),
         dict(args.kafka_option),
     )
 
@@ -132,6 +132,13 @@ def _schedule(args: Namespace) -> Schedule:
     return Schedule(args.checkpoint, None if args.once else args.every)
 
 
+def _topic_stream(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Schedule]:
+    topic, schedule = _topic(spark, args), _schedule(args)
+    if args.topic_folder:
+        schedule = replace(schedule, lost_files="fail" if topic.fail_on_data_loss else "log")
+    return topic.stream(), schedule
+
+
 def _table_name(args: Namespace) -> catalog.TableName:
     return catalog.TableName(args.namespace, args.table)
 

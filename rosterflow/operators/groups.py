@@ -44,20 +44,3 @@ def with_group_leader(
         .join(per_salt, [*keys, "_salt"])
         .drop("_salt", "_salts")
     )
-
-
-def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Within each run of a few thousand rows, keep one row per ``key``; this needs no shuffle.
-
-    On a stream, ``dropDuplicates`` sends every copy of a row to the same task. Placed in front of
-    it, this leaves that task a small fraction of them.
-    """
-
-    # Defined here so that it is shipped by value and executors need not have this package.
-    def first_of_each(batches):
-        import pyarrow.compute as pc
-
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
-
-    return rows.mapInArrow(first_of_each, rows.schema)

@@ -1,76 +1,61 @@
 """A lookup table from email to accounts, kept in step with the user topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.functions.text import contact_key
 from rosterflow.functions.versions import message_version
-from rosterflow.operators.groups import latest_per_key
 from rosterflow.operators.messages import accepted_users
-from rosterflow.schemas import schema_of
-from rosterflow.sources.keyed_table import DELETED, VERSION, KeyedTable
-from rosterflow.streaming.runtime import MicroBatch, Schedule, start_stream
-from rosterflow.workspace import broadcast_if_small, cached
+from rosterflow.schemas import LONG, schema_of
+from rosterflow.sources.keyed_table import KeyedTable
+from rosterflow.streaming.runtime import Schedule, start_stateful_stream
 
-_ENTRY_KEYS = ("email_key", "id")
+EMAIL_BUCKETS = 1024
 
-# An id without an email is filed under this key, so that an older message cannot give it one.
-_NO_EMAIL = ""
+_ENTRY_SCHEMA = schema_of("id", "email_key", bucket=LONG)
 
 
 class EmailIndex:
-    """A keyed table with one entry per email and account that has it.
+    """A keyed table with one entry per account, filed in the hash bucket of its email.
 
-    An email that very many accounts share is therefore no larger a row than any other. Each
-    micro-batch adds its entries and withdraws those they replace in one atomic write.
+    A lookup reads one bucket, and an email that very many accounts share is no larger a row than
+    any other. The stream's state holds each account's newest email and the buckets that it has been
+    in. So a micro-batch never reads the table: in one atomic write it files each of its accounts in
+    the right bucket and withdraws it from the others.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.entries = KeyedTable(spark, location, schema_of(*_ENTRY_KEYS), _ENTRY_KEYS)
+        self.entries = KeyedTable(spark, location, _ENTRY_SCHEMA, keys=("bucket", "id"))
 
     def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start following a stream of messages."""
-        claims = accepted_users(messages, fields=["email"]).select(
-            "id",
-            F.coalesce(contact_key("email"), F.lit(_NO_EMAIL)).alias("email_key"),
-            message_version().alias(VERSION),
+        claim = F.struct(message_version().alias("version"), "email_key")
+        accounts = (
+            accepted_users(messages, fields=["email"])
+            .withColumn("email_key", contact_key("email"))
+            .groupBy("id")
+            .agg(F.max(claim).alias("newest"), F.collect_set(_bucket(claim.email_key)).alias("been"))
         )
-        return start_stream(claims, self._update, schedule)
+        return start_stateful_stream(accounts, self._file, schedule, "update")
 
     def accounts_of(self, email: str) -> DataFrame:
         """The ``id`` of every account that has ``email`` now."""
-        wanted = F.col("email_key") == contact_key(F.lit(email))
-        return self.entries.read().where(wanted).select("id")
+        key = contact_key(F.lit(email))
+        bucket = self.entries.read().where(F.col("bucket") == _bucket(key))
+        return bucket.where(F.col("email_key") == key).select("id")
 
     def report(self) -> DataFrame:
         """Per email in use: how many accounts have it, and the least of their ids."""
-        return (
-            self.entries.read()
-            .where(F.col("email_key") != _NO_EMAIL)
-            .groupBy("email_key")
-            .agg(F.count("*").alias("accounts"), F.min("id").alias("least_id"))
-        )
-
-    def _update(self, claims: DataFrame, batch: MicroBatch) -> None:
-        version, former_version = F.col(VERSION), F.col("former_version")
-        withdrawn_key = F.nullif("former_key", "email_key")
-        both = F.stack(F.lit(2), "email_key", F.lit(False), withdrawn_key, F.lit(True))
-        with cached(_newest_claims(claims)) as incoming:
-            changes = (
-                incoming.join(self._former_claims(incoming.select("id")), "id", "left")
-                .where(former_version.isNull() | (version > former_version))
-                .select("id", version, both.alias("email_key", "withdrawn"))
-                .where(F.col("email_key").isNotNull())
-            )
-            self.entries.upsert(changes, version, batch.name, deleted=F.col("withdrawn"))
+        totals = F.count("*").alias("accounts"), F.min("id").alias("least_id")
+        return self.entries.read().groupBy("email_key").agg(*totals)
 
-    def _former_claims(self, ids: DataFrame) -> DataFrame:
-        """This scans all entries, but for a batch of usual size shuffles only those of ``ids``."""
-        claims = self.entries.history().where(~F.col(DELETED))
-        held = claims.join(broadcast_if_small(ids), "id", "left_semi")
-        return _newest_claims(held).toDF("id", "former_key", "former_version")
+    def _file(self, accounts: DataFrame, batch: str) -> int | None:
+        entries = accounts.select("id", "newest.*", F.explode("been").alias("bucket"))
+        withdrawn = ~F.col("bucket").eqNullSafe(_bucket(F.col("email_key")))
+        in_order = entries.sortWithinPartitions("bucket")
+        return self.entries.upsert(in_order, F.col("version"), batch, deleted=withdrawn)
 
 
-def _newest_claims(claims: DataFrame) -> DataFrame:
-    return latest_per_key(claims, ["id"], ["email_key", VERSION], F.col(VERSION))
+def _bucket(email_key: Column) -> Column:
+    return F.when(email_key.isNotNull(), F.pmod(F.xxhash64(email_key), F.lit(EMAIL_BUCKETS)))

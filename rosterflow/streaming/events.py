@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.functions.ids import digest_of_texts
-from rosterflow.operators.groups import thin_out_copies
 from rosterflow.operators.messages import accepted_users, decode_messages
 from rosterflow.schemas import INSTANT, LONG, MESSAGE_FIELDS, POSITION, TEXT, schema_of
 from rosterflow.sources.batch_folder import BatchFolder
@@ -13,6 +12,8 @@ from rosterflow.streaming.backlog import Backlog, start_reading
 from rosterflow.streaming.monitors import with_lateness
 from rosterflow.streaming.runtime import MicroBatch, Schedule, start_stateful_stream
 
+COPY_SALTS = 256
+
 EVENT_SCHEMA = schema_of(*MESSAGE_FIELDS, kafka_ts=INSTANT)
 RECEIPT_SCHEMA = schema_of(
     partition_id=LONG, msg_offset=LONG, id=TEXT, batch_id=LONG, ingested_at=INSTANT
@@ -26,16 +27,22 @@ def start_unique_events(
 
     An event is an id, a sender's time and 11 profile values. The state holds a digest of each, for
     good or, if ``lateness`` is given, for that long; messages older than that are then ignored.
+
+    Copies are first removed within each of a few groups of input tasks, so that those of a hot
+    event do not all meet in one task. An aggregation would do that in one shuffle, but would have
+    to keep every event's fields in its state.
     """
     digest = digest_of_texts(*MESSAGE_FIELDS, F.unix_micros("msg_ts").cast("string"))
     sent = accepted_users(messages).select(*MESSAGE_FIELDS, "msg_ts", digest.alias("event"))
     events = (
-        with_lateness(thin_out_copies(sent, "event"), lateness)
+        with_lateness(sent, lateness)
+        .withColumn("salt", F.spark_partition_id() % COPY_SALTS)
         # The time is named again because state can only be freed by a column of its key.
+        .dropDuplicates(["event", "msg_ts", "salt"])
         .dropDuplicates(["event", "msg_ts"])
         .withColumnRenamed("msg_ts", "kafka_ts")
     )
-    return start_stateful_stream(events, sink, schedule)
+    return start_stateful_stream(events, sink.append, schedule)
 
 
 def start_receipts(

@@ -1,8 +1,8 @@
 """Stateful views of the user topic.
 
-Each monitor aggregates the stream, which collapses hot ids and repeated rows before the shuffle,
-and appends the groups that a micro-batch changed to a folder. Every group's state has a fixed size.
-``report`` reads that folder and may be called at any time, also from another process.
+Each monitor aggregates the stream, which collapses hot ids before the shuffle, with a state of fixed
+size per group. A micro-batch looks only at the groups that it touches and appends what it finds to a
+folder. ``report`` sums up those findings and may be called at any time, also from another process.
 
 By default no message is ever too late, so state is kept for good. With ``lateness``, an interval
 such as ``"7 days"``, older messages are ignored and their state is freed.
@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rosterflow.functions.offsets import block_of, offset_bit
-from rosterflow.functions.times import MINUTE
+from rosterflow.functions.times import HOUR, MINUTE, period_start
 from rosterflow.operators.messages import accepted_users, decode_messages
-from rosterflow.schemas import INSTANT, LONG, schema_of
+from rosterflow.schemas import INSTANT, LONG, POSITION, schema_of
 from rosterflow.sources.batch_folder import BatchFolder
 from rosterflow.streaming.runtime import Schedule, start_stateful_stream
+from rosterflow.workspace import broadcast_if_small, cached
 
 # A one-hour window, moved every ten minutes, raises an alert if it has at least 20 rows and more
 # than a fifth of them are dropped.
@@ -47,7 +47,7 @@ class Monitor(ABC):
     def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start following a stream of messages."""
         groups = self._aggregate(with_lateness(messages, self.lateness))
-        return start_stateful_stream(groups, self.updates, schedule, "update")
+        return start_stateful_stream(groups, self._note, schedule, "update")
 
     @abstractmethod
     def report(self) -> DataFrame:
@@ -55,7 +55,11 @@ class Monitor(ABC):
 
     @abstractmethod
     def _aggregate(self, messages: DataFrame) -> DataFrame:
-        """The streaming aggregation, with the columns of ``schema``."""
+        """The streaming aggregation."""
+
+    def _note(self, touched: DataFrame, batch: str) -> int | None:
+        """Write the findings, with the columns of ``schema``, from the groups that a batch touched."""
+        return self.updates.append(touched, batch)
 
 
 class RejectRateMonitor(Monitor):
@@ -86,93 +90,118 @@ class BurstMonitor(Monitor):
     """Runs of two or more messages for one user with at most ``BURST_GAP`` between neighbours.
 
     Time is cut into slots as long as the gap, so a user's messages in one slot always belong to
-    one burst. The stream keeps each slot's first and last time, and one bit per offset so that a
-    repeated row counts once. Unlike a session window, this needs no watermark and does not send
-    all messages of a hot user to one task. A late message only touches its own slot; the report
-    chains the slots, of which even the busiest user has 144 a day.
+    one burst. The stream follows every two neighbouring slots together, and notes a slot in the
+    very batch in which it becomes part of a burst; lone messages are never written. Unlike a session
+    window, this needs no watermark and does not send all messages of a hot user to one task. The
+    report joins the noted slots end to end, of which even the busiest user has 144 a day.
     """
 
-    schema = schema_of(
-        "id",
-        slot=INSTANT,
-        partition_id=LONG,
-        block=LONG,
-        first_ts=INSTANT,
-        last_ts=INSTANT,
-        messages=LONG,
-    )
+    schema = schema_of("id", first_ts=INSTANT, last_ts=INSTANT, messages=LONG)
 
     def report(self) -> DataFrame:
         slots = Window.partitionBy("id").orderBy("slot")
-        pause = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(slots))
         return (
             self.updates.read()
-            .groupBy("id", "slot", "partition_id", "block")
+            .groupBy("id", period_start("first_ts", BURST_GAP).alias("slot"))
             .agg(*_span(F.max("messages")))
-            .groupBy("id", "slot")
-            .agg(*_span(F.sum("messages")))
-            .withColumn("after_pause", pause > BURST_GAP)
+            .withColumn("after_pause", _apart(F.lag("last_ts").over(slots), F.col("first_ts")))
             .withColumn("burst", F.count_if("after_pause").over(slots))
             .groupBy("id", "burst")
             .agg(*_span(F.sum("messages")))
-            .where(F.col("messages") > 1)
             .drop("burst")
         )
 
     def _aggregate(self, messages: DataFrame) -> DataFrame:
+        def slot(holds: Column) -> Column:
+            sent = F.when(holds, F.col("msg_ts"))
+            return F.struct(F.min(sent), F.max(sent), F.count(sent)).cast(self.schema[1:])
+
+        in_first = F.col("window.start") == period_start("msg_ts", BURST_GAP)
+        linked = ~_apart(F.col("first.last_ts"), F.col("second.first_ts"))
+        bursting = F.filter(F.array("first", "second"), lambda one: (one.messages > 1) | linked)
+        two_slots = F.window("msg_ts", f"{2 * BURST_GAP} microseconds", f"{BURST_GAP} microseconds")
         return (
             accepted_users(messages, fields=())
-            .groupBy(
-                "id",
-                F.window("msg_ts", f"{BURST_GAP} microseconds"),
-                "partition_id",
-                block_of().alias("block"),
-            )
-            .agg(
-                F.min("msg_ts").alias("first_ts"),
-                F.max("msg_ts").alias("last_ts"),
-                F.bit_count(F.bit_or(offset_bit())).cast("long").alias("messages"),
-            )
-            .withColumn("slot", F.col("window.start"))
+            .select("id", "msg_ts", *POSITION)
+            .dropDuplicates(["msg_ts", *POSITION])
+            .withColumn("window", two_slots)
+            .groupBy("id", "window")
+            .agg(slot(in_first).alias("first"), slot(~in_first).alias("second"))
+            .select("id", F.inline(bursting))
         )
 
 
 class SignUpMonitor(Monitor):
     """Per hour, the users seen for the first time, seen again, or already in ``stored_users``.
 
-    The stream notes each hour in which an id is seen. Which of them is the first is settled by the
-    report, because a late message can still move it.
+    The state knows which batch first saw each id, and first saw it in each hour, so a batch writes
+    just its additions to the hourly counts. Only if a late message moves an id's first hour is a
+    row written for that id. No user may be forgotten, so this monitor takes no ``lateness``.
     """
 
-    schema = schema_of("id", hour_start=INSTANT)
+    schema = schema_of(
+        "id", hour_start=INSTANT, moved_to=INSTANT, new_ids=LONG, unknown_ids=LONG, stored_ids=LONG
+    )
 
-    def __init__(self, stored_users: DataFrame, location: str, lateness: str | None = None):
-        super().__init__(stored_users.sparkSession, location, lateness)
+    def __init__(self, stored_users: DataFrame, location: str):
+        super().__init__(stored_users.sparkSession, location)
         self._stored_ids = stored_users.select("id", F.lit(True).alias("stored"))
 
     def report(self) -> DataFrame:
-        unknown, is_first = F.col("stored").isNull(), F.col("hour_start") == F.col("first_hour")
+        noted, is_move = self.updates.read(), F.col("id").isNotNull()
+        there_not_here = F.stack(F.lit(2), "moved_to", F.lit(1), "hour_start", F.lit(-1))
+        corrections = (
+            noted.where(is_move)
+            .groupBy("id", "hour_start")
+            .agg(F.min("moved_to").alias("moved_to"))
+            .select(there_not_here.alias("hour_start", "new_ids"))
+        )
         return (
-            self.updates.read()
-            .distinct()
-            .withColumn("first_hour", F.min("hour_start").over(Window.partitionBy("id")))
-            .join(self._stored_ids, "id", "left")
+            noted.where(~is_move)
+            .unionByName(corrections, allowMissingColumns=True)
             .groupBy("hour_start")
             .agg(
-                F.count_if(unknown & is_first).alias("new_ids"),
-                F.count_if(unknown & ~is_first).alias("returning_ids"),
-                F.count_if(~unknown).alias("stored_ids"),
+                F.sum("new_ids").alias("new_ids"),
+                (F.sum("unknown_ids") - F.sum("new_ids")).alias("returning_ids"),
+                F.sum("stored_ids").alias("stored_ids"),
             )
         )
 
     def _aggregate(self, messages: DataFrame) -> DataFrame:
+        """One group per id and hour, and one per id, whose ``hour`` is null."""
         return (
             accepted_users(messages, fields=())
-            .groupBy("id", F.window("msg_ts", "1 hour"))
-            .count()
-            .withColumn("hour_start", F.col("window.start"))
+            .withColumns({"sent": period_start("msg_ts", HOUR), "seen": F.current_timestamp()})
+            .withColumn("hour", F.explode(F.array("sent", F.lit(None))))
+            .groupBy("id", "hour")
+            .agg(
+                F.min(F.struct("seen", "sent")).alias("debut"),
+                F.min("sent").alias("earliest"),
+                F.max("seen").alias("now"),
+            )
         )
 
+    def _note(self, touched: DataFrame, batch: str) -> int | None:
+        is_new, whole_id = F.col("debut.seen") == F.col("now"), F.col("hour").isNull()
+        moved, unknown = F.col("earliest") < F.col("debut.sent"), F.col("stored").isNull()
+        with cached(touched.where(is_new | moved)) as changes:
+            ids = broadcast_if_small(changes.select("id"))
+            findings = (
+                changes.join(self._stored_ids.join(ids, "id", "left_semi"), "id", "left")
+                .where(is_new | unknown)
+                .groupBy(
+                    F.when(moved, F.col("id")).alias("id"),
+                    F.col("debut.sent").alias("hour_start"),
+                    F.when(moved, F.col("earliest")).alias("moved_to"),
+                )
+                .agg(
+                    F.count_if(is_new & whole_id & unknown).alias("new_ids"),
+                    F.count_if(~whole_id & unknown).alias("unknown_ids"),
+                    F.count_if(~whole_id & ~unknown).alias("stored_ids"),
+                )
+            )
+            return self.updates.append(findings, batch)
+
 
 def with_lateness(messages: DataFrame, lateness: str | None) -> DataFrame:
     """Put a watermark on the sender's time, unless ``lateness`` is unlimited."""
@@ -185,3 +214,7 @@ def _span(messages: Column) -> tuple[Column, ...]:
         F.max("last_ts").alias("last_ts"),
         messages.alias("messages"),
     )
+
+
+def _apart(earlier: Column, later: Column) -> Column:
+    return F.unix_micros(later) - F.unix_micros(earlier) > BURST_GAP

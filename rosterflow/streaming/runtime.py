@@ -1,18 +1,21 @@
 """Starting, awaiting and restarting checkpointed streams."""
 
+import json
 import logging
 import signal
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Event
+from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.operators.runs import RUN_RETRIES
-from rosterflow.sources.batch_folder import BatchFolder
+from rosterflow.session import temporary_settings
 from rosterflow.sources.files import SharedFiles
 from rosterflow.workspace import new_folder
 
@@ -48,10 +51,14 @@ class Schedule:
 
     ``every`` is an interval such as ``"10 seconds"``. Batches never overlap, and missed ticks are
     not made up. Without it, the stream works off what is there and then stops.
+
+    Spark passes in silence over a file that is gone by the time its batch starts. For a file stream,
+    ``lost_files`` makes such a batch ``fail``, or ``log`` the files and go on.
     """
 
     checkpoint: str
     every: str | None = None
+    lost_files: Literal["fail", "log"] | None = None
 
 
 def single_run(spark: SparkSession) -> Schedule:
@@ -81,6 +88,10 @@ def start_stream(
     """Call ``write`` with every micro-batch. If it raises, the batch is left uncommitted."""
 
     def write_batch(batch_rows: DataFrame, number: int) -> None:
+        if schedule.lost_files and (lost := _lost_files(spark, schedule.checkpoint, number)):
+            if schedule.lost_files == "fail":
+                raise FileNotFoundError(f"{len(lost)} files expired unread: {lost}")
+            log.error("batch %d skips %d files that expired unread: %s", number, len(lost), lost)
         context = batch_rows.sparkSession.sparkContext
         write(batch_rows, MicroBatch(context.getLocalProperty("sql.streaming.queryId"), number))
 
@@ -88,19 +99,25 @@ def start_stream(
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(write_batch)
     mounted = SharedFiles(spark, schedule.checkpoint).is_mounted()
-    with _defaults(spark, STREAM_DEFAULTS | (MOUNTED_CHECKPOINT_DEFAULTS if mounted else {})):
+    defaults = STREAM_DEFAULTS | (MOUNTED_CHECKPOINT_DEFAULTS if mounted else {})
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    # A stream keeps the settings that are in force when it starts.
+    with temporary_settings(spark, unset):
         query = writer.start(checkpointLocation=schedule.checkpoint)
     log.info("stream %s started with checkpoint %s", query.id, schedule.checkpoint)
     return query
 
 
 def start_stateful_stream(
-    rows: DataFrame, sink: BatchFolder, schedule: Schedule, output_mode: str = "append"
+    rows: DataFrame,
+    append: Callable[[DataFrame, str], int | None],
+    schedule: Schedule,
+    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Append the output of a stream with state to ``sink``, each micro-batch once."""
+    """Hand the output of a stream with state to a sink's ``append``, which takes each batch once."""
 
     def write(batch_rows: DataFrame, batch: MicroBatch) -> None:
-        if sink.append(batch_rows, batch.name) is None:
+        if append(batch_rows, batch.name) is None:
             # The sink has this batch already, but the state only takes in rows that are computed.
             batch_rows.write.save(format="noop", mode="append")
 
@@ -173,14 +190,10 @@ def stop_on_signals() -> Iterator[Event]:
             signal.signal(number, handler)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment; a stream keeps those in force when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _lost_files(spark: SparkSession, checkpoint: str, batch: int) -> list[str]:
+    """The files that a stream's checkpoint assigns to a micro-batch and that are gone."""
+    offset = SharedFiles(spark, checkpoint).read_text(f"{checkpoint}/offsets/{batch}")
+    entry = json.loads(offset.splitlines()[-1])["logOffset"]
+    listing = spark.read.json(f"{checkpoint}/sources/0/{entry}{{,.compact}}", "path string, batchId long")
+    paths = [unquote(row.path) for row in listing.where(listing.batchId == entry).collect()]
+    return [path for path in paths if not SharedFiles(spark, path).exists(path)]

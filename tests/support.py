@@ -79,6 +79,16 @@ def assert_same_rows(actual: list[dict], expected: list[dict], unchecked: tuple[
     assert not surplus and not missing, f"surplus: {surplus[:3]}\nmissing: {missing[:3]}"
 
 
+def rows_read_and_written(spark: SparkSession) -> Counter:
+    """For each recent stage, the rows that it took from storage or put there."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    jvm, quantiles = spark._jvm, spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, quantiles, jvm.java.util.ArrayList())
+    recent = map(stages.apply, range(min(stages.size(), 50)))
+    return Counter({one.stageId(): one.inputRecords() + one.outputRecords() for one in recent})
+
+
 def counter_version(number: int) -> Column:
     return F.array(F.lit(number).cast("long"))
 
