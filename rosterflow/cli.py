@@ -53,6 +53,9 @@ def build_parser() -> ArgumentParser:
 
     add(commands.fetch, _stream_options, _landing_options, _fetcher_options)
     add(commands.publish, _topic_options, _stream_options, _landing_options, _publisher_options)
+    ingest = add(commands.ingest, _topic_options)
+    ingest.add_argument("--responses", required=True, help="Parquet files of API responses")
+    ingest.add_argument("--report", required=True, help="new folder for one row per run")
     add(commands.consume, _topic_options, _stream_options, _name_options, _consumer_options)
     backfill = add(commands.backfill, _table_options)
     backfill.add_argument("--dumps", required=True, help="Parquet files of dump lines")

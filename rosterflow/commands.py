@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.plans.registry import all_jobs
-from rosterflow.schemas import DEAD_LETTER_SCHEMA, DUMP_LINE_SCHEMA
+from rosterflow.schemas import DEAD_LETTER_SCHEMA, DUMP_LINE_SCHEMA, RESPONSE_SCHEMA
 from rosterflow.sources import catalog
 from rosterflow.sources.backfill import backfill as load_dumps
 from rosterflow.sources.batch_folder import BatchFolder
@@ -46,6 +46,14 @@ def publish(spark: SparkSession, args: Namespace) -> None:
         run_with_retries(start, args.retries, args.retry_seconds, stop)
 
 
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Publish the responses of finished runs at once, and end with an error if a run had none."""
+    responses = spark.read.schema(RESPONSE_SCHEMA).parquet(args.responses, recursiveFileLookup=True)
+    runs = Publisher(_topic(spark, args), stable_ids=True).publish_runs(responses, args.report)
+    if failed := runs.where("run_status = 'failed'").count():
+        raise SystemExit(f"{failed} runs had no usable response; see {args.report}")
+
+
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Upsert the topic's messages into the user table, which is created if absent."""
     if args.cassandra:

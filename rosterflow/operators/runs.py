@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from rosterflow.functions.times import DAY, MINUTE, millis_between, period_number, period_start
 from rosterflow.operators.ordered import max_before, scan_in_order
 from rosterflow.operators.records import with_fault
-from rosterflow.operators.responses import describe_records, open_responses, response_records
+from rosterflow.operators.responses import (
+    RESPONSE_FAULTS,
+    describe_records,
+    open_responses,
+    response_records,
+)
 from rosterflow.workspace import materialize
 
 # A run asks for 50 records and is retried up to three times.
@@ -23,6 +28,33 @@ def response_stats(opened: DataFrame) -> DataFrame:
     )
 
 
+def run_report(opened: DataFrame) -> DataFrame:
+    """Per run: its ``run_status``, its record counts, and its unusable responses by reason.
+
+    A run without a usable response has ``failed``, and null counts rather than zeros. The others
+    are ``empty``, ``all_rejected`` or ``published``.
+    """
+    listed = F.posexplode_outer("records").alias("record_no", "record")
+    reason, answered = F.col("reason"), F.bool_or(F.col("reason").isNull())
+    success, total = F.count_if(F.col("fault").isNull()), F.count("record_no")
+    status = (
+        F.when(~answered, "failed")
+        .when(total == 0, "empty")
+        .when(success == 0, "all_rejected")
+        .otherwise("published")
+    )
+    counts = {"success": success, "failed": total - success, "total": total}
+    return (
+        with_fault(opened.select("run_id", "reason", listed))
+        .groupBy("run_id")
+        .agg(
+            status.alias("run_status"),
+            *(F.when(answered, count).alias(name) for name, count in counts.items()),
+            *(F.count_if(reason == name).alias(name) for name in RESPONSE_FAULTS),
+        )
+    )
+
+
 def first_records_of_runs(responses: DataFrame, limit: int = RECORDS_PER_RUN) -> DataFrame:
     """The first ``limit`` list elements of each run over all its tries, valid or not.
 

@@ -92,6 +92,17 @@ def publish_users(spark: SparkSession, data_dir: str, location: str | None = Non
     )
 
 
+def surface_failed_runs(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Publish what can be published, and store a report in which no outage looks like a quiet run.
+
+    The ``ingest`` command does the same and also ends with an error if a run has failed.
+    """
+    publisher = Publisher(FolderTopic(spark, new_folder(spark, "topic")))
+    return publisher.publish_runs(_responses(spark, data_dir), location)
+
+
 def ingest_end_to_end(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Run the publisher, then the consumer on what it sent, and read the user table.
 

@@ -14,11 +14,11 @@ from rosterflow.operators.responses import (
     rejected_responses,
     response_records,
 )
-from rosterflow.operators.runs import response_stats
-from rosterflow.sources.batch_folder import BatchFolder
+from rosterflow.operators.runs import response_stats, run_report
+from rosterflow.sources.batch_folder import BatchFolder, new_batch
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.runtime import Schedule, start_stream
-from rosterflow.workspace import cached
+from rosterflow.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +47,11 @@ class Publisher:
             self._report(opened, run)
             return self._send(opened, run)
 
+    def publish_runs(self, responses: DataFrame, location: str | None = None) -> DataFrame:
+        """Publish all tries of some finished runs, then store their ``run_report`` and return it."""
+        self.publish(responses, new_batch())
+        return materialize(run_report(open_responses(responses)), "run-report", location)
+
     def start(self, responses: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Publish a stream of responses, one run per micro-batch."""
         return start_stream(responses, lambda rows, batch: self.publish(rows, batch.name), schedule)

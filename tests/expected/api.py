@@ -101,3 +101,14 @@ def publish_run_stats(data):
             total, failed = len(row["records"]), sum(bool(fault(raw)) for raw in row["records"])
             counts = {"success": total - failed, "failed": failed, "total": total}
             yield pick(row, "response_id", "run_id") | counts
+
+
+def surface_failed_runs(data):
+    reasons = "no_answer http_error bad_json not_object results_null results_not_list".split()
+    usable = grouped(publish_run_stats(data), "run_id")
+    for run, tries in grouped(opened(data), "run_id").items():
+        row = {name: sum(one["reason"] == name for one in tries) for name in reasons}
+        for name in ("success", "failed", "total"):
+            row[name] = sum(one[name] for one in usable[run]) if run in usable else None
+        status = "published" if row["success"] else "all_rejected" if row["total"] else "empty"
+        yield row | {"run_id": run, "run_status": status if run in usable else "failed"}

@@ -62,6 +62,17 @@ def test_from_landing_folder_to_sql(command, tmp_path):
     assert "|ada1" in command(f"sql {table} --width 0", "SELECT username FROM created_users")
 
 
+def test_a_failed_run_ends_the_ingest_with_an_error_after_the_others(command, spark, tmp_path):
+    landed = [response(1, [record()]), response(2, [record()], status_code=503)]
+    land(tmp_path / "landing", "api_responses", landed)
+    line = f"ingest --responses {tmp_path}/landing --topic-folder {tmp_path}/topic"
+    with pytest.raises(SystemExit, match="1 runs had no usable response"):
+        command(f"{line} --report {tmp_path}/report")
+    report = spark.read.parquet(f"{tmp_path}/report").select("run_id", "run_status")
+    assert dict(report.collect()) == {1: "published", 2: "failed"}
+    assert spark.read.parquet(f"{tmp_path}/topic", recursiveFileLookup=True).count() == 1
+
+
 def test_a_job_writes_its_result_and_never_over_an_earlier_one(command, spark, tmp_path, odd_data):
     line = f"run profile_user_table --data {odd_data.path} --output {tmp_path}/out"
     command(line)

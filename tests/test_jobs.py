@@ -23,6 +23,7 @@ EXACT_JOBS = {
     api.run_retry_outcomes: (),
     api.missed_schedule_minutes: (),
     api.publish_run_stats: (),
+    api.surface_failed_runs: (),
     dumps.flatten_users: (),
     dumps.quarantine_raw_users: (),
     dumps.raw_path_presence: (),
