@@ -3,13 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Anchored with \z because $ would let a trailing line break through.
-_UUID = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
+_UUID = r"\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}"
 
 
 def is_uuid(text: Column) -> Column:
     """Whether ``text`` is 8-4-4-4-12 hex digits, in any case, and nothing else."""
-    return text.rlike(_UUID)
+    # Anchored with \z because $ would let a trailing line break through.
+    return text.rlike(rf"\A{_UUID}\z")
+
+
+def uuids_in(field: str) -> Column:
+    """Every UUID in a field's bytes, lower-cased, even where two overlap."""
+    characters = F.decode(F.col(field).cast("binary"), "ISO-8859-1")
+    found = F.regexp_extract_all(characters, F.lit(f"(?=({_UUID}))"))
+    return F.transform(found, lambda one: F.lower(one))
 
 
 def stable_uuid(*parts: Column | str) -> Column:

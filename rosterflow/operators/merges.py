@@ -1,5 +1,7 @@
 """Setting the topic's messages against a user table that already holds rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +15,17 @@ from rosterflow.operators.messages import accepted_users, judge_messages, messag
 from rosterflow.schemas import PROFILE_FIELDS
 
 
-def upserts_and_deletions(messages: DataFrame) -> DataFrame:
-    """Accepted users, and as ``deleted`` rows the null values whose key is a user id."""
+def deleted_id() -> Column:
+    """The user that a message deletes: its key, if that is a UUID and the value is null."""
     key = decode_utf8(F.col("msg_key"))
-    deleted = F.col("msg_value").isNull() & key.isNotNull() & is_uuid(key)
-    user_id = F.when(deleted, F.lower(key)).otherwise(F.col("id"))
+    return F.when(F.col("msg_value").isNull() & is_uuid(key), F.lower(key))
+
+
+def upserts_and_deletions(messages: DataFrame, fields: Sequence[str] = PROFILE_FIELDS) -> DataFrame:
+    """Accepted users, and as ``deleted`` rows the null values whose key is a user id."""
     return (
-        judge_messages(messages)
-        .withColumns({"deleted": deleted, "id": user_id})
+        judge_messages(messages, fields)
+        .withColumns({"deleted": deleted_id().isNotNull(), "id": F.coalesce(deleted_id(), "id")})
         .where(F.col("reason").isNull() | F.col("deleted"))
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.versions import base_version, message_version, sent_version
+from rosterflow.operators.erasure import HOLDINGS, erase, erasure_requests
 from rosterflow.operators.journal import keyed_writes
 from rosterflow.operators.merges import merge_cells, reconcile, upserts_and_deletions
 from rosterflow.operators.messages import accepted_users
@@ -80,6 +81,18 @@ def rebuild_user_table(
     return consume_into_user_table(spark, captured_topic(spark, data_dir), table.location)
 
 
+def erase_deleted_users(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Copy backup, journal and messages without the deleted users, and give a receipt per user.
+
+    Whatever mentions such a user goes, up to the time of the last deletion; the marks stay.
+    """
+    requests = erasure_requests(captured_topic(spark, data_dir, for_parsing=False).read())
+    tables = {name: read_input(spark, data_dir, name) for name in HOLDINGS}
+    return erase(tables, requests, location or new_folder(spark, "cleaned"))
+
+
 def _stored_table(spark: SparkSession, data_dir: str, location: str | None) -> KeyedTable:
     table = KeyedTable(spark, location or new_folder(spark, "users"))
     table.restore(read_input(spark, data_dir, "stored_users"))

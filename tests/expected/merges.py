@@ -22,14 +22,19 @@ def merge_messages_into_table(data):
     return table.values()
 
 
+def deletions(data):
+    return with_table_ids(
+        [
+            row | {"id": row["msg_key"].decode(errors="replace")}
+            for row in topic_rows(data)
+            if row["msg_value"] is None and row["msg_key"]
+        ]
+    )
+
+
 def merge_with_deletes(data):
-    marks = [
-        row | {"id": row["msg_key"].decode(errors="replace")}
-        for row in topic_rows(data)
-        if row["msg_value"] is None and row["msg_key"]
-    ]
     table = _stored(data)
-    for row in sorted(accepted(data) + with_table_ids(marks), key=message_order):
+    for row in sorted(accepted(data) + deletions(data), key=message_order):
         table[row["id"]] = None if row["msg_value"] is None else pick(row, *MESSAGE_FIELDS)
     return filter(None, table.values())
 
