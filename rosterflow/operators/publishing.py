@@ -81,13 +81,17 @@ def record_messages(records: DataFrame, stable_ids: bool = False) -> DataFrame:
 
 def user_messages(users: DataFrame, header_columns: tuple[str, ...] = ()) -> DataFrame:
     """One message per user in the wire format, ready for ``Topic.send``."""
-    headers = [F.struct(F.lit(name), F.col(name).cast("string")) for name in header_columns]
     return users.select(
-        wire_json().cast("binary").alias("msg_value"),
-        F.array(*headers).cast(HEADERS).alias("headers"),
+        wire_json().cast("binary").alias("msg_value"), as_headers(header_columns).alias("headers")
     )
 
 
+def as_headers(columns: Sequence[str]) -> Column:
+    """One message header per column, with its name and its value as text."""
+    headers = [F.struct(F.lit(name), F.col(name).cast("string")) for name in columns]
+    return F.array(*headers).cast(HEADERS)
+
+
 def published_records(messages: DataFrame, fields: Sequence[str] = PROFILE_FIELDS) -> DataFrame:
     """Trace the publisher's messages back: the record behind each, its id and its ``fields``."""
     return decode_messages(messages, fields).select(

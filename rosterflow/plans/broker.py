@@ -1,14 +1,22 @@
 """Jobs on the health of the broker's topics: order, losses, load and retention."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterflow.learning.anomalies import flag_anomalies, hourly_traffic
-from rosterflow.operators import sketches, topic_audit
+from rosterflow.operators import rekeying, sketches, topic_audit
 from rosterflow.operators.messages import accepted_users
+from rosterflow.operators.publishing import header
+from rosterflow.schemas import POSITION
 from rosterflow.sources.archive import MessageArchive, expiring_messages
 from rosterflow.sources.datasets import captured_topic, read_input
+from rosterflow.sources.topics import FolderTopic
 from rosterflow.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lost offsets that a consumer passes over in silence.
@@ -69,5 +77,30 @@ def detect_feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_anomalies(hourly_traffic(captured_topic(spark, data_dir).read()))
 
 
+def rekey_topic(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    partitions: int = rekeying.KEYED_PARTITIONS,
+) -> DataFrame:
+    """Copy users and deletions to a topic keyed by id, which keeps each user's messages in order.
+
+    The result is the new topic, with each message's old and new position.
+    """
+    old = captured_topic(spark, data_dir).read()
+    new = FolderTopic(spark, location or new_folder(spark, "keyed-topic"))
+    copied = new.fill(rekeying.rekeyed(old, partitions))
+    left = old.select(*POSITION).distinct().count() - copied
+    log.info("copied %d messages and left %d behind", copied, left)
+    return new.read().select(
+        *(header(name).cast("long").alias(name) for name in ("source_partition", "source_offset")),
+        "msg_key",
+        "msg_value",
+        "msg_ts",
+        F.col("partition_id").alias("new_partition"),
+        F.col("msg_offset").alias("new_offset"),
+    )
+
+
 def _accepted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_users(captured_topic(spark, data_dir).read(), fields=())

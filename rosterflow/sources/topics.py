@@ -124,6 +124,12 @@ class FolderTopic:
         )
         return folder.append(placed, batch, record_offsets)
 
+    def fill(self, messages: DataFrame) -> int:
+        """Start a new topic, all at once, with messages that have their positions; count them."""
+        if self._files().exists(self.path):
+            raise FileExistsError(f"{self.path} exists already")
+        return BatchFolder(self.spark, self.path, TOPIC_SCHEMA).append(messages, new_batch())
+
     def _files(self) -> SharedFiles:
         return SharedFiles(self.spark, self.path)
 
