@@ -40,16 +40,27 @@ class MatchModel:
 
 
 def compare_pairs(pairs: DataFrame, users: DataFrame) -> DataFrame:
-    """The pairs whose accounts both exist, with their ``data_split`` and ``agreement`` vector.
+    """The pairs whose accounts both exist, with their ``data_split`` and ``agreement`` vector."""
+    return with_agreement(split_pairs(pairs), users).select(
+        "pair_id", "same_person", "data_split", "agreement"
+    )
+
+
+def split_pairs(pairs: DataFrame) -> DataFrame:
+    """Add each pair's ``data_split``."""
+    return pairs.withColumn("data_split", data_split("pair_id", "same_person"))
+
+
+def with_agreement(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the ``agreement`` of the accounts ``id_a`` and ``id_b``, where both exist.
 
     Both sides of the joins are plain shuffles, so adaptive execution splits a much-paired account.
     """
-    clues = _clues()
-    read = {name: F.col("clues")[index] for index, name in enumerate(clues)}
+    read = {name: F.col("clues")[index] for index, name in enumerate(clues())}
     # Values that are only tested for equality travel as hashes; a picture can be 70 KB long.
     hashes = F.array(*[F.when(clue != "", F.xxhash64(clue)) for clue in read.values()])
     texts = F.array(*[F.nullif(read[name], F.lit("")) for name in TYPO_CLUES])
-    accounts = with_computed(users, "clues", F.array(*clues.values())).select("id", hashes, texts)
+    accounts = with_computed(users, "clues", F.array(*clues().values())).select("id", hashes, texts)
     joined = pairs.join(accounts.toDF("id_a", "hashes_a", "texts_a"), "id_a").join(
         accounts.toDF("id_b", "hashes_b", "texts_b"), "id_b"
     )
@@ -57,12 +68,7 @@ def compare_pairs(pairs: DataFrame, users: DataFrame) -> DataFrame:
         F.zip_with("hashes_a", "hashes_b", lambda a, b: _vote(a == b)),
         F.zip_with("texts_a", "texts_b", lambda a, b: _vote(F.levenshtein(a, b, TYPO_EDITS) >= 0)),
     )
-    return joined.select(
-        "pair_id",
-        "same_person",
-        data_split("pair_id", "same_person").alias("data_split"),
-        agreement.alias("agreement"),
-    )
+    return joined.select(*pairs.columns, agreement.alias("agreement"))
 
 
 def fit_match_model(compared: DataFrame) -> MatchModel:
@@ -76,14 +82,15 @@ def fit_match_model(compared: DataFrame) -> MatchModel:
     return MatchModel(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
 
-def _clues() -> dict[str, Column]:
-    clues = {name: F.lower(F.trim(name)) for name in PROFILE_FIELDS}
+def clues() -> dict[str, Column]:
+    """What is compared of an account: its tidied fields, and the ``DERIVED_CLUES``."""
+    fields = {name: F.lower(F.trim(name)) for name in PROFILE_FIELDS}
     derived = (
-        F.substring_index(clues["dob"], "t", 1),
-        F.regexp_replace(F.substring_index(clues["email"], "@", 1), r"\d", ""),
+        F.substring_index(fields["dob"], "t", 1),
+        F.regexp_replace(F.substring_index(fields["email"], "@", 1), r"\d", ""),
         F.regexp_replace("phone", r"\D", ""),
     )
-    return clues | dict(zip(DERIVED_CLUES, derived, strict=True))
+    return fields | dict(zip(DERIVED_CLUES, derived, strict=True))
 
 
 def _vote(agrees: Column) -> Column:

@@ -4,7 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterflow.learning.account_matching import compare_pairs, fit_match_model
+from rosterflow.learning import people
+from rosterflow.learning.account_matching import compare_pairs, fit_match_model, split_pairs
 from rosterflow.learning.holdout import evaluate
 from rosterflow.operators import accounts
 from rosterflow.operators.messages import decode_messages, message_text
@@ -94,5 +95,23 @@ def learn_account_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("pair_id", "data_split", "score", "predicted")
 
 
+def consolidate_people(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Find each person's accounts with the learned matcher, and merge their profiles.
+
+    Writes the tables ``people`` and ``accounts`` under ``location``, and returns every account with
+    its person. Only the train pairs are learned from; the errors on the held-out ones are logged.
+    """
+    users, pairs = _users(spark, data_dir), read_input(spark, data_dir, "account_pairs")
+    location = location or new_folder(spark, "people")
+    model = fit_match_model(compare_pairs(pairs, users))
+    owners = materialize(people.assign_people(users, model), "accounts", f"{location}/accounts")
+    profiles = materialize(people.merge_profiles(users, owners), "people", f"{location}/people")
+    judged = people.judge_pairs(split_pairs(pairs), owners)
+    log.info("people: %s", evaluate(judged, "same_person", "predicted"))
+    return owners.join(profiles, "person_id").select("id", *profiles.columns)
+
+
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "stored_users")
