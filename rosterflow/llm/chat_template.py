@@ -1,6 +1,6 @@
 r"""The text form of a conversation, in which no message can pass for a turn marker.
 
-A turn is ``<|im_start|>ROLE\nTEXT<|im_end|>\n``. In a text, ``<|`` is written ``<\|``, and a ``<\|``
+A turn is ``<|im_start|>ROLE\nTEXT<|im_end|>\n``. In a text, ``<|`` becomes ``<\|``, and a ``<\|``
 that was there already gains one more backslash. All other text stays as it is. Roles are
 percent-encoded.
 """

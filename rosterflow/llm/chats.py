@@ -10,7 +10,7 @@ sequence number ``seq``, a ``kind``, and as far as it needs them a ``role``, a `
 - ``regenerate``: what was there is discarded, and the message begins anew with the text.
 - ``delete``: the message is gone, until it begins anew.
 
-The log is shuffled once, by conversation and part. A part is a stretch of consecutive turns, so that
+The log is shuffled once, by conversation and part. A part is a run of consecutive turns, so that
 no conversation has to fit one task or one row; nearly all conversations have a single part.
 """
 

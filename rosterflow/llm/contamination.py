@@ -47,16 +47,18 @@ def find_leaks(
     wanted = broadcast_if_small(index.select("hash"), BROADCAST_WINDOWS)
 
     texts = docs.select(document_key().alias("doc"), tokens("text").alias("tokens"))
-    hits = _windows(texts, widths).join(wanted, "hash", "left_semi").join(index, ["hash", "verbatim"])
+    shared = _windows(texts, widths).join(wanted, "hash", "left_semi")
+    hits = shared.join(index, ["hash", "verbatim"])
+    changed = spelling(F.col("asked")) != spelling(F.col("found"))
     needed = F.least(F.lit(min_tokens), F.ceil(F.col("item_tokens") * min_share))
     return (
         _passages(hits)
         .select("doc", "item", F.inline_outer(F.when(_consistent(F.col("pairs")), F.col("pairs"))))
-        .withColumn("changed", spelling(F.col("asked")) != spelling(F.col("found")))
+        .withColumn("changed_at", F.when(changed, F.col("item_at")))
         .groupBy("doc", "item")
         .agg(
             F.size(F.collect_set("item_at")).alias("matched_tokens"),
-            F.size(F.collect_set(F.when(F.col("changed"), F.col("item_at")))).alias("changed_slots"),
+            F.size(F.collect_set("changed_at")).alias("changed_slots"),
         )
         .select("doc.doc_id", "item.item_id", "item.item_tokens", "*")
         .withColumn("contaminated", F.col("matched_tokens") >= needed)
@@ -73,7 +75,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **criteria) -> Data
 def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
     """Each ``window`` of the ``tokens``, at ``at``, with its verbatim and its template ``hash``."""
     others = [name for name in texts.columns if name != "tokens"]
-    by_width = let(F.col("tokens"), lambda all_: F.array(*(rolling(all_, n, F.array) for n in widths)))
+    by_width = let(F.col("tokens"), lambda own: F.array([rolling(own, n, F.array) for n in widths]))
     members = [F.get("window", n) for n in range(max(widths))]
     hashes = F.stack(
         F.lit(2),

@@ -69,7 +69,7 @@ def scan_licenses(
 
 
 def _grams(texts: DataFrame, key: str, widths: list[int]) -> DataFrame:
-    """Every run of words of each of the ``widths``, with its position; a null run if it has none."""
+    """Every run of words of each of the ``widths``, with its position; null if there is none."""
     words = F.col("words")
     by_width = [
         F.struct(

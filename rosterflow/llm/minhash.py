@@ -45,7 +45,7 @@ class MinHash:
     """How texts become sets, which sets are similar, and how their signatures are banded.
 
     A text's set holds the 64-bit hashes of its runs of ``shingle_words`` words, or of all of its
-    words if it has fewer. Words lie between ASCII white space, with A to Z lower-cased. Two sets are
+    words if it has fewer. Words lie between ASCII white space, with A to Z lower-cased. Sets are
     similar if their intersection is at least ``percent`` of their union. There are as many bands as
     it takes for such a pair to share none with a probability below ``miss_rate``.
     """
@@ -78,7 +78,7 @@ class MinHash:
         return map_slices(or_empty(text), as_lists, "array<long>")
 
     def summary(self, text: Column | str) -> Column:
-        """A struct of the set's size ``n_shingles``, a ``digest`` of it, and its band ``buckets``."""
+        """A struct of the set's size ``n_shingles``, its ``digest`` and its band ``buckets``."""
         returns = "struct<n_shingles: long, digest: binary, buckets: array<long>>"
         return map_slices(or_empty(text), self._summarise, returns)
 

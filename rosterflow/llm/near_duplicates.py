@@ -41,8 +41,9 @@ def duplicate_groups(
 
     linked = materialize(nodes.select("node", "digest", "doc").join(components, "node"), "linked")
     firsts = with_group_leader(linked, ["component"], "doc").select("digest", "leader")
+    leader_or_itself = F.coalesce("leader", "doc").alias("first")
     first_of_set = materialize(
-        nodes.join(firsts, "digest", "left").select("digest", F.nvl("leader", "doc").alias("first")),
+        nodes.join(firsts, "digest", "left").select("digest", leader_or_itself),
         "group-firsts",
     )
     first = F.coalesce("first", "doc")
@@ -56,7 +57,7 @@ def duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """One row, unchanged, for each component of ``duplicate_groups``, even if that row is repeated."""
+    """One row, unchanged, for each component of ``duplicate_groups``, even if it is repeated."""
     exceptions = duplicate_groups(docs, minhash).where(~F.col("kept") | (F.col("copies") > 1))
     exceptions = materialize(exceptions.select("doc", "kept"), "duplicates")
     remaining, repeated = without(docs, exceptions), exceptions.where("kept")
@@ -79,7 +80,8 @@ def _candidate_groups(nodes: DataFrame) -> DataFrame:
     )
     ranked = sharing.select("node", "bucket").join(standing, "node")
     led = with_group_leader(ranked, ["bucket"], "standing")
-    return materialize(led.select(F.col("leader.node").alias("leader"), "node").distinct(), "groups")
+    groups = led.select(F.col("leader.node").alias("leader"), "node").distinct()
+    return materialize(groups, "candidate-groups")
 
 
 def _shingle_sets(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:

@@ -22,7 +22,7 @@ _LEAST_VARIANCE = 1e-4
 
 @dataclass(frozen=True)
 class Gaussian:
-    """A class's density times its prior, with the Cholesky factor of its covariance inverted once."""
+    """A class's density times its prior. The Cholesky factor of its covariance is inverted once."""
 
     mean: np.ndarray
     whitening: np.ndarray
@@ -74,7 +74,8 @@ class QualityModel:
 
         def regularised(covariance: np.ndarray) -> np.ndarray:
             blend = (1 - pooling) * covariance + pooling * pooled
-            return (1 - shrinkage) * blend + np.diag(shrinkage * pooled.diagonal() + _LEAST_VARIANCE)
+            variances = shrinkage * pooled.diagonal() + _LEAST_VARIANCE
+            return (1 - shrinkage) * blend + np.diag(variances)
 
         return cls({k: Gaussian.of(means[k], regularised(own[k]), priors[k]) for k in own})
 

@@ -4,7 +4,7 @@ A shard holds the documents whose hashed ids begin with the same bits. Starting
 everything, each bucket that is too large splits on the next bit, and the others stay as they are.
 So when a corpus grows, documents move only out of the shards that overflow.
 
-A bucket is numbered by its prefix with a 1 in front: bucket ``n`` splits into ``2n`` and ``2n + 1``.
+A bucket is numbered by its prefix with a 1 in front, so ``n`` splits into ``2n`` and ``2n + 1``.
 """
 
 from collections.abc import Iterator
@@ -54,7 +54,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, location: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Write one Parquet file per shard, in ``shard=N`` under the new ``location``; read them back."""
+    """Write one Parquet file per shard, in ``shard=N`` under a new ``location``; read them back."""
     sharded = assign_shards(docs, max_bytes)
     sharded.repartition("shard").write.partitionBy("shard").parquet(location)
     return docs.sparkSession.read.schema(sharded.schema).parquet(location)
@@ -108,7 +108,7 @@ def _directory(loads: DataFrame, max_bytes: int) -> Iterator[tuple[int, DataFram
 
 
 def _page(loads: DataFrame, shallowest: int, depth: int, max_bytes: int) -> DataFrame:
-    """Point each ``slot`` of ``depth`` bits at the first ``bucket`` above it that need not split."""
+    """Point each ``slot`` of ``depth`` bits at the shallowest ``bucket`` that need not split."""
     slots = loads.groupBy(_bucket_at(depth).alias("slot")).agg(
         F.sum("bytes").alias("bytes"), F.count("*").alias("addresses")
     )

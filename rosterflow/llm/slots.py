@@ -11,7 +11,7 @@ from rosterflow.llm.columns import let, or_empty
 FIXED, NUMBER, NAME, UNIT = range(4)
 _KIND_BITS = 2
 
-# A number with its separators, a word, a currency or per cent sign, or one Japanese or Chinese sign.
+# A number with its separators, a word, a currency or per cent sign, or one kana or Chinese sign.
 TOKEN = (
     r"[0-9]+(?:[.,][0-9]+){0,8}"
     r"|[\p{L}\p{M}&&[^぀-鿿]]+"

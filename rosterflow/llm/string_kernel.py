@@ -1,4 +1,4 @@
-"""A support vector machine on words, with the gap-weighted subsequence kernel of Lodhi et al. (2002).
+"""A support vector machine on words, with the subsequence kernel of Lodhi et al. (2002).
 
 Two words are alike as far as they share subsequences of three symbols, their beginning and end
 included. Each character that a subsequence skips multiplies its weight by ``decay``, so an inserted
@@ -98,7 +98,7 @@ class WordSvm:
     def fit(
         cls, kernel: SubsequenceKernel, words: Sequence[str], signs: np.ndarray, costs: np.ndarray
     ) -> "WordSvm":
-        """Separate words of sign 1 from words of sign -1 in the Nyström features of the landmarks."""
+        """Separate the words of sign 1 from those of sign -1 in the landmarks' Nyström features."""
         strengths, directions = np.linalg.eigh(kernel.matrix(kernel.landmarks))
         sound = strengths > 1e-4
         whitening = directions[:, sound] / np.sqrt(strengths[sound])
@@ -108,12 +108,12 @@ class WordSvm:
         return cls(kernel, known, by_landmark @ (whitening @ weights[:-1]), weights[-1])
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
-        """Positive for the words on the side of sign 1. The cost grows with the cube of a length."""
+        """Positive for words on the side of sign 1. The cost grows with the cube of a length."""
         return self.kernel.weigh(words, self.subsequences, self.values) + self.bias
 
 
 def _minimise_squared_hinge(features: np.ndarray, signs: np.ndarray, costs: np.ndarray):
-    """Newton's method: least squares on the examples within the margin, until those stay the same."""
+    """Newton's method: least squares on the examples within the margin, until those stay put."""
     within = np.ones(len(signs), bool)
     for _ in range(50):
         weighted = features[within].T * costs[within]

@@ -36,7 +36,8 @@ def _measure(texts: pa.Array) -> pa.Array:
     words = split_words(texts)
     n_words = words.per_text
     lines = pc.count_substring(texts, "\n").to_numpy() + 1
-    sizes = [n_words, words.total(pc.utf8_length(words.vocabulary)) / (n_words + 1), n_words / lines]
+    characters = words.total(pc.utf8_length(words.vocabulary))
+    sizes = [n_words, characters / (n_words + 1), n_words / lines]
     counts = [
         *_repeats(words),
         *(words.total(pc.match_substring_regex(words.vocabulary, p)) for p in WORD_KINDS.values()),

@@ -67,7 +67,7 @@ class ToxicityModel:
         return cls(svm, _logistic_curve(*map(np.array, zip(*sorted(examples)))))
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic; null and empty ones score as harmless ones."""
+        """The probability that a whole text is toxic; null and empty ones score as harmless."""
         if self.svm is None:
             return F.lit(0.0)
         intercept, *weights = self.curve
@@ -94,7 +94,11 @@ def _sample(docs: DataFrame, labels: DataFrame, docs_per_label: int) -> DataFram
 
 
 def _train(
-    toxic: Mapping[str, float], clean: Mapping[str, float], landmarks: int, decay: float, cost: float
+    toxic: Mapping[str, float],
+    clean: Mapping[str, float],
+    landmarks: int,
+    decay: float,
+    cost: float,
 ) -> WordSvm:
     """Fit the machine to words and their uses. The first words of each kind become landmarks.
 

@@ -50,7 +50,7 @@ def _against_leaders(groups: DataFrame, sets: DataFrame, minhash: MinHash) -> Da
     linked = minhash.similar(size - F.size("gained"), size + F.size("lost"))
     return (
         groups.join(sets, "node")
-        .join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("model")), "leader")
+        .join(sets.withColumnsRenamed({"node": "leader", "shingles": "model"}), "leader")
         .withColumns({"size": F.size("shingles").cast("long"), "gained": gained, "lost": lost})
         .select("leader", "node", "size", "gained", "lost", (~linked).alias("stray"))
     )

@@ -1,4 +1,4 @@
-"""Logs are replayed in sequence and rendered reversibly. All chat turns are made up for the test."""
+"""Logs are replayed in sequence and rendered reversibly. The turns are made up for the test."""
 
 import random
 from collections import defaultdict
@@ -17,7 +17,8 @@ EVENTS = (
 
 def log(spark, events: list[tuple]):
     padded = [(*event, *[None] * (9 - len(event))) for event in events]
-    return spark.createDataFrame(padded, EVENTS).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+    extra = dict.fromkeys(CLASHING, F.lit("extra"))
+    return spark.createDataFrame(padded, EVENTS).withColumns(extra)
 
 
 def replayed_one_by_one(events: list[tuple]) -> set[tuple]:

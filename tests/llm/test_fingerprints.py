@@ -1,7 +1,6 @@
 """Sketches are the low shingle hashes, merge exactly, and estimate containment well."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from rosterflow.llm.fingerprints import (
     as_text,

@@ -39,7 +39,7 @@ def families() -> list[str]:
         texts.append([edits.get(at, word) for at, word in enumerate(base)])
     texts += [drift[start : start + 100] for start in range(0, 300, 6)]
     texts += [made_up_words(3, 80) + made_up_words(n, rng.randint(3, 30)) for n in range(10, 90)]
-    texts += [made_up_words(4, 24), made_up_words(4, 21), made_up_words(5, 24), made_up_words(5, 20)]
+    texts += [made_up_words(seed, count) for seed, count in [(4, 24), (4, 21), (5, 24), (5, 20)]]
     rng.shuffle(texts)
     return [" ".join(words) for words in texts]
 

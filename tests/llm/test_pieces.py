@@ -29,7 +29,9 @@ def model():
 
 def merged_one_by_one(word: str, scores: dict[str, int]) -> list[str]:
     parts = list(word)
-    while merges := [(-scores[a + b], n) for n, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
+    while merges := [
+        (-scores[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores
+    ]:
         at = min(merges)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return parts

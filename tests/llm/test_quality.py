@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, rows_of
 def junk(seed: int) -> str:
     """Deliberately corrupted text, made up for the test."""
     words = made_up_words(seed, 30 + seed % 90)
-    return [" | ".join(words), "!! ".join(words).upper(), " ".join(sorted(words[:4] * 20))][seed % 3]
+    kinds = [" | ".join(words), "!! ".join(words).upper(), " ".join(sorted(words[:4] * 20))]
+    return kinds[seed % 3]
 
 
 GOOD = [(n, prose(n, 20 + n)) for n in range(100, 250)]

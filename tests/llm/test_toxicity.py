@@ -81,7 +81,8 @@ def test_varied_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
     copies = [[*original[:n], f"edit{n}", *original[n + 1 :]] for n in range(len(original))]
     rows = [(0, text) for _, text in CLEAN] + [(1, text) for _, text in TOXIC]
     rows += [(1, " ".join(words)) for words in copies]
-    sentences, telling = labelled_sentences(spark.createDataFrame(rows, "label int, text string"), 99)
+    texts = spark.createDataFrame(rows, "label int, text string")
+    sentences, telling = labelled_sentences(texts, max_words=99)
     assert {word for word in telling if not word.startswith("edit")} == set(INSULTS)
     for row in sentences.where("label = 1").collect():
         assert telling.keys() & set(row.sentence.split())
