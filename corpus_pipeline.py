@@ -31,7 +31,7 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of documents that are 80 % alike, and one of repeated rows."""
+    """Keep the least id of each group of documents that are 80 % alike, and that only once."""
     return drop_near_duplicates(docs)
 
 
@@ -41,7 +41,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, its ``ids`` and their number, and whether they decode to its very text."""
+    """Per row: ``doc_id``, its ``ids`` and their number, and whether they decode to its text."""
     coded = docs.select("doc_id", "text", PieceModel.load().round_trip("text").alias("coded"))
     return coded.select(
         "doc_id",
