@@ -70,8 +70,8 @@ def hourly_traffic(messages: DataFrame) -> DataFrame:
 def flag_anomalies(traffic: DataFrame) -> DataFrame:
     """Each hour with what was expected, its scores in standard deviations and its ``anomaly``.
 
-    That is ``stray_time``, ``outage``, ``reject_spike``, ``surge`` or ``size_shift``, the first that
-    applies, and null for a usual hour.
+    That is the first of ``stray_time``, ``outage``, ``reject_spike``, ``surge`` and ``size_shift``
+    that applies, and null for a usual hour.
     """
     scored = _with_scores(_with_expectations(traffic.where("NOT stray")))
     scored = scored.unionByName(traffic.where("stray"), allowMissingColumns=True)

@@ -35,7 +35,8 @@ def candidate_pairs(users: DataFrame) -> DataFrame:
 
     def block(one: int, other: int) -> Column:
         both = [F.col("hashes")[one], F.col("hashes")[other]]
-        return F.when(both[0].isNotNull() & both[1].isNotNull(), F.xxhash64(F.lit([one, other]), *both))
+        known = both[0].isNotNull() & both[1].isNotNull()
+        return F.when(known, F.xxhash64(F.lit([one, other]), *both))
 
     blocks = F.array(*(block(*two) for two in combinations(range(len(BLOCKING_CLUES)), 2)))
     placed = with_computed(users, "hashes", hashes).select("id", F.explode(blocks).alias("block"))
@@ -64,7 +65,7 @@ def merge_profiles(users: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 def judge_pairs(pairs: DataFrame, owners: DataFrame) -> DataFrame:
-    """The pairs of existing accounts, ``predicted`` to be one person if they have the same owner."""
+    """The pairs of existing accounts, ``predicted`` to be one person if they share an owner."""
     for side in "ab":
         pairs = pairs.join(owners.toDF(f"id_{side}", f"owner_{side}"), f"id_{side}")
     return pairs.withColumn("predicted", F.col("owner_a") == F.col("owner_b"))

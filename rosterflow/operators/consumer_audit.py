@@ -188,7 +188,8 @@ def _around(messages: DataFrame, positions: DataFrame, broadcast_rows: int) -> D
         block = block_of(levels=level).alias("block")
         blocks = positions.select("partition_id", block).distinct()
         if blocks.count() <= broadcast_rows:
-            return messages.select("*", block).join(F.broadcast(blocks), blocks.columns, "left_semi")
+            placed = messages.select("*", block)
+            return placed.join(F.broadcast(blocks), blocks.columns, "left_semi")
     return messages
 
 

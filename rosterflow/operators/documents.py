@@ -27,7 +27,7 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def parse_variant(rows: DataFrame, text: Column, standard: bool = True) -> Column:
-    """The first JSON value of ``text`` in ``rows``; unless ``standard``, with single quotes and NaN.
+    """The first JSON value of ``text``; unless ``standard``, single quotes and NaN are let through.
 
     The last of two equal member names wins. Spark offers that only as a session setting, which it
     reads while the rows are computed, so the session must have it.

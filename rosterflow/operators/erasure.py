@@ -1,7 +1,7 @@
 """Erasing the users who asked to be deleted, from every place that mentions them.
 
 A field mentions an id if its bytes hold the id anywhere, in any case. Nothing is parsed, so broken
-messages are searched like any others. Each UUID in a row is cut out and looked up among the requests;
+messages are searched like any others. Each UUID in a row is cut out and looked up in the requests;
 no row is ever compared with every request.
 """
 

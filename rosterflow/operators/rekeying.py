@@ -25,7 +25,7 @@ _ORDER = ("msg_ts", *POSITION)
 
 
 def partition_of(user_id: Column, partitions: int) -> Column:
-    """Where Kafka's default partitioner puts this key, so that later messages join the moved ones."""
+    """Where Kafka's default partitioner puts this key, so that later messages join the others."""
 
     def times_factor(value: Column) -> Column:
         return (value * _MURMUR_FACTOR).bitwiseAND(0xFFFFFFFF)
@@ -61,7 +61,8 @@ def rekeyed(
         .distinct()
         .withColumn("new_partition", partition_of(F.col("id"), partitions))
     )
-    sliced = with_heavy_key_slices(materialize(placed, "placed"), "new_partition", _ORDER, slice_rows)
+    placed = materialize(placed, "placed")
+    sliced = with_heavy_key_slices(placed, "new_partition", _ORDER, slice_rows)
     numbered = scan_in_order(
         sliced.withColumn("one", F.lit(1)),
         keys=["new_partition"],

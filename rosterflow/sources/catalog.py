@@ -117,7 +117,8 @@ def preview(
     On a keyed table some ids are picked first, so that only their versions are read and settled.
     Only if nearly all of those have been deleted since is the whole table resolved.
     """
-    users = query_in_namespace(spark, name, f"SELECT {', '.join(PREVIEW_COLUMNS)} FROM {name.table}")
+    query = f"SELECT {', '.join(PREVIEW_COLUMNS)} FROM {name.table}"
+    users = query_in_namespace(spark, name, query)
     if location := _properties(spark, name).get(_LOCATION_PROPERTY):
         writes = KeyedTable(spark, location).history().where(f"NOT {DELETED}").select("id")
         picked = [row.id for row in writes.take(rows * _WRITES_PER_PREVIEWED_ROW)]

@@ -121,7 +121,8 @@ class KeyedTable:
         versions = reduce(DataFrame.union, added, self.history())
 
         # Spark buckets only what it saves as a table. Dropping an external one keeps its files.
-        writer = self._latest(versions, self.log.schema.names).repartition(buckets, *self.keys).write
+        latest = self._latest(versions, self.log.schema.names)
+        writer = latest.repartition(buckets, *self.keys).write
         writer.bucketBy(buckets, self.keys).sortBy(self.keys).saveAsTable(
             name, "parquet", path=staged
         )

@@ -30,7 +30,7 @@ _NOTHING = OffsetRange(partition=0, first=1, last=0)
 
 
 class Backlog:
-    """One topic's ``messages`` as a stream of at most ``offsets_per_trigger`` distinct ones a batch.
+    """A topic's ``messages`` as a stream of at most ``offsets_per_trigger`` distinct ones a batch.
 
     Each partition is read in offset order. With ``least_batches``, a small backlog is cut into that
     many smaller batches. The stream goes on ticking when all is read; ``drained`` is set by then.
@@ -108,7 +108,8 @@ class Backlog:
     def _read(self, planned: list) -> DataFrame:
         scans = {}
         for row in planned:
-            scans.setdefault(row.scan, []).append(OffsetRange(row.partition_id, row.first, row.last))
+            offsets = OffsetRange(row.partition_id, row.first, row.last)
+            scans.setdefault(row.scan, []).append(offsets)
         parts = [self._messages.where(in_ranges(some)) for some in scans.values() or [[_NOTHING]]]
         return reduce(DataFrame.union, parts)
 

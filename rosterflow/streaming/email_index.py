@@ -35,7 +35,10 @@ class EmailIndex:
             accepted_users(messages, fields=["email"])
             .withColumn("email_key", contact_key("email"))
             .groupBy("id")
-            .agg(F.max(claim).alias("newest"), F.collect_set(_bucket(claim.email_key)).alias("been"))
+            .agg(
+                F.max(claim).alias("newest"),
+                F.collect_set(_bucket(F.col("email_key"))).alias("been"),
+            )
         )
         return start_stateful_stream(accounts, self._file, schedule, "update")
 

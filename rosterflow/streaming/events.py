@@ -51,7 +51,8 @@ def start_receipts(
     """Append for every distinct message of a batch its id, if any, and which batch read it when."""
 
     def write(rows: DataFrame, batch: MicroBatch) -> None:
-        receipts = decode_messages(rows, fields=()).select(*POSITION, "id", "ingested_at").distinct()
+        decoded = decode_messages(rows, fields=())
+        receipts = decoded.select(*POSITION, "id", "ingested_at").distinct()
         sink.append(receipts.withColumn("batch_id", F.lit(batch.number).cast("long")), batch.name)
 
     return start_reading(messages, write, schedule)

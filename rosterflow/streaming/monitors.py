@@ -1,7 +1,7 @@
 """Stateful views of the user topic.
 
-Each monitor aggregates the stream, which collapses hot ids before the shuffle, with a state of fixed
-size per group. A micro-batch looks only at the groups that it touches and appends what it finds to a
+Each monitor aggregates the stream, which collapses hot ids before the shuffle, with a fixed-size
+state per group. A micro-batch looks only at the groups it touches and appends what it finds to a
 folder. ``report`` sums up those findings and may be called at any time, also from another process.
 
 By default no message is ever too late, so state is kept for good. With ``lateness``, an interval
@@ -58,7 +58,7 @@ class Monitor(ABC):
         """The streaming aggregation."""
 
     def _note(self, touched: DataFrame, batch: str) -> int | None:
-        """Write the findings, with the columns of ``schema``, from the groups that a batch touched."""
+        """Write the findings, in ``schema``, from the groups that a batch touched."""
         return self.updates.append(touched, batch)
 
 
@@ -91,7 +91,7 @@ class BurstMonitor(Monitor):
 
     Time is cut into slots as long as the gap, so a user's messages in one slot always belong to
     one burst. The stream follows every two neighbouring slots together, and notes a slot in the
-    very batch in which it becomes part of a burst; lone messages are never written. Unlike a session
+    batch in which it becomes part of a burst; lone messages are never written. Unlike a session
     window, this needs no watermark and does not send all messages of a hot user to one task. The
     report joins the noted slots end to end, of which even the busiest user has 144 a day.
     """

@@ -108,4 +108,5 @@ class ProgressLog(StreamingQueryListener):
             "written_rows": result.rows,
             "write_result": result.status,
         }
-        self._files.write_text(f"{self._path}/{batch.name}-{uuid.uuid4().hex}.json", json.dumps(entry))
+        path = f"{self._path}/{batch.name}-{uuid.uuid4().hex}.json"
+        self._files.write_text(path, json.dumps(entry))

@@ -48,7 +48,7 @@ class Publisher:
             return self._send(opened, run)
 
     def publish_runs(self, responses: DataFrame, location: str | None = None) -> DataFrame:
-        """Publish all tries of some finished runs, then store their ``run_report`` and return it."""
+        """Publish all tries of some finished runs, then store and return their ``run_report``."""
         self.publish(responses, new_batch())
         return materialize(run_report(open_responses(responses)), "run-report", location)
 

@@ -52,7 +52,7 @@ class Schedule:
     ``every`` is an interval such as ``"10 seconds"``. Batches never overlap, and missed ticks are
     not made up. Without it, the stream works off what is there and then stops.
 
-    Spark passes in silence over a file that is gone by the time its batch starts. For a file stream,
+    Spark silently passes over a file that is gone by the time its batch starts. For a file stream,
     ``lost_files`` makes such a batch ``fail``, or ``log`` the files and go on.
     """
 
@@ -114,7 +114,7 @@ def start_stateful_stream(
     schedule: Schedule,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand the output of a stream with state to a sink's ``append``, which takes each batch once."""
+    """Hand the output of a stream with state to a sink's ``append``, which takes a batch once."""
 
     def write(batch_rows: DataFrame, batch: MicroBatch) -> None:
         if append(batch_rows, batch.name) is None:
@@ -194,6 +194,7 @@ def _lost_files(spark: SparkSession, checkpoint: str, batch: int) -> list[str]:
     """The files that a stream's checkpoint assigns to a micro-batch and that are gone."""
     offset = SharedFiles(spark, checkpoint).read_text(f"{checkpoint}/offsets/{batch}")
     entry = json.loads(offset.splitlines()[-1])["logOffset"]
-    listing = spark.read.json(f"{checkpoint}/sources/0/{entry}{{,.compact}}", "path string, batchId long")
+    listed_in = f"{checkpoint}/sources/0/{entry}{{,.compact}}"
+    listing = spark.read.json(listed_in, "path string, batchId long")
     paths = [unquote(row.path) for row in listing.where(listing.batchId == entry).collect()]
     return [path for path in paths if not SharedFiles(spark, path).exists(path)]

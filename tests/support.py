@@ -84,7 +84,8 @@ def rows_read_and_written(spark: SparkSession) -> Counter:
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     jvm, quantiles = spark._jvm, spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-    stages = context.statusStore().stageList(None, False, False, quantiles, jvm.java.util.ArrayList())
+    any_status = jvm.java.util.ArrayList()
+    stages = context.statusStore().stageList(None, False, False, quantiles, any_status)
     recent = map(stages.apply, range(min(stages.size(), 50)))
     return Counter({one.stageId(): one.inputRecords() + one.outputRecords() for one in recent})
 

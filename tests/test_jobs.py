@@ -135,7 +135,7 @@ def test_rebuilt_table_holds_the_latest_write_from_any_source(spark, data):
 
 def test_a_rebuild_under_lag_equals_the_table_of_an_undisturbed_consumer(spark, tmp_path):
     # Made-up users. The journal got the first four messages five minutes late; three have expired.
-    sent = [(1, "old", 0), (2, "newest", 100), (2, "overtaken", 50), (3, "both", 60), (1, "new", 180)]
+    sent = [(1, "old", 0), (2, "newest", 100), (2, "late", 50), (3, "both", 60), (1, "new", 180)]
     topic = [message(n, {"id": user_id(u), "email": e}, t) for n, (u, e, t) in enumerate(sent)]
     writes = [
         {"write_id": n, "id": user_id(u), "email": e, "kafka_ts": at(t), "ingested_at": at(300 + n)}

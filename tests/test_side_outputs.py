@@ -46,7 +46,8 @@ def test_repaired_users_are_sent_again(spark, odd_data, tmp_path):
     messages.repair_dead_letters(spark, odd_data.path, str(tmp_path))
     sent = rows_of(decode_messages(FolderTopic(spark, str(tmp_path)).read()))
     assert sent
-    assert_same_rows(user_fields(sent), user_fields(expected_messages.repair_dead_letters(odd_data)))
+    repaired = expected_messages.repair_dead_letters(odd_data)
+    assert_same_rows(user_fields(sent), user_fields(repaired))
 
 
 def test_failed_batches_are_recorded_beside_the_table_and_logged(spark, odd_data, tmp_path, caplog):

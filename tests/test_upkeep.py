@@ -103,7 +103,8 @@ def test_rekeyed_messages_lie_in_time_order_where_a_producer_would_put_them(spar
 
 def test_offsets_of_large_partitions_are_numbered_in_slices(spark, sample_data):
     moved = rekeyed(captured_topic(spark, sample_data.path).read(), slice_rows=400)
-    expected = map(itemgetter("new_partition", "new_offset", "msg_key"), moved_messages(sample_data))
+    placement = itemgetter("new_partition", "new_offset", "msg_key")
+    expected = map(placement, moved_messages(sample_data))
     assert sorted(moved.select(*POSITION, "msg_key").collect()) == sorted(expected)
 
 
