@@ -52,7 +52,7 @@ class SubsequenceKernel:
 
     def weigh(self, words: Sequence[str], known: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Per word, its normalised weights of the ``known`` subsequences times their ``values``."""
-        table = np.zeros(1 << 3 * _SYMBOL_BITS, np.float32)
+        table = np.zeros(1 << 3 * _SYMBOL_BITS)
         table[known] = values
         sums = np.zeros(len(words))
         for indices, subsequences, weights, norms in self._expand(words):
@@ -65,7 +65,7 @@ class SubsequenceKernel:
         points, starts = _code_points(words), np.cumsum(lengths) - lengths
         for length in np.flatnonzero(np.bincount(lengths)[1:]) + 1:
             first, second, third = np.array(list(combinations(range(length + 2), 3))).T
-            weights = (self.decay ** (third - first - 2)).astype(np.float32)
+            weights = self.decay ** (third - first - 2)
             alike = np.flatnonzero(lengths == length)
             step = _SUBSEQUENCES_AT_ONCE // len(weights) + 1
             for indices in np.split(alike, range(step, len(alike), step)):
@@ -78,9 +78,9 @@ class SubsequenceKernel:
 
     def _norms(self, letters: np.ndarray) -> np.ndarray:
         """Around each two equal middle letters: the matches before times the matches after."""
-        equal = (letters[:, None] == letters).astype(np.float32)
+        equal = (letters[:, None] == letters).astype(float)
         places = np.arange(len(letters))
-        earlier = np.tril(self.decay ** abs(places[:, None] - places - 1), -1).astype(np.float32)
+        earlier = np.tril(self.decay ** abs(places[:, None] - places - 1), -1)
         before, after = (gaps @ np.tensordot(gaps, equal, 1) for gaps in (earlier, earlier.T))
         return np.sqrt(np.einsum("ijw,ijw,ijw->w", equal, before, after))
 
