@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.numbers import float_text
 
-_JSON_TYPES = "map('VOID', 'null', 'STRING', 'string', 'BOOLEAN', 'boolean', 'ARRAY', 'array')"
+_SCALAR_TYPES = "map('VOID', 'null', 'STRING', 'string', 'BOOLEAN', 'boolean')"
 
 # The types of numbers written with a fraction or an exponent. 100.0 is a short decimal of scale 0,
 # whereas an integer only becomes a decimal from 19 digits on.
@@ -27,23 +27,32 @@ def is_object(value: Column, path: str = "") -> Column:
 
 def json_type(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``; null if missing."""
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    other = F.coalesce(F.try_element_at(F.expr(_JSON_TYPES), spark_type), F.lit("number"))
-    return F.when(is_object(value), "object").when(value.isNotNull(), other)
+    named = F.try_element_at(F.expr(_SCALAR_TYPES), F.schema_of_variant(value))
+    return (
+        F.when(is_object(value), "object")
+        .when(_is_list(value), "array")
+        .when(value.isNotNull(), F.coalesce(named, F.lit("number")))
+    )
 
 
 def string_member(value: Column, path: str = "") -> Column:
     """The member at ``path`` if it is a JSON string, else null."""
-    is_string = F.schema_of_variant(member(value, path)) == "STRING"
-    return F.when(is_string, member(value, path, "string"))
+    # Only a JSON string can be read as bytes.
+    return member(value, path, "binary").cast("string")
 
 
 def value_text(value: Column, capital_booleans: bool = False) -> Column:
     """A string as it is and any other value as JSON text; null if it is missing or null."""
-    text, spark_type = member(value, as_type="string"), F.schema_of_variant(value)
+    text = member(value, as_type="string")
+    # Spark finds a type by deep recursion, so it is never asked for that of an object or a list.
+    spark_type = F.when(~F.left(text, F.lit(1)).isin("{", "["), F.schema_of_variant(value))
     shown = F.when(spark_type.isin("STRING", "BIGINT"), text).when(
         spark_type.rlike(_FLOAT_TYPES), float_text(text.try_cast("double"))
     )
     if capital_booleans:
         shown = shown.when(spark_type == "BOOLEAN", F.initcap(text))
     return shown.otherwise(text)
+
+
+def _is_list(value: Column) -> Column:
+    return member(value, as_type="array<variant>").isNotNull()

@@ -1,21 +1,25 @@
 """What raw records and messages really contain, as opposed to what the fixed schemas read."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.ids import digest_of_bytes
 from rosterflow.functions.times import utc_date
 from rosterflow.functions.variants import is_object, json_type, member, string_member
-from rosterflow.operators.documents import parse_variant, with_computed, with_document
+from rosterflow.operators.documents import (
+    VARIANT_DEPTH,
+    parse_variant,
+    with_computed,
+    with_document,
+)
 from rosterflow.operators.messages import message_text
 from rosterflow.operators.records import READ_PATHS, valid_records
 from rosterflow.schemas import MESSAGE_FIELDS, POSITION
-from rosterflow.workspace import materialize
 
 OLDEST_AGE = 149
-LEVELS_PER_PASS = 5
+
+# Spark prints a schema by deep recursion, which is safe for so many levels.
+_PRINTABLE_DEPTH = 100
 
 
 def path_presence(lines: DataFrame) -> DataFrame:
@@ -24,8 +28,7 @@ def path_presence(lines: DataFrame) -> DataFrame:
     values = F.array(
         *[F.struct(F.lit(p).alias("path"), member(record, p).alias("value")) for p in READ_PATHS]
     )
-    # Only a JSON string can be read as bytes.
-    is_empty = F.length(member(value, as_type="binary")) == 0
+    is_empty = string_member(value) == ""
     missing, null, empty = map(F.count_if, (value.isNull(), F.is_variant_null(value), is_empty))
     return (
         _object_lines(lines)
@@ -46,28 +49,21 @@ def path_inventory(lines: DataFrame) -> DataFrame:
     Records of the same shape have the same paths, so only one record of each shape is walked.
     """
     record, shape = F.col("record"), F.col("shape")
+    containers = F.regexp_count("body", F.lit(r"[\[{]"))
+    printed = F.when(containers <= _PRINTABLE_DEPTH, F.schema_of_variant(record))
     # A printed schema leaves out the lengths of lists, so records with lists stand for themselves.
-    exact_shape = F.when(shape.contains("ARRAY<"), F.col("body")).otherwise(shape)
-    pending = (
-        with_computed(_object_lines(lines), "shape", F.schema_of_variant(record))
+    exact_shape = F.when(~shape.contains("ARRAY<"), shape).otherwise(F.col("body"))
+    shapes = (
+        with_computed(_object_lines(lines), "shape", printed)
         .groupBy(digest_of_bytes(exact_shape).alias("shape"))
         .agg(
             F.count("*").alias("records"),
             F.min("record_id").alias("first_record_id"),
-            F.lit("$").alias("path"),
-            F.first(record).alias("value"),
+            F.first(record).alias("record"),
         )
     )
-    passes = []
-    while not passes or not pending.isEmpty():
-        for _ in range(LEVELS_PER_PASS):
-            pending = _open_values(pending)
-        passes.append(materialize(pending, "json-values"))
-        pending = passes[-1].where(F.col("value").isNotNull())
-
     return (
-        reduce(DataFrame.union, passes)
-        .where(F.col("value").isNull() & (F.col("path") != "$"))
+        shapes.select("shape", "records", "first_record_id", F.inline(_values_within(record)))
         .groupBy("path", "json_type", "shape", "records", "first_record_id")
         .count()
         .groupBy("path", "json_type")
@@ -129,26 +125,34 @@ def _object_lines(lines: DataFrame) -> DataFrame:
     return with_document(lines, "record", F.col("body")).where(is_object(F.col("record")))
 
 
-def _open_values(nodes: DataFrame) -> DataFrame:
-    """Go one level down: a row with a ``value`` becomes its ``json_type`` and one row per child."""
-    path, value = F.col("path"), F.col("value")
-    known_type = F.col("json_type") if "json_type" in nodes.columns else F.lit(None)
+def _values_within(record: Column) -> Column:
+    """The ``path`` and ``json_type`` of every value below a record's root, level by level."""
 
-    def node(node_path, node_type, node_value):
-        return F.struct(
-            node_path.alias("path"),
-            node_type.cast("string").alias("json_type"),
-            node_value.cast("variant").alias("value"),
+    def node(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), value.alias("value"))
+
+    def children(parent: Column) -> Column:
+        members = F.transform(
+            F.map_entries(member(parent.value, as_type="map<string,variant>")),
+            lambda entry: node(F.concat(parent.path, F.lit("."), entry.key), entry.value),
+        )
+        elements = F.transform(
+            member(parent.value, as_type="array<variant>"),
+            lambda element: node(F.concat(parent.path, F.lit("[]")), element),
         )
+        return F.coalesce(members, elements, F.array())
 
-    itself = node(path, F.coalesce(known_type, json_type(value)), F.lit(None))
-    members = F.transform(
-        F.map_entries(member(value, as_type="map<string,variant>")),
-        lambda entry: node(F.concat(path, F.lit("."), entry.key), F.lit(None), entry.value),
-    )
-    elements = F.transform(
-        member(value, as_type="array<variant>"),
-        lambda element: node(F.concat(path, F.lit("[]")), F.lit(None), element),
-    )
-    family = F.concat(F.array(itself), F.coalesce(members, elements, F.array()))
-    return nodes.select("shape", "records", "first_record_id", F.inline(family))
+    def walk(found: Column, level: Column) -> Column:
+        return F.struct(found.alias("found"), level.alias("level"))
+
+    def typed(one: Column) -> Column:
+        return F.struct(one.path.alias("path"), json_type(one.value).alias("json_type"))
+
+    def descend(so_far: Column, _: Column) -> Column:
+        found = F.concat(so_far.found, F.transform(so_far.level, typed))
+        below = F.flatten(F.transform(so_far.level, children))
+        return F.when(F.size(so_far.level) > 0, walk(found, below)).otherwise(so_far)
+
+    nothing = F.array().cast("array<struct<path: string, json_type: string>>")
+    start = walk(nothing, children(node(F.lit("$"), record)))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(VARIANT_DEPTH)), start, descend).found

@@ -4,13 +4,14 @@ import json
 
 import pytest
 
-from rosterflow.operators.records import parse_dump_lines
+from rosterflow.operators.records import flatten_records, parse_dump_lines
 from rosterflow.plans import api, dumps, merges, messages
 from rosterflow.session import REPEATED_MEMBERS
 from tests.support import DataSet, at, frame, message, record, response, user_id
 
 OUTSIZED = {
-    "deep": "[" * 1_100 + "]" * 1_100,
+    "deep_list": "[" * 1_100 + "]" * 1_100,
+    "deep_object": '{"a":' * 1_490 + "1" + "}" * 1_490,
     "long_number": "1" * 1_200,
     "long_string": '"' + "x" * 21_000_000 + '"',
 }
@@ -39,6 +40,8 @@ def test_an_outsized_member_costs_neither_its_record_nor_those_beside_it(spark,
     assert api.publish_users(spark, outsized).count() == 2
     assert dumps.quarantine_raw_users(spark, outsized).isEmpty()
     assert dumps.flatten_users(spark, outsized).first().last_name == "Vell"
+    paths = dumps.discover_raw_schema(spark, outsized).where("path LIKE '$.extra%'")
+    assert paths.count() in (1, 1_100, 1_491)
 
 
 def test_an_outsized_member_does_not_cost_its_message(spark, outsized):
@@ -49,6 +52,12 @@ def test_an_outsized_member_does_not_cost_its_message(spark, outsized):
     assert (merged.email, merged.phone) == ("new", "kept")
 
 
+def test_a_deep_value_in_a_profile_field_becomes_its_text(spark):
+    body = f'{{"email": {OUTSIZED["deep_object"]}, {json.dumps(record())[1:]}'
+    flat = flatten_records(parse_dump_lines(frame(spark, "raw_users", [{"body": body}])))
+    assert flat.select("email").first().email == OUTSIZED["deep_object"]
+
+
 def test_a_record_too_deep_for_the_stack_is_set_aside_without_harm(spark):
     lines = frame(spark, "raw_users", [{"body": with_extra(record(), "[" * 50_000 + "]" * 50_000)}])
     assert parse_dump_lines(lines).select("fault").first().fault == "bad_json"
