@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Each seed serves twice: a hub first takes on the lowest hash around it, then absorbs the
         # neighbours whose hashes were lower than its own.
         merges.append(materialize(_merge_targets(edges, seed=len(merges) // 2), "merges"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
+        edges = materialize(contract(edges, merges[-1]), "edges")
 
     labels = merges.pop().withColumnRenamed("target", "component")
     for merged in reversed(merges):
@@ -37,8 +37,11 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    """Both sides of these joins are plain shuffles, so adaptive execution splits a hub's edges."""
+def contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    """The edges that remain once each ``node`` has merged into its ``target``.
+
+    Both sides of these joins are plain shuffles, so adaptive execution splits a hub's edges.
+    """
     for end in ("a", "b"):
         renamed = edges.join(merged.withColumnRenamed("node", end), end)
         edges = renamed.drop(end).withColumnRenamed("target", end)
