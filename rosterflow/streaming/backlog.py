@@ -2,16 +2,17 @@
 
 A broker can hand out so many offsets at a time, but a file stream can only be limited to whole
 files. Here the offsets of every batch are planned from the position columns alone, and each batch
-reads its ranges from where the messages lie.
+reads its ranges from just the files in which they lie.
 """
 
 from collections.abc import Callable
 from functools import reduce
 from threading import Event
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from rosterflow.functions.offsets import OffsetRange, in_ranges
 from rosterflow.functions.times import floor_div
@@ -24,7 +25,9 @@ from rosterflow.workspace import materialize
 
 SCANS_PER_BATCH = 4
 
-_PLAN_SCHEMA = schema_of(batch=LONG, scan=LONG, partition_id=LONG, first=LONG, last=LONG)
+_PLAN_SCHEMA = schema_of(
+    batch=LONG, scan=LONG, partition_id=LONG, first=LONG, last=LONG, files=ArrayType(LONG)
+)
 _PLAN = "ranges"
 _NOTHING = OffsetRange(partition=0, first=1, last=0)
 
@@ -32,8 +35,9 @@ _NOTHING = OffsetRange(partition=0, first=1, last=0)
 class Backlog:
     """A topic's ``messages`` as a stream of at most ``offsets_per_trigger`` distinct ones a batch.
 
-    Each partition is read in offset order. With ``least_batches``, a small backlog is cut into that
-    many smaller batches. The stream goes on ticking when all is read; ``drained`` is set by then.
+    They must be a scan of files. Each partition is read in offset order. With ``least_batches``, a
+    small backlog is cut into that many smaller batches. The stream goes on ticking when all is
+    read; ``drained`` is set by then.
     """
 
     def __init__(self, messages: DataFrame, offsets_per_trigger: int, least_batches: int = 1):
@@ -79,7 +83,8 @@ class Backlog:
 
         If the files are too few to occupy the cores, a batch is shared among several scans.
         """
-        positions = materialize(self._messages.select(*POSITION).distinct(), "positions")
+        positions = self._messages.groupBy(*POSITION).agg(F.collect_set(_file()).alias("files"))
+        positions = materialize(positions, "positions")
         size = min(self._offsets_per_trigger, -(-positions.count() // self._least_batches)) or 1
         scans = min(parsing_tasks(self._messages) or 1, SCANS_PER_BATCH)
 
@@ -96,22 +101,28 @@ class Backlog:
         number = F.col("earlier") + F.col("number")
         return (
             within_partition.join(earlier, "partition_id")
+            .withColumn("file", F.explode("files"))
             .groupBy(
                 floor_div(number, size).alias("batch"),
                 floor_div(number * scans, size).alias("scan"),
                 "partition_id",
             )
-            .agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
+            .agg(
+                F.min("msg_offset").alias("first"),
+                F.max("msg_offset").alias("last"),
+                F.collect_set("file").alias("files"),
+            )
             .sortWithinPartitions("batch")
         )
 
-    def _read(self, planned: list) -> DataFrame:
-        scans = {}
-        for row in planned:
-            offsets = OffsetRange(row.partition_id, row.first, row.last)
-            scans.setdefault(row.scan, []).append(offsets)
-        parts = [self._messages.where(in_ranges(some)) for some in scans.values() or [[_NOTHING]]]
-        return reduce(DataFrame.union, parts)
+    def _read(self, planned: list[Row]) -> DataFrame:
+        scans = []
+        for number in sorted({row.scan for row in planned}):
+            own = [row for row in planned if row.scan == number]
+            ranges = [OffsetRange(row.partition_id, row.first, row.last) for row in own]
+            files = {file for row in own for file in row.files}
+            scans.append(self._messages.where(_file().isin(files) & in_ranges(ranges)))
+        return reduce(DataFrame.union, scans or [self._messages.where(in_ranges([_NOTHING]))])
 
 
 def start_reading(
@@ -126,3 +137,8 @@ def start_reading(
     if isinstance(messages, Backlog):
         return messages.start(write, schedule)
     return start_stream(messages.withColumn("ingested_at", F.current_timestamp()), write, schedule)
+
+
+def _file() -> Column:
+    """Stands for a message's file. Spark applies a filter on it to the list of files."""
+    return F.xxhash64("_metadata.file_path")
