@@ -27,7 +27,8 @@ def plain_words(text: Column | str) -> Column:
     ``LONGEST_WORD`` characters becomes several that overlap by half.
     """
     half = LONGEST_WORD // 2
-    letters = F.regexp_replace(F.lower(or_empty(text)), r"[^a-z\s\p{L}\p{N}]+", "")
+    spaced = F.replace(or_empty(text), F.lit("\N{NO-BREAK SPACE}"), F.lit(" "))
+    letters = F.regexp_replace(F.lower(spaced), r"[^a-z\s\p{L}\p{N}]+", "")
     joined = F.regexp_replace(letters, r" (?<=(?<!\S)\S )(?=\S(?!\S))", "")
     long_word = rf"(?:\G|(?<!\S))(\S{{{half}}})(?=(\S{{{half}}})\S)"
     return F.regexp_replace(joined, long_word, "$1$2 ")

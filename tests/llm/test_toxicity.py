@@ -70,7 +70,7 @@ def test_with_all_words_as_landmarks_the_machine_is_the_exact_kernel_svm():
 
 def test_gaps_are_closed_and_no_part_of_a_long_word_is_lost(spark):
     long_word = "abcdefghijklmnopqrstuvwxyz0123456789ABCD"
-    texts = documents(spark, [(1, f"You N-i.t*w_i+t, n i t w i t! Is it a ox? {long_word}")])
+    texts = documents(spark, [(1, f"You N-i.t*w_i+t, n i t w i t! Is\xa0it a ox? {long_word}")])
     pieces = [long_word.lower()[at : at + 24] for at in (0, 12, 24)]
     expected = ["you", "nitwit", "nitwit", "is", "it", "a", "ox", *pieces]
     assert texts.select(plain_words("text")).first()[0].split() == expected
