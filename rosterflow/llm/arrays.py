@@ -24,7 +24,7 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each word of the vocabulary."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_pylist()
+        spellings = as_objects(self.vocabulary.cast(pa.large_binary()))
         return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
     def total(self, by_word) -> np.ndarray:
@@ -42,6 +42,11 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, codes[filled], rows, np.bincount(rows, minlength=len(texts)))
 
 
+def as_objects(values: pa.Array) -> np.ndarray:
+    """Texts or bytes as Python objects, several times faster than ``to_pylist`` makes them."""
+    return values.to_numpy(zero_copy_only=False)
+
+
 def offsets_of(sizes) -> np.ndarray:
     """Where things of these sizes start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -60,7 +65,7 @@ def map_slices(
     returns: str,
     budget: int = SLICE_BYTES,
 ) -> Column:
-    """Compute a column with ``work``, which runs once per task over slices of texts or of arrays."""
+    """Compute a column with ``work``, which runs once per task over slices of texts or arrays."""
 
     def size(values: pa.Array) -> pa.Array:
         return (pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length)(values)
@@ -84,3 +89,21 @@ def hash_together(*parts: np.ndarray) -> np.ndarray:
     for part in parts:
         hashes = scramble(hashes + part)
     return hashes
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct values, where each first occurs, and which of them each hash is.
+
+    Sorting values is much faster than sorting indices. So each index rides in the low bits of its
+    hash, and a second sort has only the few hashes to put right that differ in those bits alone.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    riding = np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64))
+    order = (riding & low_bits).view(np.int64)
+    order = order[np.argsort(hashes[order], kind="stable")]
+    in_order, new = hashes[order], np.ones(len(hashes), bool)
+    new[1:] = in_order[1:] != in_order[:-1]
+    which = np.empty(len(hashes), np.intp)
+    which[order] = np.cumsum(new) - 1
+    starts = np.flatnonzero(new)
+    return in_order[starts], order[starts], which

@@ -1,183 +1,33 @@
-"""Scoring documents with a hierarchical Pitman-Yor bigram model (Teh, 2006) of the whole corpus.
+"""Scoring documents with a hierarchical Pitman-Yor model of the whole corpus.
 
-Each word has a restaurant whose customers are the tokens that follow it. Every table there sends
-one customer to a parent restaurant that all contexts share, which in turn draws evenly from the
-vocabulary and one unknown word. The seating is sampled by blocked Gibbs sweeps: given one gamma
-variable per restaurant and the parent's share of each word, all dishes are independent and are
-reseated in parallel. A token's probability is the average of its predictive probabilities over the
-last sweeps.
-
-No part of the model is ever held in one place. Documents are tokenised once into blocks, and each
-sweep is one pass over the blocks, which exchange their counts through ``tallies``. Words and pairs
-of words are identified by 64-bit hashes.
+No part of the model is ever held in one place. Documents are tokenised once into blocks, which
+learn through ``tallies`` how often each of their word pairs occurs. Each pair is hosted by one
+block, which seats it in every Gibbs sweep; between sweeps only sums per word are exchanged. A last
+pass averages each token's predictive probabilities over the kept sweeps.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.arrays import hash_together, offsets_of, slices, split_words
-from rosterflow.llm.columns import or_empty
-from rosterflow.llm.seating import draw_gamma, draw_tables
-from rosterflow.llm.tallies import (
-    TALLY_SCHEMA,
-    add_up,
-    block_totals,
-    grand_totals,
-    pack,
-    tally,
-    unpack,
+from rosterflow.llm.pitman_yor import Orders, PitmanYor, Seating
+from rosterflow.llm.tallies import TALLY_SCHEMA, add_up, grand_totals, pack, tally, unpack
+from rosterflow.llm.token_blocks import (
+    BLOCK_BYTES,
+    TokenBlock,
+    map_blocks,
+    map_with_totals,
+    token_blocks,
 )
-from rosterflow.workspace import materialize
+from rosterflow.sources.files import SharedFiles
+from rosterflow.workspace import materialize, new_folder
 
-BLOCK_BYTES = 6 << 20
 COUNTS_PER_SHARD = 1_000_000
 
-_END = np.uint64(0)
-_RESTAURANT, _SHARE, _TABLES, _PARENT_TABLES = range(4)
-
-
-class _Counts(NamedTuple):
-    """A seating, summed up per word or over all words."""
-
-    tokens: np.ndarray  # Also the customers of its restaurant, as ends precede first words.
-    tables: np.ndarray
-    parent_customers: np.ndarray
-    parent_tables: np.ndarray
-    known: np.ndarray
-
-
-class _Block:
-    """The tokens of some documents, with their distinct words and pairs in the order of hashes."""
-
-    def __init__(self, stored: pa.Table):
-        self.number = stored["block"][0].as_py()
-        self.ids, self.learned = stored["ids"][0].values, stored["learned"][0].values
-        self.lengths = stored["lengths"][0].values.to_numpy()
-        self.training = np.repeat(self.learned.to_numpy(zero_copy_only=False), self.lengths)
-
-        self.words, rank = np.unique(unpack(stored["words"][0].as_py()), return_inverse=True)
-        self.word_of = rank[unpack(stored["codes"][0].as_py())]
-        before = np.roll(self.word_of, 1)
-        hashes = hash_together(hash_together(self.words)[before] + self.words[self.word_of])
-        self.pairs, self.pair_of = np.unique(hashes, return_inverse=True)
-        example = np.empty(len(self.pairs), np.intp)
-        example[self.pair_of] = np.arange(len(hashes))
-        self.context, self.dish = before[example], self.word_of[example]
-
-    def per_word(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return np.bincount(words, counts, len(self.words))
-
-    def per_document(self, by_token: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(by_token, offsets_of(self.lengths)[:-1])
-
-
-@dataclass(frozen=True)
-class PitmanYor:
-    """The model's priors, and how many Gibbs sweeps to discard and then to average over."""
-
-    discount: float = 0.85
-    strength: float = 10.0
-    burn_in: int = 2
-    samples: int = 3
-    seed: int = 0
-
-    def __post_init__(self):
-        if not (0 < self.discount < 1 and self.strength > 0 and self.burn_in >= 0 < self.samples):
-            raise ValueError("need 0 < discount < 1, a positive strength and at least one sample")
-
-    def reseat(
-        self, sweep: int, overall: list[_Counts], shards: int, block: _Block, pairs, *last
-    ) -> pa.Table:
-        """Seat the pairs that the block hosts. The chain starts with one table for each."""
-        counts, hosted = pairs
-        own = np.flatnonzero(hosted)
-        if last:
-            tables = self._tables(sweep, block, own, counts, _Counts(*last[0][:-1]), *overall)
-        else:
-            tables = np.minimum(counts[own], 1)
-        by_word = [
-            block.per_word(block.word_of, block.training),
-            block.per_word(block.context[own], tables),
-            block.per_word(block.dish[own], tables),
-        ]
-        return tally(block.number, block.words, np.array(by_word), shards)
-
-    def reseat_parent(self, sweep: int, overall: list[_Counts], words, totals) -> list:
-        """Seat the customers that the new tables send to the parent, and mark the known words."""
-        tokens, _, customers = totals
-        if not overall:
-            return [customers > 0, tokens > 0]
-        last = overall[0]
-        shape = self.strength / self.discount + last.parent_tables
-        opening = self.discount * np.random.default_rng([self.seed, sweep]).gamma(shape)
-        weight = np.full(len(words), opening / (last.known + 1))
-        seeds = self._seeds(words, sweep, _PARENT_TABLES)
-        return [draw_tables(customers, weight, self.discount, seeds), tokens > 0]
-
-    def _tables(
-        self, sweep: int, block: _Block, pairs, counts, last: _Counts, overall: _Counts
-    ) -> np.ndarray:
-        """The tables of some ``pairs`` of a block in a sweep, given the seating before it."""
-
-        def gamma_of(words: np.ndarray, shape: np.ndarray, purpose: int) -> np.ndarray:
-            distinct, word_of = np.unique(words, return_inverse=True)
-            seeds = self._seeds(block.words[distinct], sweep, purpose)
-            return draw_gamma(shape[distinct], seeds)[word_of]
-
-        tables = counts[pairs]
-        choosing = tables > 1
-        pairs = pairs[choosing]
-        restaurant_shape = self.strength / self.discount + last.tables
-        opening = self.discount * gamma_of(block.context[pairs], restaurant_shape, _RESTAURANT)
-        mass = gamma_of(block.dish[pairs], self._parent_mass(last, overall), _SHARE)
-        weight = opening * mass / (self.strength + overall.parent_customers)
-        seeds = self._seeds(block.pairs[pairs], sweep, _TABLES)
-        tables[choosing] = draw_tables(counts[pairs], weight, self.discount, seeds)
-        return tables
-
-    def _parent_mass(self, seating: _Counts, overall: _Counts) -> np.ndarray:
-        new_tables = (self.strength + self.discount * overall.parent_tables) / (overall.known + 1)
-        return seating.parent_customers - self.discount * seating.parent_tables + new_tables
-
-    def score_block(self, overall: list[_Counts], block: _Block, pairs, *seatings) -> pa.Table:
-        """Repeat the draws of the kept sweeps for all of a block's pairs, hosted or not."""
-        counts, seatings = pairs[0], [_Counts(*seating[:-1]) for seating in seatings]
-        every, summed = np.arange(len(counts)), np.zeros(len(counts))
-        for kept in range(1, self.samples + 1):
-            sweep, now = self.burn_in + kept, seatings[kept]
-            tables = self._tables(sweep, block, every, counts, seatings[kept - 1], overall[kept - 1])
-            parent = self._parent_mass(now, overall[kept])
-            parent /= self.strength + overall[kept].parent_customers
-            backing_off = self.strength + self.discount * now.tables
-            summed += counts - self.discount * tables
-            summed += backing_off[block.context] * parent[block.dish]
-
-        words, corpus = seatings[0], overall[0]
-        probability = summed / self.samples / (self.strength + words.tokens)[block.context]
-        unigram = (words.tokens + 1) / (corpus.tokens + corpus.known + 1)
-        return pa.table(
-            {
-                "doc_id": block.ids,
-                "learned": block.learned,
-                "n_tokens": block.lengths,
-                "n_known": block.per_document(words.known[block.word_of]),
-                "train_tokens": np.full(len(block.ids), corpus.tokens),
-                "unigram_score": block.per_document(np.log10(unigram)[block.word_of]),
-                "score": block.per_document(np.log10(probability)[block.pair_of]),
-            }
-        )
-
-    def _seeds(self, keys: np.ndarray, sweep: int, purpose: int) -> np.ndarray:
-        stream = np.random.SeedSequence([self.seed, sweep, purpose]).generate_state(1, np.uint64)
-        return hash_together(keys ^ stream)
+_HOSTED_SCHEMA = "block long, words binary, orders binary, settled binary"
 
 
 def score_documents(
@@ -185,82 +35,130 @@ def score_documents(
 ) -> DataFrame:
     """Learn from the documents for which ``learn`` is true, and score every row.
 
-    Tokens are the words between ASCII white space, with A to Z lower-cased, and one end; so a
-    null or empty text has one. Repeated rows are learned and scored each time, and other columns
-    are ignored. With nothing to learn from, all scores are 0. The columns are ``doc_id`` and
+    Tokens are the words between ASCII white space, with A to Z lower-cased, and one end; so a null
+    or empty text has one. Repeated rows are learned and scored each time, and other columns are
+    ignored. With nothing to learn from, all scores are 0. The columns are ``doc_id`` and
 
     - ``learned``; ``n_tokens``; ``n_known``, those seen in training; all ``train_tokens``;
     - ``unigram_score``: the log10 probability under add-one smoothed word counts;
     - ``score``: the log10 probability under the model, and from it the ``perplexity``.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", or_empty("text"), F.coalesce(learn, F.lit(False)))
-    blocks = texts.toDF("doc_id", "text", "learned").mapInArrow(
-        partial(_tokenise, block_bytes),
-        f"ids array<{id_type}>, learned array<boolean>, lengths array<long>,"
-        " n_tokens long, words binary, codes binary",
+    blocks = token_blocks(docs, learn, block_bytes)
+    pair_shards, word_shards = (
+        max((keys or 0) // COUNTS_PER_SHARD, docs.sparkSession.sparkContext.defaultParallelism)
+        for keys in blocks.agg(F.sum("n_tokens"), F.sum("n_words")).first()
     )
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "tokens")
-    tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
-    shards = max(tokens // COUNTS_PER_SHARD, docs.sparkSession.sparkContext.defaultParallelism)
-
-    pair_tallies = blocks.mapInArrow(partial(_count_pairs, shards), TALLY_SCHEMA)
+    pair_tallies = map_blocks(blocks, partial(_count_pairs, pair_shards), TALLY_SCHEMA)
     pairs = materialize(add_up(pair_tallies), "pair-counts")
-    seatings, overall = [], []
-    for sweep in range(1 + model.burn_in + model.samples):
-        reseat = partial(model.reseat, sweep, overall[-1:], shards)
-        tallies = _with_totals(blocks, [pairs, *seatings[-1:]], reseat, TALLY_SCHEMA)
-        seating = add_up(tallies, partial(model.reseat_parent, sweep, overall[-1:]))
-        seatings.append(materialize(seating, "seating"))
-        overall.append(_Counts(*grand_totals(seatings[-1], len(_Counts._fields))))
-
-    scores = _with_totals(
+    hosted = map_with_totals(blocks, [pairs], _hosted_orders, _HOSTED_SCHEMA)
+    seatings, overall = _run_chain(hosted, model, word_shards)
+    scores = map_with_totals(
         blocks,
-        [pairs, *seatings[model.burn_in :]],
-        partial(model.score_block, overall[model.burn_in :]),
-        f"doc_id {id_type}, learned boolean, n_tokens long, n_known long, train_tokens long,"
-        " unigram_score double, score double",
+        [pairs, *seatings],
+        partial(_score_block, model, overall),
+        f"doc_id {dict(docs.dtypes)['doc_id']}, learned boolean, n_tokens long, n_known long,"
+        " train_tokens long, unigram_score double, score double",
     )
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def _tokenise(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for run in slices(pc.binary_length(batch["text"]), block_bytes):
-            docs = batch[run]
-            words = split_words(pc.ascii_lower(docs["text"]))
-            codes = np.insert(words.codes, np.cumsum(words.per_text), len(words.vocabulary))
-            as_list = partial(pa.ListArray.from_arrays, [0, len(docs)])
-            yield pa.record_batch(
-                {
-                    "ids": as_list(docs["doc_id"]),
-                    "learned": as_list(docs["learned"]),
-                    "lengths": as_list(words.per_text + 1),
-                    "n_tokens": [len(codes)],
-                    "words": [pack(np.append(words.hashes(), _END))],
-                    "codes": [pack(codes)],
-                }
-            )
-
-
-def _count_pairs(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(len(batch)):
-            block = _Block(batch[row : row + 1])
-            counts = np.bincount(block.pair_of, block.training)
-            yield from tally(block.number, block.pairs, counts[None], shards).to_batches()
-
-
-def _with_totals(
-    blocks: DataFrame, answers: list[DataFrame], work: Callable[..., pa.Table], schema: str
-) -> DataFrame:
-    """Call ``work`` with each block and its totals from each of the ``answers``."""
-    sources = range(len(answers))
+def _run_chain(
+    hosted: DataFrame, model: PitmanYor, shards: int
+) -> tuple[list[DataFrame], list[Seating]]:
+    """The seatings from the end of the burn-in on: each block's per word, and the grand totals."""
+    folder = new_folder(hosted.sparkSession, "gibbs-chain")
+    files = SharedFiles(hosted.sparkSession, folder)
+    hosted = materialize(hosted, "hosted-orders", f"{folder}/hosted")
+    last_sweep, seatings, overall = model.burn_in + model.samples, [], []
+    for sweep in range(last_sweep + 1):
+        before = overall[-1] if overall else None
+        reseat = partial(_reseat, model, sweep, before, shards, sweep == last_sweep)
+        if seatings:
+            tallies = map_with_totals(hosted, seatings[-1:], reseat, TALLY_SCHEMA)
+        else:
+            tallies = map_blocks(hosted, reseat, TALLY_SCHEMA)
+        seating = add_up(tallies, partial(_reseat_parent, model, sweep, before))
+        seatings.append(materialize(seating, "seating", f"{folder}/{sweep}"))
+        overall.append(Seating(*grand_totals(seatings[-1], len(Seating._fields))))
+        if 0 < sweep <= model.burn_in:
+            files.remove(f"{folder}/{sweep - 1}")
+    files.remove(f"{folder}/hosted")
+    return seatings[model.burn_in :], overall[model.burn_in :]
+
+
+def _count_pairs(shards: int, stored: pa.Table) -> pa.Table:
+    block = TokenBlock(stored)
+    counts = np.bincount(block.pair_of, block.training)
+    return tally(block.number, block.pairs, counts[None], shards)
+
+
+def _hosted_orders(stored: pa.Table, pairs: np.ndarray) -> pa.Table:
+    """A lone customer always has one table, so most orders are ``settled`` and need only a sum."""
+    block, (customers, hosted) = TokenBlock(stored), pairs
+    orders = Orders(block.words, block.context, block.dish, customers * hosted)
+    tokens = np.bincount(block.word_of, block.training, len(block.words))
+    return pa.table(
+        {
+            "block": [block.number],
+            "words": [pack(block.words)],
+            "orders": [pack([column[orders.customers > 1] for column in orders[1:]])],
+            "settled": [pack([*_per_word(orders, orders.customers == 1), tokens])],
+        }
+    )
 
-    def on_block(stored: pa.Table, received: pa.Table) -> pa.Table:
-        totals = [block_totals(received.filter(pc.equal(received["source"], n))) for n in sources]
-        return work(_Block(stored), *totals)
 
-    tagged = [answers[n].withColumn("source", F.lit(n)) for n in sources]
-    received = reduce(DataFrame.unionByName, tagged)
-    return blocks.groupBy("block").cogroup(received.groupBy("block")).applyInArrow(on_block, schema)
+def _reseat(
+    model: PitmanYor,
+    sweep: int,
+    overall: Seating | None,
+    shards: int,
+    with_tokens: bool,
+    hosted: pa.Table,
+    last: np.ndarray | None = None,
+) -> pa.Table:
+    """Seat a block's orders; at first, each at one table. Only scoring needs the token counts."""
+    words, pending, settled = (unpack(hosted[n][0].as_py()) for n in ("words", "orders", "settled"))
+    orders = Orders(words, *pending.view(np.int64).reshape(3, -1))
+    if overall:
+        tables = model.tables(sweep, orders, Seating(*last[:-1]), overall)
+    else:
+        tables = np.ones_like(orders.customers)
+    *lone_tables, tokens = settled.reshape(3, -1)
+    counts = np.vstack([_per_word(orders, tables) + lone_tables, tokens * with_tokens])
+    return tally(hosted["block"][0].as_py(), words, counts, shards)
+
+
+def _reseat_parent(
+    model: PitmanYor, sweep: int, overall: Seating | None, words: np.ndarray, totals: np.ndarray
+) -> list[np.ndarray]:
+    """Seat the customers that the new tables send to the parent, and mark the known words."""
+    _, customers, _ = totals
+    known = customers > 0
+    return [model.parent_tables(sweep, words, customers, overall) if overall else known, known]
+
+
+def _per_word(orders: Orders, tables: np.ndarray) -> np.ndarray:
+    """The tables in each word's own restaurant, and those that serve it anywhere."""
+    sides = orders.context, orders.dish
+    return np.array([np.bincount(side, tables, len(orders.words)) for side in sides], float)
+
+
+def _score_block(
+    model: PitmanYor, overall: list[Seating], stored: pa.Table, pairs: np.ndarray, *kept: np.ndarray
+) -> pa.Table:
+    block, seatings = TokenBlock(stored), [Seating(*seating[:-1]) for seating in kept]
+    orders = Orders(block.words, block.context, block.dish, pairs[0])
+    bigram = np.log10(model.predictive(orders, seatings, overall))
+    words, corpus = seatings[-1], overall[-1]
+    unigram = np.log10((words.tokens + 1) / (corpus.tokens + corpus.known + 1))
+    return pa.table(
+        {
+            "doc_id": block.ids,
+            "learned": block.learned,
+            "n_tokens": block.lengths,
+            "n_known": block.per_document(words.known[block.word_of]),
+            "train_tokens": np.full(len(block.ids), corpus.tokens),
+            "unigram_score": block.per_document(unigram[block.word_of]),
+            "score": block.per_document(bigram[block.pair_of]),
+        }
+    )

@@ -20,18 +20,22 @@ def draw_tables(
     """Reseat all ``customers`` of each dish at once, and tell at how many tables they sit.
 
     ``t`` tables have a probability in proportion to ``S(customers, t) * weight ** t``, where ``S``
-    is the generalised Stirling number: the weight of all ways to seat them at so many tables. Beyond
+    is the generalised Stirling number: the weight of all ways to seat them at ``t`` tables. Beyond
     ``EXACT_CUSTOMERS``, that distribution is replaced by its saddle-point approximation.
     """
     tables = np.minimum(customers, 1)
     weight = np.maximum(weight, 1e-300)
+    parties = np.minimum(customers, EXACT_CUSTOMERS + 1).astype(np.uint8)
+    ends = np.bincount(parties, minlength=EXACT_CUSTOMERS + 2).cumsum()
+    by_party = np.split(np.argsort(parties, kind="stable"), ends[:-1])
+
     log_stirling = np.zeros(1)
     for party in range(2, EXACT_CUSTOMERS + 1):
         joining = log_stirling + np.log(party - 1 - discount * np.arange(1, party))
         log_stirling = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, log_stirling))
-        dishes = np.flatnonzero(customers == party)
+        dishes = by_party[party]
         tables[dishes] = 1 + _draw_power(log_stirling, weight[dishes], seeds[dishes])
-    dishes = np.flatnonzero(customers > EXACT_CUSTOMERS)
+    dishes = by_party[-1]
     tables[dishes] = _draw_many_tables(customers[dishes], weight[dishes], discount, seeds[dishes])
     return tables
 
@@ -81,7 +85,7 @@ def _draw_many_tables(
 def _draw_power(log_factors: np.ndarray, base: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """For each ``base``, a ``k`` with probability in proportion to ``factors[k] * base ** k``."""
     logits = log_factors[:, None] + np.outer(np.arange(len(log_factors)), np.log(base))
-    cumulative = np.exp(logits - logits.max(axis=0)).cumsum(axis=0)
+    cumulative = np.tri(len(log_factors)) @ np.exp(logits - logits.max(axis=0))
     return (cumulative < _uniform(seeds, 0) * cumulative[-1]).sum(axis=0)
 
 

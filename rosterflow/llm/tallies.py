@@ -1,7 +1,7 @@
 """Corpus-wide counts for keys that are as numerous as the tokens themselves.
 
 This is a ``groupBy(key).sum()`` joined back to its input. Done row by row, that would shuffle many
-times the bytes of the corpus. Here each block of documents sends its distinct keys as one compressed
+times the bytes of the corpus. Here each block of documents sends its distinct keys as one packed
 array per range of keys, and gets back an array of totals in the same order. A key counts once per
 block however frequent it is, and the keys are hashes, so the ranges are evenly loaded.
 """
@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.arrays import offsets_of
+from rosterflow.llm.arrays import distinct_hashes, offsets_of
 
 TALLY_SCHEMA = "block long, shard long, keys binary, counts binary"
 _TOTALS_SCHEMA = "block long, shard long, totals binary, hosted array<long>"
@@ -38,14 +38,14 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 def tally(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
-    """A block's rows of ``counts`` for its sorted, distinct 64-bit ``keys``, cut into key ranges."""
-    shard = (keys >> 32) * np.uint64(shards) >> 32
-    used, starts = np.unique(shard, return_index=True)
+    """A block's rows of ``counts`` for its sorted, distinct 64-bit ``keys``, cut into ranges."""
+    shard = ((keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
+    starts = np.flatnonzero(np.diff(shard, prepend=-1))
     ranges = [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
     return pa.table(
         {
-            "block": np.full(len(used), block),
-            "shard": used.astype(np.int64),
+            "block": np.full(len(starts), block),
+            "shard": shard[starts],
             "keys": [pack(keys[part]) for part in ranges],
             "counts": [pack(counts[:, part]) for part in ranges],
         }
@@ -66,7 +66,7 @@ def add_up(
         keys = [unpack(part["keys"]) for part in parts]
         counts = np.hstack([unpack(p["counts"]).reshape(-1, len(k)) for p, k in zip(parts, keys)])
         bounds = offsets_of([len(some) for some in keys])
-        keys, first, key_of = np.unique(np.hstack(keys), return_index=True, return_inverse=True)
+        keys, first, key_of = distinct_hashes(np.hstack(keys))
 
         totals = np.array([np.bincount(key_of, row) for row in counts], np.int64)
         if extend:
@@ -76,7 +76,7 @@ def add_up(
 
         answers = []
         for part, (start, stop) in zip(parts, pairwise(bounds)):
-            own, hosts = totals[:, key_of[start:stop]], hosted[start:stop]
+            own, hosts = totals.take(key_of[start:stop], axis=1), hosted[start:stop]
             answers.append(
                 {
                     "block": part["block"],
@@ -92,9 +92,8 @@ def add_up(
 
 def block_totals(answers: pa.Table) -> np.ndarray:
     """All the answers to one block, as rows of totals in the order of its keys."""
-    parts = sorted(answers.to_pylist(), key=lambda part: part["shard"])
-    rows = len(parts[0]["hosted"]) + 1
-    return np.hstack([unpack(part["totals"]).reshape(rows, -1) for part in parts]).view(np.int64)
+    parts, rows = answers.sort_by("shard")["totals"].to_pylist(), len(answers["hosted"][0]) + 1
+    return np.hstack([unpack(part).reshape(rows, -1) for part in parts]).view(np.int64)
 
 
 def grand_totals(answers: DataFrame, rows: int) -> list[int]:

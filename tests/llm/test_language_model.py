@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.llm import jobs
-from rosterflow.llm.arrays import hash_together
-from rosterflow.llm.language_model import PitmanYor, score_documents
+from rosterflow.llm.arrays import distinct_hashes, hash_together
+from rosterflow.llm.language_model import score_documents
+from rosterflow.llm.pitman_yor import PitmanYor
 from rosterflow.llm.seating import draw_gamma, draw_tables
 from rosterflow.llm.tallies import pack, unpack
 from tests.llm.support import ODD_DOCS, documents, made_up_words, prose, words_of
@@ -53,6 +54,12 @@ def test_packing_is_lossless(values):
     assert unpack(pack(np.array(values, np.uint64))).tolist() == values
 
 
+def test_hashes_that_differ_in_low_bits_alone_are_told_apart():
+    hashes = np.concatenate([SEEDS, SEEDS[::3] ^ np.uint64(5), SEEDS[::2]])
+    expected = np.unique(hashes, return_index=True, return_inverse=True)
+    assert all(map(np.array_equal, distinct_hashes(hashes), expected))
+
+
 def posterior_predictive(texts: list[str], model: PitmanYor):
     """The exact average over every possible seating, for a tiny corpus."""
     d, strength = model.discount, model.strength
