@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.pitman_yor import Orders, PitmanYor, Seating
-from rosterflow.llm.tallies import TALLY_SCHEMA, add_up, grand_totals, pack, tally, unpack
+from rosterflow.llm.tallies import TALLY_SCHEMA, Exchange, grand_totals, pack, unpack
 from rosterflow.llm.token_blocks import (
     BLOCK_BYTES,
     TokenBlock,
@@ -25,8 +25,6 @@ from rosterflow.llm.token_blocks import (
 from rosterflow.sources.files import SharedFiles
 from rosterflow.workspace import materialize, new_folder
 
-COUNTS_PER_SHARD = 1_000_000
-
 _HOSTED_SCHEMA = "block long, words binary, orders binary, settled binary"
 
 
@@ -44,14 +42,13 @@ def score_documents(
     - ``score``: the log10 probability under the model, and from it the ``perplexity``.
     """
     blocks = token_blocks(docs, learn, block_bytes)
-    pair_shards, word_shards = (
-        max((keys or 0) // COUNTS_PER_SHARD, docs.sparkSession.sparkContext.defaultParallelism)
-        for keys in blocks.agg(F.sum("n_tokens"), F.sum("n_words")).first()
-    )
-    pair_tallies = map_blocks(blocks, partial(_count_pairs, pair_shards), TALLY_SCHEMA)
-    pairs = materialize(add_up(pair_tallies), "pair-counts")
+    sizes = blocks.agg(F.count("*"), F.sum("n_tokens"), F.sum("n_words")).first()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    of_pairs, of_words = (Exchange.sized(sizes[0], keys or 0, cores) for keys in sizes[1:])
+    pair_tallies = map_blocks(blocks, partial(_count_pairs, of_pairs), TALLY_SCHEMA)
+    pairs = materialize(of_pairs.add_up(pair_tallies), "pair-counts")
     hosted = map_with_totals(blocks, [pairs], _hosted_orders, _HOSTED_SCHEMA)
-    seatings, overall = _run_chain(hosted, model, word_shards)
+    seatings, overall = _run_chain(hosted, model, of_words)
     scores = map_with_totals(
         blocks,
         [pairs, *seatings],
@@ -63,7 +60,7 @@ def score_documents(
 
 
 def _run_chain(
-    hosted: DataFrame, model: PitmanYor, shards: int
+    hosted: DataFrame, model: PitmanYor, exchange: Exchange
 ) -> tuple[list[DataFrame], list[Seating]]:
     """The seatings from the end of the burn-in on: each block's per word, and the grand totals."""
     folder = new_folder(hosted.sparkSession, "gibbs-chain")
@@ -72,12 +69,12 @@ def _run_chain(
     last_sweep, seatings, overall = model.burn_in + model.samples, [], []
     for sweep in range(last_sweep + 1):
         before = overall[-1] if overall else None
-        reseat = partial(_reseat, model, sweep, before, shards, sweep == last_sweep)
+        reseat = partial(_reseat, model, sweep, before, exchange, sweep == last_sweep)
         if seatings:
             tallies = map_with_totals(hosted, seatings[-1:], reseat, TALLY_SCHEMA)
         else:
             tallies = map_blocks(hosted, reseat, TALLY_SCHEMA)
-        seating = add_up(tallies, partial(_reseat_parent, model, sweep, before))
+        seating = exchange.add_up(tallies, partial(_reseat_parent, model, sweep, before))
         seatings.append(materialize(seating, "seating", f"{folder}/{sweep}"))
         overall.append(Seating(*grand_totals(seatings[-1], len(Seating._fields))))
         if 0 < sweep <= model.burn_in:
@@ -86,10 +83,10 @@ def _run_chain(
     return seatings[model.burn_in :], overall[model.burn_in :]
 
 
-def _count_pairs(shards: int, stored: pa.Table) -> pa.Table:
+def _count_pairs(exchange: Exchange, stored: pa.Table) -> pa.Table:
     block = TokenBlock(stored)
     counts = np.bincount(block.pair_of, block.training)
-    return tally(block.number, block.pairs, counts[None], shards)
+    return exchange.tally(block.number, block.pairs, counts[None])
 
 
 def _hosted_orders(stored: pa.Table, pairs: np.ndarray) -> pa.Table:
@@ -111,7 +108,7 @@ def _reseat(
     model: PitmanYor,
     sweep: int,
     overall: Seating | None,
-    shards: int,
+    exchange: Exchange,
     with_tokens: bool,
     hosted: pa.Table,
     last: np.ndarray | None = None,
@@ -125,7 +122,7 @@ def _reseat(
         tables = np.ones_like(orders.customers)
     *lone_tables, tokens = settled.reshape(3, -1)
     counts = np.vstack([_per_word(orders, tables) + lone_tables, tokens * with_tokens])
-    return tally(hosted["block"][0].as_py(), words, counts, shards)
+    return exchange.tally(hosted["block"][0].as_py(), words, counts)
 
 
 def _reseat_parent(

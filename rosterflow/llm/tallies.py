@@ -4,9 +4,14 @@ This is a ``groupBy(key).sum()`` joined back to its input. Done row by row, that
 times the bytes of the corpus. Here each block of documents sends its distinct keys as one packed
 array per range of keys, and gets back an array of totals in the same order. A key counts once per
 block however frequent it is, and the keys are hashes, so the ranges are evenly loaded.
+
+If every block wrote to every range of a large corpus, the arrays would shrink to single keys. So at
+most ``FAN`` blocks are summed in one place, and their sums go on to finer ranges as if they were
+blocks themselves. The totals come back by the same way.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +22,9 @@ from pyspark.sql import functions as F
 
 from rosterflow.llm.arrays import distinct_hashes, offsets_of
 
+FAN = 256
+KEYS_PER_SHARD = 1_000_000
+
 TALLY_SCHEMA = "block long, shard long, keys binary, counts binary"
 _TOTALS_SCHEMA = "block long, shard long, totals binary, hosted array<long>"
 
@@ -37,57 +45,85 @@ def unpack(packed: bytes) -> np.ndarray:
     return values.view("<u8").ravel()
 
 
-def tally(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
-    """A block's rows of ``counts`` for its sorted, distinct 64-bit ``keys``, cut into ranges."""
-    shard = ((keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
-    starts = np.flatnonzero(np.diff(shard, prepend=-1))
-    ranges = [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
-    return pa.table(
-        {
-            "block": np.full(len(starts), block),
-            "shard": shard[starts],
-            "keys": [pack(keys[part]) for part in ranges],
-            "counts": [pack(counts[:, part]) for part in ranges],
-        }
-    )
-
-
-def add_up(
-    tallies: DataFrame, extend: Callable[[np.ndarray, np.ndarray], list] | None = None
-) -> DataFrame:
-    """Answer each tally with the totals of its keys over all blocks.
-
-    ``extend(keys, totals)`` may add rows that it derives from the totals. A last row marks the
-    keys that the block *hosts*; each key has exactly one host.
-    """
-
-    def answer(received: pa.Table) -> pa.Table:
-        parts = sorted(received.to_pylist(), key=lambda part: part["block"])
-        keys = [unpack(part["keys"]) for part in parts]
-        counts = np.hstack([unpack(p["counts"]).reshape(-1, len(k)) for p, k in zip(parts, keys)])
-        bounds = offsets_of([len(some) for some in keys])
-        keys, first, key_of = distinct_hashes(np.hstack(keys))
-
-        totals = np.array([np.bincount(key_of, row) for row in counts], np.int64)
-        if extend:
-            totals = np.vstack([totals, *extend(keys, totals)])
-        hosted = np.zeros(len(key_of), bool)
-        hosted[first] = True
-
-        answers = []
-        for part, (start, stop) in zip(parts, pairwise(bounds)):
-            own, hosts = totals.take(key_of[start:stop], axis=1), hosted[start:stop]
-            answers.append(
-                {
-                    "block": part["block"],
-                    "shard": part["shard"],
-                    "totals": pack(np.vstack([own, hosts])),
-                    "hosted": (own @ hosts).tolist(),
-                }
-            )
-        return pa.Table.from_pylist(answers)
-
-    return tallies.groupBy("shard").applyInArrow(answer, _TOTALS_SCHEMA)
+@dataclass(frozen=True)
+class Exchange:
+    """How so many ``blocks`` cut the space of keys into ``shards``."""
+
+    blocks: int
+    shards: int
+
+    @classmethod
+    def sized(cls, blocks: int, keys: int, cores: int) -> "Exchange":
+        """For blocks that have so many ``keys`` between them."""
+        return cls(blocks, min(max(keys // KEYS_PER_SHARD, cores), FAN))
+
+    def tally(self, block: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """A block's rows of ``counts`` for its sorted, distinct 64-bit ``keys``, shard by shard."""
+        shard = ((keys >> 32) * np.uint64(self.shards) >> 32).view(np.int64)
+        starts = np.flatnonzero(np.diff(shard, prepend=-1))
+        ranges = [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
+        return pa.table(
+            {
+                "block": np.full(len(starts), block),
+                "shard": shard[starts],
+                "keys": [pack(keys[part]) for part in ranges],
+                "counts": [pack(counts[:, part]) for part in ranges],
+            }
+        )
+
+    def add_up(
+        self, tallies: DataFrame, extend: Callable[[np.ndarray, np.ndarray], list] | None = None
+    ) -> DataFrame:
+        """Answer each tally with the totals of its keys over all blocks.
+
+        ``extend(keys, totals)`` may add rows that it derives from the totals. A last row marks the
+        keys that the block *hosts*; each key has exactly one host.
+        """
+        teams = -(-self.blocks // FAN)
+        above = Exchange(teams, self.shards * min(teams, FAN))
+
+        def answer(received: pa.Table) -> pa.Table:
+            pool = _Pool(received)
+            derived = extend(pool.keys, pool.sums) if extend else []
+            return pool.answers(np.vstack([pool.sums, *derived, np.ones(len(pool.keys), int)]))
+
+        def pass_up(received: pa.Table) -> pa.Table:
+            pool = _Pool(received)
+            return above.tally(received["pool"][0].as_py(), pool.keys, pool.sums)
+
+        def pass_down(received: pa.Table, answers: pa.Table) -> pa.Table:
+            return _Pool(received).answers(block_totals(answers))
+
+        if teams <= 1:
+            return tallies.groupBy("shard").applyInArrow(answer, _TOTALS_SCHEMA)
+        pool_id = F.col("shard") * teams + F.pmod(F.xxhash64("block"), F.lit(teams))
+        pools = tallies.withColumn("pool", pool_id).groupBy("pool")
+        from_above = above.add_up(pools.applyInArrow(pass_up, TALLY_SCHEMA), extend)
+        return pools.cogroup(from_above.groupBy("block")).applyInArrow(pass_down, _TOTALS_SCHEMA)
+
+
+class _Pool:
+    """Some blocks' tallies for one shard: their distinct ``keys``, and rows of ``sums``."""
+
+    def __init__(self, received: pa.Table):
+        self._received = received.sort_by("block")
+        keys, counts = (map(unpack, self._received[n].to_pylist()) for n in ("keys", "counts"))
+        keys = list(keys)
+        counts = np.hstack([rows.reshape(-1, len(own)) for rows, own in zip(counts, keys)])
+        self._bounds = offsets_of([len(own) for own in keys])
+        self.keys, self._first, self._key_of = distinct_hashes(np.hstack(keys))
+        self.sums = np.array([np.bincount(self._key_of, row) for row in counts], np.int64)
+
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        """Hand ``totals`` out. A key that the pool hosts goes to the first block that has it."""
+        packed, hosted = [], []
+        for start, stop in pairwise(self._bounds):
+            own = totals.take(self._key_of[start:stop], axis=1)
+            own[-1] &= self._first[self._key_of[start:stop]] >= start
+            packed.append(pack(own))
+            hosted.append((own[:-1] @ own[-1]).tolist())
+        senders = {name: self._received[name] for name in ("block", "shard")}
+        return pa.table(senders | {"totals": packed, "hosted": hosted})
 
 
 def block_totals(answers: pa.Table) -> np.ndarray:

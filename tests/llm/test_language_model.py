@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rosterflow.llm import jobs
+from rosterflow.llm import jobs, tallies
 from rosterflow.llm.arrays import distinct_hashes, hash_together
 from rosterflow.llm.language_model import score_documents
 from rosterflow.llm.pitman_yor import PitmanYor
@@ -118,7 +118,8 @@ def test_scores_approach_the_average_over_all_seatings(spark, training, model, t
         assert row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
 
 
-def test_scores_do_not_depend_on_blocks_and_reward_learned_word_order(spark):
+def test_scores_do_not_depend_on_blocks_and_reward_learned_word_order(spark, monkeypatch):
+    monkeypatch.setattr(tallies, "FAN", 4)
     rng, phrases = random.Random(6), [made_up_words(n, 4) for n in range(30)]
     rows = [(n, " ".join(sum(rng.choices(phrases, k=20), []))) for n in range(10, 200)]
     held_out = sum(phrases, [])
