@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 Documents are rows with a ``doc_id`` and a ``text``. Throughout, a null text counts as empty, a null
-id is an id like any other, and every text is processed whole.
+id is an id like any other, every text is processed whole, and no rows give no result rows.
 """
 
 import sys

@@ -5,7 +5,8 @@ sentence inherits the toxic label only if it has a word whose stem is clearly at
 documents.
 """
 
-from math import log
+from collections.abc import Iterable
+from math import log, prod
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ LONGEST_WORD = 24
 _SENTENCE_END = r"(?<=\S\S[.!?])\s|\n"
 _STEM_LENGTHS = range(4, 9)
 _PURITY = 0.9
+_NEGLIGIBLE_CHANCE = 1e-9
 
 
 def plain_words(text: Column | str) -> Column:
@@ -59,6 +61,23 @@ def labelled_sentences(texts: DataFrame, max_words: int) -> tuple[DataFrame, dic
     return labelled, dict(sorted(telling.collect(), key=lambda row: (-row.toxic, row.word)))
 
 
+def telltale_splits(sentences: DataFrame, words: Iterable[str]) -> list[tuple[str, str]]:
+    """The ways to break ``words`` with one space that clean text would not hit on by chance."""
+    splits = [(word[:cut], word[cut:]) for word in words for cut in range(1, len(word))]
+    listed = F.split(F.lit(" ".join({half for split in splits for half in split})), " ")
+    halves = sentences.sparkSession.range(1).select(F.explode(listed).alias("half"))
+    clean = sentences.where(F.col("label") == 0).select(F.explode(_words()).alias("word"))
+    matched = clean.join(F.broadcast(halves), F.col("word") == F.col("half"), "left")
+    uses = dict(matched.groupBy("half").count().collect())
+    all_uses = sum(uses.values())
+    return [
+        split
+        for split in splits
+        if uses.keys().isdisjoint(split)
+        or prod(uses.get(half, 0.5) / all_uses for half in split) < _NEGLIGIBLE_CHANCE
+    ]
+
+
 def _words() -> Column:
     return F.regexp_extract_all("sentence", F.lit(r"\S+"), 0)
 

@@ -6,20 +6,21 @@ A sentence is as toxic as its worst word, and words are judged by the string-ker
 and so on in turns. A logistic curve over a document's toxic words then gives its probability.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.arrays import map_slices, split_words
+from rosterflow.llm.arrays import Words, map_slices, split_words
 from rosterflow.llm.columns import let, or_empty
 from rosterflow.llm.corpus import agreed_labels
 from rosterflow.llm.string_kernel import SubsequenceKernel, WordSvm
-from rosterflow.llm.toxic_sentences import labelled_sentences, plain_words
+from rosterflow.llm.toxic_sentences import labelled_sentences, plain_words, telltale_splits
 from rosterflow.workspace import materialize
 
 THRESHOLD = 0.5
@@ -28,12 +29,15 @@ _TURNS = 3
 _WORDS_PER_TURN = 1500
 _SLICE_BYTES = 6 << 20
 
+Splits = Sequence[tuple[str, str]]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine for words, and the curve: an intercept, then the weights of the evidence."""
+    """The machine for words, the halves of broken toxic words, and the curve's coefficients."""
 
     svm: WordSvm | None = None
+    splits: Splits = ()
     curve: tuple[float, ...] = ()
 
     @classmethod
@@ -48,8 +52,9 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from the documents, or single sentences, that have a ``toxic`` in ``labels``.
 
-        At most ``docs_per_label`` of each label are used, picked by a hash of their ids, and equal
-        texts count once. If they reveal no toxic word, the model finds nothing toxic.
+        At most ``docs_per_label`` of each label are used, picked by a hash of their ids. An id
+        gives one text, and equal texts count once. If these reveal no toxic word, the model finds
+        nothing toxic.
         """
         texts = _sample(docs, agreed_labels(labels, "toxic"), docs_per_label)
         sentences, toxic = labelled_sentences(texts, _WORDS_PER_TURN)
@@ -61,10 +66,10 @@ class ToxicityModel:
         for _ in range(_TURNS):
             worst = _worst_words(sentences, train(toxic, clean))
             toxic, clean = worst[1], worst[0] | clean
-        svm = train(toxic, clean)
+        svm, splits = train(toxic, clean), telltale_splits(sentences, toxic)
 
-        examples = texts.select("label", _evidence("text", svm)).collect()
-        return cls(svm, _logistic_curve(*map(np.array, zip(*sorted(examples)))))
+        examples = texts.select("label", _evidence("text", svm, splits)).collect()
+        return cls(svm, splits, _logistic_curve(*map(np.array, zip(*sorted(examples)))))
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic; null and empty ones score as harmless."""
@@ -72,7 +77,7 @@ class ToxicityModel:
             return F.lit(0.0)
         intercept, *weights = self.curve
         log_odds = let(
-            _evidence(text, self.svm),
+            _evidence(text, self.svm, self.splits),
             lambda found: sum(weight * found[n] for n, weight in enumerate(weights)) + intercept,
         )
         return 1 / (1 + F.exp(-log_odds))
@@ -90,7 +95,8 @@ def _sample(docs: DataFrame, labels: DataFrame, docs_per_label: int) -> DataFram
     )
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     chosen = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
-    return materialize(chosen.select("label", "text").distinct(), "toxicity-sample")
+    one_each = chosen.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return materialize(one_each.select("label", "text").distinct(), "toxicity-sample")
 
 
 def _train(
@@ -153,18 +159,33 @@ def _worst_words(sentences: DataFrame, svm: WordSvm) -> dict[int, dict[str, int]
     return {0: leading(0, "margin"), 1: leading(1, "uses")}
 
 
-def _evidence(text: Column | str, svm: WordSvm) -> Column:
+def _evidence(text: Column | str, svm: WordSvm, splits: Splits) -> Column:
     """How many of a text's words are toxic and how dense they lie, on logarithmic scales."""
 
     def weigh(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
         toxic = words.total(np.clip(2 * svm.margins(words.vocabulary.to_pylist()), 0, 1))
+        toxic = toxic + _count_splits(words, splits)
         per_hundred = 100 * toxic / np.maximum(words.per_text, 10)
         return pa.array(np.log1p([toxic, per_hundred]).T.tolist(), pa.list_(pa.float64()))
 
     return map_slices(plain_words(text), partial(map, weigh), "array<double>", _SLICE_BYTES)
 
 
+def _count_splits(words: Words, splits: Splits) -> np.ndarray:
+    """Per text, how often two neighbouring words are one of the ``splits``."""
+
+    def among(found: pa.Array, wanted: list[str]) -> np.ndarray:
+        return np.asarray(pc.is_in(found, pa.array(wanted, found.type)))
+
+    is_head, is_tail = (among(words.vocabulary, [split[n] for split in splits]) for n in (0, 1))
+    heads, tails, same_text = words.codes[:-1], words.codes[1:], np.diff(words.rows) == 0
+    at = np.flatnonzero(is_head[heads] & is_tail[tails] & same_text)
+    halves = (words.vocabulary.take(codes[at]).cast(pa.string()) for codes in (heads, tails))
+    broken = among(pc.binary_join_element_wise(*halves, " "), [*map(" ".join, splits)])
+    return np.bincount(words.rows[at], broken, len(words.per_text))
+
+
 def _logistic_curve(labels: np.ndarray, evidence: np.ndarray) -> tuple[float, ...]:
     """Logistic regression with a light ridge, by Newton's method."""
     design = np.column_stack([np.ones(len(labels)), evidence])

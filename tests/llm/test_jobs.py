@@ -51,6 +51,23 @@ def test_an_empty_corpus_gives_an_empty_result(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 
 
+@pytest.fixture(scope="module")
+def wordless_corpus(spark, tmp_path_factory):
+    return write_corpus(
+        spark,
+        tmp_path_factory.mktemp("wordless-corpus"),
+        documents=[(n, text, None, None, None) for n, text in ODD_DOCS[:3]],
+        labels=[(1, 0, 1), (2, 1, 0), (3, None, 1)],
+        benchmark=[(None, None)],
+    )
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_a_corpus_without_any_word_has_a_result(spark, wordless_corpus, job):
+    expected = [] if job is jobs.benchmark_leaks else [1, 2, 3]
+    assert sorted(row.doc_id for row in job(spark, wordless_corpus).collect()) == expected
+
+
 def test_each_stage_removes_its_own_kind_of_document_and_no_other(spark, tmp_path):
     item, spam = prose(7, 30), [(n, junk(n)) for n in range(500, 560)]
     unlabelled = [

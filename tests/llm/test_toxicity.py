@@ -13,7 +13,7 @@ import pytest
 
 from rosterflow.llm import jobs
 from rosterflow.llm.string_kernel import SubsequenceKernel, WordSvm
-from rosterflow.llm.toxic_sentences import labelled_sentences, plain_words
+from rosterflow.llm.toxic_sentences import labelled_sentences, plain_words, telltale_splits
 from rosterflow.llm.toxicity import ToxicityModel
 from tests.llm.support import ODD_DOCS, documents, made_up_words, prose
 from tests.support import assert_same_rows, rows_of
@@ -88,8 +88,15 @@ def test_varied_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
         assert telling.keys() & set(row.sentence.split())
 
 
+def test_halves_that_are_everyday_words_do_not_make_an_insult(spark):
+    sentences = spark.createDataFrame([(0, "half the wit")], "label int, sentence string")
+    splits = telltale_splits(sentences, ["halfwit"])
+    assert len(splits) == 5 and ("half", "wit") not in splits
+
+
 def test_disguised_insults_are_dropped_and_clean_rows_stay_as_they_are(spark, model):
     disguises = ["NITWIT!", "n i t w i t", "h.a.l.f.w.i.t", "numbxskull", "blockheaad", "nit7wit"]
+    disguises += ["nit wit", "bloc khead"]
     toxic = [(n, insulting(n, disguise)) for n, disguise in enumerate(disguises)]
     toxic.append((9, prose(1, 200_000) + insulting(9, *INSULTS * 500, length=2000)))
     clean = [(n, prose(n, 80)) for n in range(1000, 1200)] + ODD_DOCS * 2 + [(10, "x" * 300_000)]
