@@ -8,7 +8,6 @@ Each byte that is not UTF-8 reads as U+FFFD.
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -20,10 +19,9 @@ from sentencepiece import SentencePieceProcessor
 
 from rosterflow.llm.arrays import map_slices, offsets_of
 from rosterflow.llm.columns import or_empty
-from rosterflow.llm.prefix_table import PrefixTable
+from rosterflow.llm.prefix_table import NO_PIECE, PrefixTable
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-REMEMBERED_WORDS = 1 << 17
 
 _SPACE_MARK = "▁"
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
@@ -48,7 +46,7 @@ class PieceModel:
     def load(cls, path: str | None = None) -> "PieceModel":
         """Read a model file, by default the one in the folder ``$TOKENIZER_DIR``.
 
-        Models that rewrite their input, lack byte fallback or merge across words are refused.
+        Models that rewrite their input or lack byte fallback are refused.
         """
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
         model = SentencePieceProcessor(model_file=path)
@@ -65,8 +63,8 @@ class PieceModel:
 
         probe = " A  ﬁ\t"
         keeps_text = model.normalize(probe) == f" {probe}".replace(" ", _SPACE_MARK)
-        if not keeps_text or len(byte_ids) < 256 or any(" " in p.lstrip(" ") for p in ids):
-            raise ValueError(f"{path} is not a word-wise model that keeps every byte of its input")
+        if not keeps_text or len(byte_ids) < 256 or not ids.keys() >= set("".join(ids)):
+            raise ValueError(f"{path} is not a model that keeps every byte of its input")
         scores = {piece: model.get_score(number) for piece, number in ids.items()}
         return cls(ids, scores, [byte_ids[value] for value in range(256)], model.unk_id(), surfaces)
 
@@ -90,24 +88,32 @@ class PieceModel:
         return map_slices(or_empty(text).cast("binary"), there_and_back, returns)
 
     def _encode(self, slices: Iterable[pa.Array]) -> Iterator[pa.Array]:
-        table = PrefixTable(self.scores)
-        packed = {piece: _ID.type(number).tobytes() for piece, number in self.ids.items()}
-
-        def spelled_out(character: str) -> bytes:
-            return np.array([self.byte_ids[value] for value in character.encode()], _ID).tobytes()
-
-        @lru_cache(REMEMBERED_WORDS)
-        def word_ids(word: bytes) -> bytes:
-            return b"".join([packed.get(p) or spelled_out(p) for p in table.split(_text(word))])
-
+        table, inseparable = PrefixTable(self.scores), _inseparable_bytes(self.ids)
+        piece_ids = np.array([self.ids.get(spelling, -1) for spelling in table.spellings], _ID)
         for texts in slices:
-            words, first_words = _words(texts)
+            words, first_words = _words(texts, inseparable)
             distinct = words.dictionary_encode()
-            known = pa.array(map(word_ids, distinct.dictionary.to_pylist()), pa.large_binary())
-            ids, starts = _end_to_end(known.take(distinct.indices))
+            by_word = self._encode_words(distinct.dictionary, table, piece_ids)
+            ids, starts = _end_to_end(by_word.take(distinct.indices))
             offsets = pa.array(starts[first_words] // _ID.itemsize, pa.int32())
             yield pa.ListArray.from_arrays(offsets, ids.view(_ID))
 
+    def _encode_words(self, words: pa.Array, table: PrefixTable, piece_ids: np.ndarray) -> pa.Array:
+        """Each word's ids as raw bytes. A character that is no piece gets the ids of its bytes."""
+        data, byte_starts = _end_to_end(words)
+        characters = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+        points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<i4")
+        ends, pieces = table.split(points, np.searchsorted(characters, byte_starts))
+
+        spelled_out = np.zeros(len(points), bool)
+        spelled_out[ends] = pieces == NO_PIECE
+        id_at_byte = np.full(len(data), -1, _ID)
+        id_at_byte[characters[ends]] = piece_ids[pieces]
+        fallback = np.repeat(spelled_out, np.diff(characters))
+        id_at_byte[fallback] = np.take(self.byte_ids, data[fallback])
+        has_id = id_at_byte >= 0
+        return _cut(id_at_byte[has_id], offsets_of(has_id)[byte_starts] * _ID.itemsize)
+
     def _decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
@@ -124,21 +130,33 @@ class PieceModel:
         return pa.array(texts, pa.string())
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Put a space before each text and cut it before every run of spaces, where no piece reaches.
+def _inseparable_bytes(pieces: Iterable[str]) -> np.ndarray:
+    """For every two bytes, whether they can be neighbours within a piece or a character."""
+    inseparable = np.zeros((256, 256), bool)
+    inseparable[:, 0x80:0xC0] = True
+    data = np.frombuffer(_BREAK.join(map(str.encode, pieces)), np.uint8)
+    inseparable[data[:-1], data[1:]] = True
+    return inseparable
+
+
+def _words(texts: pa.Array, inseparable: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Put a space before each text, and cut it wherever no piece can reach across.
 
     Returns all words, and the index of each text's first one.
     """
-    mark = _SPACE_MARK.encode()
-    spaced = [text and b" " + text.replace(mark, b" ") for text in texts.to_pylist()]
+    spaced = [text and " " + _text(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
     data, text_starts = _end_to_end(pa.array(spaced, pa.large_binary()))
-    cuts = np.append(data == ord(" "), True)
-    cuts[1:] &= data != ord(" ")
+    cuts = np.ones(len(data) + 1, bool)
+    cuts[1:-1] = ~inseparable[data[:-1], data[1:]]
     cuts[text_starts] = True
     starts = np.flatnonzero(cuts)
+    return _cut(data, starts), np.searchsorted(starts, text_starts)
+
+
+def _cut(data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of ``data`` as a binary array, without a copy."""
     buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
-    return words, np.searchsorted(starts, text_starts)
+    return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
 
 
 def _end_to_end(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

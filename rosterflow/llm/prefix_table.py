@@ -1,53 +1,123 @@
-"""Byte-pair encoding of one word without running its merges.
+"""Byte-pair encoding without running the merges.
 
 A sequence of pieces is the encoding of its text exactly if every two neighbours are the encoding
 of theirs. So every prefix of a word ends in one definite piece: of the pieces that end there, the
 only one that is compatible with the last piece of what precedes it.
 """
 
+from collections.abc import Callable
 from functools import cache, lru_cache
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from math import inf
 
-import ahocorasick
+import numpy as np
 
-REMEMBERED_PAIRS = 1 << 17
+# The entry for a character outside the vocabulary, and for the empty prefix.
+NO_PIECE = 0
+
+_MEMO_BITS = 20
+_FEWEST_ABREAST = 32
+
+
+class _Memo:
+    """Applies a function of two numbers to arrays, remembering a bounded number of its answers."""
+
+    def __init__(self, function: Callable[[int, int], int]):
+        self.one = lru_cache(1 << 16)(function)
+        self._keys = np.full(1 << _MEMO_BITS, -1)
+        self._answers = np.zeros(1 << _MEMO_BITS, np.int32)
+
+    def __call__(self, firsts: np.ndarray, seconds: np.ndarray | int) -> np.ndarray:
+        keys = firsts.astype(np.int64) << 32 | seconds
+        slots = keys * 0x2545F4914F6CDD1D >> 64 - _MEMO_BITS
+        answers = self._answers[slots]
+        missing = np.flatnonzero(self._keys[slots] != keys)
+        new, which = np.unique(keys[missing], return_inverse=True)
+        worked_out = [self.one(*divmod(key, 1 << 32)) for key in new.tolist()]
+        answers[missing] = np.array(worked_out)[which]
+        self._keys[slots[missing]], self._answers[slots[missing]] = keys[missing], answers[missing]
+        return answers
 
 
 class PrefixTable:
-    """Splits words by a vocabulary in which the piece of highest score is merged first."""
+    """Splits words by a vocabulary in which the piece of highest score is merged first.
+
+    An Aho-Corasick automaton finds the pieces that end at each character. Its states are the
+    ``spellings`` with which pieces begin, and a piece goes by the number of its own spelling.
+    Every character of a piece must be a piece itself.
+    """
 
     def __init__(self, scores: dict[str, float]):
         self._scores = scores
-        self._automaton = ahocorasick.Automaton()
-        for piece in scores:
-            self._automaton.add_word(piece, piece)
-        self._automaton.make_automaton()
+        self.spellings = ["", *dict.fromkeys(start for p in scores for start in accumulate(p))]
+        self._numbers = {spelling: number for number, spelling in enumerate(self.spellings)}
+        self._lengths = np.array([*map(len, self.spellings)])
         self._growth = cache(self._growth)
-        self.compatible = lru_cache(REMEMBERED_PAIRS)(self.compatible)
-
-    def split(self, word: str) -> list[str]:
-        """The pieces of ``word``. A character outside the vocabulary stands for itself."""
-        last = ["", *word]
-        settled = 0
-        for index, piece in self._automaton.iter(word):
-            end = index + 1
-            if end > settled and self.compatible(last[end - len(piece)], piece):
-                last[end], settled = piece, end
-
-        pieces, end = [], len(word)
-        while end:
-            pieces.append(last[end])
-            end -= len(last[end])
-        return pieces[::-1]
-
-    def compatible(self, left: str, right: str) -> bool:
+        self._step, self._match = _Memo(self._step), _Memo(self._match)
+        self._compatible = _Memo(self._compatible)
+
+    def split(self, points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For code points cut into words at ``starts``: where pieces end, and their numbers."""
+        last = self._fill(points, starts)
+        ends, at, first = np.zeros(len(points), bool), starts[1:] - 1, starts[:-1]
+        while len(at) >= _FEWEST_ABREAST:
+            ends[at] = True
+            at = at - np.maximum(self._lengths[last[at]], 1)
+            at, first = at[at >= first], first[at >= first]
+        for place, start in zip(at.tolist(), first.tolist()):
+            while place >= start:
+                ends[place] = True
+                place -= len(self.spellings[last[place]]) or 1
+        return np.flatnonzero(ends), last[ends]
+
+    def _fill(self, points: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The last piece of every prefix. Words advance abreast; the longest few finish singly."""
+        last, at, stop = np.zeros(len(points), np.int32), starts[:-1], starts[1:]
+        states, depth = np.zeros(len(at), np.int32), 0
+        while len(at) >= _FEWEST_ABREAST:
+            states = self._step(states, points[at])
+            open_at, pieces = at, self._match(states, 0)
+            while len(open_at):
+                last[open_at], length = pieces, self._lengths[pieces]
+                before = np.where(length > depth, NO_PIECE, last[open_at - length])
+                refused = np.flatnonzero(self._compatible(before, pieces) == 0)
+                open_at, pieces = open_at[refused], self._match(pieces[refused], 1)
+            going = np.flatnonzero(at + 1 < stop)
+            at, stop, states, depth = at[going] + 1, stop[going], states[going], depth + 1
+
+        step, match, compatible = self._step.one, self._match.one, self._compatible.one
+        for place, end, state in zip(at.tolist(), stop.tolist(), states.tolist()):
+            row = [NO_PIECE, *last[place - depth : place].tolist()]
+            for point in points[place:end].tolist():
+                piece = match(state := step(state, point), 0)
+                while not compatible(row[-len(self.spellings[piece])], piece):
+                    piece = match(piece, 1)
+                row.append(piece)
+            last[place - depth : end] = row[1:]
+        return last
+
+    def _step(self, state: int, point: int) -> int:
+        """The longest ending of a state and one more character with which a piece begins."""
+        ending = self.spellings[state] + chr(point)
+        while ending not in self._numbers:
+            ending = ending[1:]
+        return self._numbers[ending]
+
+    def _match(self, state: int, skip: int) -> int:
+        """The longest piece in which a state ends, leaving out its first ``skip`` characters."""
+        ending = self.spellings[state][skip:]
+        while ending and ending not in self._scores:
+            ending = ending[1:]
+        return self._numbers[ending]
+
+    def _compatible(self, left: int, right: int) -> bool:
         """Whether both pieces grow to their full size side by side, with no merge between them."""
-        right_steps = self._growth(right)
-        if right_steps[-1][1] != right:
-            return False
-        if not left:
+        if right == NO_PIECE:
             return True
+        right_steps = self._growth(right)
+        reachable = right_steps[-1][1] == self.spellings[right]
+        if left == NO_PIECE or not reachable:
+            return reachable
         left_steps, on_left, on_right = self._growth(left), 0, 0
         while True:
             left_score, _, before = left_steps[on_left]
@@ -63,9 +133,9 @@ class PrefixTable:
             else:
                 on_right += 1
 
-    def _growth(self, piece: str) -> list[tuple[float, str, str]]:
+    def _growth(self, piece: int) -> list[tuple[float, str, str]]:
         """While its characters merge: the score of the next merge, the first and the last part."""
-        parts, steps = list(piece), []
+        parts, steps = list(self.spellings[piece]), []
         while True:
             scores = [self._scores.get(a + b, -inf) for a, b in pairwise(parts)]
             best = max(scores, default=-inf)

@@ -4,13 +4,16 @@ import os
 import random
 from hashlib import sha256
 from itertools import pairwise
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from rosterflow.llm import jobs
+from rosterflow.llm import jobs, prefix_table
+from rosterflow.llm.arrays import offsets_of
 from rosterflow.llm.pieces import DEFAULT_MODEL, PieceModel
 from rosterflow.llm.prefix_table import PrefixTable
 from tests.llm.support import ODD_DOCS, documents, prose
@@ -37,13 +40,20 @@ def merged_one_by_one(word: str, scores: dict[str, int]) -> list[str]:
     return parts
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=200, deadline=None)
 @given(
-    st.dictionaries(st.text("ab", min_size=1, max_size=5), st.integers(0, 4), min_size=5),
-    st.text("abbac", max_size=30),
+    st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(0, 4), min_size=5),
+    st.randoms(use_true_random=True),
 )
-def test_prefix_table_equals_merging_with_ties_and_unreachable_pieces(scores, word):
-    assert PrefixTable(scores).split(word) == merged_one_by_one(word, scores)
+def test_prefix_table_equals_merging_with_ties_and_unreachable_pieces(merges, rng):
+    scores = merges | {"a": 0, "b": 0}
+    words = ["".join(rng.choices("abababc", k=rng.randint(1, 30))) for _ in range(80)]
+    text = "".join(words)
+    with patch.object(prefix_table, "_MEMO_BITS", 5):
+        table = PrefixTable(scores)
+        ends, pieces = table.split(np.array([*map(ord, text)]), offsets_of([*map(len, words)]))
+    found = [table.spellings[piece] or text[end] for end, piece in zip(ends, pieces)]
+    assert found == [piece for word in words for piece in merged_one_by_one(word, scores)]
 
 
 def test_awkward_texts_get_the_ids_and_texts_of_the_library(spark, model, library):
