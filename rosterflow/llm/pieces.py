@@ -46,7 +46,7 @@ class PieceModel:
     def load(cls, path: str | None = None) -> "PieceModel":
         """Read a model file, by default the one in the folder ``$TOKENIZER_DIR``.
 
-        Models that rewrite their input or lack byte fallback are refused.
+        Unigram models and models that rewrite their input or lack byte fallback are refused.
         """
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
         model = SentencePieceProcessor(model_file=path)
@@ -66,6 +66,8 @@ class PieceModel:
         if not keeps_text or len(byte_ids) < 256 or not ids.keys() >= set("".join(ids)):
             raise ValueError(f"{path} is not a model that keeps every byte of its input")
         scores = {piece: model.get_score(number) for piece, number in ids.items()}
+        if not all(score.is_integer() for score in scores.values()):
+            raise ValueError(f"the scores of {path} are no merge ranks; is it a unigram model?")
         return cls(ids, scores, [byte_ids[value] for value in range(256)], model.unk_id(), surfaces)
 
     def encode(self, text: Column | str) -> Column:
