@@ -20,6 +20,10 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every executor would spend seconds loading ICU's tables just to lower-case hex digits.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Loops and streams run the same plans again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every plan, and every adaptive change to it, is printed for listeners; this form is cheapest.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
