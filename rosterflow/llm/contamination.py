@@ -8,13 +8,14 @@ filled consistently, as they are when a question is re-parameterised rather than
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.columns import let, rolling
 from rosterflow.llm.corpus import document_key, without
 from rosterflow.llm.slots import FIXED, NAME, canonical, kind, spelling, tokens
 from rosterflow.workspace import broadcast_if_small, materialize
 
 BROADCAST_WINDOWS = 5_000_000
 
+_STRETCH = 512
+
 
 def find_leaks(
     docs: DataFrame,
@@ -73,19 +74,32 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **criteria) -> Data
 
 
 def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """Each ``window`` of the ``tokens``, at ``at``, with its verbatim and its template ``hash``."""
+    """Each ``window`` of the ``tokens``, at ``at``, with its verbatim and its template ``hash``.
+
+    A text is first cut into overlapping stretches. The windows then come out one at a time in
+    generated code, and never all exist at once.
+    """
     others = [name for name in texts.columns if name != "tokens"]
-    by_width = let(F.col("tokens"), lambda own: F.array([rolling(own, n, F.array) for n in widths]))
+    own, stretch = F.col("tokens"), F.col("stretch")
+
+    def stretch_from(start: Column) -> Column:
+        last = F.least(start + _STRETCH + max(widths), F.size(own)) - 1
+        return F.transform(F.sequence(start, last), lambda at: own[at])
+
+    stretches = F.transform(F.sequence(F.lit(0), F.size(own) - 1, F.lit(_STRETCH)), stretch_from)
+    stretches = F.when(F.size(own) > 0, stretches)
+    room = F.least(F.size(stretch) - F.col("length") + 1, F.lit(_STRETCH))
     members = [F.get("window", n) for n in range(max(widths))]
-    hashes = F.stack(
-        F.lit(2),
-        *(F.lit(True), F.xxhash64(*map(spelling, members))),
-        *(F.lit(False), F.xxhash64(*map(canonical, members))),
-    )
+    hashes = F.array(F.xxhash64(*map(spelling, members)), F.xxhash64(*map(canonical, members)))
     return (
-        texts.select(*others, F.explode(by_width).alias("windows"))
-        .select(*others, F.posexplode("windows").alias("at", "window"))
-        .select("*", hashes.alias("verbatim", "hash"))
+        texts.select(*others, F.posexplode(stretches).alias("n", "stretch"))
+        .withColumn("length", F.explode(F.lit(widths)))
+        .withColumn("step", F.explode(F.when(room > 0, F.sequence(F.lit(0), room - 1))))
+        .withColumn("window", F.slice(stretch, F.col("step") + 1, F.col("length")))
+        .withColumn("at", F.col("n") * _STRETCH + F.col("step"))
+        .select(*others, "at", "window", F.posexplode(hashes).alias("view", "hash"))
+        .withColumn("verbatim", F.col("view") == 0)
+        .drop("view")
     )
 
 

@@ -14,8 +14,8 @@ _KIND_BITS = 2
 # A number with its separators, a word, a currency or per cent sign, or one kana or Chinese sign.
 TOKEN = (
     r"[0-9]+(?:[.,][0-9]+){0,8}"
-    r"|[\p{L}\p{M}&&[^぀-鿿]]+"
-    r"|[\p{Sc}%぀-鿿]"
+    r"|[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]+"
+    r"|[\p{Sc}%\x{3040}-\x{9FFF}]"
 )
 
 NUMBER_WORDS = """

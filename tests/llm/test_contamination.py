@@ -57,6 +57,12 @@ def test_items_are_caught_in_every_guise(spark, items, monkeypatch, broadcast_wi
     assert not runs_python(leaks)
 
 
+def test_an_item_is_matched_whole_wherever_it_stands(spark, items):
+    rows = [(n, "filler " * n + ITEM) for n in range(470, 520)]
+    found = find_leaks(documents(spark, rows), items).select("doc_id", "matched_tokens")
+    assert sorted(found.collect()) == [(n, 30) for n, _ in rows]
+
+
 def test_two_variants_in_one_document_are_judged_apart(spark, items):
     variants = [QUESTION.format(a, 1, "km", b, 2, a, 3) for a, b in [("Al", "Bo"), ("Cy", "Di")]]
     assert find_leaks(documents(spark, [(1, " ".join(variants))]), items).first().contaminated
