@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+BATCH_BYTES = 6 << 20
 SLICE_BYTES = 2 << 20
 
 
@@ -72,6 +73,7 @@ def map_slices(
 
     def sliced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from work(batch[run] for batch in batches for run in slices(size(batch), budget))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(sliced, returns)(column)
 

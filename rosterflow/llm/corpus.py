@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.llm.arrays import BATCH_BYTES
 from rosterflow.sources.datasets import input_path
 from rosterflow.sources.files import SharedFiles
 from rosterflow.workspace import broadcast_if_small
@@ -16,10 +17,17 @@ SCHEMAS = {
 
 BROADCAST_KEYS = 1_000_000
 _SPLIT_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``NAME.parquet`` of a corpus with its declared schema."""
+    """Read ``NAME.parquet`` of a corpus with its declared schema.
+
+    Every job begins here, so this also gives the session a size for Arrow batches, unless it has
+    one. Spark's own lets texts fill 64 MB, which each task holds several times outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 

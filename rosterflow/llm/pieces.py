@@ -23,6 +23,7 @@ from rosterflow.llm.prefix_table import NO_PIECE, PrefixTable
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+_SLICE_BYTES = 1 << 20
 _SPACE_MARK = "▁"
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 _ID = np.dtype(np.int32)
@@ -72,7 +73,7 @@ class PieceModel:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, without begin or end ids."""
-        return map_slices(or_empty(text).cast("binary"), self._encode, "array<int>")
+        return map_slices(or_empty(text).cast("binary"), self._encode, "array<int>", _SLICE_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids. Null ids and ids beyond the vocabulary count as unknown."""
@@ -87,7 +88,7 @@ class PieceModel:
                 yield pa.StructArray.from_arrays([ids, self._decode(ids)], ["ids", "decoded"])
 
         returns = "struct<ids: array<int>, decoded: string>"
-        return map_slices(or_empty(text).cast("binary"), there_and_back, returns)
+        return map_slices(or_empty(text).cast("binary"), there_and_back, returns, _SLICE_BYTES)
 
     def _encode(self, slices: Iterable[pa.Array]) -> Iterator[pa.Array]:
         table, inseparable = PrefixTable(self.scores), _inseparable_bytes(self.ids)

@@ -15,7 +15,7 @@ import numpy as np
 # The entry for a character outside the vocabulary, and for the empty prefix.
 NO_PIECE = 0
 
-_MEMO_BITS = 20
+_MEMO_BITS = 19
 _FEWEST_ABREAST = 32
 
 
@@ -23,7 +23,7 @@ class _Memo:
     """Applies a function of two numbers to arrays, remembering a bounded number of its answers."""
 
     def __init__(self, function: Callable[[int, int], int]):
-        self.one = lru_cache(1 << 16)(function)
+        self.one = lru_cache(1 << 13)(function)
         self._keys = np.full(1 << _MEMO_BITS, -1)
         self._answers = np.zeros(1 << _MEMO_BITS, np.int32)
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.arrays import Words, map_slices, split_words
+from rosterflow.llm.arrays import BATCH_BYTES, Words, map_slices, split_words
 from rosterflow.llm.columns import let, or_empty
 from rosterflow.llm.corpus import agreed_labels
 from rosterflow.llm.string_kernel import SubsequenceKernel, WordSvm
@@ -27,7 +27,6 @@ THRESHOLD = 0.5
 
 _TURNS = 3
 _WORDS_PER_TURN = 1500
-_SLICE_BYTES = 6 << 20
 
 Splits = Sequence[tuple[str, str]]
 
@@ -169,7 +168,7 @@ def _evidence(text: Column | str, svm: WordSvm, splits: Splits) -> Column:
         per_hundred = 100 * toxic / np.maximum(words.per_text, 10)
         return pa.array(np.log1p([toxic, per_hundred]).T.tolist(), pa.list_(pa.float64()))
 
-    return map_slices(plain_words(text), partial(map, weigh), "array<double>", _SLICE_BYTES)
+    return map_slices(plain_words(text), partial(map, weigh), "array<double>", BATCH_BYTES)
 
 
 def _count_splits(words: Words, splits: Splits) -> np.ndarray:
