@@ -60,12 +60,13 @@ class Backlog:
         if not plan.holds(_PLAN):
             plan.append(self._ranges(), _PLAN)
         ranges = plan.read()
+        last_batch = ranges.agg(F.max("batch")).first()[0] or 0
 
         def on_tick(tick: DataFrame, batch: MicroBatch) -> None:
-            planned = ranges.where(F.col("batch") == batch.number).collect()
-            if batch.number and not planned:
+            if batch.number > last_batch:
                 self.drained.set()
                 return
+            planned = ranges.where(F.col("batch") == batch.number).collect()
             arrival = F.timestamp_micros(F.lit(tick.collect()[0].now))
             write(self._read(planned).withColumn("ingested_at", arrival), batch)
 
