@@ -1,20 +1,23 @@
 """Finding benchmark items in a corpus, as written or with other numbers, names and units.
 
-Every window of tokens is hashed twice: verbatim, and with typed placeholders in its slots. Windows
-that a document shares with an item are lined up, and such a passage counts only if its slots are
-filled consistently, as they are when a question is re-parameterised rather than merely similar.
+Every text is read in two views: verbatim, and as a template with typed placeholders in its slots.
+Windows that a document shares with an item are lined up, and such a passage counts only if its
+slots are filled consistently, as they are when a question is re-parameterised rather than merely
+similar.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.llm import slots
 from rosterflow.llm.corpus import document_key, without
-from rosterflow.llm.slots import FIXED, NAME, canonical, kind, spelling, tokens
+from rosterflow.llm.slots import NAME, NUMBER, UNIT, canonical, kind, spelling
 from rosterflow.workspace import broadcast_if_small, materialize
 
 BROADCAST_WINDOWS = 5_000_000
 
 _STRETCH = 512
+_VIEW = ("doc", "item", "verbatim", "item_tokens")
 
 
 def find_leaks(
@@ -30,14 +33,16 @@ def find_leaks(
     Beside ``doc_id`` and ``item_id`` it has the ``item_tokens``; the ``matched_tokens`` among them,
     in consistent passages; the ``changed_slots`` among those; and whether that makes the document
     ``contaminated``: it does from ``min_tokens`` matched tokens on, or ``min_share`` of the item.
+    The figures are those of the view that matches best; in a template, a slot is one token.
 
     An item shorter than ``window`` must match whole. One of fewer than ``shortest_item`` tokens,
     like a null or empty one, would match by chance and is ignored. Repeated documents and items
     count once, and other columns are ignored. The texts are read once, and while the benchmark's
     hashes can be broadcast only matching windows are shuffled.
     """
+    item = F.struct("item_id", F.xxhash64(slots.wording(slots.tokens("text"))).alias("wording"))
     items = (
-        benchmark.select("item_id", tokens("text").alias("tokens"))
+        _views(benchmark.select(item.alias("item"), "text"), "item")
         .distinct()
         .withColumn("item_tokens", F.size("tokens"))
         .withColumn("width", F.least("item_tokens", F.lit(window)))
@@ -47,23 +52,19 @@ def find_leaks(
     index = materialize(_item_windows(items, widths), "benchmark-windows")
     wanted = broadcast_if_small(index.select("hash"), BROADCAST_WINDOWS)
 
-    texts = docs.select(document_key().alias("doc"), tokens("text").alias("tokens"))
+    texts = _views(docs.select(document_key().alias("doc"), "text"), "doc")
     shared = _windows(texts, widths).join(wanted, "hash", "left_semi")
-    hits = shared.join(index, ["hash", "verbatim"])
-    changed = spelling(F.col("asked")) != spelling(F.col("found"))
-    needed = F.least(F.lit(min_tokens), F.ceil(F.col("item_tokens") * min_share))
+    matches = _matches(_passages(shared.join(index, ["hash", "verbatim"])))
+
+    matched, length = F.col("matched_tokens"), F.col("item_tokens")
+    figures = F.struct("item_tokens", "matched_tokens", "changed_slots", "contaminated")
+    merit = F.struct("contaminated", matched / length, "verbatim", figures)
+    needed = F.least(F.lit(min_tokens), F.ceil(length * min_share))
     return (
-        _passages(hits)
-        .select("doc", "item", F.inline_outer(F.when(_consistent(F.col("pairs")), F.col("pairs"))))
-        .withColumn("changed_at", F.when(changed, F.col("item_at")))
+        matches.withColumn("contaminated", matched >= needed)
         .groupBy("doc", "item")
-        .agg(
-            F.size(F.collect_set("item_at")).alias("matched_tokens"),
-            F.size(F.collect_set("changed_at")).alias("changed_slots"),
-        )
-        .select("doc.doc_id", "item.item_id", "item.item_tokens", "*")
-        .withColumn("contaminated", F.col("matched_tokens") >= needed)
-        .drop("item")
+        .agg(F.max_by(figures, merit).alias("best"))
+        .select("doc.doc_id", "item.item_id", "best.*", "doc")
     )
 
 
@@ -73,44 +74,54 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **criteria) -> Data
     return without(docs, materialize(leaks.select("doc"), "contaminated"))
 
 
-def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """Each ``window`` of the ``tokens``, at ``at``, with its verbatim and its template ``hash``.
+def _views(texts: DataFrame, key: str) -> DataFrame:
+    """Two rows per text: its ``verbatim`` ``tokens``, and those of its template."""
+    views = F.array(slots.wording(F.col("read")), slots.template(F.col("read")))
+    return (
+        texts.select(key, slots.tokens("text").alias("read"))
+        .select(key, F.posexplode(views).alias("view", "tokens"))
+        .select(key, (F.col("view") == 0).alias("verbatim"), "tokens")
+    )
+
+
+def _windows(views: DataFrame, widths: list[int]) -> DataFrame:
+    """Each ``window`` of the ``tokens``, at ``at``, with the ``hash`` that its view gives it.
 
     A text is first cut into overlapping stretches. The windows then come out one at a time in
     generated code, and never all exist at once.
     """
-    others = [name for name in texts.columns if name != "tokens"]
-    own, stretch = F.col("tokens"), F.col("stretch")
+    others = [name for name in views.columns if name != "tokens"]
+    own, stretch, step, length = map(F.col, ("tokens", "stretch", "step", "length"))
 
     def stretch_from(start: Column) -> Column:
         last = F.least(start + _STRETCH + max(widths), F.size(own)) - 1
         return F.transform(F.sequence(start, last), lambda at: own[at])
 
     stretches = F.transform(F.sequence(F.lit(0), F.size(own) - 1, F.lit(_STRETCH)), stretch_from)
-    stretches = F.when(F.size(own) > 0, stretches)
-    room = F.least(F.size(stretch) - F.col("length") + 1, F.lit(_STRETCH))
-    members = [F.get("window", n) for n in range(max(widths))]
-    hashes = F.array(F.xxhash64(*map(spelling, members)), F.xxhash64(*map(canonical, members)))
+    stretches = F.when(F.size(own) > _STRETCH, stretches).otherwise(F.array(own))
+    room = F.least(F.size(stretch) - length + 1, F.lit(_STRETCH))
+    members = [F.when(length > n, stretch[step + n]) for n in range(max(widths))]
+    as_written, as_template = (F.xxhash64(*map(form, members)) for form in (spelling, canonical))
     return (
-        texts.select(*others, F.posexplode(stretches).alias("n", "stretch"))
+        views.select(*others, F.posexplode(stretches).alias("n", "stretch"))
         .withColumn("length", F.explode(F.lit(widths)))
         .withColumn("step", F.explode(F.when(room > 0, F.sequence(F.lit(0), room - 1))))
-        .withColumn("window", F.slice(stretch, F.col("step") + 1, F.col("length")))
-        .withColumn("at", F.col("n") * _STRETCH + F.col("step"))
-        .select(*others, "at", "window", F.posexplode(hashes).alias("view", "hash"))
-        .withColumn("verbatim", F.col("view") == 0)
-        .drop("view")
+        .select(
+            *others,
+            (F.col("n") * _STRETCH + step).alias("at"),
+            F.slice(stretch, step + 1, length).alias("window"),
+            F.when(F.col("verbatim"), as_written).otherwise(as_template).alias("hash"),
+        )
     )
 
 
 def _item_windows(items: DataFrame, widths: list[int]) -> DataFrame:
     """A template window that is mostly slots would fit any table of figures, and is left out."""
-    fixed_words = F.size(F.filter("window", lambda token: kind(token) == FIXED))
-    item = F.struct("item_id", "item_tokens", F.xxhash64("tokens").alias("wording"))
+    plain_words = F.size(F.filter("window", lambda token: ~_is_parameter(kind(token))))
     return (
-        _windows(items.select(item.alias("item"), "width", "tokens"), widths)
+        _windows(items, widths)
         .where(F.size("window") == F.col("width"))
-        .where(F.col("verbatim") | (2 * fixed_words >= F.col("width")))
+        .where(F.col("verbatim") | (2 * plain_words >= F.col("width")))
         .drop("width")
         .withColumnsRenamed({"at": "item_at", "window": "item_window"})
     )
@@ -128,19 +139,48 @@ def _passages(hits: DataFrame) -> DataFrame:
 
     return (
         hits.withColumn("pair", F.explode(F.transform("window", pair)))
-        .groupBy("doc", "item", "verbatim", F.col("at") - F.col("item_at"))
-        .agg(F.collect_set("pair").alias("pairs"))
+        .groupBy(*_VIEW, F.col("at") - F.col("item_at"))
+        .agg(F.sort_array(F.collect_set("pair")).alias("pairs"))
+    )
+
+
+def _matches(passages: DataFrame) -> DataFrame:
+    """Per view of an item, the tokens that consistent passages cover and those that they change."""
+    changed = spelling(F.col("asked")) != spelling(F.col("found"))
+    counts = F.col("verbatim") | _consistent(F.col("pairs"))
+    return (
+        passages.select(*_VIEW, F.inline_outer(F.when(counts, F.col("pairs"))))
+        .groupBy(*_VIEW)
+        .agg(
+            F.size(F.collect_set("item_at")).alias("matched_tokens"),
+            F.size(F.collect_set(F.when(changed, F.col("item_at")))).alias("changed_slots"),
+        )
     )
 
 
 def _consistent(pairs: Column) -> Column:
-    """Whether a value that the item repeats is replaced alike each time, and names stay apart."""
+    """Whether a value that the item repeats is replaced alike each time, and names stay apart.
+
+    Equal numbers are one value only if they count the same thing: ``3 pens and 3 books`` has two.
+    """
+
+    def filling(pair: Column, n: Column) -> Column:
+        asked = pair["asked"]
+        counted = F.when(kind(asked) == NUMBER, F.get(pairs, n + 1)["asked"])
+        return F.struct(
+            kind(asked).alias("kind"),
+            F.xxhash64(asked, counted).alias("slot"),
+            spelling(pair["found"]).alias("value"),
+        )
+
+    def all_differ(values: Column) -> Column:
+        return F.size(F.array_distinct(values)) == F.size(values)
+
+    fillings = F.filter(F.transform(pairs, filling), lambda one: _is_parameter(one["kind"]))
+    fillings = F.array_distinct(fillings)
+    names = F.filter(fillings, lambda one: one["kind"] == NAME)
+    return all_differ(fillings["slot"]) & all_differ(names["value"])
 
-    def variety(some: Column, *sides: str) -> Column:
-        spellings = F.transform(some, lambda pair: F.array(*(spelling(pair[s]) for s in sides)))
-        return F.size(F.array_distinct(spellings))
 
-    slots = F.filter(pairs, lambda pair: kind(pair["asked"]) != FIXED)
-    names = F.filter(pairs, lambda pair: kind(pair["asked"]) == NAME)
-    one_value_each = variety(slots, "asked") == variety(slots, "asked", "found")
-    return one_value_each & (variety(names, "asked") == variety(names, "found"))
+def _is_parameter(token_kind: Column) -> Column:
+    return token_kind.isin(NUMBER, NAME, UNIT)

@@ -69,7 +69,7 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents that hold benchmark items, as written or re-parameterised."""
     benchmark = read_table(spark, data_dir, "benchmark")
-    return find_leaks(read_documents(spark, data_dir), benchmark).drop("doc")
+    return find_leaks(read_documents(spark, data_dir), benchmark).where("contaminated").drop("doc")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading a text as a template: fixed words, and slots for numbers, names and units.
+"""Reading a text as a template: fixed words, and slots for numbers, names, units and pronouns.
 
 A token becomes one integer: the hash of its lower-cased spelling, and its kind in the lowest bits.
 """
@@ -8,30 +8,39 @@ from pyspark.sql import functions as F
 
 from rosterflow.llm.columns import let, or_empty
 
-FIXED, NUMBER, NAME, UNIT = range(4)
-_KIND_BITS = 2
+FIXED, NUMBER, NAME, UNIT, PRONOUN, PAUSE = range(6)
+_KIND_BITS = 3
 
-# A number with its separators, a word, a currency or per cent sign, or one kana or Chinese sign.
+# The marks that no name, number or unit reaches across.
+PAUSES = '\n.,:;!?()"|*>'
+FIGURE = r"[0-9]+(?:[.,][0-9]+){0,8}"
+
+# A word, a figure or ordinal, a pause, a currency or per cent sign, or one kana or Chinese sign.
 TOKEN = (
-    r"[0-9]+(?:[.,][0-9]+){0,8}"
-    r"|[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]+"
+    r"[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]+"
+    rf"|{FIGURE}(?i:(?:st|nd|rd|th)\b)?"
+    rf"|[{PAUSES}]+"
     r"|[\p{Sc}%\x{3040}-\x{9FFF}]"
 )
 
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen
+    hundred thousand million billion dozen half
 """.split()
 
-# Units of length, mass, volume, time, speed, money and proportion.
-UNIT_SIGNS = "mm cm km ft feet inches mg kg lb lbs oz ml mph $ € £ ¥ % percent".split()
+# Units of length, mass, volume, time, speed, money and proportion, and the words that build more.
+UNIT_SIGNS = "mm cm m km ft feet inches mg g kg lb lbs oz ml min h mph $ € £ ¥ % percent".split()
 UNIT_NOUNS = """
     millimeter centimeter meter kilometer millimetre centimetre metre kilometre inch foot yard mile
     gram kilogram ounce pound ton liter litre gallon second minute hour day week month year
     cent dollar euro degree
 """.split()
-UNITS = [*UNIT_SIGNS, *UNIT_NOUNS, *(f"{noun}s" for noun in UNIT_NOUNS)]
+UNIT_PARTS = "per square cubic".split()
+UNITS = [*UNIT_SIGNS, *UNIT_NOUNS, *(f"{noun}s" for noun in UNIT_NOUNS), *UNIT_PARTS]
+
+# The words that change along with a person's name.
+PRONOUNS = "he him his himself she her hers herself they them their theirs themselves".split()
 
 # Words that open a sentence with a capital and yet name nobody.
 OPENERS = """
@@ -41,34 +50,67 @@ OPENERS = """
 
 
 def tokens(text: Column | str) -> Column:
-    """The tokens of a text. Punctuation and spacing are ignored; a capitalised word is a name."""
+    """The tokens of a text. A capitalised word is a name, and ``$5`` is read as ``5 $``."""
 
     def token(spelled: Column, lowered: Column) -> Column:
+        listed = (
+            F.when(lowered.isin(NUMBER_WORDS), _token(lowered, NUMBER))
+            .when(lowered.isin(PRONOUNS), _token(lowered, PRONOUN))
+            .otherwise(_token(F.rtrim(lowered, F.lit("s")), UNIT))
+        )
         capitalised = (spelled != lowered) & ~lowered.isin(OPENERS) & spelled.rlike(r"^.\p{Ll}")
-        token_kind = (
-            F.when(F.ascii(spelled).between(ord("0"), ord("9")), NUMBER)
-            .when(lowered.isin(NUMBER_WORDS), NUMBER)
-            .when(lowered.isin(UNITS), UNIT)
-            .when(capitalised, NAME)
-            .otherwise(FIXED)
+        return (
+            F.when(F.ascii(spelled).between(ord("0"), ord("9")), _token(lowered, NUMBER))
+            .when(F.ascii(spelled).isin(*map(ord, PAUSES)), PAUSE)
+            .when(lowered.isin(*NUMBER_WORDS, *PRONOUNS, *UNITS), listed)
+            .when(capitalised, _token(lowered, NAME))
+            .otherwise(_token(lowered, FIXED))
         )
-        return F.shiftleft(F.xxhash64(lowered), _KIND_BITS).bitwiseOR(token_kind)
 
+    amounts_first = F.regexp_replace(or_empty(text), rf"([$€£¥]) ?({FIGURE})", " $2$1")
     return let(
-        F.regexp_extract_all(or_empty(text), F.lit(TOKEN), 0),
+        F.regexp_extract_all(amounts_first, F.lit(TOKEN), 0),
         lambda found: F.zip_with(found, F.transform(found, lambda one: F.lower(one)), token),
     )
 
 
+def wording(text_tokens: Column) -> Column:
+    """The tokens word by word, so that neither punctuation nor spacing matters."""
+    return F.filter(text_tokens, lambda token: kind(token) != PAUSE)
+
+
+def template(text_tokens: Column) -> Column:
+    """The tokens with just one for each slot, be it ``New York``, ``twenty-five`` or ``km/h``."""
+
+    def opens_run(at: Column) -> Column:
+        own = kind(text_tokens[at])
+        return (own == FIXED) | (at == 0) | (own != kind(F.get(text_tokens, at - 1)))
+
+    def run(start: Column, stop: Column) -> Column:
+        first = text_tokens[start]
+        members = F.transform(F.sequence(start, stop - 1), lambda at: text_tokens[at])
+        return F.when(stop == start + 1, first).otherwise(_token(members, kind(first)))
+
+    def runs(starts: Column) -> Column:
+        return F.transform(starts, lambda at, n: run(at, F.coalesce(F.get(starts, n + 1), size)))
+
+    size, places = F.size(text_tokens), F.transform(text_tokens, lambda _, at: at)
+    return wording(let(F.filter(places, opens_run), runs))
+
+
 def kind(token: Column) -> Column:
     return token.bitwiseAND((1 << _KIND_BITS) - 1)
 
 
 def spelling(token: Column) -> Column:
-    """What two tokens share if they are the same word in any case."""
+    """What two tokens share if they are the same word in any case, or a unit and its plural."""
     return F.shiftright(token, _KIND_BITS)
 
 
 def canonical(token: Column) -> Column:
     """A fixed word as it is, and a slot as the placeholder of its kind."""
     return F.when(kind(token) == FIXED, token).otherwise(kind(token))
+
+
+def _token(value: Column, token_kind: Column | int) -> Column:
+    return F.shiftleft(F.xxhash64(value), _KIND_BITS).bitwiseOR(token_kind)

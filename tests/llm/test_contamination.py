@@ -57,6 +57,44 @@ def test_items_are_caught_in_every_guise(spark, items, monkeypatch, broadcast_wi
     assert not runs_python(leaks)
 
 
+def test_slots_may_be_refilled_with_more_or_fewer_words(spark):
+    fruit = "{0} has {1} apples and buys {2} of pears for {3}. How many apples does {4} have now?"
+    train = "A train leaves {} at {} and arrives in {} after {}. How far did the train travel?"
+    shop = "{} bought {} pens and {} books near {} school. What did {} pay for the {} pens in all?"
+    race = "Who was behind {} in the {} race of the season?"
+    asked = [
+        fruit.format("Tom", 5, "3 kg", "12 dollars", "Tom"),
+        train.format("Boston", "60 mph", "Salt Lake City", "3 hours"),
+        shop.format("Sara", 3, 3, "her", "she", 3),
+        race.format("Anna Maria Lopez Diaz", "3rd"),
+    ]
+    leaked = [
+        (0, fruit.format("Mary Jane", 7, "2 lb", "9 euros", "Mary Jane")),
+        (0, fruit.format("Ann", "twenty-five", "two hundred grams", "$9.50", "Ann")),
+        (0, "Exercise Sheet\nQuestion: " + fruit.format("Ann", 1, "1 ton", "€ 2", "Ann")),
+        (1, train.format("New York", "90 km/h", "New Haven", "12 minutes")),
+        (1, train.format("Paris", "80 miles per hour", "Rome", "1/2 day")),
+        (2, shop.format("Bob", 4, 9, "his", "he", 4)),
+        (3, race.format("Li", "11th")),
+    ]
+    merely_similar = [
+        fruit.format("Mary Jane", 7, "2 lb", "9 euros", "Mary Ann"),
+        train.format("New York", "90 km/h", "New York", "12 minutes"),
+        shop.format("Bob", 4, 9, "his", "he", 5),
+    ]
+    benchmark = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    docs = documents(spark, list(enumerate([text for _, text in leaked] + merely_similar)))
+    found = find_leaks(docs, benchmark).where("contaminated").orderBy("doc_id").collect()
+
+    assert [(row.doc_id, row.item_id) for row in found] == [*enumerate(item for item, _ in leaked)]
+    assert all(row.matched_tokens == row.item_tokens and row.changed_slots for row in found)
+
+
+def test_a_unit_and_its_plural_are_one_value(spark, items):
+    text = QUESTION.format("Al", 2, "yards", "Bo", 1, "Al", 3).replace("1 yards", "1 yard")
+    assert find_leaks(documents(spark, [(1, text)]), items).first().contaminated
+
+
 def test_an_item_is_matched_whole_wherever_it_stands(spark, items):
     rows = [(n, "filler " * n + ITEM) for n in range(470, 520)]
     found = find_leaks(documents(spark, rows), items).select("doc_id", "matched_tokens")
@@ -82,7 +120,7 @@ def test_job_finds_every_quoted_item_and_only_long_overlaps(spark, sample_data):
 
     texts = {doc["doc_id"]: spaced(doc["text"]) for doc in sample_data["documents"]}
     asked = {item["item_id"]: spaced(item["text"]) for item in sample_data["benchmark"]}
-    leaks = jobs.benchmark_leaks(spark, sample_data.path).where("contaminated").collect()
+    leaks = jobs.benchmark_leaks(spark, sample_data.path).collect()
     found = {(leak.doc_id, leak.item_id) for leak in leaks}
 
     assert found >= {(doc, item) for doc in texts for item in asked if asked[item] in texts[doc]}
