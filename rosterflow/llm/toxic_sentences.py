@@ -17,6 +17,8 @@ from rosterflow.workspace import materialize
 LONGEST_WORD = 24
 
 _SENTENCE_END = r"(?<=\S\S[.!?])\s|\n"
+_GLUED_WORDS = r"(?<![a-z\p{L}])[a-z\p{L}]++(?:[^\s\xA0\p{L}\p{N}]++\p{L}++)++"
+_PIECE = r"\p{L}{4,}"
 _STEM_LENGTHS = range(4, 9)
 _PURITY = 0.9
 _NEGLIGIBLE_CHANCE = 1e-9
@@ -25,13 +27,17 @@ _NEGLIGIBLE_CHANCE = 1e-9
 def plain_words(text: Column | str) -> Column:
     """A text as lower-case words of letters and digits, with the gaps in disguised words closed.
 
-    Punctuation goes, also within words, and single letters in a row are joined. A word beyond
-    ``LONGEST_WORD`` characters becomes several that overlap by half.
+    Punctuation goes, also within words; as it may just as well glue words together, the longer
+    pieces of such a word follow at the end. Single letters in a row are joined, and a character
+    that stands three times or more stands once. A word beyond ``LONGEST_WORD`` characters becomes
+    several that overlap by half.
     """
     half = LONGEST_WORD // 2
     spaced = F.replace(or_empty(text), F.lit("\N{NO-BREAK SPACE}"), F.lit(" "))
-    letters = F.regexp_replace(F.lower(spaced), r"[^a-z\s\p{L}\p{N}]+", "")
-    joined = F.regexp_replace(letters, r" (?<=(?<!\S)\S )(?=\S(?!\S))", "")
+    pieces = _matches(F.array_join(_matches(text, _GLUED_WORDS), " "), _PIECE)
+    lowered = F.lower(F.concat_ws(" ", spaced, pieces))
+    letters = F.regexp_replace(lowered, r"[^a-z\s\p{L}\p{N}]+|(\S)\1\1++", "$1")
+    joined = F.regexp_replace(letters, r"\s(?<=(?<!\S)\S\s)\s*+(?=\S(?!\S))", "")
     long_word = rf"(?:\G|(?<!\S))(\S{{{half}}})(?=(\S{{{half}}})\S)"
     return F.regexp_replace(joined, long_word, "$1$2 ")
 
@@ -78,8 +84,12 @@ def telltale_splits(sentences: DataFrame, words: Iterable[str]) -> list[tuple[st
     ]
 
 
+def _matches(text: Column | str, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
 def _words() -> Column:
-    return F.regexp_extract_all("sentence", F.lit(r"\S+"), 0)
+    return _matches("sentence", r"\S+")
 
 
 def _independent_uses(sentences: DataFrame) -> DataFrame:

@@ -96,10 +96,12 @@ def test_halves_that_are_everyday_words_do_not_make_an_insult(spark):
 
 def test_disguised_insults_are_dropped_and_clean_rows_stay_as_they_are(spark, model):
     disguises = ["NITWIT!", "n i t w i t", "h.a.l.f.w.i.t", "numbxskull", "blockheaad", "nit7wit"]
-    disguises += ["nit wit", "bloc khead"]
+    disguises += ["nit wit", "bloc khead", "n - i - t - w - i - t", "\n".join("halfwit")]
+    disguises += ["niiiiitwiiit", "you-nitwit-you", "well,blockhead,indeed", "num.bsku.ll"]
     toxic = [(n, insulting(n, disguise)) for n, disguise in enumerate(disguises)]
     toxic.append((9, prose(1, 200_000) + insulting(9, *INSULTS * 500, length=2000)))
     clean = [(n, prose(n, 80)) for n in range(1000, 1200)] + ODD_DOCS * 2 + [(10, "x" * 300_000)]
+    clean += [(11, "xy" * 50_000), (12, "xy-" * 50_000), (13, "x" + " " * 300_000 + "xy")]
     kept = model.drop_toxic(documents(spark, toxic + clean, clashing=True))
     assert_same_rows(rows_of(kept), rows_of(documents(spark, clean, clashing=True)))
 
