@@ -51,7 +51,7 @@ def replay(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame
     kind = F.col("kind")
     log = events.where(kind.isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE)).select(
         "conv_id",
-        F.coalesce(floor_div(F.col("turn"), turns_per_part), F.lit(_LAST)).alias("part"),
+        _part(turns_per_part).alias("part"),
         "turn",
         "message_id",
         "role",
@@ -112,6 +112,18 @@ def render(messages: DataFrame, learned_roles: Sequence[str] = ("assistant",)) -
     )
 
 
+def split_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The ``conv_id`` of every conversation that reaches beyond part 0; all others are one row.
+
+    This reads no text, so a reader who needs conversations whole can rejoin just these few.
+    """
+    return events.where(_part(turns_per_part) != 0).select("conv_id").distinct()
+
+
+def _part(turns_per_part: int) -> Column:
+    return F.coalesce(floor_div(F.col("turn"), turns_per_part), F.lit(_LAST))
+
+
 def _apply(text: Column, event: Column) -> Column:
     """A message's text after an event; null while it is deleted. Edits are held within the text."""
 

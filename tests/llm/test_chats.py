@@ -6,7 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from rosterflow.llm.chat_template import read_masked, read_turns
-from rosterflow.llm.chats import format_chats, replay
+from rosterflow.llm.chats import format_chats, replay, split_conversations
 from tests.llm.support import CLASHING, plan_of, runs_python
 
 EVENTS = (
@@ -105,5 +105,12 @@ def test_messages_of_one_turn_all_stay_in_a_fixed_order(spark):
     assert [turn.text for turn in turns] == ["", "a", "b", "b"]
 
 
+def test_only_conversations_beyond_their_first_part_count_as_split(spark):
+    turns = {1: [0, 3], 2: [0, 4, 9], 3: [0, None], 4: [-1, 0]}
+    events = [(conv, turn, 0, 0, "message") for conv in turns for turn in turns[conv]]
+    split = split_conversations(log(spark, events), turns_per_part=4)
+    assert sorted(row.conv_id for row in split.collect()) == [2, 3, 4]
+
+
 def test_an_empty_log_has_no_conversations(spark):
     assert format_chats(log(spark, [])).collect() == []
