@@ -67,7 +67,11 @@ class MinHash:
 
     def similar(self, intersection, union):
         """Works on numbers, arrays and columns alike."""
-        return 100 * intersection >= self.percent * union
+        return self.surplus(intersection, union) >= 0
+
+    def surplus(self, intersection, union):
+        """By how many hundredths of a shingle an intersection exceeds the least that is similar."""
+        return 100 * intersection - self.percent * union
 
     def shingles(self, text: Column | str) -> Column:
         """A text's whole set, sorted."""

@@ -2,8 +2,10 @@
 
 Each member is compared with its group's leader, which settles most groups in linear time. Members
 that link to the leader are connected already and are never compared with each other. A *stray*, one
-that does not, may still link to any other member. Unless too many of its shingles are its alone, it
-meets them in tiles of bounded size, each of which returns only a spanning forest.
+that does not, may still link to another member, but only to a *helpful* one: one that could be more
+like somebody than the leader is. Copies that differ by dates, ids or other words of their own are
+not helpful, however loose they are. Strays and helpful members meet in tiles of bounded size, each
+of which returns only a spanning forest.
 """
 
 from functools import partial
@@ -11,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.minhash import MinHash
@@ -57,9 +59,11 @@ def _against_leaders(groups: DataFrame, sets: DataFrame, minhash: MinHash) -> Da
 
 
 def _unsettled(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members of groups with a stray that share enough with the group to be like anyone in it.
+    """The strays and ``helpful`` members that share enough with the group to be like anyone in it.
 
-    This is what dissolves a large group whose members have only some boilerplate in common.
+    This is what dissolves a large group whose members have only some boilerplate in common. Put in
+    the leader's place, a member at best adds the gained shingles that others have too to an
+    intersection; those that it has alone join the union, and at best all its lost ones leave it.
     """
     open_groups = materialize(
         members.groupBy("leader")
@@ -76,32 +80,48 @@ def _unsettled(members: DataFrame, minhash: MinHash) -> DataFrame:
         .groupBy("leader", "node")
         .agg(F.count("*").alias("alone"))
     )
+    size, own = F.col("size"), F.zeroifnull("alone")
+    helpful = minhash.surplus(F.size("gained") - own, own - F.size("lost")) > 0
     return materialize(
         members.join(alone, ["leader", "node"], "left")
-        .where(minhash.similar(F.col("size") - F.zeroifnull("alone"), F.col("size")))
-        .select("leader", "node", "size", "stray", F.concat("gained", "lost").alias("changes")),
+        .withColumns({"helpful": helpful, "changes": F.concat("gained", "lost")})
+        .where(minhash.similar(size - own, size) & (F.col("stray") | F.col("helpful")))
+        .select("leader", "node", "size", "stray", "helpful", "changes"),
         "unsettled-members",
     )
 
 
+def _layouts(members: DataFrame, block_members: int) -> DataFrame:
+    """Per group, the blocks for its *active* members, who meet everybody, and those for the rest.
+
+    Every missing link joins a stray to a helpful member, so the rarer of the two kinds is active.
+    """
+    load = F.greatest(F.size("changes") / _SHINGLES_PER_MEMBER, F.lit(1)) / block_members
+
+    def layout(active: str) -> Column:
+        return F.struct(
+            F.ceil(F.sum(F.when(F.col(active), load).otherwise(0))).alias("active_blocks"),
+            F.ceil(F.sum(F.when(F.col(active), 0).otherwise(load))).alias("passive_blocks"),
+            F.lit(active == "stray").alias("strays_active"),
+        )
+
+    cheaper = F.least(layout("stray"), layout("helpful")).alias("layout")
+    layouts = members.groupBy("leader").agg(cheaper).select("leader", "layout.*")
+    return materialize(layouts.where(F.col("active_blocks") > 0), "group-layouts")
+
+
 def _tiles(members: DataFrame, block_members: int) -> DataFrame:
-    """Deal a group into blocks, those of strays first, and pair each of these with every later one.
+    """Deal a group into blocks, the active ones first, and pair each of these with every later one.
 
     A ``tile`` compares its ``first`` block with both of its blocks, so only the very last block
     needs a tile to itself.
     """
-    stray = F.col("stray")
-    load = F.greatest(F.size("changes") / _SHINGLES_PER_MEMBER, F.lit(1)) / block_members
-    layouts = members.groupBy("leader").agg(
-        F.ceil(F.sum(F.when(stray, load))).alias("stray_blocks"),
-        F.ceil(F.sum(F.when(stray, 0).otherwise(load))).alias("linked_blocks"),
-    )
-    layouts = broadcast_if_small(materialize(layouts.dropna(), "group-layouts"))
-
-    strays, block, other = F.col("stray_blocks"), F.col("block"), F.col("other")
-    last, dealt = strays + F.col("linked_blocks") - 1, partial(F.pmod, F.xxhash64("node"))
-    own = F.when(stray, dealt(strays)).otherwise(strays + dealt("linked_blocks"))
-    others = F.sequence(F.lit(0), F.when(stray, last).otherwise(strays - 1))
+    layouts = broadcast_if_small(_layouts(members, block_members))
+    active = F.when(F.col("strays_active"), F.col("stray")).otherwise(F.col("helpful"))
+    actives, block, other = F.col("active_blocks"), F.col("block"), F.col("other")
+    last, dealt = actives + F.col("passive_blocks") - 1, partial(F.pmod, F.xxhash64("node"))
+    own = F.when(active, dealt(actives)).otherwise(actives + dealt("passive_blocks"))
+    others = F.sequence(F.lit(0), F.when(active, last).otherwise(actives - 1))
     return (
         members.join(layouts, "leader")
         .withColumn("block", own)

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from rosterflow.llm import verification
 from rosterflow.llm.minhash import CirculantHasher, MinHash
 from rosterflow.llm.near_duplicates import drop_near_duplicates, duplicate_groups
 from rosterflow.llm.verification import verified_links
@@ -92,6 +93,32 @@ def test_links_among_strays_are_found_whoever_leads(spark, block_members):
     assert components(sets, links) == components(sets, similar_pairs(sets, 75))
 
 
+def test_loose_copies_with_words_of_their_own_cost_linear_work(spark, monkeypatch):
+    rng, model, tiled = random.Random(9), frozenset(range(100)), []
+    sets = {0: model} | {n: model - set(range(20 * n, 20 * n + 14)) for n in range(1, 5)}
+    for node in range(5, 800):
+        start = rng.randrange(80)
+        replaced = range(start, start + rng.randint(9, 18))
+        sets[node] = model.difference(replaced) | {1000 * node + at for at in replaced}
+
+    def counted_tiles(*arguments, tiles_of=verification._tiles):
+        tiled.append(tiles_of(*arguments))
+        return tiled[0]
+
+    monkeypatch.setattr(verification, "_tiles", counted_tiles)
+    links = verified_links(
+        spark.createDataFrame([(0, node) for node in sets if node], "leader long, node long"),
+        spark.createDataFrame([(n, sorted(s)) for n, s in sets.items()], ["node", "shingles"]),
+        MinHash(80),
+        block_members=16,
+    ).collect()
+
+    pairs = similar_pairs(sets, 80)
+    assert components(sets, links) == components(sets, pairs)
+    assert components(sets, links) != components(sets, [pair for pair in pairs if 0 in pair])
+    assert tiled[0].count() < len(sets)
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     long_text = prose(1, 200_000)
     staying = [*ODD_DOCS, (20, long_text), (20, prose(2, 50)), (None, prose(3, 50))]
