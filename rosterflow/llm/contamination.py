@@ -38,7 +38,7 @@ def find_leaks(
     An item shorter than ``window`` must match whole. One of fewer than ``shortest_item`` tokens,
     like a null or empty one, would match by chance and is ignored. Repeated documents and items
     count once, and other columns are ignored. The texts are read once, and while the benchmark's
-    hashes can be broadcast only matching windows are shuffled.
+    hashes can be broadcast only matching windows are shuffled; for a small one, only passages.
     """
     item = F.struct("item_id", F.xxhash64(slots.wording(slots.tokens("text"))).alias("wording"))
     items = (
@@ -54,7 +54,7 @@ def find_leaks(
 
     texts = _views(docs.select(document_key().alias("doc"), "text"), "doc")
     shared = _windows(texts, widths).join(wanted, "hash", "left_semi")
-    matches = _matches(_passages(shared.join(index, ["hash", "verbatim"])))
+    matches = _matches(_passages(shared.join(broadcast_if_small(index), ["hash", "verbatim"])))
 
     matched, length = F.col("matched_tokens"), F.col("item_tokens")
     figures = F.struct("item_tokens", "matched_tokens", "changed_slots", "contaminated")
@@ -88,7 +88,8 @@ def _windows(views: DataFrame, widths: list[int]) -> DataFrame:
     """Each ``window`` of the ``tokens``, at ``at``, with the ``hash`` that its view gives it.
 
     A text is first cut into overlapping stretches. The windows then come out one at a time in
-    generated code, and never all exist at once.
+    generated code, and never all exist at once. Each member is fetched once, which keeps that code
+    under the 8,000 bytes beyond which the JVM does not compile a method.
     """
     others = [name for name in views.columns if name != "tokens"]
     own, stretch, step, length = map(F.col, ("tokens", "stretch", "step", "length"))
@@ -97,20 +98,25 @@ def _windows(views: DataFrame, widths: list[int]) -> DataFrame:
         last = F.least(start + _STRETCH + max(widths), F.size(own)) - 1
         return F.transform(F.sequence(start, last), lambda at: own[at])
 
+    def member(n: int) -> Column:
+        token = F.get(stretch, step + n)
+        return token if n < min(widths) else F.when(length > n, token)
+
     stretches = F.transform(F.sequence(F.lit(0), F.size(own) - 1, F.lit(_STRETCH)), stretch_from)
     stretches = F.when(F.size(own) > _STRETCH, stretches).otherwise(F.array(own))
     room = F.least(F.size(stretch) - length + 1, F.lit(_STRETCH))
-    members = [F.when(length > n, stretch[step + n]) for n in range(max(widths))]
-    as_written, as_template = (F.xxhash64(*map(form, members)) for form in (spelling, canonical))
+    members = {f"member{n}": member(n) for n in range(max(widths))}
+    forms = [canonical(F.col(name), keep_values=F.col("verbatim")) for name in members]
     return (
         views.select(*others, F.posexplode(stretches).alias("n", "stretch"))
         .withColumn("length", F.explode(F.lit(widths)))
         .withColumn("step", F.explode(F.when(room > 0, F.sequence(F.lit(0), room - 1))))
+        .withColumns(members)
         .select(
             *others,
             (F.col("n") * _STRETCH + step).alias("at"),
             F.slice(stretch, step + 1, length).alias("window"),
-            F.when(F.col("verbatim"), as_written).otherwise(as_template).alias("hash"),
+            F.xxhash64(*forms).alias("hash"),
         )
     )
 

@@ -107,9 +107,9 @@ def spelling(token: Column) -> Column:
     return F.shiftright(token, _KIND_BITS)
 
 
-def canonical(token: Column) -> Column:
-    """A fixed word as it is, and a slot as the placeholder of its kind."""
-    return F.when(kind(token) == FIXED, token).otherwise(kind(token))
+def canonical(token: Column, keep_values: Column) -> Column:
+    """A fixed word's spelling, and a slot's typed placeholder, unless told to ``keep_values``."""
+    return F.when(keep_values | (kind(token) == FIXED), spelling(token)).otherwise(kind(token))
 
 
 def _token(value: Column, token_kind: Column | int) -> Column:
