@@ -22,6 +22,9 @@ TYPO_EDITS = 2
 DERIVED_CLUES = ("birth_day", "email_name", "phone_digits")
 COMPARISONS = len(PROFILE_FIELDS) + len(DERIVED_CLUES) + len(TYPO_CLUES)
 
+# Scores are rounded, so log-odds just below zero still make a match.
+_ROUNDING_MARGIN = 1e-5
+
 
 @dataclass(frozen=True)
 class MatchModel:
@@ -38,6 +41,13 @@ class MatchModel:
             "predicted", F.col("score") >= 0.5
         )
 
+    def may_match(self) -> Column:
+        """A cheap test that every match passes: it takes the typo comparisons at their best."""
+        equalities = _equalities()
+        best = self.intercept + sum(map(abs, self.weights[len(equalities) :]))
+        terms = (vote * weight for vote, weight in zip(equalities, self.weights))
+        return sum(terms, F.lit(best)) >= -_ROUNDING_MARGIN
+
 
 def compare_pairs(pairs: DataFrame, users: DataFrame) -> DataFrame:
     """The pairs whose accounts both exist, with their ``data_split`` and ``agreement`` vector."""
@@ -56,19 +66,27 @@ def with_agreement(pairs: DataFrame, users: DataFrame) -> DataFrame:
 
     Both sides of the joins are plain shuffles, so adaptive execution splits a much-paired account.
     """
+    accounts = comparable(users)
+    joined = pairs.join(accounts.toDF("id_a", "hashes_a", "texts_a"), "id_a").join(
+        accounts.toDF("id_b", "hashes_b", "texts_b"), "id_b"
+    )
+    return joined.select(*pairs.columns, agreement().alias("agreement"))
+
+
+def comparable(users: DataFrame) -> DataFrame:
+    """Each account's ``id``, the ``hashes`` of its clues and the ``texts`` that may hold typos."""
     read = {name: F.col("clues")[index] for index, name in enumerate(clues())}
     # Values that are only tested for equality travel as hashes; a picture can be 70 KB long.
     hashes = F.array(*[F.when(clue != "", F.xxhash64(clue)) for clue in read.values()])
     texts = F.array(*[F.nullif(read[name], F.lit("")) for name in TYPO_CLUES])
     accounts = with_computed(users, "clues", F.array(*clues().values())).select("id", hashes, texts)
-    joined = pairs.join(accounts.toDF("id_a", "hashes_a", "texts_a"), "id_a").join(
-        accounts.toDF("id_b", "hashes_b", "texts_b"), "id_b"
-    )
-    agreement = F.concat(
-        F.zip_with("hashes_a", "hashes_b", lambda a, b: _vote(a == b)),
-        F.zip_with("texts_a", "texts_b", lambda a, b: _vote(F.levenshtein(a, b, TYPO_EDITS) >= 0)),
-    )
-    return joined.select(*pairs.columns, agreement.alias("agreement"))
+    return accounts.toDF("id", "hashes", "texts")
+
+
+def agreement() -> Column:
+    """The comparisons of two ``comparable`` accounts that stand side by side."""
+    texts = [(F.col("texts_a")[n], F.col("texts_b")[n]) for n in range(len(TYPO_CLUES))]
+    return F.array(*_equalities(), *(_vote(F.levenshtein(*two, TYPO_EDITS) >= 0) for two in texts))
 
 
 def fit_match_model(compared: DataFrame) -> MatchModel:
@@ -93,5 +111,10 @@ def clues() -> dict[str, Column]:
     return fields | dict(zip(DERIVED_CLUES, derived, strict=True))
 
 
+def _equalities() -> list[Column]:
+    places = range(COMPARISONS - len(TYPO_CLUES))
+    return [_vote(F.col("hashes_a")[n] == F.col("hashes_b")[n]) for n in places]
+
+
 def _vote(agrees: Column) -> Column:
     return F.when(agrees, 1).when(~agrees, -1).otherwise(0)

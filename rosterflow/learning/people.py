@@ -5,12 +5,18 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.learning.account_matching import MatchModel, clues, with_agreement
+from rosterflow.learning.account_matching import (
+    MatchModel,
+    agreement,
+    clues,
+    comparable,
+    with_agreement,
+)
 from rosterflow.operators.components import connected_components
 from rosterflow.operators.documents import with_computed
 from rosterflow.operators.groups import with_group_leader
 from rosterflow.schemas import PROFILE_FIELDS
-from rosterflow.workspace import materialize
+from rosterflow.workspace import broadcast_if_small, materialize
 
 # Accounts are compared if they agree in any two of these clues. Typos and new contact data leave
 # some two intact, while a shared phone or a common name alone brings nobody together.
@@ -24,31 +30,37 @@ BLOCKING_CLUES = (
     "phone_digits",
 )
 
+TILE_MEMBERS = 1024
+
 
 def candidate_pairs(users: DataFrame) -> DataFrame:
-    """Pair each account, as ``id_a``, with the least account of each block that it is in.
+    """The pairs that are compared first: each account with the least one of each of its blocks.
 
-    So the pairs grow with the accounts, not with their square, however large a block is.
+    They grow with the accounts, not with their square, and settle a block of one person's accounts.
     """
-    texts = F.array(*(clues()[name] for name in BLOCKING_CLUES))
-    hashes = F.transform(texts, lambda text: F.when(text != "", F.xxhash64(text)))
+    return _leader_pairs(_block_members(users))
 
-    def block(one: int, other: int) -> Column:
-        both = [F.col("hashes")[one], F.col("hashes")[other]]
-        known = both[0].isNotNull() & both[1].isNotNull()
-        return F.when(known, F.xxhash64(F.lit([one, other]), *both))
 
-    blocks = F.array(*(block(*two) for two in combinations(range(len(BLOCKING_CLUES)), 2)))
-    placed = with_computed(users, "hashes", hashes).select("id", F.explode(blocks).alias("block"))
-    led = with_group_leader(materialize(placed.dropna(), "blocks"), ["block"], "id")
-    return led.where("id != leader").select("id", "leader").toDF("id_a", "id_b").distinct()
+def assign_people(
+    users: DataFrame, model: MatchModel, tile_members: int = TILE_MEMBERS
+) -> DataFrame:
+    """Each account's ``id`` and ``person_id``: the least id that chains of matches lead to.
 
-
-def assign_people(users: DataFrame, model: MatchModel) -> DataFrame:
-    """Each account's ``id`` and ``person_id``: the least id that chains of matches lead to."""
-    matches = model.score(with_agreement(candidate_pairs(users), users)).where("predicted")
-    components = connected_components(matches.select("id_a", "id_b").toDF("a", "b"))
-    linked = with_group_leader(components.withColumnRenamed("node", "id"), ["component"], "id")
+    The result is that of scoring every two accounts that share a block. Matches with the blocks'
+    leaders are chained first, and only the pairs that this leaves apart are compared after that.
+    The time for a block of different people grows with the square of its size.
+    """
+    members = materialize(_block_members(users), "block-members")
+    led = model.score(with_agreement(_leader_pairs(members), users)).where("predicted")
+    accounts = _chained(
+        comparable(users).withColumn("group", F.col("id")), led.select("id_a", "id_b")
+    )
+    accounts = materialize(accounts, "grouped-accounts")
+
+    pairs = _unsettled_pairs(members, accounts, tile_members).where(model.may_match())
+    matches = model.score(pairs.withColumn("agreement", agreement())).where("predicted")
+    links = matches.select("group_a", "group_b").distinct()
+    linked = with_group_leader(_chained(accounts.select("id", "group"), links), ["group"], "id")
     person_id = F.coalesce("leader", "id").alias("person_id")
     return users.select("id").join(linked, "id", "left").select("id", person_id)
 
@@ -69,3 +81,63 @@ def judge_pairs(pairs: DataFrame, owners: DataFrame) -> DataFrame:
     for side in "ab":
         pairs = pairs.join(owners.toDF(f"id_{side}", f"owner_{side}"), f"id_{side}")
     return pairs.withColumn("predicted", F.col("owner_a") == F.col("owner_b"))
+
+
+def _block_members(users: DataFrame) -> DataFrame:
+    """One row per ``block`` and ``id`` in it, except the least id, which is its ``leader``."""
+    texts = F.array(*(clues()[name] for name in BLOCKING_CLUES))
+    hashes = F.transform(texts, lambda text: F.when(text != "", F.xxhash64(text)))
+
+    def block(one: int, other: int) -> Column:
+        both = [F.col("hashes")[one], F.col("hashes")[other]]
+        known = both[0].isNotNull() & both[1].isNotNull()
+        return F.when(known, F.xxhash64(F.lit([one, other]), *both))
+
+    blocks = F.array(*(block(*two) for two in combinations(range(len(BLOCKING_CLUES)), 2)))
+    placed = with_computed(users, "hashes", hashes).select("id", F.explode(blocks).alias("block"))
+    led = with_group_leader(materialize(placed.dropna(), "blocks"), ["block"], "id")
+    return led.where("id != leader").select("block", "id", "leader")
+
+
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    return members.select("id", "leader").toDF("id_a", "id_b").distinct()
+
+
+def _chained(accounts: DataFrame, links: DataFrame) -> DataFrame:
+    """Give one ``group`` to all accounts whose groups are connected by ``links``."""
+    components = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "group")
+    joined = accounts.join(components, "group", "left")
+    return joined.withColumn("group", F.coalesce("component", "group")).drop("component")
+
+
+def _unsettled_pairs(members: DataFrame, accounts: DataFrame, tile_members: int) -> DataFrame:
+    """Every two members of a block whose ``accounts`` are in different groups, side by side.
+
+    One of them at least is a *stray*, outside the leader's group. A block's strays, and all its
+    members, are dealt into parts of about ``tile_members``, and every two parts meet in a tile.
+    So a large block is spread over many tasks, and accounts are shuffled rather than pairs.
+    """
+    groups = accounts.select("id", "group")
+    members = materialize(
+        members.join(groups, "id")
+        .join(groups.toDF("leader", "leading"), "leader")
+        .select("block", "id", (F.col("group") != F.col("leading")).alias("stray")),
+        "judged-members",
+    )
+    sizes = members.groupBy("block").agg(F.count_if("stray").alias("a"), F.count("*").alias("b"))
+    parts = [F.ceil(F.col(side) / tile_members).alias(f"parts_{side}") for side in "ab"]
+    layouts = materialize(sizes.where("a > 0 and b > 1").select("block", *parts), "block-layouts")
+    members = members.join(broadcast_if_small(layouts), "block").join(accounts, "id")
+
+    def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
+        return rows.select(
+            "block",
+            F.pmod(F.xxhash64("id"), f"parts_{side}").alias(f"part_{side}"),
+            F.explode(F.sequence(F.lit(0), F.col(f"parts_{other}") - 1)).alias(f"part_{other}"),
+            *(F.col(name).alias(f"{name}_{side}") for name in ("stray", *accounts.columns)),
+        )
+
+    strays, everyone = tiled(members.where("stray"), "a", "b"), tiled(members, "b", "a")
+    # A broadcast join would leave a block's tiles in the tasks that read its members.
+    tiles = strays.join(everyone.hint("merge"), ["block", "part_a", "part_b"])
+    return tiles.where("group_a < group_b or not stray_b")

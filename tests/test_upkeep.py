@@ -5,7 +5,8 @@ from operator import itemgetter
 
 import pytest
 
-from rosterflow.learning.people import candidate_pairs
+from rosterflow.learning.account_matching import MatchModel
+from rosterflow.learning.people import TILE_MEMBERS, assign_people, candidate_pairs
 from rosterflow.operators.erasure import HOLDINGS, erasure_requests, verify
 from rosterflow.operators.rekeying import rekeyed
 from rosterflow.plans import broker, merges, users
@@ -141,3 +142,17 @@ def test_people_agree_with_held_out_verdicts_and_owe_nothing_to_them(spark, samp
 def test_a_large_block_gives_one_pair_per_account(spark):
     alike = [{"id": user_id(n), "last_name": "Vell", "phone": "555-0100"} for n in range(500)]
     assert candidate_pairs(frame(spark, "stored_users", alike)).count() == 499
+
+
+@pytest.mark.parametrize("tile_members", [2, TILE_MEMBERS])
+def test_accounts_meet_in_a_block_that_a_namesake_leads(spark, tile_members):
+    # All share just the block of their name, and match if two of these three fields agree.
+    fields, model = ("post_code", "registered_date", "picture"), MatchModel(intercept=-4.0)
+    people = {"aaa": 0, "bbb": 1, "ccc": 2, "ccd": 2, "aae": 0, "fae": 0, "gcd": 2, "hhh": 7}
+    accounts = [
+        {"id": user_id(n), "first_name": "Ida", "last_name": "Vell"} | dict(zip(fields, values))
+        for n, values in enumerate(people)
+    ]
+    owners = assign_people(frame(spark, "stored_users", accounts), model, tile_members)
+    expected = {user_id(n): user_id(owner) for n, owner in enumerate(people.values())}
+    assert dict(owners.collect()) == expected
