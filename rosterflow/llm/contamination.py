@@ -35,6 +35,9 @@ def find_leaks(
     ``contaminated``: it does from ``min_tokens`` matched tokens on, or ``min_share`` of the item.
     The figures are those of the view that matches best; in a template, a slot is one token.
 
+    Slots alone would fit any table of figures, so a passage of a template must hold half a window
+    of plain words, or all that the item has. An item without any is found only verbatim.
+
     An item shorter than ``window`` must match whole. One of fewer than ``shortest_item`` tokens,
     like a null or empty one, would match by chance and is ignored. Repeated documents and items
     count once, and other columns are ignored. The texts are read once, and while the benchmark's
@@ -122,19 +125,22 @@ def _windows(views: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _item_windows(items: DataFrame, widths: list[int]) -> DataFrame:
-    """A template window that is mostly slots would fit any table of figures, and is left out."""
-    plain_words = F.size(F.filter("window", lambda token: ~_is_parameter(kind(token))))
+    """Every window of the items, with the plain ``words_needed`` in a passage of its view."""
+    verbatim, words = F.col("verbatim"), _plain_words(F.col("tokens"))
+    needed = F.when(verbatim, 0).otherwise(F.least(words, F.ceil(F.col("width") / 2)))
     return (
-        _windows(items, widths)
+        _windows(items.where(verbatim | (words > 0)).withColumn("words_needed", needed), widths)
         .where(F.size("window") == F.col("width"))
-        .where(F.col("verbatim") | (2 * plain_words >= F.col("width")))
         .drop("width")
         .withColumnsRenamed({"at": "item_at", "window": "item_window"})
     )
 
 
 def _passages(hits: DataFrame) -> DataFrame:
-    """Per alignment of an item, the ``pairs`` of the token ``asked`` and the token ``found``."""
+    """Per alignment of an item, the ``pairs`` of the token ``asked`` and the token ``found``.
+
+    An alignment without the ``words_needed`` is a bare table of figures, and no passage.
+    """
 
     def pair(found: Column, step: Column) -> Column:
         return F.struct(
@@ -145,8 +151,9 @@ def _passages(hits: DataFrame) -> DataFrame:
 
     return (
         hits.withColumn("pair", F.explode(F.transform("window", pair)))
-        .groupBy(*_VIEW, F.col("at") - F.col("item_at"))
+        .groupBy(*_VIEW, "words_needed", F.col("at") - F.col("item_at"))
         .agg(F.sort_array(F.collect_set("pair")).alias("pairs"))
+        .where(_plain_words(F.col("pairs.asked")) >= F.col("words_needed"))
     )
 
 
@@ -188,5 +195,9 @@ def _consistent(pairs: Column) -> Column:
     return all_differ(fillings["slot"]) & all_differ(names["value"])
 
 
+def _plain_words(tokens: Column) -> Column:
+    return F.size(F.filter(tokens, lambda token: ~_is_parameter(kind(token))))
+
+
 def _is_parameter(token_kind: Column) -> Column:
     return token_kind.isin(NUMBER, NAME, UNIT)

@@ -90,6 +90,29 @@ def test_slots_may_be_refilled_with_more_or_fewer_words(spark):
     assert all(row.matched_tokens == row.item_tokens and row.changed_slots for row in found)
 
 
+def test_items_that_are_mostly_slots_are_caught_but_bare_tables_are_not(spark):
+    race = "{} runs {} in {} minutes and {} runs {} in {} minutes. Who is faster?"
+    table = "Al 1 mile, Bo 2 miles, Cy 6 miles, Di 7 miles, Ed 9 miles."
+    asked = [
+        race.format("Tom", "5 km", 30, "Maria", "8 km", 50),
+        "Tom 5 km, Maria 8 km, Bob 3 km, Ann 4 km, Li 2 km. Who won?",
+    ]
+    texts = [
+        race.format("Ann", "7 miles", 40, "Bob", "9 miles", 55),
+        race.format("Tom", "5 km", 30, "Maria", "9 km", 50),
+        f"{table} Who won?",
+        table,
+        race.format("Ann", "7 miles", 40, "Ann", "9 miles", 55),
+    ]
+    benchmark = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    docs = documents(spark, list(enumerate(texts)))
+    leaks = find_leaks(docs, benchmark).where("contaminated")
+
+    found = leaks.select("doc_id", "item_id", "matched_tokens").collect()
+    assert sorted(found) == [(0, 0, 18), (1, 0, 18), (2, 1, 17)]
+    assert sorted(row.doc_id for row in drop_contaminated(docs, benchmark).collect()) == [3, 4]
+
+
 def test_a_unit_and_its_plural_are_one_value(spark, items):
     text = QUESTION.format("Al", 2, "yards", "Bo", 1, "Al", 3).replace("1 yards", "1 yard")
     assert find_leaks(documents(spark, [(1, text)]), items).first().contaminated
