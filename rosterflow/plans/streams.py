@@ -4,14 +4,17 @@ Unless a job reports on the batches themselves, its result does not depend on ho
 into micro-batches, or on how late they come.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.schemas import DEAD_LETTER_SCHEMA, MESSAGE_FIELDS
 from rosterflow.sources import catalog
+from rosterflow.sources.arrivals import deliver, split_deliveries
 from rosterflow.sources.batch_folder import BatchFolder
 from rosterflow.sources.datasets import captured_topic, read_input
 from rosterflow.sources.keyed_table import KeyedTable, write_count
-from rosterflow.sources.topics import OFFSETS_PER_TRIGGER, Topic
+from rosterflow.sources.topics import OFFSETS_PER_TRIGGER, FolderTopic, Topic
 from rosterflow.streaming import events
 from rosterflow.streaming.backlog import Backlog
 from rosterflow.streaming.consumer import Consumer
@@ -28,9 +31,6 @@ from rosterflow.streaming.progress import ProgressLog
 from rosterflow.streaming.runtime import run_to_end, single_run
 from rosterflow.workspace import new_folder
 
-# The batch size of the jobs that catch up with a capture as fast as they can.
-CATCH_UP_OFFSETS = 10_000_000
-
 
 def consume_into_user_table(
     spark: SparkSession, topic: Topic, location: str | None = None
@@ -53,13 +53,18 @@ def stream_users_to_table(
 
 
 def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a clean stop with input left, and show that restarts lose and repeat nothing.
+    """Rehearse a clean stop while input arrives, and show that restarts lose and repeat nothing.
 
     One row per accepted message: how often the table received it, and at which start it first did.
     """
-    backlog = _backlog(spark, data_dir, CATCH_UP_OFFSETS, least_batches=2)
+    topic, later = _arriving_topic(spark, data_dir, deliveries=2)
+
+    def deliver_rest() -> None:
+        for messages in later:
+            deliver(topic, messages)
+
     table = KeyedTable(spark, new_folder(spark, "deliveries"), DELIVERY_SCHEMA)
-    rehearse_restart(Consumer(table), backlog, new_folder(spark, "checkpoint"))
+    rehearse_restart(Consumer(table), topic, new_folder(spark, "checkpoint"), deliver_rest)
     return deliveries_per_message(table.history())
 
 
@@ -92,7 +97,8 @@ def stream_rate_limited(
 
     Each partition is read in offset order, and the messages of a batch share one arrival time.
     """
-    backlog = _backlog(spark, data_dir, offsets_per_trigger)
+    messages = captured_topic(spark, data_dir, for_parsing=False).read()
+    backlog = Backlog(messages, offsets_per_trigger)
     receipts = BatchFolder(spark, new_folder(spark, "receipts"), events.RECEIPT_SCHEMA)
     run_to_end(events.start_receipts(backlog, receipts, single_run(spark)), backlog.drained)
     return receipts.read()
@@ -100,11 +106,18 @@ def stream_rate_limited(
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic in four batches or more and report the rows, rates and result of each."""
-    backlog = _backlog(spark, data_dir, CATCH_UP_OFFSETS, least_batches=4)
+    topic, later = _arriving_topic(spark, data_dir, deliveries=4)
     table = KeyedTable(spark, new_folder(spark, "users"))
     with ProgressLog(spark, new_folder(spark, "progress")) as progress:
         consumer = Consumer(table, on_batch=progress.note_write)
-        run_to_end(consumer.start(backlog, single_run(spark)), backlog.drained)
+        query = consumer.start(topic.stream(), replace(single_run(spark), every="0 seconds"))
+        try:
+            query.processAllAvailable()
+            for messages in later:
+                deliver(topic, messages)
+                query.processAllAvailable()
+        finally:
+            query.stop()
     return progress.read()
 
 
@@ -148,8 +161,15 @@ def stream_new_and_known_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _watch(spark, data_dir, SignUpMonitor(stored, new_folder(spark, "sign-ups")))
 
 
-def _backlog(spark: SparkSession, data_dir: str, limit: int, least_batches: int = 1) -> Backlog:
-    return Backlog(captured_topic(spark, data_dir, for_parsing=False).read(), limit, least_batches)
+def _arriving_topic(
+    spark: SparkSession, data_dir: str, deliveries: int
+) -> tuple[FolderTopic, list[DataFrame]]:
+    """A new topic that holds the capture's first delivery, and the deliveries still to come."""
+    messages = captured_topic(spark, data_dir, for_parsing=False).read()
+    first, *later = split_deliveries(messages, deliveries)
+    topic = replace(captured_topic(spark, data_dir), path=new_folder(spark, "topic"))
+    deliver(topic, first)
+    return topic, later
 
 
 def _watch(spark: SparkSession, data_dir: str, monitor: Monitor) -> DataFrame:

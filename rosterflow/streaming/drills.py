@@ -1,5 +1,6 @@
 """Rehearsing a stop or a crash, to see that a sink and a checkpoint really recover from it."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -7,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.sources.topics import Topic
-from rosterflow.streaming.backlog import Backlog
 from rosterflow.streaming.consumer import Consumer, UserSink, WriteResult
 from rosterflow.streaming.runtime import (
     MicroBatch,
@@ -27,15 +27,19 @@ class _StampingSink:
         return self.table.upsert(rows.withColumn("start", F.lit(self.start)), version, batch)
 
 
-def rehearse_restart(consumer: Consumer, backlog: Backlog, checkpoint: str) -> None:
+def rehearse_restart(
+    consumer: Consumer, topic: Topic, checkpoint: str, while_stopped: Callable[[], object]
+) -> None:
     """Start ``consumer`` three times: for one micro-batch, for the rest, and for nothing new.
 
     Each message is given a column ``start`` with the number of the start that read it.
+    ``while_stopped`` is called after the first stop, and may add messages to the topic.
     """
     first, *later = (replace(consumer, table=_StampingSink(consumer.table, n)) for n in (1, 2, 3))
-    run_one_batch(partial(first.start, backlog), checkpoint)
+    run_one_batch(partial(first.start, topic.stream()), checkpoint)
+    while_stopped()
     for restarted in later:
-        run_to_end(restarted.start(backlog, Schedule(checkpoint)), backlog.drained)
+        run_to_end(restarted.start(topic.stream(), Schedule(checkpoint)))
 
 
 def rehearse_replay(consumer: Consumer, topic: Topic, checkpoint: str) -> list[WriteResult]:
