@@ -62,11 +62,15 @@ def split_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def with_agreement(pairs: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the ``agreement`` of the accounts ``id_a`` and ``id_b``, where both exist.
+    """Add the ``agreement`` of the accounts ``id_a`` and ``id_b``, where both exist."""
+    return compare_accounts(pairs, comparable(users))
+
+
+def compare_accounts(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Like ``with_agreement``, for ``accounts`` that are ``comparable`` already.
 
     Both sides of the joins are plain shuffles, so adaptive execution splits a much-paired account.
     """
-    accounts = comparable(users)
     joined = pairs.join(accounts.toDF("id_a", "hashes_a", "texts_a"), "id_a").join(
         accounts.toDF("id_b", "hashes_b", "texts_b"), "id_b"
     )

@@ -10,12 +10,12 @@ from rosterflow.learning.account_matching import (
     agreement,
     clues,
     comparable,
-    with_agreement,
+    compare_accounts,
 )
 from rosterflow.operators.components import connected_components
-from rosterflow.operators.documents import with_computed
 from rosterflow.operators.groups import with_group_leader
 from rosterflow.schemas import PROFILE_FIELDS
+from rosterflow.session import temporary_settings
 from rosterflow.workspace import broadcast_if_small, materialize
 
 # Accounts are compared if they agree in any two of these clues. Typos and new contact data leave
@@ -31,6 +31,10 @@ BLOCKING_CLUES = (
 )
 
 TILE_MEMBERS = 1024
+BLOCK_PARTS = 16
+
+# Fused with its join, the comparison of two accounts is a method that the JVM would only interpret.
+_SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def candidate_pairs(users: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def candidate_pairs(users: DataFrame) -> DataFrame:
 
     They grow with the accounts, not with their square, and settle a block of one person's accounts.
     """
-    return _leader_pairs(_block_members(users))
+    return _leader_pairs(_block_members(comparable(users)))
 
 
 def assign_people(
@@ -50,17 +54,13 @@ def assign_people(
     leaders are chained first, and only the pairs that this leaves apart are compared after that.
     The time for a block of different people grows with the square of its size.
     """
-    members = materialize(_block_members(users), "block-members")
-    led = model.score(with_agreement(_leader_pairs(members), users)).where("predicted")
-    accounts = _chained(
-        comparable(users).withColumn("group", F.col("id")), led.select("id_a", "id_b")
-    )
-    accounts = materialize(accounts, "grouped-accounts")
-
-    pairs = _unsettled_pairs(members, accounts, tile_members).where(model.may_match())
-    matches = model.score(pairs.withColumn("agreement", agreement())).where("predicted")
-    links = matches.select("group_a", "group_b").distinct()
-    linked = with_group_leader(_chained(accounts.select("id", "group"), links), ["group"], "id")
+    numbered = _numbered(comparable(users))
+    # An account is in up to 21 blocks, so the search knows it by its number, not by its long id.
+    accounts = numbered.select(F.col("number").alias("id"), "hashes", "texts")
+    with temporary_settings(users.sparkSession, _SMALL_METHODS):
+        people = _matched_groups(accounts, model, tile_members).withColumnRenamed("id", "number")
+    named = people.join(numbered, "number").select("id", "group")
+    linked = with_group_leader(named, ["group"], "id")
     person_id = F.coalesce("leader", "id").alias("person_id")
     return users.select("id").join(linked, "id", "left").select("id", person_id)
 
@@ -83,19 +83,41 @@ def judge_pairs(pairs: DataFrame, owners: DataFrame) -> DataFrame:
     return pairs.withColumn("predicted", F.col("owner_a") == F.col("owner_b"))
 
 
-def _block_members(users: DataFrame) -> DataFrame:
+def _numbered(accounts: DataFrame) -> DataFrame:
+    """Give each id a ``number`` of its own: that of its first row, once they are written down."""
+    rows = accounts.dropna(subset="id").withColumn("number", F.monotonically_increasing_id())
+    rows = materialize(rows, "numbered-accounts")
+    ids = rows.groupBy("id").agg(F.min("number").alias("first"), F.count("*").alias("copies"))
+    repeated = materialize(ids.where("copies > 1").select("id", "first"), "repeated-ids")
+    joined = rows.join(broadcast_if_small(repeated), "id", "left")
+    return joined.withColumn("number", F.coalesce("first", "number")).drop("first")
+
+
+def _matched_groups(accounts: DataFrame, model: MatchModel, tile_members: int) -> DataFrame:
+    """Each account's ``id`` and a ``group`` that it shares with all that matches connect it to."""
+    members = materialize(_block_members(accounts), "block-members")
+    led = model.score(compare_accounts(_leader_pairs(members), accounts)).where("predicted")
+    alone = accounts.select("id").distinct().withColumn("group", F.col("id"))
+    groups = _chained(alone, led.select("id_a", "id_b")).select("id", "group")
+    groups = materialize(groups, "grouped-accounts")
+
+    pairs = _unsettled_pairs(members, groups, accounts, tile_members).where(model.may_match())
+    matches = model.score(pairs.withColumn("agreement", agreement())).where("predicted")
+    return _chained(groups, matches.select("group_a", "group_b").distinct())
+
+
+def _block_members(accounts: DataFrame) -> DataFrame:
     """One row per ``block`` and ``id`` in it, except the least id, which is its ``leader``."""
-    texts = F.array(*(clues()[name] for name in BLOCKING_CLUES))
-    hashes = F.transform(texts, lambda text: F.when(text != "", F.xxhash64(text)))
+    places = map(list(clues()).index, BLOCKING_CLUES)
 
     def block(one: int, other: int) -> Column:
         both = [F.col("hashes")[one], F.col("hashes")[other]]
         known = both[0].isNotNull() & both[1].isNotNull()
         return F.when(known, F.xxhash64(F.lit([one, other]), *both))
 
-    blocks = F.array(*(block(*two) for two in combinations(range(len(BLOCKING_CLUES)), 2)))
-    placed = with_computed(users, "hashes", hashes).select("id", F.explode(blocks).alias("block"))
-    led = with_group_leader(materialize(placed.dropna(), "blocks"), ["block"], "id")
+    blocks = F.array(*(block(*two) for two in combinations(places, 2)))
+    placed = accounts.select("id", F.explode(blocks).alias("block"))
+    led = with_group_leader(placed.dropna(), ["block"], "id")
     return led.where("id != leader").select("block", "id", "leader")
 
 
@@ -110,34 +132,47 @@ def _chained(accounts: DataFrame, links: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("component", "group")).drop("component")
 
 
-def _unsettled_pairs(members: DataFrame, accounts: DataFrame, tile_members: int) -> DataFrame:
-    """Every two members of a block whose ``accounts`` are in different groups, side by side.
+def _unsettled_pairs(
+    members: DataFrame, groups: DataFrame, accounts: DataFrame, tile_members: int
+) -> DataFrame:
+    """The ``accounts`` of every two members of a block in different ``groups``, side by side.
 
     One of them at least is a *stray*, outside the leader's group. A block's strays, and all its
     members, are dealt into parts of about ``tile_members``, and every two parts meet in a tile.
     So a large block is spread over many tasks, and accounts are shuffled rather than pairs.
+    Beyond ``BLOCK_PARTS`` parts it is their size that grows, so the copies of an account do not.
     """
-    groups = accounts.select("id", "group")
     members = materialize(
         members.join(groups, "id")
         .join(groups.toDF("leader", "leading"), "leader")
-        .select("block", "id", (F.col("group") != F.col("leading")).alias("stray")),
+        .select("block", "id", "group", (F.col("group") != F.col("leading")).alias("stray")),
         "judged-members",
     )
     sizes = members.groupBy("block").agg(F.count_if("stray").alias("a"), F.count("*").alias("b"))
-    parts = [F.ceil(F.col(side) / tile_members).alias(f"parts_{side}") for side in "ab"]
+    parts = [
+        F.least(F.ceil(F.col(side) / tile_members), F.lit(BLOCK_PARTS)).alias(f"parts_{side}")
+        for side in "ab"
+    ]
     layouts = materialize(sizes.where("a > 0 and b > 1").select("block", *parts), "block-layouts")
     members = members.join(broadcast_if_small(layouts), "block").join(accounts, "id")
 
+    def carried(side: str) -> list[Column]:
+        return [F.col(name).alias(f"{name}_{side}") for name in ("group", "hashes", "texts")]
+
     def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
         return rows.select(
             "block",
             F.pmod(F.xxhash64("id"), f"parts_{side}").alias(f"part_{side}"),
             F.explode(F.sequence(F.lit(0), F.col(f"parts_{other}") - 1)).alias(f"part_{other}"),
-            *(F.col(name).alias(f"{name}_{side}") for name in ("stray", *accounts.columns)),
+            F.col("stray").alias(f"stray_{side}"),
+            *carried(side),
         )
 
-    strays, everyone = tiled(members.where("stray"), "a", "b"), tiled(members, "b", "a")
+    large = members.where("parts_b > 1")
+    strays, everyone = tiled(large.where("stray"), "a", "b"), tiled(large, "b", "a")
     # A broadcast join would leave a block's tiles in the tasks that read its members.
     tiles = strays.join(everyone.hint("merge"), ["block", "part_a", "part_b"])
-    return tiles.where("group_a < group_b or not stray_b")
+    # A block of one part meets itself, so both sides of its join can share one shuffle.
+    one, other = (members.where("parts_b = 1").select("block", *carried(side)) for side in "ab")
+    whole = one.join(other.hint("merge"), "block").where("group_a < group_b")
+    return whole.union(tiles.where("group_a < group_b or not stray_b").select(whole.columns))

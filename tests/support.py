@@ -3,8 +3,10 @@
 import json
 import uuid
 from collections import Counter
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime, timedelta
 from functools import cache
+from itertools import islice, takewhile
 from pathlib import Path
 
 import pyarrow as pa
@@ -81,13 +83,26 @@ def assert_same_rows(actual: list[dict], expected: list[dict], unchecked: tuple[
 
 def rows_read_and_written(spark: SparkSession) -> Counter:
     """For each recent stage, the rows that it took from storage or put there."""
+    recent = islice(_stages(spark), 50)
+    return Counter({one.stageId(): one.inputRecords() + one.outputRecords() for one in recent})
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """The records of the stages that ``action`` runs."""
+    before = next((one.stageId() for one in _stages(spark)), -1)
+    action()
+    new = takewhile(lambda one: one.stageId() > before, _stages(spark))
+    return [one for one in new if one.numCompleteTasks()]
+
+
+def _stages(spark: SparkSession) -> Iterator:
+    """The session's stages, newest first."""
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     jvm, quantiles = spark._jvm, spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
     any_status = jvm.java.util.ArrayList()
     stages = context.statusStore().stageList(None, False, False, quantiles, any_status)
-    recent = map(stages.apply, range(min(stages.size(), 50)))
-    return Counter({one.stageId(): one.inputRecords() + one.outputRecords() for one in recent})
+    return map(stages.apply, range(stages.size()))
 
 
 def counter_version(number: int) -> Column:

@@ -2,6 +2,7 @@
 
 import struct
 from operator import itemgetter
+from uuid import NAMESPACE_OID, uuid5
 
 import pytest
 
@@ -14,7 +15,16 @@ from rosterflow.schemas import POSITION, PROFILE_FIELDS
 from rosterflow.sources.datasets import captured_topic
 from tests.expected import rules
 from tests.expected.merges import deletions
-from tests.support import DataSet, assert_same_rows, frame, job_rows, message, rows_of, user_id
+from tests.support import (
+    DataSet,
+    assert_same_rows,
+    frame,
+    job_rows,
+    message,
+    rows_of,
+    stages_of,
+    user_id,
+)
 from tests.test_learning import assert_halves_the_errors_of_guessing, split_of
 
 
@@ -156,3 +166,38 @@ def test_accounts_meet_in_a_block_that_a_namesake_leads(spark, tile_members):
     owners = assign_people(frame(spark, "stored_users", accounts), model, tile_members)
     expected = {user_id(n): user_id(owner) for n, owner in enumerate(people.values())}
     assert dict(owners.collect()) == expected
+
+
+def strangers(spark, count, **shared):
+    """Accounts made up for the tests, which have only the ``shared`` fields in common."""
+    accounts = [
+        {name: str(uuid5(NAMESPACE_OID, f"{name}{n}")) for name in ("id", *PROFILE_FIELDS)} | shared
+        for n in range(count)
+    ]
+    return frame(spark, "stored_users", accounts)
+
+
+def test_the_search_for_people_moves_few_bytes_per_account(spark):
+    accounts = strangers(spark, 4000)
+    stages = stages_of(spark, lambda: assign_people(accounts, MatchModel()).collect())
+    assert sum(one.shuffleWriteBytes() + one.outputBytes() for one in stages) < 900 * 4000
+
+
+def test_a_block_of_namesakes_is_shuffled_in_proportion_to_its_size(spark):
+    def shuffled(count):
+        accounts = strangers(spark, count, first_name="Ida", last_name="Vell")
+        stages = stages_of(spark, lambda: assign_people(accounts, MatchModel(), 2).collect())
+        return sum(one.shuffleWriteRecords() for one in stages)
+
+    assert shuffled(400) < 4.2 * shuffled(100)
+
+
+def test_the_rows_of_a_repeated_id_belong_to_one_person(spark):
+    names = [(0, "Ida"), (2, "Ida"), (2, "Oda"), (1, "Oda"), (3, "Uma"), (None, "Uma")]
+    accounts = [
+        {"id": None if n is None else user_id(n), "first_name": name, "last_name": name * 3}
+        for n, name in names
+    ]
+    owners = assign_people(frame(spark, "stored_users", accounts), MatchModel()).collect()
+    expected = {user_id(n): user_id(owner) for n, owner in enumerate([0, 0, 0, 3])} | {None: None}
+    assert dict(owners) == expected
