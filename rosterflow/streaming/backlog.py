@@ -1,15 +1,17 @@
 """Working off what a topic holds in micro-batches of a limited number of messages.
 
 A broker can hand out so many offsets at a time, but a file stream can only be limited to whole
-files. Here the offsets of every batch are planned from the position columns alone, and each batch
-reads its ranges from just the files in which they lie.
+files. Here the offsets of every batch are planned from the position columns alone. The messages of
+many consecutive batches, a *stretch*, are read from their files at once and cached, so that a batch
+costs one small job however large the topic and its files are.
 """
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import attrgetter
 from threading import Event
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
@@ -18,17 +20,36 @@ from rosterflow.functions.offsets import OffsetRange, in_ranges
 from rosterflow.functions.times import floor_div
 from rosterflow.operators.ordered import offset_slice, scan_in_order, sum_before
 from rosterflow.schemas import LONG, POSITION, schema_of
+from rosterflow.session import temporary_settings
 from rosterflow.sources.batch_folder import BatchFolder
-from rosterflow.sources.splits import parsing_tasks
-from rosterflow.streaming.runtime import MicroBatch, Schedule, start_stream
-from rosterflow.workspace import materialize
+from rosterflow.sources.topics import OFFSETS_PER_TASK
+from rosterflow.streaming.runtime import (
+    MicroBatch,
+    Schedule,
+    batch_time,
+    start_stream,
+    with_batch_value,
+)
+from rosterflow.workspace import cached, materialize, new_folder
 
 SCANS_PER_BATCH = 4
+STRETCH_BATCHES = 64
+STRETCH_MESSAGES = 640_000
+READS_PER_FILE = 4
+
+# A batch is a single small stage: adapting and describing its plan would take longer than it saves.
+_STREAM_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1024",
+}
 
 _PLAN_SCHEMA = schema_of(
-    batch=LONG, scan=LONG, partition_id=LONG, first=LONG, last=LONG, files=ArrayType(LONG)
+    batch=LONG, partition_id=LONG, first=LONG, last=LONG, files=ArrayType(LONG)
 )
 _PLAN = "ranges"
+# Batches are picked by a text: for every new number in a filter, Spark would compile new code.
+_TAG = "%08d"
 _NOTHING = OffsetRange(partition=0, first=1, last=0)
 
 
@@ -36,11 +57,17 @@ class Backlog:
     """A topic's ``messages`` as a stream of at most ``offsets_per_trigger`` distinct ones a batch.
 
     They must be a scan of files. Each partition is read in offset order. With ``least_batches``, a
-    small backlog is cut into that many smaller batches. The stream goes on ticking when all is
-    read; ``drained`` is set by then.
+    small backlog is cut into that many smaller batches. Up to ``stretch_batches`` are read ahead.
+    The stream goes on ticking when all is read; ``drained`` is set by then.
     """
 
-    def __init__(self, messages: DataFrame, offsets_per_trigger: int, least_batches: int = 1):
+    def __init__(
+        self,
+        messages: DataFrame,
+        offsets_per_trigger: int,
+        least_batches: int = 1,
+        stretch_batches: int = STRETCH_BATCHES,
+    ):
         if min(offsets_per_trigger, least_batches) < 1:
             raise ValueError("offsets_per_trigger and least_batches must be at least 1")
         self.sparkSession = messages.sparkSession
@@ -48,6 +75,7 @@ class Backlog:
         self._messages = messages
         self._offsets_per_trigger = offsets_per_trigger
         self._least_batches = least_batches
+        self._stretch = max(1, min(stretch_batches, STRETCH_MESSAGES // offsets_per_trigger))
 
     def start(
         self, write: Callable[[DataFrame, MicroBatch], object], schedule: Schedule
@@ -56,38 +84,37 @@ class Backlog:
 
         The plan is kept with the checkpoint, so a restart gives every batch the same offsets.
         """
-        plan = BatchFolder(self.sparkSession, f"{schedule.checkpoint}/plan", _PLAN_SCHEMA)
+        spark = self.sparkSession
+        plan = BatchFolder(spark, f"{schedule.checkpoint}/plan", _PLAN_SCHEMA)
         if not plan.holds(_PLAN):
             plan.append(self._ranges(), _PLAN)
-        ranges = plan.read()
-        last_batch = ranges.agg(F.max("batch")).first()[0] or 0
+        batches = None
 
         def on_tick(tick: DataFrame, batch: MicroBatch) -> None:
-            if batch.number > last_batch:
+            nonlocal batches
+            batches = batches or self._batches(tick.sparkSession, plan.read(), batch.number)
+            if (messages := next(batches, None)) is None:
                 self.drained.set()
                 return
-            planned = ranges.where(F.col("batch") == batch.number).collect()
-            arrival = F.timestamp_micros(F.lit(tick.collect()[0].now))
-            write(self._read(planned).withColumn("ingested_at", arrival), batch)
+            try:
+                arrival = batch_time(spark, schedule.checkpoint, batch.number)
+                write(with_batch_value(messages, "ingested_at", arrival), batch)
+            except Exception:
+                batches.close()
+                raise
 
         self.drained.clear()
-        clock = self.sparkSession.readStream.format("rate-micro-batch")
-        ticks = clock.load(rowsPerBatch=1, numPartitions=1)
-        return start_stream(
-            ticks.select(F.unix_micros(F.current_timestamp()).alias("now")),
-            on_tick,
-            Schedule(schedule.checkpoint, schedule.every or "0 seconds"),
-        )
+        ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        with temporary_settings(spark, _STREAM_SETTINGS):
+            return start_stream(
+                ticks, on_tick, Schedule(schedule.checkpoint, schedule.every or "0 seconds")
+            )
 
     def _ranges(self) -> DataFrame:
-        """Number the messages partition after partition, and cut the numbers into equal runs.
-
-        If the files are too few to occupy the cores, a batch is shared among several scans.
-        """
+        """Number the messages partition after partition, and cut the numbers into equal runs."""
         positions = self._messages.groupBy(*POSITION).agg(F.collect_set(_file()).alias("files"))
         positions = materialize(positions, "positions")
         size = min(self._offsets_per_trigger, -(-positions.count() // self._least_batches)) or 1
-        scans = min(parsing_tasks(self._messages) or 1, SCANS_PER_BATCH)
 
         within_partition = scan_in_order(
             positions.withColumn("one", F.lit(1)),
@@ -103,11 +130,7 @@ class Backlog:
         return (
             within_partition.join(earlier, "partition_id")
             .withColumn("file", F.explode("files"))
-            .groupBy(
-                floor_div(number, size).alias("batch"),
-                floor_div(number * scans, size).alias("scan"),
-                "partition_id",
-            )
+            .groupBy(floor_div(number, size).alias("batch"), "partition_id")
             .agg(
                 F.min("msg_offset").alias("first"),
                 F.max("msg_offset").alias("last"),
@@ -116,14 +139,44 @@ class Backlog:
             .sortWithinPartitions("batch")
         )
 
-    def _read(self, planned: list[Row]) -> DataFrame:
-        scans = []
-        for number in sorted({row.scan for row in planned}):
-            own = [row for row in planned if row.scan == number]
-            ranges = [OffsetRange(row.partition_id, row.first, row.last) for row in own]
-            files = {file for row in own for file in row.files}
-            scans.append(self._messages.where(_file().isin(files) & in_ranges(ranges)))
-        return reduce(DataFrame.union, scans or [self._messages.where(in_ranges([_NOTHING]))])
+    def _batches(self, session: SparkSession, plan: DataFrame, first: int) -> Iterator[DataFrame]:
+        """The messages of each batch from ``first`` on. An empty topic has one empty batch.
+
+        A stretch is dealt out by position, so every batch is shared among the same few tasks, and
+        the copies of a message lie in one of them. Sorting lets a batch skip the rest of the cache.
+        """
+        stretch = floor_div(F.col("batch"), self._stretch)
+        ranges = plan.where(F.col("batch") >= first).withColumn("stretch", stretch)
+        last = ranges.agg(F.max("batch")).first()[0]
+        if last is None:
+            if first == 0:
+                yield self._messages.where(in_ranges([_NOTHING]))
+            return
+
+        copy = self._copy_by_stretch(ranges) if _reads_per_file(ranges) > READS_PER_FILE else None
+        tasks = max(SCANS_PER_BATCH, self._offsets_per_trigger // OFFSETS_PER_TASK)
+        for number, batches in groupby(range(first, last + 1), lambda n: n // self._stretch):
+            own = session.createDataFrame(ranges.where(f"stretch = {number}").toArrow()).coalesce(1)
+            ahead = self._read_copy(f"{copy}/stretch={number}") if copy else self._read(own)
+            ahead = _placed(ahead, own.withColumn("tag", F.format_string(_TAG, "batch")), "tag")
+            with cached(ahead.repartition(tasks, *POSITION).sortWithinPartitions("tag")) as held:
+                for batch in batches:
+                    yield held.where(f"tag = '{_TAG % batch}'").drop("tag")
+
+    def _read(self, ranges: DataFrame) -> DataFrame:
+        """The messages in ``ranges``, from just the files in which they lie."""
+        files = [file for (file,) in ranges.select(F.explode("files")).distinct().collect()]
+        bounds = [OffsetRange(*row) for row in _bounds(ranges).collect()]
+        return self._messages.where(_file().isin(files) & in_ranges(bounds))
+
+    def _read_copy(self, path: str) -> DataFrame:
+        return self.sparkSession.read.schema(self._messages.schema).parquet(path)
+
+    def _copy_by_stretch(self, ranges: DataFrame) -> str:
+        """Copy the messages into one folder per stretch, in one pass, and return the path."""
+        path = new_folder(self.sparkSession, "stretches")
+        _placed(self._messages, ranges, "stretch").write.parquet(path, partitionBy="stretch")
+        return path
 
 
 def start_reading(
@@ -143,3 +196,21 @@ def start_reading(
 def _file() -> Column:
     """Stands for a message's file. Spark applies a filter on it to the list of files."""
     return F.xxhash64("_metadata.file_path")
+
+
+def _reads_per_file(ranges: DataFrame) -> float:
+    """How many stretches open a file on average: all, if each file has offsets from all over."""
+    opened = ranges.select("stretch", F.explode("files").alias("file")).distinct()
+    return opened.groupBy("file").count().agg(F.avg("count")).first()[0]
+
+
+def _bounds(ranges: DataFrame, *keys: str) -> DataFrame:
+    """The ``first`` and ``last`` offset of consecutive ranges, per partition and ``keys``."""
+    by_partition = ranges.groupBy("partition_id", *keys)
+    return by_partition.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def _placed(messages: DataFrame, ranges: DataFrame, key: str) -> DataFrame:
+    """The messages in ``ranges``, each with its range's ``key``, in the session of the ranges."""
+    joined = F.broadcast(_bounds(ranges, key)).join(messages, "partition_id")
+    return joined.where("msg_offset BETWEEN first AND last").select(*messages.columns, key)

@@ -10,7 +10,12 @@ from rosterflow.schemas import INSTANT, LONG, MESSAGE_FIELDS, POSITION, TEXT, sc
 from rosterflow.sources.batch_folder import BatchFolder
 from rosterflow.streaming.backlog import Backlog, start_reading
 from rosterflow.streaming.monitors import with_lateness
-from rosterflow.streaming.runtime import MicroBatch, Schedule, start_stateful_stream
+from rosterflow.streaming.runtime import (
+    MicroBatch,
+    Schedule,
+    start_stateful_stream,
+    with_batch_value,
+)
 
 COPY_SALTS = 256
 
@@ -53,6 +58,7 @@ def start_receipts(
     def write(rows: DataFrame, batch: MicroBatch) -> None:
         decoded = decode_messages(rows, fields=())
         receipts = decoded.select(*POSITION, "id", "ingested_at").distinct()
-        sink.append(receipts.withColumn("batch_id", F.lit(batch.number).cast("long")), batch.name)
+        number = F.lit(batch.number).cast("long")
+        sink.append(with_batch_value(receipts, "batch_id", number), batch.name)
 
     return start_reading(messages, write, schedule)

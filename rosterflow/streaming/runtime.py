@@ -11,9 +11,11 @@ from typing import Literal
 from urllib.parse import unquote
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterflow.operators.documents import with_computed
 from rosterflow.operators.runs import RUN_RETRIES
 from rosterflow.session import temporary_settings
 from rosterflow.sources.files import SharedFiles
@@ -124,6 +126,20 @@ def start_stateful_stream(
     return start_stream(rows, write, schedule, output_mode)
 
 
+def batch_time(spark: SparkSession, checkpoint: str, batch: int) -> Column:
+    """What ``current_timestamp`` gives in a micro-batch and its replays, without running a job."""
+    millis = json.loads(_offset_entry(spark, checkpoint, batch)[1])["batchTimestampMs"]
+    return F.expr(f"timestamp_millis({millis:d})")
+
+
+def with_batch_value(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a constant that differs from batch to batch, so that all batches share compiled code.
+
+    Spark writes a plain number or time into the code that it generates, but not one in an array.
+    """
+    return with_computed(rows, name, value)
+
+
 def run_to_end(query: StreamingQuery, stop: Event | None = None) -> None:
     """Wait until a stream ends or ``stop`` is set, and raise the stream's error, if any.
 
@@ -190,10 +206,14 @@ def stop_on_signals() -> Iterator[Event]:
             signal.signal(number, handler)
 
 
+def _offset_entry(spark: SparkSession, checkpoint: str, batch: int) -> list[str]:
+    """The lines that a checkpoint has for a micro-batch: a version, its metadata, its offsets."""
+    return SharedFiles(spark, checkpoint).read_text(f"{checkpoint}/offsets/{batch}").splitlines()
+
+
 def _lost_files(spark: SparkSession, checkpoint: str, batch: int) -> list[str]:
     """The files that a stream's checkpoint assigns to a micro-batch and that are gone."""
-    offset = SharedFiles(spark, checkpoint).read_text(f"{checkpoint}/offsets/{batch}")
-    entry = json.loads(offset.splitlines()[-1])["logOffset"]
+    entry = json.loads(_offset_entry(spark, checkpoint, batch)[-1])["logOffset"]
     listed_in = f"{checkpoint}/sources/0/{entry}{{,.compact}}"
     listing = spark.read.json(listed_in, "path string, batchId long")
     paths = [unquote(row.path) for row in listing.where(listing.batchId == entry).collect()]
