@@ -12,6 +12,9 @@ REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
 
 SESSION_SETTINGS = {
     REPEATED_MEMBERS: "true",
+    # Spark walks JSON recursively. On the usual stack, a deep document can end the whole JVM.
+    "spark.driver.defaultJavaOptions": "-Xss16m",
+    "spark.executor.defaultJavaOptions": "-Xss16m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
