@@ -4,6 +4,9 @@ No part of the model is ever held in one place. Documents are tokenised once int
 learn through ``tallies`` how often each of their word pairs occurs. Each pair is hosted by one
 block, which seats it in every Gibbs sweep; between sweeps only sums per word are exchanged. A last
 pass averages each token's predictive probabilities over the kept sweeps.
+
+Whatever is used more than once is stored in buckets by its block or pool. So a sweep shuffles only
+what it changes: the counts on their way to the pools, and the totals on their way back.
 """
 
 from functools import partial
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.pitman_yor import Orders, PitmanYor, Seating
-from rosterflow.llm.tallies import TALLY_SCHEMA, Exchange, grand_totals, pack, unpack
+from rosterflow.llm.tallies import TALLY_SCHEMA, Exchange, grand_totals, pack, recounted, unpack
 from rosterflow.llm.token_blocks import (
     BLOCK_BYTES,
     TokenBlock,
@@ -23,7 +26,7 @@ from rosterflow.llm.token_blocks import (
     token_blocks,
 )
 from rosterflow.sources.files import SharedFiles
-from rosterflow.workspace import materialize, new_folder
+from rosterflow.workspace import into_buckets, materialize, new_folder
 
 _HOSTED_SCHEMA = "block long, words binary, orders binary, settled binary"
 
@@ -46,7 +49,7 @@ def score_documents(
     cores = docs.sparkSession.sparkContext.defaultParallelism
     of_pairs, of_words = (Exchange.sized(sizes[0], keys or 0, cores) for keys in sizes[1:])
     pair_tallies = map_blocks(blocks, partial(_count_pairs, of_pairs), TALLY_SCHEMA)
-    pairs = materialize(of_pairs.add_up(pair_tallies), "pair-counts")
+    pairs = _deliver(of_pairs.add_up(pair_tallies), "block", "pair-counts")
     hosted = map_with_totals(blocks, [pairs], _hosted_orders, _HOSTED_SCHEMA)
     seatings, overall = _run_chain(hosted, model, of_words)
     scores = map_with_totals(
@@ -65,24 +68,31 @@ def _run_chain(
     """The seatings from the end of the burn-in on: each block's per word, and the grand totals."""
     folder = new_folder(hosted.sparkSession, "gibbs-chain")
     files = SharedFiles(hosted.sparkSession, folder)
-    hosted = materialize(hosted, "hosted-orders", f"{folder}/hosted")
+    hosted = materialize(hosted, "hosted-orders", f"{folder}/hosted", bucket_by="block")
     last_sweep, seatings, overall = model.burn_in + model.samples, [], []
     for sweep in range(last_sweep + 1):
         before = overall[-1] if overall else None
         reseat = partial(_reseat, model, sweep, before, exchange, sweep == last_sweep)
-        if seatings:
-            tallies = map_with_totals(hosted, seatings[-1:], reseat, TALLY_SCHEMA)
+        if sweep == 0:
+            first = map_blocks(hosted, reseat, TALLY_SCHEMA)
+            tallies = words = _deliver(first, "pool", "word-tallies", f"{folder}/words")
         else:
-            tallies = map_blocks(hosted, reseat, TALLY_SCHEMA)
+            tallies = recounted(words, map_with_totals(hosted, seatings[-1:], reseat, TALLY_SCHEMA))
         seating = exchange.add_up(tallies, partial(_reseat_parent, model, sweep, before))
-        seatings.append(materialize(seating, "seating", f"{folder}/{sweep}"))
+        seatings.append(_deliver(seating, "block", "seating", f"{folder}/{sweep}"))
         overall.append(Seating(*grand_totals(seatings[-1], len(Seating._fields))))
         if 0 < sweep <= model.burn_in:
             files.remove(f"{folder}/{sweep - 1}")
     files.remove(f"{folder}/hosted")
+    files.remove(f"{folder}/words")
     return seatings[model.burn_in :], overall[model.burn_in :]
 
 
+def _deliver(rows: DataFrame, to: str, purpose: str, location: str | None = None) -> DataFrame:
+    """Shuffle rows ``to`` their block or pool once, and keep them there."""
+    return materialize(into_buckets(rows, to), purpose, location, bucket_by=to)
+
+
 def _count_pairs(exchange: Exchange, stored: pa.Table) -> pa.Table:
     block = TokenBlock(stored)
     counts = np.bincount(block.pair_of, block.training)

@@ -20,12 +20,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.arrays import distinct_hashes, offsets_of
+from rosterflow.llm.arrays import distinct_hashes, hash_together, offsets_of
+from rosterflow.workspace import into_buckets
 
 FAN = 256
 KEYS_PER_SHARD = 1_000_000
 
-TALLY_SCHEMA = "block long, shard long, keys binary, counts binary"
+TALLY_SCHEMA = "block long, shard long, pool long, keys binary, counts binary"
 _TOTALS_SCHEMA = "block long, shard long, totals binary, hosted array<long>"
 
 
@@ -57,15 +58,22 @@ class Exchange:
         """For blocks that have so many ``keys`` between them."""
         return cls(blocks, min(max(keys // KEYS_PER_SHARD, cores), FAN))
 
+    @property
+    def teams(self) -> int:
+        """The blocks are summed in so many teams; a *pool* is one team's tallies for one shard."""
+        return -(-self.blocks // FAN)
+
     def tally(self, block: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         """A block's rows of ``counts`` for its sorted, distinct 64-bit ``keys``, shard by shard."""
         shard = ((keys >> 32) * np.uint64(self.shards) >> 32).view(np.int64)
         starts = np.flatnonzero(np.diff(shard, prepend=-1))
         ranges = [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
+        team = int(hash_together(np.array([block], np.uint64))[0]) % self.teams
         return pa.table(
             {
                 "block": np.full(len(starts), block),
                 "shard": shard[starts],
+                "pool": shard[starts] * self.teams + team,
                 "keys": [pack(keys[part]) for part in ranges],
                 "counts": [pack(counts[:, part]) for part in ranges],
             }
@@ -79,8 +87,7 @@ class Exchange:
         ``extend(keys, totals)`` may add rows that it derives from the totals. A last row marks the
         keys that the block *hosts*; each key has exactly one host.
         """
-        teams = -(-self.blocks // FAN)
-        above = Exchange(teams, self.shards * min(teams, FAN))
+        above = Exchange(self.teams, self.shards * min(self.teams, FAN))
 
         def answer(received: pa.Table) -> pa.Table:
             pool = _Pool(received)
@@ -94,20 +101,25 @@ class Exchange:
         def pass_down(received: pa.Table, answers: pa.Table) -> pa.Table:
             return _Pool(received).answers(block_totals(answers))
 
-        if teams <= 1:
-            return tallies.groupBy("shard").applyInArrow(answer, _TOTALS_SCHEMA)
-        pool_id = F.col("shard") * teams + F.pmod(F.xxhash64("block"), F.lit(teams))
-        pools = tallies.withColumn("pool", pool_id).groupBy("pool")
+        pools = tallies.groupBy("pool")
+        if self.teams <= 1:
+            return pools.applyInArrow(answer, _TOTALS_SCHEMA)
         from_above = above.add_up(pools.applyInArrow(pass_up, TALLY_SCHEMA), extend)
         return pools.cogroup(from_above.groupBy("block")).applyInArrow(pass_down, _TOTALS_SCHEMA)
 
 
 class _Pool:
-    """Some blocks' tallies for one shard: their distinct ``keys``, and rows of ``sums``."""
+    """Some blocks' tallies for one shard: their distinct ``keys``, and rows of ``sums``.
+
+    A block's keys and its counts come in one row or, if it has ``recounted``, in two.
+    """
 
     def __init__(self, received: pa.Table):
-        self._received = received.sort_by("block")
-        keys, counts = (map(unpack, self._received[n].to_pylist()) for n in ("keys", "counts"))
+        received = received.sort_by("block")
+        self._senders = received.select(["block", "shard"]).filter(received["keys"].is_valid())
+        keys, counts = (
+            map(unpack, filter(None, received[name].to_pylist())) for name in ("keys", "counts")
+        )
         keys = list(keys)
         counts = np.hstack([rows.reshape(-1, len(own)) for rows, own in zip(counts, keys)])
         self._bounds = offsets_of([len(own) for own in keys])
@@ -122,10 +134,16 @@ class _Pool:
             own[-1] &= self._first[self._key_of[start:stop]] >= start
             packed.append(pack(own))
             hosted.append((own[:-1] @ own[-1]).tolist())
-        senders = {name: self._received[name] for name in ("block", "shard")}
+        senders = {name: self._senders[name] for name in ("block", "shard")}
         return pa.table(senders | {"totals": packed, "hosted": hosted})
 
 
+def recounted(stored: DataFrame, tallies: DataFrame) -> DataFrame:
+    """New ``tallies`` of keys that are ``stored`` by pool already, so only the counts travel."""
+    counts = into_buckets(tallies.drop("keys"), "pool")
+    return counts.unionByName(stored.drop("counts"), allowMissingColumns=True)
+
+
 def block_totals(answers: pa.Table) -> np.ndarray:
     """All the answers to one block, as rows of totals in the order of its keys."""
     parts, rows = answers.sort_by("shard")["totals"].to_pylist(), len(answers["hosted"][0]) + 1

@@ -48,7 +48,10 @@ def pair_hashes(words: np.ndarray, context: np.ndarray, dish: np.ndarray) -> np.
 
 
 def token_blocks(docs: DataFrame, learn: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Tokenise whole documents into blocks, written down so that their numbers never change."""
+    """Tokenise whole documents into blocks, written down so that their numbers never change.
+
+    They are bucketed by number, so their totals come to them and they are never shuffled.
+    """
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,7 +64,8 @@ def token_blocks(docs: DataFrame, learn: Column, block_bytes: int = BLOCK_BYTES)
         f"ids array<{dict(docs.dtypes)['doc_id']}>, learned array<boolean>, lengths array<long>,"
         " n_tokens long, n_words long, words binary, codes binary",
     )
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
+    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+    return materialize(numbered, "token-blocks", bucket_by="block")
 
 
 def map_blocks(blocks: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -85,9 +89,12 @@ def map_with_totals(
         each = (received.filter(pc.equal(received["source"], n)) for n in sources)
         return work(stored, *map(block_totals, each))
 
-    tagged = [answers[n].withColumn("source", F.lit(n)) for n in sources]
+    # Renaming sheds each table's qualifier, with which Spark would not keep the union's buckets.
+    tagged = [
+        answers[n].withColumnRenamed("block", "to").withColumn("source", F.lit(n)) for n in sources
+    ]
     received = reduce(DataFrame.unionByName, tagged)
-    return blocks.groupBy("block").cogroup(received.groupBy("block")).applyInArrow(on_block, schema)
+    return blocks.groupBy("block").cogroup(received.groupBy("to")).applyInArrow(on_block, schema)
 
 
 def _stored(docs: pa.RecordBatch) -> pa.RecordBatch:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.session import temporary_settings
+from rosterflow.sources.files import SharedFiles
 
 log = logging.getLogger(__name__)
 
@@ -19,6 +20,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 200_000
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A task then sorts its rows by bucket only once it meets a second bucket.
+_SORT_IF_MIXED = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,18 +35,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, purpose: str, location: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, purpose: str, location: str | None = None, bucket_by: str | None = None
+) -> DataFrame:
     """Write ``rows`` and read them back, which also cuts their lineage.
 
     They go to ``location``, which must not exist yet, or else to a new folder in the workspace.
     The shuffles behind them are freed at once, so a loop needs the disk of one pass, not of all.
+
+    With ``bucket_by``, they can be grouped by that column again and again without a shuffle. A task
+    writes a file for each bucket that it meets, so small rows should go ``into_buckets`` first.
     """
     path = location or new_folder(rows.sparkSession, purpose)
     with temporary_settings(rows.sparkSession, _FREE_SHUFFLES):
+        if bucket_by:
+            return _write_bucketed(rows, bucket_by, path)
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def into_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle ``rows`` into one task for each bucket that ``materialize`` would make of ``key``."""
+    return rows.repartition(_buckets(rows.sparkSession), key)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a few actions; what is lost there is computed again."""
@@ -61,6 +76,22 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def _buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _write_bucketed(rows: DataFrame, key: str, path: str) -> DataFrame:
+    """Spark buckets only what it saves as a table. Dropping an external one keeps its files."""
+    spark, name = rows.sparkSession, f"rosterflow_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(_buckets(spark), key)
+    with temporary_settings(spark, _SORT_IF_MIXED):
+        writer.saveAsTable(name, "parquet", path=SharedFiles(spark, path).absolute(path))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:

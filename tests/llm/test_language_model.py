@@ -17,8 +17,9 @@ from rosterflow.llm.language_model import score_documents
 from rosterflow.llm.pitman_yor import PitmanYor
 from rosterflow.llm.seating import draw_gamma, draw_tables
 from rosterflow.llm.tallies import pack, unpack
+from rosterflow.session import temporary_settings
 from tests.llm.support import ODD_DOCS, documents, made_up_words, prose, words_of
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of, stages_of
 
 END = " "
 SEEDS = hash_together(np.arange(40_000, dtype=np.uint64))
@@ -136,6 +137,35 @@ def test_scores_do_not_depend_on_blocks_and_reward_learned_word_order(spark, mon
     assert [by_id[n].n_tokens for n in (1, 2, 3, 4)] == [1, 1, 1, 2]
 
 
+def shuffled_bytes(spark, texts: list[str], model: PitmanYor) -> int:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    stages = stages_of(spark, lambda: score_documents(docs, F.lit(True), model).collect())
+    return sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def test_the_tokens_themselves_are_never_shuffled(spark):
+    tokens = random.Random(1).choices(made_up_words(1, 32), k=800_000)
+    assert shuffled_bytes(spark, [" ".join(tokens)], SHORT_CHAIN) < len(tokens) / 8
+
+
+def test_a_further_sweep_shuffles_no_word_hashes(spark):
+    words = [f"w{n}" for n in range(50_000)]
+    one, two = (
+        shuffled_bytes(spark, [" ".join(words)], PitmanYor(burn_in=0, samples=n)) for n in (1, 2)
+    )
+    assert 0 < two - one < len(words)
+
+
+def test_buckets_change_no_score_of_odd_or_repeated_rows_and_leave_no_table(spark):
+    docs, tables = documents(spark, ODD_DOCS + ODD_DOCS), spark.catalog.listTables()
+    in_place = rows_of(score_documents(docs, F.col("doc_id") > 0, SHORT_CHAIN))
+    with temporary_settings(spark, {"spark.sql.sources.bucketing.enabled": "false"}):
+        shuffled = rows_of(score_documents(docs, F.col("doc_id") > 0, SHORT_CHAIN))
+    assert_same_rows(in_place, shuffled)
+    assert len(in_place) == 2 * len(ODD_DOCS)
+    assert spark.catalog.listTables() == tables
+
+
 def test_with_nothing_to_learn_from_all_scores_are_zero(spark):
     scored = score_documents(documents(spark, ODD_DOCS), F.lit(False), SHORT_CHAIN).collect()
     assert {(row.score, row.unigram_score, row.n_known) for row in scored} == {(0, 0, 0)}
