@@ -43,6 +43,13 @@ def offset_bit(offset: Column | str = "msg_offset") -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), _place(offset))
 
 
+def offsets_in(block: str, mask: str) -> Column:
+    """The offsets that the ``mask`` of a ``block`` stands for, in order."""
+    first = F.col(block) * BLOCK
+    possible = F.sequence(first, first + (BLOCK - 1))
+    return F.filter(possible, lambda offset: F.bit_get(mask, _place(offset)) == 1)
+
+
 def count_below(mask: Column | str, offset: Column | str) -> Column:
     """How many of the offsets in a block's ``mask`` lie below ``offset`` of the same block."""
     from_offset_on = F.call_function("shiftrightunsigned", mask, _place(offset))

@@ -11,12 +11,12 @@ from itertools import groupby
 from operator import attrgetter
 from threading import Event
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from rosterflow.functions.offsets import OffsetRange, in_ranges
+from rosterflow.functions.offsets import OffsetRange, block_of, in_ranges, offset_bit, offsets_in
 from rosterflow.functions.times import floor_div
 from rosterflow.operators.ordered import offset_slice, scan_in_order, sum_before
 from rosterflow.schemas import LONG, POSITION, schema_of
@@ -111,34 +111,55 @@ class Backlog:
             )
 
     def _ranges(self) -> DataFrame:
-        """Number the messages partition after partition, and cut the numbers into equal runs."""
-        positions = self._messages.groupBy(*POSITION).agg(F.collect_set(_file()).alias("files"))
-        positions = materialize(positions, "positions")
-        size = min(self._offsets_per_trigger, -(-positions.count() // self._least_batches)) or 1
-
-        within_partition = scan_in_order(
-            positions.withColumn("one", F.lit(1)),
-            keys=["partition_id"],
-            order=["msg_offset"],
-            slice_by=offset_slice(),
-            number=sum_before("one"),
+        """Number the messages partition after partition, and cut the numbers into equal runs.
+
+        This works on blocks of offsets throughout. A range names the files of all its blocks.
+        """
+        blocks = materialize(self._blocks(), "positions")
+        size = self._batch_size(blocks)
+        numbered = scan_in_order(
+            blocks,
+            keys=[],
+            order=["partition_id", "block"],
+            slice_by=F.struct("partition_id", offset_slice("block")),
+            earlier=sum_before("count"),
         )
-        up_to_here = F.sum("count").over(Window.orderBy("partition_id"))
-        partitions = positions.groupBy("partition_id").count()
-        earlier = partitions.select("partition_id", (up_to_here - F.col("count")).alias("earlier"))
-        number = F.col("earlier") + F.col("number")
+        earlier, count = F.col("earlier"), F.col("count")
+        batches = F.sequence(floor_div(earlier, size), floor_div(earlier + count - 1, size))
+        # The offsets of a block are listed only if a batch starts or ends inside it.
+        start, offsets = F.col("batch") * size - earlier, offsets_in("block", "mask")
+        first = F.when(start > 0, offsets[start]).otherwise(F.col("first"))
+        last = F.when(start + size < count, offsets[start + size - 1]).otherwise(F.col("last"))
         return (
-            within_partition.join(earlier, "partition_id")
-            .withColumn("file", F.explode("files"))
-            .groupBy(floor_div(number, size).alias("batch"), "partition_id")
+            numbered.dropna(subset=["partition_id", "block"])
+            .withColumn("batch", F.explode(batches))
+            .groupBy("batch", "partition_id")
             .agg(
-                F.min("msg_offset").alias("first"),
-                F.max("msg_offset").alias("last"),
-                F.collect_set("file").alias("files"),
+                F.min(first).alias("first"),
+                F.max(last).alias("last"),
+                F.array_distinct(F.flatten(F.collect_set("files"))).alias("files"),
             )
             .sortWithinPartitions("batch")
         )
 
+    def _blocks(self) -> DataFrame:
+        """One row per block of offsets: which of them have a message, how many, and where."""
+        blocks = self._messages.groupBy("partition_id", block_of().alias("block")).agg(
+            F.bit_or(offset_bit()).alias("mask"),
+            F.min("msg_offset").alias("first"),
+            F.max("msg_offset").alias("last"),
+            F.collect_set(_file()).alias("files"),
+        )
+        # A partition's rows without an offset are never read, but take up one place in a batch.
+        return blocks.withColumn("count", F.coalesce(F.bit_count("mask"), F.lit(1)))
+
+    def _batch_size(self, blocks: DataFrame) -> int:
+        """The messages per batch. They need counting only to be sure of more than one batch."""
+        if self._least_batches == 1:
+            return self._offsets_per_trigger
+        messages = blocks.agg(F.sum("count")).first()[0] or 1
+        return min(self._offsets_per_trigger, -(-messages // self._least_batches))
+
     def _batches(self, session: SparkSession, plan: DataFrame, first: int) -> Iterator[DataFrame]:
         """The messages of each batch from ``first`` on. An empty topic has one empty batch.
 
