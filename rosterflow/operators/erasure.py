erase_deleted_users: verify each cleaned copy in one scan

Symptom: Erasing users read every table or its copy six times, and the messages a seventh time for the requests.
Evidence: 5,968,125 rows were read for 880,001 input rows. Verification made four of the passes: it searched the copy, searched the original a second time, and scanned each again for a checksum. The three searches of the messages were the costliest stages.
Fix: The checksum of the rows that must stay is taken while they are written. One scan of the written copy then looks for rows to erase and sums the rest. Calling verify on its own still searches the original.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 462 -> 360 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 4.04 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 2206 -> 1570 s, shuffle 5.49 -> 4.12 GB, spill 0.12 -> 0.06 GB, read 42.12 -> 24.14 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 839 -> 940 MB; with hot keys, at 1 GB of input CPU 447 -> 358 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 4.04 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -8,7 +8,7 @@ no row is ever compared with every request.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterflow.functions.ids import uuids_in
@@ -58,39 +58,77 @@ def erase(tables: Mapping[str, DataFrame], requests: DataFrame, location: str) -
         doomed = materialize(_to_erase(rows, holding, requests), "rows-to-erase")
         doomed_keys = broadcast_if_small(doomed.select(key))
         kept = rows.join(doomed_keys, key, "left_anti").select(rows.columns)
+        to_stay = Observation()
+        kept = kept.observe(to_stay, *_checksum(_content(rows)))
         cleaned = materialize(kept, name, f"{location}/{name}.parquet")
-        verify(rows, cleaned, holding, requests)
+        verify(rows, cleaned, holding, requests, to_stay.get)
         counts = doomed.groupBy("mentioned").count().toDF("id", holding.receipt_column)
         receipt = receipt.join(counts, "id", "left").fillna({holding.receipt_column: 0})
     return materialize(receipt, "receipt", f"{location}/receipt.parquet")
 
 
-def verify(original: DataFrame, cleaned: DataFrame, holding: Holding, requests: DataFrame) -> None:
-    """Fail unless ``cleaned`` has no row to erase, and all other rows as often as ``original``."""
-    if not _to_erase(cleaned, holding, requests).isEmpty():
+def verify(
+    original: DataFrame,
+    cleaned: DataFrame,
+    holding: Holding,
+    requests: DataFrame,
+    to_stay: dict | None = None,
+) -> None:
+    """Fail unless ``cleaned`` has no row to erase, and all other rows as often as ``original``.
+
+    The copy is searched and summed in one scan. ``to_stay`` is the checksum of the original's other
+    rows, if it was taken while they were copied; without it, the original is searched anew.
+    """
+    mentions = cleaned.withColumn("content", _content(cleaned)).select(
+        "*", F.posexplode_outer(_mentions(holding)).alias("place", "mentioned")
+    )
+    once_per_row = F.when(F.zeroifnull("place") == 0, F.col("content"))
+    # Rows that mention nobody go by their hash, which is no id, rather than all to one task.
+    requested = F.coalesce("mentioned", F.col("content").cast("string")) == F.col("request")
+    found = (
+        mentions.join(requests.withColumnRenamed("id", "request"), requested, "left")
+        .agg(F.count_if(requested & _in_time(holding)).alias("remain"), *_checksum(once_per_row))
+        .first()
+        .asDict()
+    )
+    if found.pop("remain"):
         raise RuntimeError("rows that had to be erased remain")
-    key = list(holding.key)
-    doomed = materialize(_to_erase(original, holding, requests).select(key), "rows-to-erase")
-    if _checksum(original.join(broadcast_if_small(doomed), key, "left_anti")) != _checksum(cleaned):
+    if to_stay is None:
+        key = list(holding.key)
+        doomed = materialize(_to_erase(original, holding, requests).select(key), "rows-to-erase")
+        others = original.join(broadcast_if_small(doomed), key, "left_anti")
+        to_stay = others.agg(*_checksum(_content(original))).first().asDict()
+    if found != to_stay:
         raise RuntimeError("rows that had to stay were lost or changed")
 
 
 def _to_erase(rows: DataFrame, holding: Holding, requests: DataFrame) -> DataFrame:
     """The key of each row that has to go, once per id that it has ``mentioned``."""
-    if "msg_value" in holding.searched:
-        # Deletion marks stay, or a replay of the topic would bring their users back.
-        rows = rows.where(F.col("msg_value").isNotNull())
-    mentions = F.flatten(F.array_compact(F.array(*map(uuids_in, holding.searched))))
-    in_time = F.col(holding.sent) <= F.col("cut_off") if holding.sent else F.lit(True)
     return (
-        rows.withColumn("mentioned", F.explode(mentions))
+        rows.withColumn("mentioned", F.explode(_mentions(holding)))
         .join(requests.withColumnRenamed("id", "mentioned"), "mentioned")
-        .where(in_time)
+        .where(_in_time(holding))
         .select(*holding.key, "mentioned")
         .distinct()
     )
 
 
-def _checksum(rows: DataFrame) -> tuple:
-    content = F.xxhash64(*sorted(rows.columns)).cast("decimal(38, 0)")
-    return tuple(rows.agg(F.count("*"), F.sum(content)).first())
+def _mentions(holding: Holding) -> Column:
+    """The ids for which a row can be erased."""
+    mentions = F.flatten(F.array_compact(F.array(*map(uuids_in, holding.searched))))
+    if "msg_value" in holding.searched:
+        # Deletion marks stay, or a replay of the topic would bring their users back.
+        return F.when(F.col("msg_value").isNotNull(), mentions)
+    return mentions
+
+
+def _in_time(holding: Holding) -> Column:
+    return F.col(holding.sent) <= F.col("cut_off") if holding.sent else F.lit(True)
+
+
+def _content(rows: DataFrame) -> Column:
+    return F.xxhash64(*sorted(rows.columns))
+
+
+def _checksum(content: Column) -> list[Column]:
+    return [F.count(content).alias("rows"), F.sum(content.cast("decimal(38, 0)")).alias("sum")]

@@ -1,18 +1,23 @@
 """Erasing users, rekeying the topic and consolidating accounts. All people here are made up."""
 
 import struct
+from functools import partial
 from operator import itemgetter
 from uuid import NAMESPACE_OID, uuid5
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterflow.learning.account_matching import MatchModel
 from rosterflow.learning.people import TILE_MEMBERS, assign_people, candidate_pairs
+from rosterflow.operators import erasure
 from rosterflow.operators.erasure import HOLDINGS, erasure_requests, verify
 from rosterflow.operators.rekeying import rekeyed
 from rosterflow.plans import broker, merges, users
 from rosterflow.schemas import POSITION, PROFILE_FIELDS
+from rosterflow.session import temporary_settings
 from rosterflow.sources.datasets import captured_topic
+from rosterflow.workspace import broadcast_if_small, materialize
 from tests.expected import rules
 from tests.expected.merges import deletions
 from tests.support import (
@@ -77,6 +82,62 @@ def test_a_wrong_copy_fails_verification(spark):
             verify(stored, copy, HOLDINGS["stored_users"], erasure_requests(marks))
 
 
+def test_erasure_reads_the_messages_three_times_and_their_copy_once(spark, tmp_path):
+    sent = [message(n, {"id": user_id(n)}) for n in range(1, 3000)]
+    sent.append(message(0, None, msg_key=user_id(1).encode()))
+    data = DataSet.write(tmp_path, user_messages=sent)
+    stages = stages_of(spark, partial(merges.erase_deleted_users, spark, data.path))
+    assert round(sum(stage.inputRecords() for stage in stages) / len(sent)) == 4
+
+
+@pytest.fixture
+def mixed_mentions(tmp_path) -> DataSet:
+    """Repeated messages that mention nobody, somebody, or several users several times."""
+    gone, other = user_id(1), user_id(2)
+    sent = [
+        message(0, None, 10, msg_key=gone.encode()),
+        message(1, None),
+        message(2, ""),
+        message(3, f"{other} {other} {user_id(3)}", msg_key=other.encode()),
+        message(4, f"{other} {gone} {gone}", 10),
+        message(5, f"{gone} {gone}", 11),
+    ]
+    stored = [{"id": gone}, {"id": other}, {"id": ""}]
+    return DataSet.write(tmp_path / "data", user_messages=sent + sent, stored_users=stored)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_rows_with_no_or_many_mentions_are_kept_as_often_as_they_came(
+    spark, mixed_mentions, tmp_path, monkeypatch, broadcast_rows
+):
+    lookup = partial(broadcast_if_small, max_rows=broadcast_rows)
+    monkeypatch.setattr(erasure, "broadcast_if_small", lookup)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_erased_as_by_searching_each_row(spark, mixed_mentions, tmp_path / "cleaned")
+
+
+@pytest.mark.parametrize(
+    ("damage", "complaint"),
+    [
+        (lambda copy: copy.where("msg_offset != 1"), "lost"),
+        (lambda copy: copy.distinct(), "lost"),
+        (lambda copy: copy.withColumn("ts_type", F.col("ts_type") + 1), "changed"),
+        (lambda copy: copy.withColumn("msg_ts", F.expr("msg_ts - INTERVAL 1 SECOND")), "remain"),
+    ],
+)
+def test_a_damaged_copy_gets_no_receipt(
+    spark, mixed_mentions, tmp_path, monkeypatch, damage, complaint
+):
+    def write_badly(rows, purpose, location=None):
+        written = materialize(rows, purpose, location)
+        return damage(written) if purpose == "user_messages" else written
+
+    monkeypatch.setattr(erasure, "materialize", write_badly)
+    with pytest.raises(RuntimeError, match=complaint):
+        merges.erase_deleted_users(spark, mixed_mentions.path, str(tmp_path / "cleaned"))
+    assert not (tmp_path / "cleaned/receipt.parquet").exists()
+
+
 def murmur2(key: bytes) -> int:
     factor, whole = 0x5BD1E995, len(key) // 4 * 4
     state = 0x9747B28C ^ len(key)
